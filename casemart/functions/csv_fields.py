@@ -1,15 +1,18 @@
 """Expressions that judge and convert the fields of a report file.
 
 Spark's CSV reader forgives broken quotes and its casts accept more than a report may hold, so the
-rules that decide whether a line is acceptable are spelled out here.
+rules that decide whether a line is acceptable are spelled out here. Those for single values are
+applied to every column of a report, and are SQL text, which is far quicker to build than columns.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from casemart.functions.values import finite
 from casemart.schemas import Field
 
 # Field values that stand for "no value", quoted or not.
@@ -23,6 +26,13 @@ _FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
+# Values that fit at sight: numbers with few enough whole digits, and times on a day of every year.
+_SAFE_DIGITS = {"int": 9, "decimal(10,2)": 7, "double": 300}
+_SAFE_TIME = (
+    "[1-9][0-9]{3}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)"
+    "|(?:0[13578]|1[02])-31)[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+)
+
 
 def is_blank(line: Column) -> Column:
     """Whether a line holds nothing but spaces and tabs."""
@@ -36,43 +46,56 @@ def split_fields(line: Column) -> Column:
 
 def has_broken_quoting(line: Column, fields: Column) -> Column:
     """Whether :func:`split_fields` had to leave something out."""
-    return F.concat_ws(",", fields) != line
+    return F.array_join(fields, ",") != line
+
+
+def is_plain(line: Column, layout: Sequence[Field]) -> Column:
+    """Whether a line under a header with these columns is good at sight.
+
+    One match settles nearly all lines. A line that isn't plain may still be good.
+    """
+    *leading, last = map(_plain_value, layout)
+    return line.rlike(r"\A" + "".join(rf"(?>{value}(?:,|\z))" for value in leading) + rf"{last}\z")
 
 
-def unquote(field: Column) -> Column:
+def unquote(field: str) -> str:
     """A field's text without its outer quotes and with doubled quotes made single."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inner = f"substring({field}, 2, length({field}) - 2)"
+    return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
 
 
-def without_null_tokens(text: Column) -> Column:
+def without_null_tokens(text: str) -> str:
     """The text, or null if it is a null token."""
-    return F.when(~text.isin(*NULL_TOKENS), text)
+    return f"if({text} IN {NULL_TOKENS}, NULL, {text})"
 
 
-def convert(text: Column, field: Field) -> Column:
-    """Text that :func:`fits` as a value of its column; ``17.0`` and ``1.7e1`` are the int 17."""
-    if field.type == "double":
-        return finite(text.try_cast("double"))
-    if field.type == "int":
-        return _exact_number(text, "decimal(18,0)").try_cast("int")
-    if field.type.startswith("decimal"):
-        return _exact_number(text, field.type)
-    return text.try_cast(field.type)
+def convert(field: Field) -> str:
+    """A column's text, if it :func:`fits`, as a value: ``17.0`` and ``1.7e1`` are the int 17."""
+    as_double = f"try_cast({field.name} AS double)"
+    if field.type in ("string", "double", "timestamp_ntz"):
+        return f"try_cast({field.name} AS {field.type})"
+    # Judging the size first spares the exact cast exponents like 1e-999999.
+    tame = f"if(abs({as_double}) < 1e-18, '0', if(abs({as_double}) < 1e18, {field.name}, NULL))"
+    exact = f"try_cast({tame} AS decimal(18,0))" if field.type == "int" else tame
+    return f"try_cast({exact} AS {field.type})"
 
 
-def fits(text: Column, field: Field) -> Column:
-    """Whether text can be stored in its column; null for null, which always can."""
+def fits(field: Field) -> str:
+    """Whether a column's text can be stored in it; null for null, which always can."""
     if field.type == "string":
-        return F.length(text) <= field.width
+        return f"length({field.name}) <= {field.width}"
     shape = _TIME if field.type == "timestamp_ntz" else _NUMBER
-    return F.when(text.isNotNull(), text.rlike(shape) & convert(text, field).isNotNull())
-
+    value = convert(field)
+    in_range = f"abs({value}) < double('inf')" if field.type == "double" else f"{value} IS NOT NULL"
+    return f"if({field.name} IS NULL, NULL, {field.name} RLIKE r'{shape}' AND {in_range})"
 
-def _exact_number(text: Column, decimal_type: str) -> Column:
-    """Decimal text at the precision of a decimal type, with halves going away from zero.
 
-    The size is judged as a double first, which spares the exact cast exponents like ``1e-999999``.
-    """
-    size = F.abs(text.try_cast("double"))
-    return F.when(size < 1e-18, F.lit("0")).when(size < 1e18, text).try_cast(decimal_type)
+def _plain_value(field: Field) -> str:
+    if field.type == "string":
+        return f'(?:"[^"]{{0,{field.width}}}+"|[^,"]{{0,{field.width}}}+)'
+    if field.type == "timestamp_ntz":
+        value = _SAFE_TIME
+    else:
+        value = rf"-?[0-9]{{1,{_SAFE_DIGITS[field.type]}}}+(?:\.[0-9]++)?+"
+    options = "|".join([value, *map(re.escape, NULL_TOKENS)])
+    return f'(?:"(?:{options})"|{options})'

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from casemart.functions import csv_fields, dates
 from casemart.operators.joins import flag_matches
 from casemart.operators.reshape import aggregate_per_column
-from casemart.schemas import REPORT_FIELDS
+from casemart.schemas import REPORT_COLUMNS
 from casemart.sources import deliveries
 
 
@@ -100,13 +100,8 @@ def count_misfits(files: DataFrame, lines: DataFrame) -> DataFrame:
     Files with a faulty header and lines that cannot be split have no values to check.
     """
     readable = deliveries.describe_files(files).dropna(subset="columns")
-    is_split = F.col("line_fault").isNull()
-    fits = {
-        field.name: F.when(is_split, csv_fields.fits(F.col(field.name), field))
-        for field in REPORT_FIELDS
-    }
     return aggregate_per_column(
-        deliveries.split_lines(readable, lines).withColumns(fits),
-        fits,
+        deliveries.judge_values(deliveries.split_lines(readable, lines)),
+        REPORT_COLUMNS,
         lambda name: {"checked": F.count(name), "violations": F.count_if(~F.col(name))},
     )

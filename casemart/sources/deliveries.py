@@ -6,19 +6,25 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.functions import csv_fields
 from casemart.functions.dates import FILE_DATE_PATTERN, file_date
 from casemart.functions.text import strip
-from casemart.schemas import REPORT_COLUMNS, REPORT_FIELDS
+from casemart.functions.values import any_of
+from casemart.schemas import REPORT_COLUMNS, REPORT_FIELDS, Field
 
 ACCEPTED = "ok"
 BROKEN_QUOTING = "broken_quoting"
 SURPLUS_FIELDS = "surplus_fields"
 BAD_VALUE = "bad_value"
 
+_COMMON_LAYOUTS = 16
+
 
 def with_recency(files: DataFrame) -> DataFrame:
     """Add ``recency``: 1 for the latest delivery of each name, 2 for the one it replaces, ..."""
@@ -37,48 +43,69 @@ def describe_files(files: DataFrame, pattern: str = FILE_DATE_PATTERN) -> DataFr
     A header is sound if its names, stripped and lower-cased, are distinct report columns.
     """
     header = F.col("header_line")
-    fields = csv_fields.split_fields(header)
-    names = F.transform(fields, lambda field: F.lower(strip(csv_fields.unquote(field))))
-    known = F.array_intersect(names, F.lit(list(REPORT_COLUMNS)))
-    sound = ~csv_fields.has_broken_quoting(header, fields) & (F.size(known) == F.size(names))
-    return files.withColumns(
-        {"batch_date": file_date(F.col("file_name"), pattern), "columns": F.when(sound, names)}
+    unquoted = F.expr(f"transform(columns, name -> {csv_fields.unquote('name')})")
+    names = F.transform(unquoted, lambda name: F.lower(strip(name)))
+    known = F.array_intersect(names, F.expr(f"array{REPORT_COLUMNS}"))
+    broken = csv_fields.has_broken_quoting(header, F.col("columns"))
+    return files.withColumn("columns", csv_fields.split_fields(header)).withColumns(
+        {
+            "batch_date": file_date(F.col("file_name"), pattern),
+            "columns": F.when(~broken & (F.size(known) == F.size(names)), names),
+        }
     )
 
 
-def split_lines(described: DataFrame, lines: DataFrame) -> DataFrame:
+def split_lines(described: DataFrame, lines: DataFrame, doubtful_only: bool = False) -> DataFrame:
     """The data lines of the described files, with each report column's value as text.
 
     Null tokens, absent columns and missing trailing fields are null. ``line_fault`` names what
-    keeps a line from being split, if anything does.
+    keeps a line from being split, if anything does. ``is_doubtful`` is false for the lines that
+    are good at sight; with ``doubtful_only`` these aren't split, and their values are all null.
     """
     line, fields = F.col("line_text"), F.col("fields")
-    places = F.array(*(F.array_position("columns", name).cast("int") - 1 for name in REPORT_COLUMNS))
+    places = ", ".join(f"int(array_position(columns, '{name}')) - 1" for name in REPORT_COLUMNS)
+    layouts = described.withColumns(
+        {"places": F.expr(f"array({places})"), "layout": F.array_join("columns", ",")}
+    )
+    wanted = F.col("is_doubtful") if doubtful_only else F.lit(True)
     fault = F.when(csv_fields.has_broken_quoting(line, fields), BROKEN_QUOTING).when(
-        F.size(fields) > F.array_size("columns"), SURPLUS_FIELDS
+        F.array_size(fields) > F.array_size("columns"), SURPLUS_FIELDS
     )
-    picked = {name: F.get(fields, F.col("places")[i]) for i, name in enumerate(REPORT_COLUMNS)}
     return (
         lines.where(~csv_fields.is_blank(line))
-        .join(described.withColumn("places", places), "file_id")
-        .withColumn("fields", csv_fields.split_fields(line))
-        .withColumns({"line_fault": fault, **picked})
-        .withColumns({name: csv_fields.unquote(F.col(name)) for name in REPORT_COLUMNS})
+        .join(layouts, "file_id")
+        .withColumn("is_doubtful", ~_is_plain(layouts))
+        .withColumn("fields", F.when(wanted, csv_fields.split_fields(line)))
+        .withColumn("line_fault", fault)
+        .transform(_per_column, lambda f: f"get(fields, places[{REPORT_FIELDS.index(f)}])")
+        .transform(_per_column, lambda field: csv_fields.unquote(field.name))
         .transform(drop_null_tokens)
     )
 
 
 def judge_lines(split: DataFrame) -> DataFrame:
     """Add ``reason``, a line's first fault or null, and ``bad_column``, its leftmost misfit."""
-    misfits = [
-        F.when(~csv_fields.fits(F.col(field.name), field), F.col("places")[i])
-        for i, field in enumerate(REPORT_FIELDS)
-    ]
-    bad_column = F.when(F.col("line_fault").isNull(), F.get("columns", F.least(*misfits)))
+    misfits = ", ".join(
+        f"if(NOT {csv_fields.fits(field)}, places[{index}], NULL)"
+        for index, field in enumerate(REPORT_FIELDS)
+    )
+    is_open = F.col("is_doubtful") & F.col("line_fault").isNull()
+    bad_column = F.when(is_open, F.expr(f"get(columns, least({misfits}))"))
     reason = F.coalesce("line_fault", F.when(F.col("bad_column").isNotNull(), BAD_VALUE))
     return split.withColumn("bad_column", bad_column).withColumn("reason", reason)
 
 
+def judge_values(split: DataFrame) -> DataFrame:
+    """Replace each value by whether it fits; null if there is none or the line cannot be split."""
+    return _per_column(
+        split,
+        lambda field: (
+            f"CASE WHEN line_fault IS NULL AND {field.name} IS NOT NULL"
+            f" THEN NOT is_doubtful OR {csv_fields.fits(field)} END"
+        ),
+    )
+
+
 def judge_files(described: DataFrame, tally: DataFrame) -> DataFrame:
     """Add ``data_lines`` and ``verdict``, given the ``count`` of lines per file and ``reason``."""
     reason, header = F.col("reason"), F.col("header_line")
@@ -103,19 +130,31 @@ def judge_files(described: DataFrame, tally: DataFrame) -> DataFrame:
 def audit_deliveries(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Every file with its number of data lines and the verdict on whether it can be loaded."""
     described = describe_files(files)
-    judged = judge_lines(split_lines(described, lines))
+    judged = judge_lines(split_lines(described, lines, doubtful_only=True))
     return judge_files(described, judged.groupBy("file_id", "reason").count())
 
 
 def drop_null_tokens(texts: DataFrame) -> DataFrame:
     """Turn the null tokens in the report columns into nulls."""
-    return texts.withColumns(
-        {name: csv_fields.without_null_tokens(F.col(name)) for name in REPORT_COLUMNS}
-    )
+    return _per_column(texts, lambda field: csv_fields.without_null_tokens(field.name))
 
 
 def convert_values(texts: DataFrame) -> DataFrame:
     """Convert the report columns from text to the types of bronze."""
-    return texts.withColumns(
-        {field.name: csv_fields.convert(F.col(field.name), field) for field in REPORT_FIELDS}
+    return _per_column(texts, csv_fields.convert)
+
+
+def _per_column(df: DataFrame, expression: Callable[[Field], str]) -> DataFrame:
+    others = [name for name in df.columns if name not in REPORT_COLUMNS]
+    return df.selectExpr(*others, *(f"{expression(f)} AS {f.name}" for f in REPORT_FIELDS))
+
+
+def _is_plain(layouts: DataFrame) -> Column:
+    """Whether a line is good at sight. Lines under a rare header all get the full check."""
+    field_of = {field.name: field for field in REPORT_FIELDS}
+    used = Counter(row.layout for row in layouts.select("layout").dropna().collect())
+    return any_of(
+        F.col("layout").eqNullSafe(layout)
+        & csv_fields.is_plain(F.col("line_text"), [field_of[name] for name in layout.split(",")])
+        for layout, _ in used.most_common(_COMMON_LAYOUTS)
     )

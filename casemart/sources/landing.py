@@ -147,7 +147,8 @@ class LandingFolder:
         A text scan doesn't say which line came first, so headers are counted like other lines and
         taken off afterwards. A header that is repeated further down stays a data line.
         """
-        judged = deliveries.judge_lines(deliveries.split_lines(files, self._all_lines(paths)))
+        split = deliveries.split_lines(files, self._all_lines(paths), doubtful_only=True)
+        judged = deliveries.judge_lines(split)
         headers = F.when(F.col("line_text") == F.col("header_line"), F.col("parts")).otherwise(0)
         counted = judged.groupBy("file_id", "reason", headers.alias("header_lines")).count()
         return counted.withColumn("count", F.col("count") - F.col("header_lines")).where("count > 0")
