@@ -19,6 +19,12 @@ NO_NAME = "None"
 
 _UNCASED = r"([^a-z\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}])"
 
+# Text that title case leaves alone: ASCII non-letters around words that start with a common Latin,
+# Greek or Cyrillic capital and go on in lower case.
+_CAPITAL = r"[\p{Lu}&&[\x{41}-\x{12f}\x{131}-\x{17f}\x{391}-\x{3a9}\x{400}-\x{42f}]]"
+_NON_LETTER = r"[ -@\[-`{-~]"
+_TITLED = rf"\A{_NON_LETTER}*+(?:{_CAPITAL}\p{{Ll}}*+(?:{_NON_LETTER}++|\z))*+\z"
+
 
 def strip(text: Column) -> Column:
     """Remove Unicode white space from both ends."""
@@ -30,9 +36,11 @@ def title_case(text: Column) -> Column:
 
     ``initcap`` starts a word only after a space, so every uncased character lends it one:
     ``cote d'ivoire`` becomes ``Cote D'Ivoire`` and ``guinea-bissau`` becomes ``Guinea-Bissau``.
+    Most names are in that form already and only pay for one match.
     """
-    spaced = F.regexp_replace(F.lower(strip(text)), _UNCASED, "$1 ")
-    return F.regexp_replace(F.initcap(spaced), f"{_UNCASED} ", "$1")
+    spaced = F.regexp_replace(F.lower(text), _UNCASED, "$1 ")
+    titled = F.regexp_replace(F.initcap(spaced), f"{_UNCASED} ", "$1")
+    return F.when(text.rlike(_TITLED), F.trim(text)).otherwise(strip(titled))
 
 
 def replace_placeholders(

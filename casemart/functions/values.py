@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -13,9 +12,14 @@ from pyspark.sql import functions as F
 FLOATING_TYPES = ("float", "double")
 
 
+def quoted(name: str) -> str:
+    """A name as an SQL identifier, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column of exactly this name."""
+    return F.col(quoted(name))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
@@ -30,24 +34,23 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 def is_missing(name: str, sql_type: str) -> Column:
     """Whether a column is null or, for floating-point types, NaN."""
-    value = named(name)
-    return value.isNull() | F.isnan(value) if sql_type in FLOATING_TYPES else value.isNull()
+    or_nan = f" OR isnan({quoted(name)})" if sql_type in FLOATING_TYPES else ""
+    return F.expr(f"{quoted(name)} IS NULL{or_nan}")
 
 
 def nan_as_null(name: str, sql_type: str) -> Column:
     """A column in which NaN is null and -0.0 is 0.0."""
-    value = named(name)
-    return F.when(~F.isnan(value), value + 0) if sql_type in FLOATING_TYPES else value
+    return F.expr(f"nanvl({quoted(name)} + 0, NULL)" if sql_type in FLOATING_TYPES else quoted(name))
 
 
-def is_finite(value: Column) -> Column:
-    """Whether a number is neither infinite nor NaN, which Spark orders above infinity."""
-    return F.abs(value.cast("double")) < math.inf
+def is_finite(name: str) -> Column:
+    """Whether a column is neither infinite nor NaN, which Spark orders above infinity."""
+    return F.expr(f"abs(double({quoted(name)})) < double('inf')")
 
 
-def finite(value: Column) -> Column:
-    """A number as a double, or null unless it is finite."""
-    return F.when(is_finite(value), value.cast("double"))
+def finite(name: str) -> Column:
+    """A numeric column as a double, or null unless it is finite."""
+    return F.when(is_finite(name), F.expr(f"double({quoted(name)})"))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

@@ -82,12 +82,12 @@ def daily_departures(facts: DataFrame, dates: DataFrame) -> DataFrame:
     levels = (
         dated_facts(facts, dates)
         .groupBy("region_key", "full_date")
-        .agg(*sums(*COUNTS), *(F.avg(finite(F.col(name))).alias(name) for name in RATES))
+        .agg(*sums(*COUNTS), *(F.avg(finite(name)).alias(name) for name in RATES))
         .withColumn("day", F.unix_date("full_date"))
     )
     scale = F.sqrt(F.greatest(F.lag("confirmed").over(by_day()), F.lit(1)))
     growth = levels.withColumns(
-        {"scale": scale, **{name: finite(F.asinh(name)) for name in MEASURES}}
+        {"scale": scale, **{name: F.asinh(finite(name)) for name in MEASURES}}
     ).withColumns({name: change(name) / change("day") for name in MEASURES})
     week_before = by_day().rangeBetween(-WEEK, -1)
     compared = growth.withColumns(

@@ -20,36 +20,53 @@ def log_cases(cases: Column) -> Column:
     return F.log1p(F.when(cases < 0, 0).otherwise(cases))
 
 
-def momentum(days: DataFrame) -> DataFrame:
-    """Add ``log_pace``, the typical daily increase of the last week, and the ``MOMENTUM`` features.
+def weekly_momentum(days: DataFrame, closing_day: int) -> DataFrame:
+    """One row per region and each of its days that is a whole number of weeks from a closing day.
 
-    Paces are medians, so a backlog or a batch loaded twice hardly moves them.
+    Reporting has a weekly rhythm, so these are the days that can be compared with each other. A
+    row has the day's total, the one a week ``earlier``, the seven ``later`` ones, the typical daily
+    increase of the week as ``log_pace`` and the ``MOMENTUM`` features. Paces are medians, so a
+    backlog or a batch loaded twice hardly moves them.
     """
-    spans = {"week": (-6, 0), "week_2": (-13, -7), "week_3": (-20, -14)}
-    spans |= {"days": (-2, 0), "days_2": (-9, -7)}
-    paces = {
-        name: F.sort_array(F.collect_list("pace").over(by_day().rangeBetween(*span)))
-        for name, span in spans.items()
-    }
-    mean_pace = log_cases((F.col("confirmed") - value_at("confirmed", -WEEK)) / WEEK)
+    days_left = F.pmod(closing_day - F.col("day"), WEEK)
+
+    def by_weekday(column: str) -> Column:
+        slots = (f"max(if(days_left = {left}, {column}, NULL))" for left in reversed(range(WEEK)))
+        return F.expr(f"array({', '.join(slots)})")
 
     def growth(later: str, earlier: str) -> Column:
         step = F.coalesce(F.col(later) - F.col(earlier), F.lit(0.0))
         return clamp(step, -MAX_LOG_GROWTH, MAX_LOG_GROWTH)
 
-    log_pace = F.coalesce("week", F.lit(0.0))
-    return (
-        days.withColumn("pace", change("confirmed") / change("day"))
-        .withColumns({**paces, "mean_pace": mean_pace})
+    spans = {"week": F.col("paces"), "end": F.slice("paces", -3, 3)}
+    total, log_pace = F.col("confirmed"), F.coalesce("week", F.lit(0.0))
+    weeks = (
+        days.withColumns({"pace": change("confirmed") / change("day"), "days_left": days_left})
+        .groupBy("region_key", (F.col("day") + days_left).alias("day"))
+        .agg(by_weekday("confirmed").alias("totals"), by_weekday("pace").alias("paces"))
+        .withColumns({name: F.sort_array(F.array_compact(span)) for name, span in spans.items()})
         .withColumns({name: log_cases(median_of_sorted(F.col(name))) for name in spans})
+        .withColumn("confirmed", F.element_at("totals", -1))
+    )
+    neighbours = {
+        "earlier": value_at("confirmed", -WEEK),
+        "later": value_at("totals", WEEK),
+        "week_1": value_at("week", -WEEK),
+        "week_2": value_at("week", -2 * WEEK),
+        "end_1": value_at("end", -WEEK),
+    }
+    return (
+        weeks.withColumns(neighbours)
+        .withColumn("mean_pace", log_cases((total - F.col("earlier")) / WEEK))
+        .where(total.isNotNull())
         .select(
-            *days.columns,
+            *("region_key", "day", "confirmed", "earlier", "later"),
             log_pace.alias("log_pace"),
-            growth("week", "week_2").alias("weekly_growth"),
-            growth("week_2", "week_3").alias("earlier_growth"),
-            growth("days", "days_2").alias("recent_growth"),
+            growth("week", "week_1").alias("weekly_growth"),
+            growth("week_1", "week_2").alias("earlier_growth"),
+            growth("end", "end_1").alias("recent_growth"),
             growth("mean_pace", "week").alias("backlog"),
-            (log_pace - log_cases(F.col("confirmed"))).alias("relative_pace"),
+            (log_pace - log_cases(total)).alias("relative_pace"),
         )
     )
 

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.values import clamp
-from casemart.models.features import MAX_LOG_GROWTH, MOMENTUM, log_cases, momentum
+from casemart.models.features import MAX_LOG_GROWTH, MOMENTUM, log_cases, weekly_momentum
 from casemart.models.linear import fit_least_squares, fit_probability
-from casemart.reports.series import WEEK, value_at
+from casemart.reports.series import WEEK
 from casemart.session import materialize
 
 HORIZONS = range(1, WEEK + 1)
@@ -23,10 +23,9 @@ def forecast_cases(days: DataFrame, cutoff: int) -> DataFrame:
 
     The model learns by which factor the coming daily increase differs from the current one.
     """
-    later = F.array(*(value_at("confirmed", horizon) for horizon in HORIZONS))
-    origins = _origins(days.withColumn("later", later), cutoff, "later")
-    cases = origins.select("*", F.posexplode("later").alias("index", "actual"))
-    horizon, known, actual = F.col("index") + 1, F.col("confirmed"), F.col("actual")
+    cases = _origins(days, cutoff).withColumn("horizon", F.explode(F.lit(list(HORIZONS))))
+    horizon, known = F.col("horizon"), F.col("confirmed")
+    actual = F.get("later", horizon - 1)
     features = [(horizon == step).cast("double") for step in HORIZONS[1:]]
     features += [F.col(name) * scale for name in MOMENTUM for scale in (1, horizon)]
     log_factor = log_cases((actual - known) / horizon) - F.col("log_pace")
@@ -39,7 +38,7 @@ def forecast_cases(days: DataFrame, cutoff: int) -> DataFrame:
         "region_key",
         F.date_from_unix_date(F.col("day") + horizon).alias("target_date"),
         known.alias("last_known"),
-        "actual",
+        actual.alias("actual"),
         F.greatest(known + horizon * pace, known, F.lit(0.0)).alias("forecast"),
     )
 
@@ -47,24 +46,13 @@ def forecast_cases(days: DataFrame, cutoff: int) -> DataFrame:
 def predict_surges(days: DataFrame, cutoff: int) -> DataFrame:
     """The probability that a region has more new cases in the week after the cutoff than before."""
     total = F.col("confirmed")
-    surged = value_at("confirmed", WEEK) - total > total - value_at("confirmed", -WEEK)
-    origins = _origins(days.withColumn("surged", surged), cutoff, "surged").dropna(subset="surged")
+    surged = F.element_at("later", -1) - total > total - F.col("earlier")
+    origins = _origins(days, cutoff).withColumn("surged", surged).dropna(subset="surged")
     examples = origins.where(F.col("day") + WEEK <= cutoff)
     probability = fit_probability(examples, [F.col(name) for name in MOMENTUM], F.col("surged"))
     newest = origins.where(F.col("day") == cutoff)
     return newest.select("region_key", "surged", probability.alias("probability"))
 
 
-def _origins(days: DataFrame, cutoff: int, outcome: str) -> DataFrame:
-    """The features on the cutoff and on the same weekday of all earlier weeks.
-
-    Reporting has a weekly rhythm, so these are the days that the cutoff can be compared with.
-    Together their features and outcomes cover every day of the series.
-    """
-    age = cutoff - F.col("day")
-    origins = momentum(days).where((age >= 0) & (F.weekday("full_date") == _weekday(cutoff)))
-    return materialize(origins.select("region_key", "day", "confirmed", "log_pace", *MOMENTUM, outcome))
-
-
-def _weekday(day: int):
-    return F.weekday(F.date_from_unix_date(F.lit(day)))
+def _origins(days: DataFrame, cutoff: int) -> DataFrame:
+    return materialize(weekly_momentum(days, cutoff).where(F.col("day") <= cutoff))

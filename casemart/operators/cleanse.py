@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.text import NO_NAME, PLACEHOLDERS, replace_placeholders, title_case
-from casemart.functions.values import all_of, is_missing, named
+from casemart.functions.values import FLOATING_TYPES, named, quoted
 
 MISSING = "missing"
 NEGATIVE = "negative"
@@ -39,11 +39,11 @@ def conform(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     extra = sorted(present - set(types))
     if extra:
         raise KeyError(f"unknown columns {extra}; the table has {list(types)}")
-    return df.select(
-        [
-            (named(name) if name in present else F.lit(None)).cast(sql_type).alias(name)
+    return df.selectExpr(
+        *(
+            f"CAST({quoted(name) if name in present else 'NULL'} AS {sql_type}) AS {quoted(name)}"
             for name, sql_type in types.items()
-        ]
+        )
     )
 
 
@@ -116,10 +116,9 @@ class CleaningRules:
         tests = [(MISSING, name, _filled(df, [name])) for name in self.required]
         tests += [(NEGATIVE, name, _not_negative(df, [name])) for name in self.not_negative]
         failures = [
-            F.when(~passed, F.struct(F.lit(rule).alias("rule"), F.lit(name).alias("failed_column")))
-            for rule, name, passed in tests
+            F.when(~passed, F.struct(F.lit(rule), F.lit(name))) for rule, name, passed in tests
         ]
-        return F.coalesce(*failures, F.lit(None).cast("struct<rule:string,failed_column:string>"))
+        return F.coalesce(*failures, F.lit(None)).cast("struct<rule:string,failed_column:string>")
 
 
 def _require_any_column(df: DataFrame) -> None:
@@ -128,10 +127,17 @@ def _require_any_column(df: DataFrame) -> None:
 
 
 def _filled(df: DataFrame, columns: Sequence[str]) -> Column:
-    require_columns(df, columns)
-    types = dict(df.dtypes)
-    return all_of(~is_missing(name, types[name]) for name in columns)
+    return _all_pass(df, columns, "IS NOT NULL")
 
 
 def _not_negative(df: DataFrame, columns: Sequence[str]) -> Column:
-    return _filled(df, columns) & all_of(named(name) >= 0 for name in columns)
+    return _all_pass(df, columns, "IS NOT NULL", ">= 0")
+
+
+def _all_pass(df: DataFrame, columns: Sequence[str], *tests: str) -> Column:
+    """Whether all columns pass the tests and none is NaN, which Spark takes for a large number."""
+    require_columns(df, columns)
+    floating = [name for name, type_ in df.dtypes if name in columns and type_ in FLOATING_TYPES]
+    conditions = [f"{quoted(name)} {test}" for name in columns for test in tests]
+    conditions += [f"NOT isnan({quoted(name)})" for name in floating]
+    return F.expr(" AND ".join(conditions) or "true")

@@ -7,31 +7,31 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemart.functions.values import any_of, is_missing, named
+from casemart.functions.values import any_of, is_missing, named, quoted
 from casemart.operators.joins import flag_matches, union_all
 from casemart.operators.reshape import aggregate_per_column
 
 
 def has_null(columns: Sequence[str]) -> Column:
     """Whether a row has a null in any of the columns."""
-    return any_of(named(name).isNull() for name in columns)
+    return any_of(F.isnull(quoted(name)) for name in columns)
 
 
 def is_too_long(widths: Mapping[str, int]) -> Column:
     """Whether a row has text that exceeds its column's width; never null."""
     return any_of(
-        named(name).isNotNull() & (F.length(named(name)) > width) for name, width in widths.items()
+        F.expr(f"(length({quoted(name)}) > {width}) IS TRUE") for name, width in widths.items()
     )
 
 
 def enforce_not_null(df: DataFrame, columns: Sequence[str], table: str) -> DataFrame:
     """The same rows, but a null in a required column fails the job, so its write never commits."""
-    return df.withColumns(
-        {
-            name: F.coalesce(named(name), F.raise_error(f"{table}.{name} must not be null"))
-            for name in columns
-        }
-    )
+
+    def guarded(name: str) -> str:
+        message = f"{table}.{name} must not be null"
+        return f"coalesce({quoted(name)}, raise_error({message!r})) AS {quoted(name)}"
+
+    return df.selectExpr(*(guarded(n) if n in columns else quoted(n) for n in df.columns))
 
 
 def count_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casemart.functions.values import quoted
+
 
 def join_on(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -18,15 +20,15 @@ def join_on(
     partition of a hot key over many tasks, which it does only for a join with shuffles of its own.
     Null-safe keys make sure of those, even next to an aggregation on the same columns.
     """
-    aliases = {key: f"_other_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    aliases = {key: f"_other_{index}" for index, key in enumerate(keys)}
+    equal = F.expr(" AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items()))
     return rows.join(other.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
 def flag_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add a boolean column that tells whether ``other`` has a row with the same keys."""
     found = other.select(*keys).distinct().withColumn(flag, F.lit(True))
-    return join_on(rows, found, keys, "left").withColumn(flag, F.col(flag).isNotNull())
+    return join_on(rows, found, keys, "left").withColumn(flag, F.isnotnull(flag))
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:

@@ -22,8 +22,10 @@ QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 # standard error of 0.8 percent beyond, whatever the order and repetition of rows.
 SKETCH_BITS = 14
 
-# Quantile sketches misplace a value by at most one part in this many of the rows.
-QUANTILE_ACCURACY = 1000
+# Quantile sketches (Karnin, Lang and Liberty, 2016) are exact up to this many values. Beyond, the
+# standard error of a rank is about 0.03 percent, so the margin spans more than fifteen of those.
+QUANTILE_SKETCH_SIZE = 4000
+QUANTILE_MARGIN = 0.005
 
 
 def shape(df: DataFrame) -> DataFrame:
@@ -83,41 +85,33 @@ def column_profile(df: DataFrame) -> DataFrame:
     return profile.select(*columns.columns, *counts.columns[1:])
 
 
-def describe(df: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Count, mean, sample deviation, range and exact quartiles of each numeric column's finite values.
+def describe(df: DataFrame) -> DataFrame:
+    """Count, mean, sample deviation, range and exact quartiles of each numeric column.
 
-    The first scan also brackets each quartile with a sketch of the given accuracy. The second
+    Only finite values count. The first scan also brackets each quartile with a sketch. The second
     moves all values outside the brackets onto their ends, which changes no quartile and leaves few
     distinct values to rank.
     """
     names = [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
     if not names:
         raise ValueError("the table has no numeric column")
-    margin = 3 / accuracy
-    ends = [level + side for level in QUARTILES.values() for side in (-margin, margin)]
-
-    def moments(name: str) -> dict[str, Column]:
-        value = finite(named(name))
-        return {
-            "value_count": F.count(value),
-            "mean": F.avg(value),
-            "std": F.stddev_samp(value),
-            "min_value": F.min(value),
-            "max_value": F.max(value),
-            "brackets": F.percentile_approx(value, ends, accuracy),
-        }
-
-    first_scan = aggregate_per_column(df, names, moments)
+    numbers = df.select([finite(name).alias(name) for name in names])
+    ends = [level + side * QUANTILE_MARGIN for level in QUARTILES.values() for side in (-1, 1)]
+
+    def figures(name: str) -> dict[str, Column]:
+        value = named(name)
+        return {"mean": F.avg(value), "std": F.stddev_samp(value), **_sketched(value, ends)}
+
+    first_scan = aggregate_per_column(numbers, names, figures)
     rows = first_scan.collect()
     summary = local_frame(df.sparkSession, rows, first_scan.schema.toDDL())
-    cells = []
-    for row in rows:
-        value = finite(named(row.column_name))
-        # With fewer values the margin is narrower than the step from one value to the next.
-        if row.value_count >= 2 * accuracy:
-            value = _snap_to_brackets(value, row.brackets)
-        cells.append(F.struct(F.lit(row.column_name).alias("column_name"), value.alias("value")))
-    values = df.select(F.inline(F.array(*cells))).dropna(subset="value")
+    # Among few values the margin may be narrower than the step from one to the next.
+    snapped = {
+        row.column_name: _snap_to_brackets(named(row.column_name), row.quantiles)
+        for row in rows
+        if row.value_count > QUANTILE_SKETCH_SIZE
+    }
+    values = numbers.withColumns(snapped).unpivot([], None, "column_name", "value").dropna()
     sizes = summary.select("column_name", "value_count")
     quartiles = exact_quantiles(values, sizes, ["column_name"], QUARTILES)
     return summary.join(quartiles, "column_name", "left").select(
@@ -129,39 +123,23 @@ def approx_quartiles(
     df: DataFrame, columns: Sequence[str], by: Sequence[str], label: str = "column_name"
 ) -> DataFrame:
     """Per group and column, the exact count and range of finite values and sketched quartiles."""
-
-    def figures(name: str) -> dict[str, Column]:
-        value = finite(named(name))
-        return {
-            "value_count": F.count(value),
-            "min_value": F.min(value),
-            "quartiles": F.percentile_approx(value, list(QUARTILES.values()), QUANTILE_ACCURACY),
-            "max_value": F.max(value),
-        }
-
-    quartiles = [F.get("quartiles", index).alias(name) for index, name in enumerate(QUARTILES)]
-    return aggregate_per_column(df, columns, figures, by, label).select(
-        *by, label, "value_count", "min_value", *quartiles, "max_value"
-    )
-
-
-def distinct_sketch(value: Column) -> Column:
-    """A mergeable sketch of the distinct non-null values of any type."""
-    return F.theta_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
+    numbers = df.select(*by, *(finite(name).alias(name) for name in columns))
+    levels = list(QUARTILES.values())
+    figures = aggregate_per_column(numbers, columns, lambda c: _sketched(named(c), levels), by, label)
+    quartiles = [F.get("quantiles", index).alias(name) for index, name in enumerate(QUARTILES)]
+    return figures.select(*by, label, "value_count", "min_value", *quartiles, "max_value")
 
 
 def approx_distinct(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group and other column, the exact number of values and an estimate of the distinct ones."""
-    types = {name: sql_type for name, sql_type in df.dtypes if name not in by}
+    """Per group and other column, the number of values and an estimate of the distinct ones."""
+    values = {name: nan_as_null(name, type_) for name, type_ in df.dtypes if name not in by}
+    hashes = {name: F.when(value.isNotNull(), F.xxhash64(value)) for name, value in values.items()}
 
     def figures(name: str) -> dict[str, Column]:
-        value = nan_as_null(name, types[name])
-        return {
-            "non_null": F.count(value),
-            "distinct_estimate": F.theta_sketch_estimate(distinct_sketch(value)),
-        }
+        sketch = F.theta_sketch_agg(named(name), SKETCH_BITS)
+        return {"non_null": F.count(named(name)), "distinct_estimate": F.theta_sketch_estimate(sketch)}
 
-    return aggregate_per_column(df, types, figures, by)
+    return aggregate_per_column(df.withColumns(hashes), values, figures, by)
 
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:
@@ -219,6 +197,18 @@ def sample(df: DataFrame, count: int = 10, seed: int = 0) -> DataFrame:
     return repeated.select([named(name) for name in df.columns])
 
 
+def _sketched(value: Column, levels: Sequence[float]) -> dict[str, Column]:
+    """The exact count and range of a column of doubles, and its sketched ``quantiles``."""
+    sketch = F.kll_sketch_agg_double(value, QUANTILE_SKETCH_SIZE)
+    quantiles = F.kll_sketch_get_quantile_double(sketch, F.lit(levels))
+    return {
+        "value_count": F.count(value),
+        "min_value": F.min(value),
+        "max_value": F.max(value),
+        "quantiles": F.when(F.count(value) > 0, quantiles),
+    }
+
+
 def _snap_to_brackets(value: Column, ends: Sequence[float]) -> Column:
     """Move a value outside of all (low, high) brackets onto a bracket's end, keeping the order."""
     snapped = F.when(value.isNull(), None)

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from casemart.operators import cleanse
+from casemart.operators.batches import newest_batch
 from casemart.operators.cleanse import CleaningRules
-from casemart.sources.warehouse import Warehouse
+from casemart.plans.silver import REPORT_RULES
+from casemart.schemas import BATCH_DATE, BRONZE, FACTS, SILVER, STAGED_FACTS
+from casemart.sources.warehouse import Warehouse, read_table
 
 CUSTOMER_RULES = CleaningRules(
     removed=("c_nationkey",),
@@ -24,3 +29,57 @@ def configurable_cleanse(
 ) -> DataFrame:
     """Clean any table by the five rules, with the columns of each rule as given."""
     return rules.apply(spark.read.parquet(Warehouse(spark, warehouse_dir).path_of(table)))
+
+
+def drop_columns(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The raw reports without the columns that silver doesn't keep."""
+    return cleanse.drop_columns(read_table(spark, warehouse_dir, BRONZE), REPORT_RULES.removed)
+
+
+def drop_nulls(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The raw reports that have a value in every column that silver requires."""
+    return cleanse.drop_missing(read_table(spark, warehouse_dir, BRONZE), REPORT_RULES.required)
+
+
+def drop_negatives(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The raw reports whose counts and incidence are all at least zero."""
+    reports = read_table(spark, warehouse_dir, BRONZE)
+    return cleanse.drop_negatives(reports, REPORT_RULES.not_negative)
+
+
+def title_case(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The raw reports with country and province stripped and in title case."""
+    reports = read_table(spark, warehouse_dir, BRONZE)
+    return cleanse.title_case_columns(reports, REPORT_RULES.title_cased)
+
+
+def standardize_nulls(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The raw reports with every placeholder province replaced by one marker."""
+    reports = read_table(spark, warehouse_dir, BRONZE)
+    return cleanse.standardize_placeholders(reports, REPORT_RULES.with_placeholders)
+
+
+def conform_schema(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The staged facts in the columns of the fact table, matched by name instead of position."""
+    staged = read_table(spark, warehouse_dir, STAGED_FACTS)
+    return cleanse.conform(staged.drop("staged_at"), FACTS.types)
+
+
+def latest_bronze(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The newest bronze batch."""
+    return newest_batch(read_table(spark, warehouse_dir, BRONZE))
+
+
+def latest_silver(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The newest silver batch."""
+    return newest_batch(read_table(spark, warehouse_dir, SILVER))
+
+
+def max_batch_date(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The date of the newest bronze batch."""
+    return read_table(spark, warehouse_dir, BRONZE).agg(F.max(BATCH_DATE).alias("max_date"))
+
+
+def latest_batch_count(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The number of rows in the newest bronze batch."""
+    return latest_bronze(spark, warehouse_dir).agg(F.count("*").alias("row_count"))

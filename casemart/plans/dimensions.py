@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.dates import SATURDAY, SUNDAY, calendar_columns, date_key
@@ -36,13 +36,18 @@ def unknown_regions(reports: DataFrame, stored: DataFrame) -> DataFrame:
     return join_on(distinct_regions(reports), stored.select(*REGION_NAMES), REGION_NAMES, "left_anti")
 
 
+def derived_key() -> Column:
+    """The key that a region's names give it."""
+    return surrogate_key(*map(F.col, REGION_NAMES))
+
+
 def assign_keys(regions: DataFrame, stored: DataFrame) -> DataFrame:
     """Give new regions a ``region_key`` that is derived from their names.
 
     Stored keys are opaque and may come from other environments. Should one of them be the derived
     key of another region, that region gets a random key, so materialize the result before use.
     """
-    derived = regions.withColumn("region_key", surrogate_key(*map(F.col, REGION_NAMES)))
+    derived = regions.withColumn("region_key", derived_key())
     key = F.when(F.col("taken"), F.expr("uuid()")).otherwise(F.col("region_key"))
     checked = flag_matches(derived, stored, ["region_key"], "taken")
     return checked.select(key.alias("region_key"), *regions.columns)
@@ -58,9 +63,9 @@ def with_region_key(reports: DataFrame, stored: DataFrame) -> DataFrame:
     return join_on(reports, region_keys(stored), REGION_NAMES, "left")
 
 
-def fact_rows(reports: DataFrame, stored_regions: DataFrame) -> DataFrame:
-    """One fact per silver row, keyed by its region and its own date. Counties are not summed."""
-    return with_region_key(reports, stored_regions).select(
+def as_facts(keyed_reports: DataFrame) -> DataFrame:
+    """One fact per silver row that has been given its region key. Counties are not summed."""
+    return keyed_reports.select(
         *(F.col(name).cast("bigint") for name in COUNTS),
         *RATES,
         "region_key",

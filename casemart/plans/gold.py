@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from casemart.errors import ConstraintError
 from casemart.operators.batches import batch_sizes
 from casemart.operators.constraints import has_null, is_too_long
-from casemart.operators.joins import flag_matches
+from casemart.operators.joins import join_on
 from casemart.plans import dimensions
 from casemart.plans.status import FAILED, REFUSED, SUCCESS
 from casemart.schemas import BATCH_DATE, DATE_DIM, FACTS, REGION_DIM, REGION_NAMES, SILVER
-from casemart.session import local_frame, materialize, run_together
+from casemart.session import local_frame, materialize, materialize_counting, run_together
 from casemart.sources.warehouse import Warehouse
 
 NAME_WIDTHS = {name: REGION_DIM.widths[name] for name in REGION_NAMES}
@@ -70,20 +70,25 @@ def extend_regions(warehouse: Warehouse, reports: DataFrame) -> NewRegions:
 
 
 def checked_facts(warehouse: Warehouse, reports: DataFrame) -> DataFrame:
-    """The facts of silver rows, once it is certain that both of their keys are stored."""
-    regions = warehouse.read(REGION_DIM)
-    pairs = dimensions.with_region_key(reports.select(*REGION_NAMES).distinct(), regions)
-    days = dimensions.calendar_rows(reports)
-    dangling = (
-        flag_matches(days, warehouse.read(DATE_DIM), ["date_key"], "stored")
-        .select("stored")
-        .union(pairs.select(F.col("region_key").isNotNull()))
-        .agg(F.count_if(~F.col("stored")))
-        .first()[0]
+    """The facts of silver rows, once it is certain that both of their keys are stored.
+
+    Regions are looked up once per distinct pair. The rows then join that result, which is only as
+    large as the batch needs it to be.
+    """
+    pairs = reports.select(*REGION_NAMES).distinct()
+    keyed = dimensions.with_region_key(pairs, warehouse.read(REGION_DIM))
+    (keys, unknown_regions), unknown_dates = run_together(
+        warehouse.spark,
+        [
+            lambda: materialize_counting(keyed, F.isnull("region_key")),
+            lambda: dimensions.new_dates(reports, warehouse.read(DATE_DIM)).count(),
+        ],
     )
-    if dangling:
-        raise ConstraintError(f"{dangling} dates and regions of new facts are not in the dimensions")
-    return dimensions.fact_rows(reports, regions)
+    if unknown_regions or unknown_dates:
+        raise ConstraintError(
+            f"facts refer to {unknown_regions} regions and {unknown_dates} dates that aren't stored"
+        )
+    return dimensions.as_facts(join_on(reports, keys, REGION_NAMES))
 
 
 def is_unfit() -> Column:

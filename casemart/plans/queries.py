@@ -1,7 +1,7 @@
-"""Trial runs of the loads.
+"""Trial runs of the loads and previews of their steps.
 
-Each function runs one job against a sandbox of the warehouse at ``warehouse_dir``, which stays as
-it is, logs the job's report and returns what the job wrote.
+The warehouse at ``warehouse_dir`` always stays as it is. A function that writes runs its job in a
+sandbox, logs the job's report and returns what the job wrote.
 """
 
 from __future__ import annotations
@@ -78,6 +78,21 @@ def silver_backfill(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return sandbox.read(SILVER)
 
 
+def append_sink(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Append the cleaned bronze rows to the stored silver rows, replacing none; return them all."""
+    source = Warehouse(spark, warehouse_dir)
+    table = source.sandbox(copy=[SILVER]).table(SILVER)
+    log.info("%d rows appended", table.append(silver.REPORT_RULES.apply(source.read(BRONZE))))
+    return table.read()
+
+
+def stage_metrics(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Clean every bronze batch into an empty silver table and return the report of each."""
+    reports = silver.cleanse_batches(Warehouse(spark, warehouse_dir).sandbox(share=[BRONZE]))
+    ddl = "batch_date date, rows_read bigint, rows_kept bigint, rows_removed bigint, status string"
+    return local_frame(spark, map(astuple, reports), ddl)
+
+
 def rejected_rows(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Record the bronze rows that cleaning drops and return them with the first rule they break."""
     sandbox = Warehouse(spark, warehouse_dir).sandbox(share=[BRONZE])
@@ -87,6 +102,16 @@ def rejected_rows(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     )
 
 
+def calendar_attributes(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The date key and calendar columns of every silver date."""
+    return dimensions.calendar_rows(read_table(spark, warehouse_dir, SILVER))
+
+
+def date_delta(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The calendar rows that the bronze batches will need and the date dimension lacks."""
+    return dimensions.new_dates(*read_tables(spark, warehouse_dir, BRONZE, DATE_DIM))
+
+
 def date_dimension(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Extend the date dimension by the silver dates that it lacks and return the new rows."""
     source = Warehouse(spark, warehouse_dir)
@@ -99,6 +124,22 @@ def calendar_iso_variant(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return dimensions.calendar_rows(reports, iso_year=True, weekend=(FRIDAY, SATURDAY, SUNDAY))
 
 
+def distinct_regions(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Every region of silver once, with the date on which it was first seen."""
+    return dimensions.distinct_regions(read_table(spark, warehouse_dir, SILVER))
+
+
+def region_delta(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The silver regions that the region dimension lacks, storable or not."""
+    return dimensions.unknown_regions(*read_tables(spark, warehouse_dir, SILVER, REGION_DIM))
+
+
+def surrogate_key(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Every stored region with the ``derived_key`` that a rebuild of the star would give it."""
+    stored = read_table(spark, warehouse_dir, REGION_DIM)
+    return stored.withColumn("derived_key", dimensions.derived_key())
+
+
 def region_dimension(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Extend the region dimension by the silver regions that it lacks and return the new rows."""
     source = Warehouse(spark, warehouse_dir)
@@ -107,9 +148,21 @@ def region_dimension(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return new.added
 
 
+def region_lookup(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """All silver rows with the key of their stored region, null if there is none."""
+    return dimensions.with_region_key(*read_tables(spark, warehouse_dir, SILVER, REGION_DIM))
+
+
 def fact_key_lookup(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """All silver rows as facts against the stored regions; an unknown region leaves no key."""
-    return dimensions.fact_rows(*read_tables(spark, warehouse_dir, SILVER, REGION_DIM))
+    return dimensions.as_facts(region_lookup(spark, warehouse_dir))
+
+
+def fact_table(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Load all silver batches against the stored dimensions and return the facts they give."""
+    sandbox = Warehouse(spark, warehouse_dir).sandbox(copy=DIMENSIONS, share=[SILVER])
+    log.info("%s", gold.load_batches(sandbox))
+    return sandbox.read(FACTS)
 
 
 def gold_load(spark: SparkSession, warehouse_dir: str, batch_date: date | None = None) -> DataFrame:
@@ -166,8 +219,7 @@ def daily_run(spark: SparkSession, warehouse_dir: str, run_date: date | None = N
         report = runs.run_day(sandbox, landing, run_date)
     else:
         report = runs.run_newest_day(sandbox, landing)
-    rows = [astuple(report)] if report else []
-    return local_frame(spark, rows, runs.RUN_LOG.ddl).drop("verdict", "stopped_at")
+    return runs.as_frame(spark, [report] if report else []).drop("verdict", "stopped_at")
 
 
 def history_backfill(

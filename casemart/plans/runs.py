@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import date
 
+from pyspark.sql import DataFrame, SparkSession
+
 from casemart.plans import bronze, gold, silver
 from casemart.plans.status import FAILED, REFUSED, SUCCESS
 from casemart.schemas import DATE_DIM, FACTS, REGION_DIM, SILVER, TableSpec, fields_of
+from casemart.session import local_frame
 from casemart.sources.landing import Delivery, LandingFolder
 from casemart.sources.warehouse import Warehouse
 
@@ -110,6 +113,16 @@ def backfill(
     return load_deliveries(warehouse, landing, landing.audit(names))
 
 
+def record_runs(warehouse: Warehouse, reports: Sequence[RunReport], load_id: str) -> None:
+    """Add the reports of one load to the warehouse's run log."""
+    warehouse.table(RUN_LOG).append_once(as_frame(warehouse.spark, reports).coalesce(1), load_id)
+
+
+def as_frame(spark: SparkSession, reports: Sequence[RunReport]) -> DataFrame:
+    """Reports as rows of the run log."""
+    return local_frame(spark, map(astuple, reports), RUN_LOG.ddl)
+
+
 def rebuild_star(warehouse: Warehouse) -> RebuildReport:
     """Discard silver and gold and build them again from all of bronze.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from casemart.functions import sql
-from casemart.schemas import COUNTS, MEASURES
+from casemart.schemas import COUNTS, FACTS, MEASURES
 from casemart.sources.sql import JUDGED_DELIVERIES
 
 _COUNTS = ", ".join(COUNTS)
@@ -62,6 +62,11 @@ def newest(table: str) -> str:
     return f"SELECT * FROM {table} WHERE ingested_at = (SELECT max(ingested_at) FROM {table})"
 
 
+def _calendar(table: str) -> str:
+    dates = f"SELECT DISTINCT ingested_at FROM {table} WHERE ingested_at IS NOT NULL"
+    return f"SELECT {sql.calendar_columns('ingested_at')} FROM ({dates})"
+
+
 INGESTED_REPORTS = f"WITH {JUDGED_DELIVERIES} SELECT * FROM ingested"
 
 QUARANTINED_LINES = f"""
@@ -80,6 +85,8 @@ UNION ALL
 SELECT * FROM silver_reports WHERE ingested_at NOT IN (SELECT ingested_at FROM clean)
 """
 
+SILVER_AFTER_APPEND = f"SELECT * FROM silver_reports UNION ALL {cleaned('bronze_reports')}"
+
 REJECTED_REPORTS = f"""
 SELECT ingested_at, combined_key, country_region, {_COUNTS},
     if({IS_COMPLETE}, 'negative', 'missing') AS rule,
@@ -95,12 +102,18 @@ SELECT ingested_at, combined_key, country_region, {_COUNTS},
 FROM bronze_reports WHERE NOT {IS_CLEAN}
 """
 
-NEW_DATES = f"""
-SELECT {sql.calendar_columns("ingested_at")}
-FROM (SELECT DISTINCT ingested_at FROM silver_reports)
-WHERE {_DATE_KEY} NOT IN (SELECT d.date_key FROM date_dim d)
+CLEANING_REPORTS = f"""
+SELECT ingested_at AS batch_date, count(*) AS rows_read, count(*) FILTER ({IS_CLEAN}) AS rows_kept,
+    rows_read - rows_kept AS rows_removed, if(rows_kept > 0, 'success', 'failed') AS status
+FROM bronze_reports WHERE ingested_at IS NOT NULL GROUP BY ingested_at
 """
 
+SILVER_CALENDAR = _calendar("silver_reports")
+
+NEW_DATES = f"SELECT * FROM ({SILVER_CALENDAR}) ANTI JOIN date_dim USING (date_key)"
+
+UPCOMING_DATES = f"SELECT * FROM ({_calendar('bronze_reports')}) ANTI JOIN date_dim USING (date_key)"
+
 ISO_CALENDAR = f"""
 SELECT {sql.calendar_columns("ingested_at", year="isoyear", weekend_from=5)}
 FROM (SELECT DISTINCT ingested_at FROM bronze_reports WHERE ingested_at IS NOT NULL)
@@ -116,6 +129,31 @@ FROM silver_reports {JOIN_STORED_KEYS}
 WHERE stored_key IS NULL AND NOT {IS_TOO_LONG}
 """
 
+SILVER_REGIONS = """
+SELECT country_region, province_state, min(ingested_at) AS first_seen FROM silver_reports GROUP BY ALL
+"""
+
+UNKNOWN_REGIONS = f"""
+WITH {STORED_KEYS}
+SELECT seen.* FROM ({SILVER_REGIONS}) seen {JOIN_STORED_KEYS} WHERE stored_key IS NULL
+"""
+
+REGIONS_WITH_DERIVED_KEYS = f"SELECT *, {DERIVED_KEY} AS derived_key FROM region_dim"
+
+SILVER_WITH_KEYS = f"""
+WITH {STORED_KEYS}
+SELECT silver_reports.*, stored_key AS region_key FROM silver_reports {JOIN_STORED_KEYS}
+"""
+
+LOADED_FACTS = f"""
+WITH {STORED_KEYS},
+facts AS (
+    SELECT {FACT_MEASURES}, coalesce(stored_key, {DERIVED_KEY}) AS region_key, {_DATE_KEY} AS date_key
+    FROM ({loadable("silver_reports")}) {JOIN_STORED_KEYS}
+)
+SELECT {", ".join(FACTS.columns)} FROM facts
+"""
+
 SILVER_AS_FACTS = f"""
 WITH {STORED_KEYS}
 SELECT {FACT_MEASURES}, stored_key AS region_key, {_DATE_KEY} AS date_key

@@ -130,7 +130,7 @@ def silent_stretches(facts: DataFrame) -> DataFrame:
 
 def drift(reports: DataFrame) -> DataFrame:
     """The Kolmogorov-Smirnov distance of each measure between each batch and the one before it."""
-    values = {name: finite(F.col(name)) for name in MEASURES}
+    values = {name: finite(name) for name in MEASURES}
     finite_counts = [F.count(value).alias(name) for name, value in values.items()]
     batches = sorted(reports.groupBy(BATCH_DATE).agg(*finite_counts).collect())
     steps = list(zip(batches, batches[1:]))

@@ -152,6 +152,16 @@ def batch_drift(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return layers.drift(read_table(spark, warehouse_dir, SILVER))
 
 
+def profile_shape(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The raw reports' numbers of rows, columns and cells."""
+    return profiling.shape(read_table(spark, warehouse_dir, BRONZE))
+
+
+def profile_schema(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The raw reports' column types and filled values, which takes no shuffle of values."""
+    return profiling.column_types(read_table(spark, warehouse_dir, BRONZE))
+
+
 def profile_columns(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """The raw reports' shape, column types, filled values and exact distinct counts."""
     return profiling.column_profile(read_table(spark, warehouse_dir, BRONZE))

@@ -247,6 +247,14 @@ COLUMN_PROFILE = sql.union_all(
     for position, field in enumerate(BRONZE.fields, start=1)
 )
 
+COLUMN_TYPES = f"""
+SELECT column_name, column_position, data_type, row_count, non_null FROM ({COLUMN_PROFILE})
+"""
+
+TABLE_SHAPE = """
+SELECT count(*) AS row_count, 15 AS column_count, count(*) * 15 AS cell_count FROM bronze_reports
+"""
+
 SUMMARY_STATISTICS = f"""
 SELECT name AS column_name, count(value) AS value_count, avg(value) AS mean,
     stddev_samp(value) AS std, min(value) AS min_value, quantile_cont(value, 0.25) AS q25,

@@ -42,7 +42,7 @@ def outbreak_areas(
     """Group the high-incidence locations that are connected by a chain of near neighbours."""
     rate = F.col("incident_rate")
     hot = reports.where(
-        F.col(LABEL).isNotNull() & (rate >= min_rate) & is_finite(rate) & has_position()
+        F.col(LABEL).isNotNull() & (rate >= min_rate) & is_finite("incident_rate") & has_position()
     )
     located = materialize(locate(hot.select(LABEL, "lat", "long_"), "lat", "long_", distance_km))
     label_cells = located.select(LABEL, "cell").distinct()

@@ -11,9 +11,38 @@ from casemart.schemas import BRONZE, DATE_DIM, FACTS, GOLD, REGION_DIM
 from casemart.sources.warehouse import Warehouse, read_table, read_tables
 
 
+def fact_region_join(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The facts of stored regions, with their names."""
+    return star.with_regions(*read_tables(spark, warehouse_dir, FACTS, REGION_DIM))
+
+
+def star_join(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The star as one flat table: the facts with all columns of both dimensions."""
+    return star.with_dimensions(*read_tables(spark, warehouse_dir, FACTS, REGION_DIM, DATE_DIM))
+
+
+def star_filter(
+    spark: SparkSession,
+    warehouse_dir: str,
+    year: int = 2025,
+    month: int = 3,
+    country: str = "Ulvarin Union",
+) -> DataFrame:
+    """The part of the flat star that belongs to one country and month."""
+    tables = read_tables(spark, warehouse_dir, FACTS, REGION_DIM, DATE_DIM)
+    return star.country_month(*tables, year, month, country)
+
+
+def grouped_totals(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Facts, confirmed cases and deaths of every date."""
+    return star.date_totals(read_table(spark, warehouse_dir, FACTS))
+
+
 def daily_totals(spark: SparkSession, warehouse_dir: str, dates: int = 10) -> DataFrame:
     """Facts, confirmed cases and deaths of the newest dates, newest first."""
-    return top_rows(star.date_totals(read_table(spark, warehouse_dir, FACTS)), "date_key", dates)
+    table = Warehouse(spark, warehouse_dir).table(FACTS)
+    facts = table.read(table.newest_partitions(dates) if table.is_partitioned() else None)
+    return top_rows(star.date_totals(facts), "date_key", dates)
 
 
 def top_regions(
@@ -36,8 +65,7 @@ def region_daily_metrics(
     country: str = "Ulvarin Union",
 ) -> DataFrame:
     """One country's facts of one month, day by day and province by province."""
-    tables = read_tables(spark, warehouse_dir, FACTS, REGION_DIM, DATE_DIM)
-    return star.daily_metrics(star.country_month(*tables, year, month, country))
+    return star.daily_metrics(star_filter(spark, warehouse_dir, year, month, country))
 
 
 def country_daily_totals(spark: SparkSession, warehouse_dir: str) -> DataFrame:

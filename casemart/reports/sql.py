@@ -24,6 +24,15 @@ steps AS (
 
 _BY_DAY = "PARTITION BY region_key ORDER BY full_date"
 
+NAMED_FACTS = "SELECT * FROM case_facts JOIN region_dim USING (region_key)"
+
+FLAT_STAR = """
+SELECT date_key, * EXCLUDE (date_key)
+FROM case_facts JOIN date_dim USING (date_key) JOIN region_dim USING (region_key)
+"""
+
+COUNTRY_MONTH_STAR = f"{FLAT_STAR} WHERE year = 2025 AND month = 3 AND country_region = 'Ulvarin Union'"
+
 DATE_TOTALS = """
 SELECT date_key, count(*) AS records, sum(confirmed)::BIGINT AS total_confirmed,
     sum(deaths)::BIGINT AS total_deaths

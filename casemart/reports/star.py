@@ -121,7 +121,7 @@ def relative_incidence(facts: DataFrame, regions: DataFrame) -> DataFrame:
     Rates cannot be averaged, so each fact is weighted by the population that its rate implies.
     """
     confirmed, rate = F.col("confirmed"), F.col("incident_rate")
-    usable = facts.where((confirmed > 0) & (rate > 0) & is_finite(rate))
+    usable = facts.where((confirmed > 0) & (rate > 0) & is_finite("incident_rate"))
     totals = usable.groupBy(*FACT_KEYS).agg(
         F.sum(confirmed * PER_PEOPLE).alias("cases"),
         F.sum(confirmed * PER_PEOPLE / rate).alias("population"),

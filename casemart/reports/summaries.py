@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemart.operators.profiling import SKETCH_BITS, distinct_sketch
+from casemart.operators.profiling import SKETCH_BITS
 from casemart.reports import star
 from casemart.schemas import COUNTS, DATE_DIM, FACTS, REGION_DIM, Field, TableSpec, fields_of
 from casemart.session import materialize
@@ -45,10 +45,11 @@ def store_country_totals(warehouse: Warehouse, date_keys: Collection[int] | None
 def store_coverage(warehouse: Warehouse, date_keys: Collection[int] | None = None) -> int:
     """Write, for some dates or all, each country's number of facts and a sketch of its regions."""
     totals = star.region_date_totals(warehouse.table(FACTS).read(date_keys))
+    sketch = F.theta_sketch_agg(F.xxhash64("region_key"), SKETCH_BITS)
     summaries = (
         star.with_dimensions(totals, warehouse.read(REGION_DIM), warehouse.read(DATE_DIM))
         .groupBy("full_date", "country_region")
-        .agg(*star.sums("records"), distinct_sketch(F.col("region_key")).alias("region_sketch"))
+        .agg(*star.sums("records"), sketch.alias("region_sketch"))
     )
     return warehouse.table(COUNTRY_COVERAGE).replace(summaries)
 

@@ -25,6 +25,10 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM never compiles longer methods, so wide stages run faster without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording Python call sites costs a dozen JVM calls for every column operation.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

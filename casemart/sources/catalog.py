@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame
 
+from casemart.functions.values import quoted
 from casemart.schemas import LAYER_TABLES, LAYERS, TableSpec
 from casemart.sources.storage import Storage
 from casemart.sources.warehouse import Warehouse
@@ -12,7 +13,7 @@ from casemart.sources.warehouse import Warehouse
 
 def schema_name(layer: str, prefix: str = "") -> str:
     """The quoted catalog name of a layer; a prefix lets environments share a catalog."""
-    return "`" + f"{prefix}{layer}".replace("`", "``") + "`"
+    return quoted(prefix + layer)
 
 
 def declare_layers(warehouse: Warehouse, prefix: str = "") -> dict[TableSpec, str]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,15 +11,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from casemart.functions.dates import FILE_DATE_PATTERN, file_date, file_name_of
+from casemart.functions.dates import FILE_DATE_PATTERN, FILE_SUFFIX, file_date, file_name_of
 from casemart.operators.batches import stamp_batch
-from casemart.operators.cleanse import conform
+from casemart.operators.cleanse import conform, normalize_column_names
 from casemart.operators.joins import union_all
 from casemart.schemas import BATCH_DATE, REPORT_COLUMNS
 from casemart.session import local_frame
 from casemart.sources import deliveries
 from casemart.sources.storage import Entry, Storage
 
+_LINE_TYPES = {"line_id": "bigint", "file_id": "string", "line_text": "string"}
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -28,7 +30,6 @@ class Delivery:
     name: str
     paths: tuple[str, ...]
     header: str | None
-    columns: tuple[str, ...]
     batch_date: date | None
     data_lines: int
     verdict: str
@@ -65,19 +66,11 @@ class LandingFolder:
 
     def names_by_date(self) -> dict[date, str]:
         """The well-named deliveries, oldest first."""
-        names = local_frame(self.spark, [(entry.name,) for entry in self.entries()], "name string")
-        dated = names.select(file_date(F.col("name"), self.date_pattern), "name").collect()
-        return dict(sorted((day, name) for day, name in dated if day))
+        return self._by_date(entry.name for entry in self.entries())
 
     def audit(self, names: Collection[str] | None = None) -> list[Delivery]:
         """Judge the named deliveries, or all, in one scan. Wrongly named ones aren't opened."""
-        entries = {entry.name: entry for entry in self.entries()}
-        names = sorted(entries if names is None else set(names))
-        absent = [name for name in names if name not in entries]
-        if absent:
-            raise FileNotFoundError(f"{', '.join(absent)} not found in {self.path}")
-        well_named = set(self.names_by_date().values())
-        headers = {name: self._headers(entries[name]) if name in well_named else {} for name in names}
+        headers = self._headers(names)
         files = self._describe(headers)
         paths = [path for parts in headers.values() for path in parts]
         audited = [
@@ -85,7 +78,6 @@ class LandingFolder:
                 name=row.file_name,
                 paths=tuple(headers[row.file_name]),
                 header=row.header_line,
-                columns=tuple(row.columns or ()),
                 batch_date=row.batch_date,
                 data_lines=row.data_lines,
                 verdict=row.verdict,
@@ -94,36 +86,67 @@ class LandingFolder:
         ]
         return sorted(audited, key=lambda delivery: delivery.name)
 
-    def read(self, accepted: Sequence[Delivery]) -> DataFrame:
-        """The rows of accepted deliveries in the bronze schema, stamped with their dates.
+    def scan(self, accepted: Sequence[Delivery]) -> DataFrame:
+        """The rows of accepted deliveries as text, matched by name and stamped with their dates.
 
         Spark binds CSV columns by position, so each header gets a scan of its own.
         """
         by_header = defaultdict(list)
         for delivery in accepted:
             by_header[delivery.header].append(delivery)
-        texts = union_all(self._read_texts(group) for group in by_header.values())
+        scans = [self._read_csv(group) for group in by_header.values()]
+        texts = union_all(scans or [local_frame(self.spark, [], f"{BATCH_DATE} date")])
         as_text = {**dict.fromkeys(REPORT_COLUMNS, "string"), BATCH_DATE: "date"}
-        return deliveries.convert_values(deliveries.drop_null_tokens(conform(texts, as_text)))
+        return deliveries.drop_null_tokens(conform(texts, as_text)).select(*as_text)
+
+    def read(self, accepted: Sequence[Delivery]) -> DataFrame:
+        """The rows of accepted deliveries with the types of bronze."""
+        return deliveries.convert_values(self.scan(accepted))
 
-    def _read_texts(self, same_header: Sequence[Delivery]) -> DataFrame:
+    def files_and_lines(self, names: Collection[str] | None = None) -> tuple[DataFrame, DataFrame]:
+        """The named deliveries, described, and their lines after the header, which have no id."""
+        headers = self._headers(names)
+        files = self._describe(headers)
+        paths = [path for parts in headers.values() for path in parts]
+        lines = self._all_lines(paths).join(files.select("file_id", "header_line", "parts"), "file_id")
+        is_header = F.col("line_text") == F.col("header_line")
+        repeated_headers = (
+            lines.where(is_header)
+            .groupBy(*lines.columns)
+            .count()
+            .withColumn("copy", F.explode(F.expr("array_repeat(0, int(count - parts))")))
+        )
+        body = lines.where(~is_header).unionByName(repeated_headers.select(lines.columns))
+        return files, conform(body.select("file_id", "line_text"), _LINE_TYPES)
+
+    def _read_csv(self, same_header: Sequence[Delivery]) -> DataFrame:
         first = same_header[0]
         written_names = [name.strip('"') for name in first.header.split(",")]
         schema = StructType([StructField(name, StringType()) for name in written_names])
         paths = [path for delivery in same_header for path in delivery.paths]
         rows = self.spark.read.csv(paths, schema, header=True, escape='"')
-        stem = F.substring_index(self._delivery_name(paths), ".csv", 1)
+        stem = F.substring_index(self._delivery_name(paths), FILE_SUFFIX, 1)
         day = first.batch_date if len(same_header) == 1 else F.to_date(stem, self.date_pattern)
-        return stamp_batch(rows, day).toDF(*first.columns, BATCH_DATE)
-
-    def _headers(self, delivery: Entry) -> dict[str, str]:
-        """The first line of each of a delivery's files that has any bytes, by path."""
-        parts = self._storage.entries(delivery.path) if delivery.is_folder else [delivery]
-        return {
-            part.path: self._storage.first_line(part.path)
-            for part in parts
-            if part.size and not part.is_folder
-        }
+        return normalize_column_names(stamp_batch(rows, day))
+
+    def _headers(self, names: Collection[str] | None) -> dict[str, dict[str, str]]:
+        """Per delivery, the first line of each of its files by path; none if it is wrongly named."""
+        entries = {entry.name: entry for entry in self.entries()}
+        headers = {name: {} for name in sorted(entries if names is None else names)}
+        absent = sorted(headers.keys() - entries.keys())
+        if absent:
+            raise FileNotFoundError(f"{', '.join(absent)} not found in {self.path}")
+        for name in self._by_date(headers).values():
+            entry = entries[name]
+            for part in self._storage.entries(entry.path) if entry.is_folder else [entry]:
+                if part.size and not part.is_folder:
+                    headers[name][part.path] = self._storage.first_line(part.path)
+        return headers
+
+    def _by_date(self, names: Iterable[str]) -> dict[date, str]:
+        listed = local_frame(self.spark, [(name,) for name in names], "name string")
+        dated = listed.select(file_date(F.col("name"), self.date_pattern), "name").collect()
+        return dict(sorted((day, name) for day, name in dated if day))
 
     def _describe(self, headers: dict[str, dict[str, str]]) -> DataFrame:
         rows = [

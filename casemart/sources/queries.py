@@ -12,8 +12,9 @@ from casemart.functions.values import all_of, is_finite
 from casemart.operators.joins import union_all
 from casemart.operators.reshape import aggregate_per_column
 from casemart.schemas import BATCH_DATE, LAYER_TABLES, LAYERS, RATES, SILVER
-from casemart.session import materialize
+from casemart.session import local_frame, materialize
 from casemart.sources import catalog
+from casemart.sources.archive import restore_deliveries
 from casemart.sources.database import Database
 from casemart.sources.warehouse import Warehouse, read_table
 
@@ -26,6 +27,19 @@ WHERE ingested_at = (SELECT max(ingested_at) FROM silver_reports)
 """
 
 
+def csv_scan(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The fields of all acceptable files of the restored landing folder, as text."""
+    landing = restore_deliveries(Warehouse(spark, warehouse_dir))
+    return landing.scan([delivery for delivery in landing.audit() if delivery.accepted])
+
+
+def input_audit(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The number of data lines and the verdict of each dated file of the restored landing folder."""
+    audited = restore_deliveries(Warehouse(spark, warehouse_dir)).audit()
+    rows = [(d.name, d.batch_date, d.data_lines, d.verdict) for d in audited if d.batch_date]
+    return local_frame(spark, rows, "file_name string, batch_date date, data_lines bigint, verdict string")
+
+
 def sql_source(spark: SparkSession, warehouse_dir: str, query: str = NEWEST_SILVER_BATCH) -> DataFrame:
     """Answer a read-only SQL query over the layer tables, by default for the newest silver batch."""
     return catalog.run_sql(Warehouse(spark, warehouse_dir), query)
@@ -72,7 +86,7 @@ def database_exchange(
     database = database or Database.of_session(spark)
     table = table or f"reports_{uuid.uuid4().hex[:20]}"
     reports = read_table(spark, warehouse_dir, SILVER)
-    storable = reports.where(all_of(is_finite(F.col(name)) for name in RATES))
+    storable = reports.where(all_of(is_finite(name) for name in RATES))
     database.create_table(SILVER, schema, table)
     log.info("%d rows written to %s.%s", database.append(storable, schema, table), schema, table)
     confirmed = database.quote("confirmed")

@@ -92,13 +92,25 @@ judged_files AS (
     FROM headed_files f LEFT JOIN judged_lines l USING (file_id)
     GROUP BY f.file_id, f.file_name, f.batch_date, f.recency, f.header_line, f.header_ok
 ),
+accepted_texts AS (
+    SELECT {", ".join(REPORT_COLUMNS)}, batch_date AS ingested_at FROM judged_lines
+    WHERE file_id IN (SELECT file_id FROM judged_files WHERE verdict = 'ok' AND recency = 1)
+),
 ingested AS (
     SELECT {", ".join(f"{typed_value(field)} AS {field.name}" for field in REPORT_FIELDS)},
-        batch_date AS ingested_at
-    FROM judged_lines
-    WHERE file_id IN (SELECT file_id FROM judged_files WHERE verdict = 'ok' AND recency = 1)
+        ingested_at
+    FROM accepted_texts
 )"""
 
+ACCEPTED_FIELDS = f"WITH {JUDGED_DELIVERIES} SELECT * FROM accepted_texts"
+
+DATED_FILE_VERDICTS = f"""
+WITH {JUDGED_DELIVERIES}
+SELECT file_name, batch_date, if(header_line IS NULL, 0, data_lines) AS data_lines, verdict
+FROM judged_files JOIN landing_files USING (file_id, file_name)
+WHERE recency = 1 AND batch_date IS NOT NULL
+"""
+
 NEWEST_SILVER_WITH_DATE = """
 SELECT *, max(ingested_at) OVER () AS max_date FROM silver_reports QUALIFY ingested_at = max_date
 """

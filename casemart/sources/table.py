@@ -62,17 +62,23 @@ class Table:
         values = [F.lit(value).cast(self.spec.types[column]) for value in wanted]
         return self.read().where(F.col(column).isin(values))
 
-    def newest_partition(self) -> Partition | None:
-        """The greatest partition that has rows, found from folder names where there are any."""
+    def newest_partitions(self, count: int) -> list[Partition]:
+        """The greatest partitions that have rows. Folder names spare the scan of older ones."""
         column = self.spec.partition_by
-        folders = self._partition_folders()
-        if not folders:
-            return self.read().agg(F.max(column)).first()[0]
         parse = date.fromisoformat if self.spec.types[column] == "date" else int
-        for value in sorted(folders.keys() - {_NULL_PARTITION}, key=parse, reverse=True):
-            if not self._scan([folders[value]]).isEmpty():
-                return parse(value)
-        return None
+        listed = sorted(map(parse, self._partition_folders().keys() - {_NULL_PARTITION}))
+
+        def greatest(rows: DataFrame) -> list[Partition]:
+            values = rows.select(column).dropna().distinct().orderBy(F.desc(column))
+            return [row[column] for row in values.take(count)]
+
+        found = greatest(self.read(listed[-count:] or None))
+        some_were_empty = len(found) < count < len(listed)
+        return greatest(self.read()) if some_were_empty else found
+
+    def newest_partition(self) -> Partition | None:
+        """The greatest partition that has rows, if any has."""
+        return max(self.newest_partitions(1), default=None)
 
     def append(self, rows: DataFrame, regroup: bool = True) -> int:
         """Add rows and return their number."""

@@ -6,7 +6,7 @@ watermark is set, so a row is loaded however late it comes.
 
 from __future__ import annotations
 
-from dataclasses import astuple, replace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +17,8 @@ from casemart.operators.batches import batch_sizes
 from casemart.operators.joins import join_on
 from casemart.plans import corrections, gold, runs
 from casemart.plans.silver import REPORT_RULES
-from casemart.schemas import BATCH_DATE, BRONZE, FACT_KEYS, FACTS, SILVER, STAGED_FACTS, TableSpec
-from casemart.session import local_frame, materialize, run_together
+from casemart.schemas import BRONZE, FACT_KEYS, FACTS, SILVER, STAGED_FACTS, TableSpec
+from casemart.session import materialize, run_together
 from casemart.sources.landing import LandingFolder
 from casemart.sources.warehouse import Warehouse
 from casemart.streaming.runtime import start
@@ -26,7 +26,7 @@ from casemart.streaming.runtime import start
 UNFIT_REPORTS = TableSpec(
     "unfit_reports", tuple(replace(field, required=False) for field in SILVER.fields)
 )
-DISTINCT_REPORTS = TableSpec("distinct_reports", BRONZE.fields, partition_by=BATCH_DATE)
+DISTINCT_REPORTS = TableSpec("distinct_reports", BRONZE.fields)
 DELIVERED_FACTS = TableSpec("delivered_facts", STAGED_FACTS.fields)
 
 
@@ -52,8 +52,7 @@ def watch_landing(
         if blank:
             names |= blank - {row.file_name for row in run_log.read().select("file_name").collect()}
         reports = runs.load_deliveries(warehouse, landing, landing.audit(names))
-        rows = local_frame(spark, map(astuple, reports), runs.RUN_LOG.ddl)
-        run_log.append_once(rows.coalesce(1), load_id)
+        runs.record_runs(warehouse, reports, load_id)
 
     # Spark would otherwise skip a file whose modification time is a week older than the newest.
     options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}

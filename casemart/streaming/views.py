@@ -98,7 +98,7 @@ def monitor_quality(
     table = warehouse.table(QUALITY_METRICS)
 
     def publish(metrics: DataFrame, _load_id: str) -> None:
-        table.overwrite(metrics.hint("rebalance"))
+        table.overwrite(metrics.repartition(1))
 
     return start(cleaning_losses(raw), publish, checkpoint, poll_seconds, output_mode="complete")
 
