@@ -99,7 +99,13 @@ def pass_distinct(
         for name, type_ in raw.dtypes
     ]
     distinct = raw.withColumn("content", F.struct(*cells)).dropDuplicates(["content"]).drop("content")
-    return start(distinct, warehouse.table(DISTINCT_REPORTS).append_once, checkpoint, poll_seconds)
+
+    def write(rows: DataFrame, load_id: str) -> None:
+        if not warehouse.table(DISTINCT_REPORTS).append_once(rows, load_id):
+            # The rows are stored, but the state only learns of them when they are computed.
+            rows.write.format("noop").mode("append").save()
+
+    return start(distinct, write, checkpoint, poll_seconds)
 
 
 def apply_corrections(
