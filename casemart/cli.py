@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casemart.functions.dates import FILE_DATE_PATTERN
 from casemart.models import queries as model_queries
 from casemart.operators import queries as operator_queries
-from casemart.plans import bronze, corrections, gold, regions, runs, silver
+from casemart.plans import bronze, corrections, derived, gold, regions, runs, silver
 from casemart.plans import queries as plan_queries
 from casemart.plans.status import FAILED, REFUSED
 from casemart.quality import queries as quality_queries
@@ -131,6 +131,11 @@ def merge_regions(warehouse: Warehouse, _args: argparse.Namespace) -> DataFrame:
     return regions.merge_regions(warehouse, warehouse.read(STAGED_REGIONS))
 
 
+def refresh(warehouse: Warehouse, args: argparse.Namespace) -> list:
+    """Bring the derived tables up to date, for some dates or all."""
+    return [derived.refresh(warehouse, args.date)]
+
+
 def declare(warehouse: Warehouse, args: argparse.Namespace) -> list:
     """Declare the layers and their tables in the session's catalog."""
     catalog.declare_layers(warehouse, args.prefix)
@@ -190,6 +195,7 @@ def build_parser() -> argparse.ArgumentParser:
     for correction in (append_facts, upsert_facts):
         command(correction).add_argument("load_id", help="names the delivery, so retries are safe")
     command(merge_regions)
+    command(refresh).add_argument("--date", type=date.fromisoformat, action="append")
     command(declare).add_argument("--prefix", default="", help="put before the schemas' names")
     command(sql).add_argument("text")
     options = command(query)

@@ -17,14 +17,15 @@ def stamp_batch(df: DataFrame, batch_date: date | Column, column: str = BATCH_DA
     return df.withColumn(column, stamp)
 
 
-def greatest_value(df: DataFrame, column: str) -> Column:
-    """A column's greatest value as a subquery, which Spark can use to skip partitions."""
-    return df.agg(F.max(column)).scalar()
+def greatest_values(df: DataFrame, column: str, count: int) -> list:
+    """A column's greatest different values, in descending order."""
+    values = df.select(column).dropna().distinct().orderBy(F.desc(column))
+    return [row[column] for row in values.take(count)]
 
 
 def newest_batch(df: DataFrame, column: str = BATCH_DATE) -> DataFrame:
-    """The rows with the greatest batch date."""
-    return df.where(F.col(column) == greatest_value(df, column))
+    """The rows with the greatest batch date. As a subquery, that date lets Spark skip partitions."""
+    return df.where(F.col(column) == df.agg(F.max(column)).scalar())
 
 
 def batch_sizes(df: DataFrame, column: str = BATCH_DATE) -> dict:

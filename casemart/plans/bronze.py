@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.errors import RefusedFileError
-from casemart.operators.batches import batch_sizes
+from casemart.operators.batches import batch_sizes, stamp_batch
 from casemart.plans.status import REFUSED, SUCCESS
 from casemart.schemas import BATCH_DATE, BRONZE, Field, TableSpec, fields_of
 from casemart.session import materialize, run_together
@@ -101,23 +101,17 @@ def salvage(warehouse: Warehouse, described: DataFrame, lines: DataFrame) -> lis
         deliveries.split_lines(usable, lines)
         .transform(deliveries.judge_lines)
         .transform(deliveries.convert_values)
-        .withColumns({BATCH_DATE: F.col("batch_date"), "line_text": F.when(is_bad, F.col("line_text"))})
+        .transform(stamp_batch, F.col("batch_date"))
+        .withColumn("line_text", F.when(is_bad, F.col("line_text")))
         .select(*dict.fromkeys(BRONZE.columns + QUARANTINE.columns))
     )
     names = dict(usable.select("batch_date", "file_name").collect())
 
-    def store(spec: TableSpec, rows: DataFrame) -> dict:
-        table, sizes = warehouse.table(spec), batch_sizes(rows)
-        table.replace(rows.select(spec.columns))
-        table.truncate(names.keys() - sizes.keys())
-        return sizes
+    def store(spec: TableSpec, belongs: Column) -> dict:
+        return warehouse.table(spec).restate(judged.where(belongs).select(spec.columns), names)
 
     loaded, quarantined = run_together(
-        warehouse.spark,
-        [
-            lambda: store(BRONZE, judged.where(~is_bad)),
-            lambda: store(QUARANTINE, judged.where(is_bad)),
-        ],
+        warehouse.spark, [lambda: store(BRONZE, ~is_bad), lambda: store(QUARANTINE, is_bad)]
     )
     return [
         SalvageReport(name, loaded.get(day, 0), quarantined.get(day, 0))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,9 +59,10 @@ def deduplicate(reports: DataFrame) -> DataFrame:
     return kept.unionByName(reports.where(unmatched).withColumn("copies", F.lit(1)))
 
 
-def store_deduplicated(warehouse: Warehouse) -> int:
-    """Write bronze without its double loads and same-day re-reports."""
-    return warehouse.table(DEDUPLICATED_REPORTS).overwrite(deduplicate(warehouse.read(BRONZE)))
+def store_deduplicated(warehouse: Warehouse, dates: Collection[date] | None = None) -> int:
+    """Write some bronze batches, or all, without their double loads and same-day re-reports."""
+    kept = deduplicate(warehouse.table(BRONZE).read(dates))
+    return warehouse.table(DEDUPLICATED_REPORTS).replace(kept)
 
 
 def daily_sightings(reports: DataFrame) -> DataFrame:

@@ -26,10 +26,8 @@ from casemart.schemas import (
     DIMENSIONS,
     FACT_KEYS,
     FACTS,
-    GOLD,
     LANDING_FILES,
     LANDING_LINES,
-    LAYER_TABLES,
     MEASURES,
     REGION_DIM,
     REGION_NAMES,
@@ -73,7 +71,7 @@ def silver_cleanse(
 
 def silver_backfill(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Clean every bronze batch into the stored silver table and return all of that table."""
-    sandbox = Warehouse(spark, warehouse_dir).sandbox(copy=[SILVER], share=[BRONZE])
+    sandbox = Warehouse(spark, warehouse_dir).sandbox(branch=[SILVER], share=[BRONZE])
     log.info("%s", silver.cleanse_batches(sandbox))
     return sandbox.read(SILVER)
 
@@ -171,7 +169,7 @@ def gold_load(spark: SparkSession, warehouse_dir: str, batch_date: date | None =
     ``stored_key`` is a fact's region key if the region was stored before the load.
     """
     source = Warehouse(spark, warehouse_dir)
-    sandbox = source.sandbox(copy=GOLD, share=[SILVER])
+    sandbox = source.sandbox(copy=DIMENSIONS, branch=[FACTS], share=[SILVER])
     report = gold.load_batch(sandbox, batch_date)
     log.info("%s", report)
     loaded = [date_key_of(report.batch_date)] if report.status == SUCCESS else []
@@ -185,7 +183,8 @@ def gold_backfill_restart(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
     A date's ``state`` is ``loaded`` or ``refused`` if silver has it, else ``untouched``.
     """
-    sandbox = Warehouse(spark, warehouse_dir).sandbox(copy=GOLD, share=[SILVER])
+    source = Warehouse(spark, warehouse_dir)
+    sandbox = source.sandbox(copy=DIMENSIONS, branch=[FACTS], share=[SILVER])
     log.info("stopped after %s", gold.load_dimensions(sandbox))
     reports = gold.load_batches(sandbox)
     log.info("restarted with %s", reports)
@@ -214,7 +213,8 @@ def daily_run(spark: SparkSession, warehouse_dir: str, run_date: date | None = N
     Returns the run's report as one row, or none if no file is acceptable.
     """
     source = Warehouse(spark, warehouse_dir)
-    sandbox, landing = source.sandbox(copy=LAYER_TABLES), restore_deliveries(source)
+    sandbox = source.sandbox(copy=DIMENSIONS, branch=[BRONZE, SILVER, FACTS])
+    landing = restore_deliveries(source)
     if run_date:
         report = runs.run_day(sandbox, landing, run_date)
     else:
@@ -227,7 +227,8 @@ def history_backfill(
 ) -> DataFrame:
     """Load all waiting files into the stored layers; return the totals per date and region names."""
     source = Warehouse(spark, warehouse_dir)
-    sandbox, landing = source.sandbox(copy=LAYER_TABLES), restore_deliveries(source)
+    sandbox = source.sandbox(copy=DIMENSIONS, branch=[BRONZE, SILVER, FACTS])
+    landing = restore_deliveries(source)
     runs.backfill(sandbox, landing, first, last)
     totals = star.region_date_totals(sandbox.read(FACTS))
     named = star.with_regions(totals, sandbox.read(REGION_DIM), "left")
@@ -248,7 +249,7 @@ def checked_fact_append(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 def fact_upsert(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Merge the staged deliveries into the stored facts and return all facts with their ``origin``."""
     source = Warehouse(spark, warehouse_dir)
-    sandbox = source.sandbox(copy=[FACTS], share=DIMENSIONS)
+    sandbox = source.sandbox(branch=[FACTS], share=DIMENSIONS)
     applied = corrections.upsert_facts(sandbox, source.read(STAGED_FACTS), load_id="staged")
     pairs = applied.select(*FACT_KEYS).distinct()
     displaced = join_on(source.read(FACTS), pairs, FACT_KEYS, "left_semi")

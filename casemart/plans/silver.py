@@ -84,13 +84,15 @@ def cleanse_batch(warehouse: Warehouse, batch_date: date | None = None) -> Clean
     return report
 
 
-def record_rejections(warehouse: Warehouse) -> int:
-    """Store every bronze row that cleaning drops, whole, with the first rule that it breaks."""
-    bronze = warehouse.table(BRONZE)
-    reports = bronze.read()
-    rejected = (
-        reports.where(~REPORT_RULES.keeps(reports))
-        .withColumn("failure", REPORT_RULES.first_failure(reports))
-        .select(*BRONZE.columns, "failure.*")
-    )
-    return warehouse.table(REJECTED_REPORTS).overwrite(rejected, regroup=not bronze.is_partitioned())
+def rejections(reports: DataFrame) -> DataFrame:
+    """Every row that cleaning drops, whole, with the first ``rule`` and column that it breaks."""
+    dropped = reports.where(~REPORT_RULES.keeps(reports))
+    explained = dropped.withColumn("failure", REPORT_RULES.first_failure(reports))
+    return explained.select(*reports.columns, "failure.*")
+
+
+def record_rejections(warehouse: Warehouse, dates: Collection[date] | None = None) -> int:
+    """Store the rejected rows of some bronze batches, or all, and return their number."""
+    rejected = rejections(warehouse.table(BRONZE).read(dates))
+    table = warehouse.table(REJECTED_REPORTS)
+    return table.overwrite(rejected) if dates is None else sum(table.restate(rejected, dates).values())

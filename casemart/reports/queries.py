@@ -29,8 +29,8 @@ def star_filter(
     country: str = "Ulvarin Union",
 ) -> DataFrame:
     """The part of the flat star that belongs to one country and month."""
-    tables = read_tables(spark, warehouse_dir, FACTS, REGION_DIM, DATE_DIM)
-    return star.country_month(*tables, year, month, country)
+    facts, regions, dates = read_tables(spark, warehouse_dir, FACTS, REGION_DIM, DATE_DIM)
+    return star.country_star(star.month_facts(facts, dates, year, month), regions, dates, country)
 
 
 def grouped_totals(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -65,7 +65,8 @@ def region_daily_metrics(
     country: str = "Ulvarin Union",
 ) -> DataFrame:
     """One country's facts of one month, day by day and province by province."""
-    return star.daily_metrics(star_filter(spark, warehouse_dir, year, month, country))
+    facts, regions, dates = read_tables(spark, warehouse_dir, FACTS, REGION_DIM, DATE_DIM)
+    return star.daily_metrics(star.month_facts(facts, dates, year, month), regions, dates, country)
 
 
 def country_daily_totals(spark: SparkSession, warehouse_dir: str) -> DataFrame:

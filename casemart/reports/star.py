@@ -81,20 +81,26 @@ def top_facts(
     return best.select(*REGION_NAMES, "confirmed", "deaths", fatality)
 
 
-def country_month(
-    facts: DataFrame, regions: DataFrame, dates: DataFrame, year: int, month: int, country: str
-) -> DataFrame:
-    """One country's facts of one month, with both dimensions. Only that month's dates are read."""
+def month_facts(facts: DataFrame, dates: DataFrame, year: int, month: int) -> DataFrame:
+    """The facts of one month. Its date keys become a filter, so no other date is read."""
     days = dates.where((F.col("year") == year) & (F.col("month") == month))
-    keys = [row.date_key for row in days.select("date_key").collect()]
-    own = regions.where(F.col("country_region") == country)
-    return with_dimensions(facts.where(F.col("date_key").isin(keys)), own, days)
+    return facts.where(F.col("date_key").isin([day.date_key for day in days.collect()]))
+
+
+def country_star(facts: DataFrame, regions: DataFrame, dates: DataFrame, country: str) -> DataFrame:
+    """One country's facts, with both dimensions."""
+    return with_dimensions(facts, regions.where(F.col("country_region") == country), dates)
 
 
-def daily_metrics(named_facts: DataFrame) -> DataFrame:
-    """Facts with both dimensions as a listing by day and province."""
+def daily_metrics(facts: DataFrame, regions: DataFrame, dates: DataFrame, country: str) -> DataFrame:
+    """One country's facts as a listing by day and province.
+
+    A fact's position in the scan settles ties, which lets the sort split a hot province's rows.
+    """
+    numbered = facts.withColumn("position", F.monotonically_increasing_id())
+    named = country_star(numbered, regions, dates, country)
     rate = rounded_rate(F.col("incident_rate")).alias("incident_rate")
-    listed = sort_rows(named_facts, ["full_date", "province_state", "confirmed"])
+    listed = sort_rows(named, ["full_date", "province_state", "position"])
     return listed.select("full_date", "country_region", *COUNTS, rate)
 
 

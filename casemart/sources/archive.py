@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from casemart.schemas import LANDING_FILES, LANDING_LINES
@@ -15,7 +16,7 @@ from casemart.sources.landing import LandingFolder
 from casemart.sources.storage import Storage
 from casemart.sources.warehouse import Warehouse
 
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 250_000
 
 _USABLE_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_ .()-]{0,200}")
 
@@ -24,55 +25,52 @@ def restore_deliveries(archive: Warehouse, lines_per_part: int = LINES_PER_PART)
     """Lay out the latest delivery of each name, unchanged, in a new landing folder.
 
     One task writes one file, so a delivery of more than ``lines_per_part`` lines becomes a folder
-    of parts that are written in parallel.
+    of parts that are written in parallel. A name that isn't safe as a path is replaced.
     """
     spark = archive.spark
     lines = archive.read(LANDING_LINES)
     files = current_deliveries(archive.read(LANDING_FILES))
     manifest = files.join(lines.groupBy("file_id").count(), "file_id", "left").collect()
-    parts = {
-        file.file_id: math.ceil((file["count"] or 1) / lines_per_part)
-        for file in manifest
-        if file.header_line is not None
-    }
-    layout = local_frame(
-        spark,
-        [(f.file_id, f.header_line, parts[f.file_id]) for f in manifest if f.file_id in parts],
-        "file_id bigint, header_line string, parts int",
-    )
-    folder = scratch_folder(spark, "landing")
-    written = f"{folder}/_parts"
-    _write_parts(layout, lines, written, tasks=max(sum(parts.values()), 1))
+    folder, written = scratch_folder(spark, "landing"), scratch_folder(spark, "parts")
+    with_bytes = [file for file in manifest if file.header_line is not None]
+    if with_bytes:
+        _write_parts(with_bytes, lines, lines_per_part, written)
 
     storage = Storage(spark, folder)
     for file in manifest:
         usable = _USABLE_NAME.fullmatch(file.file_name)
-        target = f"{folder}/{file.file_name if usable else f'unnamed+{file.file_id}'}"
-        count = parts.get(file.file_id, 0)
-        if count == 0:
+        target = f"{folder}/{file.file_name}" if usable else f"{folder}/unnamed+{file.file_id}"
+        source = f"{written}/file_id={file.file_id}"
+        parts = storage.entries(source)
+        if parts:
+            storage.move(parts[0].path if len(parts) == 1 else source, target)
+        else:
             storage.touch(target)
-        for part in range(count):
-            (source,) = storage.entries(f"{written}/file_id={file.file_id}/part={part}")
-            storage.move(source.path, target if count == 1 else f"{target}/part-{part:05}.csv")
-    storage.remove(written)
     return LandingFolder(spark, folder)
 
 
-def _write_parts(layout: DataFrame, lines: DataFrame, path: str, tasks: int) -> None:
-    """Write one text file per delivery and part: the header, then its lines in their order."""
+def _write_parts(files: list[Row], lines: DataFrame, lines_per_part: int, path: str) -> None:
+    """Give each part of each delivery a task, which writes the header and then its lines in order."""
+    parts = [math.ceil((file["count"] or 1) / lines_per_part) for file in files]
+    first_tasks = itertools.accumulate(parts, initial=0)
+    layout = local_frame(
+        lines.sparkSession,
+        [(file.file_id, file.header_line, *tasks) for file, *tasks in zip(files, first_tasks, parts)],
+        "file_id bigint, header_line string, first_task int, parts int",
+    )
     headers = layout.select(
         "file_id",
-        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-        F.lit(None).cast("bigint").alias("line_id"),
+        F.explode(F.expr("sequence(first_task, first_task + parts - 1)")).alias("task"),
+        F.lit(None).alias("line_id"),
         F.col("header_line").alias("line_text"),
     )
-    part = F.pmod(F.xxhash64("line_id"), "parts").cast("int").alias("part")
-    body = lines.join(layout, "file_id").select("file_id", part, "line_id", "line_text")
+    task = F.col("first_task") + F.pmod(F.hash("line_id"), "parts")
+    body = lines.join(layout, "file_id").select("file_id", task.alias("task"), "line_id", "line_text")
     (
-        headers.unionByName(body)
-        .repartition(tasks, "file_id", "part")
-        .sortWithinPartitions("file_id", "part", F.asc_nulls_first("line_id"))
-        .drop("line_id")
-        .write.partitionBy("file_id", "part")
+        body.unionByName(headers)
+        .repartitionById(sum(parts), "task")
+        .sortWithinPartitions("file_id", F.asc_nulls_first("line_id"))
+        .select("file_id", "line_text")
+        .write.partitionBy("file_id")
         .text(path)
     )

@@ -61,11 +61,15 @@ class Database:
         empty.write.jdbc(self.url, f"{schema}.{table}", "ignore", self.properties)
 
     def read(self, query: str, split_on: str | None = None) -> DataFrame:
-        """A query's result. ``split_on``, an integer SQL expression, spreads it over tasks."""
+        """A query's result. Naming one of its integer columns spreads the rows over tasks."""
         source = f"({query}) q"
+        whole = self.spark.read.jdbc(self.url, source, properties=self.properties)
         if split_on is None:
-            return self.spark.read.jdbc(self.url, source, properties=self.properties)
-        share = f"ABS(MOD(COALESCE({split_on}, 0), {self.connections}))"
+            return whole
+        stored_name = {name.lower(): name for name in whole.columns}[split_on.lower()]
+        with self._connect() as connection:
+            mark = connection.getMetaData().getIdentifierQuoteString()
+        share = f"ABS(MOD(COALESCE({mark}{stored_name}{mark}, 0), {self.connections}))"
         slices = [f"{share} = {index}" for index in range(self.connections)]
         return self.spark.read.jdbc(self.url, source, predicates=slices, properties=self.properties)
 
@@ -73,8 +77,8 @@ class Database:
         """Append rows to an existing table by column name, all or none; return their number.
 
         Each task commits by itself, so one that is rerun after an executor loss may insert twice.
-        The rows therefore go to a staging table and move on in one statement once its count is
-        right.
+        The rows therefore go to a staging table and move on in one transaction, which commits only
+        if their number is right.
         """
         target = f"{schema}.{table}"
         stored = self.read(f"SELECT * FROM {target}").dtypes
@@ -87,22 +91,24 @@ class Database:
             rows.limit(0).write.jdbc(self.url, staging, "error", self.properties)
             try:
                 sent = self._insert(rows, staging)
-                if self.read(f"SELECT COUNT(*) AS n FROM {staging}").first()[0] == sent:
-                    return self.execute(f"INSERT INTO {target} SELECT * FROM {staging}")
+                if self.execute(f"INSERT INTO {target} SELECT * FROM {staging}", sent):
+                    return sent
             finally:
                 self.execute(f"DROP TABLE {staging}")
         raise RuntimeError(f"tasks kept inserting twice; nothing was appended to {target}")
 
-    def execute(self, statement: str) -> int:
-        """Run a statement inside the database and return the number of rows it changed."""
-        with self._connect() as connection:
-            return connection.createStatement().executeLargeUpdate(statement)
-
-    def quote(self, column: str) -> str:
-        """A column's name as this database wants it written to keep its case."""
+    def execute(self, statement: str, expected_rows: int | None = None) -> bool:
+        """Run a statement in the database; commit it unless it changes an unexpected number of rows."""
         with self._connect() as connection:
-            mark = connection.getMetaData().getIdentifierQuoteString()
-        return f"{mark}{column}{mark}"
+            connection.setAutoCommit(False)
+            try:
+                changed = connection.createStatement().executeLargeUpdate(statement)
+                as_expected = expected_rows in (None, changed)
+                if as_expected:
+                    connection.commit()
+            finally:
+                connection.rollback()
+        return as_expected
 
     def _connect(self) -> closing:
         java = self.spark._jvm.java

@@ -19,6 +19,7 @@ from casemart.functions.values import any_of
 from casemart.schemas import REPORT_COLUMNS, REPORT_FIELDS, Field
 
 ACCEPTED = "ok"
+BAD_HEADER = "bad_header"
 BROKEN_QUOTING = "broken_quoting"
 SURPLUS_FIELDS = "surplus_fields"
 BAD_VALUE = "bad_value"
@@ -111,14 +112,15 @@ def judge_files(described: DataFrame, tally: DataFrame) -> DataFrame:
     reason, header = F.col("reason"), F.col("header_line")
     totals = tally.groupBy("file_id").agg(
         F.sum("count").alias("data_lines"),
-        F.bool_or(reason != BAD_VALUE).alias("has_bad_line"),
+        F.bool_or(reason == BAD_HEADER).alias("has_other_header"),
+        F.bool_or(reason.isin(BROKEN_QUOTING, SURPLUS_FIELDS)).alias("has_bad_line"),
         F.bool_or(reason == BAD_VALUE).alias("has_bad_value"),
     )
     verdict = (
         F.when(F.col("batch_date").isNull(), "bad_name")
         .when(header.isNull() | csv_fields.is_blank(header), "empty")
         .when(F.col("data_lines") == 0, "no_rows")
-        .when(F.col("columns").isNull(), "bad_header")
+        .when(F.col("columns").isNull() | F.col("has_other_header"), BAD_HEADER)
         .when(F.col("has_bad_line"), "bad_line")
         .when(F.col("has_bad_value"), BAD_VALUE)
         .otherwise(ACCEPTED)

@@ -7,7 +7,7 @@ from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -25,15 +25,18 @@ _LINE_TYPES = {"line_id": "bigint", "file_id": "string", "line_text": "string"}
 
 @dataclass(frozen=True)
 class Delivery:
-    """An audited delivery. ``paths`` are its file, or the part files of its folder."""
+    """An entry of the landing folder and what its audit found."""
 
-    name: str
-    paths: tuple[str, ...]
+    entry: Entry
     header: str | None
     batch_date: date | None
     data_lines: int
     verdict: str
 
+    @property
+    def name(self) -> str:
+        return self.entry.name
+
     @property
     def accepted(self) -> bool:
         return self.verdict == deliveries.ACCEPTED
@@ -43,7 +46,8 @@ class LandingFolder:
     """A folder of deliveries named after their day, by default ``MM-DD-YYYY.csv``.
 
     A delivery is a file or, if it is too large for one writer, a folder of that name whose part
-    files all start with the same header. Large files are read in parallel splits either way.
+    files all start with the same header. Executors read both kinds in parallel splits; the
+    application itself reads one header line per delivery.
     """
 
     def __init__(self, spark: SparkSession, path: str, date_pattern: str = FILE_DATE_PATTERN):
@@ -52,8 +56,13 @@ class LandingFolder:
         self.date_pattern = date_pattern
         self._storage = Storage(spark, self.path)
 
-    def entries(self) -> list[Entry]:
-        return self._storage.entries(self.path)
+    def entries(self, names: Collection[str] | None = None) -> list[Entry]:
+        """The named deliveries, which must exist, or all."""
+        listed = self._storage.entries(self.path)
+        absent = sorted(set(names or ()) - {entry.name for entry in listed})
+        if absent:
+            raise FileNotFoundError(f"{', '.join(absent)} not found in {self.path}")
+        return [entry for entry in listed if names is None or entry.name in names]
 
     def delivery_of(self, absolute_path: str) -> str:
         """The name of the delivery that a file under this folder belongs to."""
@@ -66,25 +75,33 @@ class LandingFolder:
 
     def names_by_date(self) -> dict[date, str]:
         """The well-named deliveries, oldest first."""
-        return self._by_date(entry.name for entry in self.entries())
+        return self._by_date(self.entries())
 
     def audit(self, names: Collection[str] | None = None) -> list[Delivery]:
-        """Judge the named deliveries, or all, in one scan. Wrongly named ones aren't opened."""
-        headers = self._headers(names)
-        files = self._describe(headers)
-        paths = [path for parts in headers.values() for path in parts]
-        audited = [
-            Delivery(
-                name=row.file_name,
-                paths=tuple(headers[row.file_name]),
-                header=row.header_line,
-                batch_date=row.batch_date,
-                data_lines=row.data_lines,
-                verdict=row.verdict,
+        """Judge the named deliveries, or all, in one scan. Wrongly named ones aren't opened.
+
+        A text scan doesn't say which line came first, so headers are counted like other lines and
+        one per file is taken off. A header that is repeated further down stays a data line.
+        """
+        entries = self.entries(names)
+        files, lines = self._open(entries)
+        judged = deliveries.judge_lines(deliveries.split_lines(files, lines, doubtful_only=True))
+        has_header = F.bool_or("is_header").over(Window.partitionBy("file_id", "part"))
+        tally = (
+            judged.groupBy("file_id", "part", "reason", _is_header().alias("is_header"))
+            .count()
+            .select(
+                "file_id",
+                F.when(has_header, F.col("reason")).otherwise(deliveries.BAD_HEADER).alias("reason"),
+                (F.col("count") - F.col("is_header").cast("int")).alias("count"),
             )
-            for row in deliveries.judge_files(files, self._tally_lines(files, paths)).collect()
+            .where("count > 0")
+        )
+        found = {row.file_name: row for row in deliveries.judge_files(files, tally).collect()}
+        return [
+            Delivery(entry, row.header_line, row.batch_date, row.data_lines, row.verdict)
+            for entry, row in ((entry, found[entry.name]) for entry in entries)
         ]
-        return sorted(audited, key=lambda delivery: delivery.name)
 
     def scan(self, accepted: Sequence[Delivery]) -> DataFrame:
         """The rows of accepted deliveries as text, matched by name and stamped with their dates.
@@ -104,84 +121,67 @@ class LandingFolder:
         return deliveries.convert_values(self.scan(accepted))
 
     def files_and_lines(self, names: Collection[str] | None = None) -> tuple[DataFrame, DataFrame]:
-        """The named deliveries, described, and their lines after the header, which have no id."""
-        headers = self._headers(names)
-        files = self._describe(headers)
-        paths = [path for parts in headers.values() for path in parts]
-        lines = self._all_lines(paths).join(files.select("file_id", "header_line", "parts"), "file_id")
-        is_header = F.col("line_text") == F.col("header_line")
+        """The named deliveries that have a sound header, described, and their other lines."""
+        readable = [d.entry for d in self.audit(names) if d.verdict != deliveries.BAD_HEADER]
+        files, lines = self._open(readable)
+        lines = lines.join(files.select("file_id", "header_line"), "file_id")
         repeated_headers = (
-            lines.where(is_header)
+            lines.where(_is_header())
             .groupBy(*lines.columns)
             .count()
-            .withColumn("copy", F.explode(F.expr("array_repeat(0, int(count - parts))")))
+            .withColumn("copy", F.explode(F.expr("array_repeat(0, int(count) - 1)")))
         )
-        body = lines.where(~is_header).unionByName(repeated_headers.select(lines.columns))
+        body = lines.where(~_is_header()).union(repeated_headers.select(lines.columns))
         return files, conform(body.select("file_id", "line_text"), _LINE_TYPES)
 
+    def _by_date(self, entries: Iterable[Entry]) -> dict[date, str]:
+        listed = local_frame(self.spark, [(entry.name,) for entry in entries], "name string")
+        dated = listed.select(file_date(F.col("name"), self.date_pattern), "name").collect()
+        return dict(sorted((day, name) for day, name in dated if day))
+
+    def _open(self, entries: Sequence[Entry]) -> tuple[DataFrame, DataFrame]:
+        """The deliveries, described, and all lines of the well-named ones, headers included."""
+        well_named = set(self._by_date(entries).values())
+        headers = {entry.name: self._header(entry) for entry in entries if entry.name in well_named}
+        files = local_frame(
+            self.spark,
+            [(entry.name, entry.name, headers.get(entry.name)) for entry in entries],
+            "file_id string, file_name string, header_line string",
+        )
+        filled = [entry for entry in entries if headers.get(entry.name) is not None]
+        if filled:
+            lines = self.spark.read.text([entry.path for entry in filled]).select(
+                _delivery_name(filled).alias("file_id"),
+                F.col("_metadata.file_name").alias("part"),
+                F.col("value").alias("line_text"),
+            )
+        else:
+            lines = local_frame(self.spark, [], "file_id string, part string, line_text string")
+        return deliveries.describe_files(files, self.date_pattern), lines
+
+    def _header(self, delivery: Entry) -> str | None:
+        parts = self._storage.entries(delivery.path) if delivery.is_folder else [delivery]
+        first = next((part for part in parts if part.size and not part.is_folder), None)
+        return first and self._storage.first_line(first.path)
+
     def _read_csv(self, same_header: Sequence[Delivery]) -> DataFrame:
-        first = same_header[0]
+        first, entries = same_header[0], [delivery.entry for delivery in same_header]
         written_names = [name.strip('"') for name in first.header.split(",")]
         schema = StructType([StructField(name, StringType()) for name in written_names])
-        paths = [path for delivery in same_header for path in delivery.paths]
-        rows = self.spark.read.csv(paths, schema, header=True, escape='"')
-        stem = F.substring_index(self._delivery_name(paths), FILE_SUFFIX, 1)
+        paths = [entry.path for entry in entries]
+        rows = self.spark.read.csv(paths, schema, header=True, escape='"', enforceSchema=False)
+        stem = F.substring_index(_delivery_name(entries), FILE_SUFFIX, 1)
         day = first.batch_date if len(same_header) == 1 else F.to_date(stem, self.date_pattern)
         return normalize_column_names(stamp_batch(rows, day))
 
-    def _headers(self, names: Collection[str] | None) -> dict[str, dict[str, str]]:
-        """Per delivery, the first line of each of its files by path; none if it is wrongly named."""
-        entries = {entry.name: entry for entry in self.entries()}
-        headers = {name: {} for name in sorted(entries if names is None else names)}
-        absent = sorted(headers.keys() - entries.keys())
-        if absent:
-            raise FileNotFoundError(f"{', '.join(absent)} not found in {self.path}")
-        for name in self._by_date(headers).values():
-            entry = entries[name]
-            for part in self._storage.entries(entry.path) if entry.is_folder else [entry]:
-                if part.size and not part.is_folder:
-                    headers[name][part.path] = self._storage.first_line(part.path)
-        return headers
-
-    def _by_date(self, names: Iterable[str]) -> dict[date, str]:
-        listed = local_frame(self.spark, [(name,) for name in names], "name string")
-        dated = listed.select(file_date(F.col("name"), self.date_pattern), "name").collect()
-        return dict(sorted((day, name) for day, name in dated if day))
 
-    def _describe(self, headers: dict[str, dict[str, str]]) -> DataFrame:
-        rows = [
-            (name, name, max(parts.values(), default=None), len(parts), len(set(parts.values())))
-            for name, parts in headers.items()
-        ]
-        ddl = "file_id string, file_name string, header_line string, parts int, headers int"
-        described = deliveries.describe_files(local_frame(self.spark, rows, ddl), self.date_pattern)
-        return described.withColumn("columns", F.when(F.col("headers") == 1, F.col("columns")))
-
-    def _all_lines(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return local_frame(self.spark, [], "file_id string, line_text string")
-        return self.spark.read.text(paths).select(
-            self._delivery_name(paths).alias("file_id"), F.col("value").alias("line_text")
-        )
+def _is_header() -> Column:
+    return F.col("line_text") == F.col("header_line")
 
-    def _tally_lines(self, files: DataFrame, paths: list[str]) -> DataFrame:
-        """The number of data lines per file and fault.
 
-        A text scan doesn't say which line came first, so headers are counted like other lines and
-        taken off afterwards. A header that is repeated further down stays a data line.
-        """
-        split = deliveries.split_lines(files, self._all_lines(paths), doubtful_only=True)
-        judged = deliveries.judge_lines(split)
-        headers = F.when(F.col("line_text") == F.col("header_line"), F.col("parts")).otherwise(0)
-        counted = judged.groupBy("file_id", "reason", headers.alias("header_lines")).count()
-        return counted.withColumn("count", F.col("count") - F.col("header_lines")).where("count > 0")
-
-    def _delivery_name(self, paths: list[str]) -> Column:
-        """The name of the delivery that a scanned row comes from."""
-        inside = [path.removeprefix(f"{self.path}/") for path in paths]
-        folders = sorted({path.split("/")[0] for path in inside if "/" in path})
-        own_name = F.col("_metadata.file_name")
-        if not folders:
-            return own_name
-        parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-        return F.when(parent.isin(folders), parent).otherwise(own_name)
+def _delivery_name(entries: Sequence[Entry]) -> Column:
+    """The name of the delivery that a scanned row comes from."""
+    own_name = F.col("_metadata.file_name")
+    folders = [entry.name for entry in entries if entry.is_folder]
+    parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    return F.when(parent.isin(folders), parent).otherwise(own_name) if folders else own_name

@@ -89,9 +89,8 @@ def database_exchange(
     storable = reports.where(all_of(is_finite(name) for name in RATES))
     database.create_table(SILVER, schema, table)
     log.info("%d rows written to %s.%s", database.append(storable, schema, table), schema, table)
-    confirmed = database.quote("confirmed")
     return (
-        database.read(f"SELECT * FROM {schema}.{table}", split_on=confirmed)
+        database.read(f"SELECT * FROM {schema}.{table}", split_on="confirmed")
         .groupBy(BATCH_DATE, "country_region")
         .agg(
             F.count("*").alias("records"),

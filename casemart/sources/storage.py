@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
-import posixpath
 import re
-from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _CHUNK_BYTES = 4096
 _LINE_END = re.compile(b"[\r\n]")
 
 
-@dataclass(frozen=True)
 class Entry:
-    """A file or folder inside a listed folder."""
+    """A file or folder inside a listed folder. Its details are fetched only when asked for."""
 
-    path: str
-    is_folder: bool
-    size: int
+    def __init__(self, folder: str, status: JavaObject):
+        self._status = status
+        self.name: str = status.getPath().getName()
+        self.path = f"{folder}/{self.name}"
 
     @property
-    def name(self) -> str:
-        return posixpath.basename(self.path)
+    def is_folder(self) -> bool:
+        return self._status.isDirectory()
+
+    @property
+    def size(self) -> int:
+        return self._status.getLen()
 
 
 class Storage:
@@ -48,13 +51,9 @@ class Storage:
         """What a folder holds, by name, without the ``_`` and ``.`` entries that Spark hides."""
         if not self._files.isDirectory(self._path(folder)):
             return []
-        items = self._files.listStatus(self._path(folder))
-        listed = {item.getPath().getName(): item for item in items}
-        return [
-            Entry(f"{folder}/{name}", item.isDirectory(), item.getLen())
-            for name, item in sorted(listed.items())
-            if not name.startswith(("_", "."))
-        ]
+        listed = (Entry(folder, status) for status in self._files.listStatus(self._path(folder)))
+        visible = (entry for entry in listed if not entry.name.startswith(("_", ".")))
+        return sorted(visible, key=lambda entry: entry.name)
 
     def first_line(self, path: str) -> str | None:
         """The first line of a UTF-8 file, or None if the file has no bytes."""

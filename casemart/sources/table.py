@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import posixpath
+import uuid
 from collections.abc import Callable, Collection
 from datetime import date
 from functools import cached_property
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from casemart.operators.batches import batch_sizes, greatest_values
 from casemart.operators.cleanse import conform
 from casemart.operators.constraints import enforce_not_null
 from casemart.schemas import TableSpec
@@ -48,33 +50,25 @@ class Table:
 
     def is_partitioned(self) -> bool:
         """Whether the rows lie in partition folders; an export of the table may be flat."""
-        return bool(self._partition_folders())
+        return bool(self._folders())
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows of the table or of some partitions; none if it has not been written yet."""
-        if partitions is None:
-            return self._scan([self.path] if self.exists() else [])
-        wanted = sorted({str(value) for value in partitions})
-        folders = self._partition_folders()
-        if folders or not wanted:
-            return self._scan([folders[value] for value in wanted if value in folders])
-        column = self.spec.partition_by
-        values = [F.lit(value).cast(self.spec.types[column]) for value in wanted]
-        return self.read().where(F.col(column).isin(values))
+        paths = self._paths(partitions)
+        if not paths:
+            return local_frame(self.spark, [], self.spec.ddl)
+        reader = self.spark.read.schema(self.spec.ddl)
+        if paths != [self.path]:
+            return reader.option("basePath", self.path).parquet(*paths).select(self.spec.columns)
+        rows = reader.parquet(self.path).select(self.spec.columns)
+        return rows if partitions is None else rows.where(self._is_in(partitions))
 
     def newest_partitions(self, count: int) -> list[Partition]:
         """The greatest partitions that have rows. Folder names spare the scan of older ones."""
-        column = self.spec.partition_by
-        parse = date.fromisoformat if self.spec.types[column] == "date" else int
-        listed = sorted(map(parse, self._partition_folders().keys() - {_NULL_PARTITION}))
-
-        def greatest(rows: DataFrame) -> list[Partition]:
-            values = rows.select(column).dropna().distinct().orderBy(F.desc(column))
-            return [row[column] for row in values.take(count)]
-
-        found = greatest(self.read(listed[-count:] or None))
-        some_were_empty = len(found) < count < len(listed)
-        return greatest(self.read()) if some_were_empty else found
+        listed = sorted(self._folders())
+        found = greatest_values(self.read(listed[-count:] or None), self.spec.partition_by, count)
+        some_are_empty = len(found) < count < len(listed)
+        return greatest_values(self.read(), self.spec.partition_by, count) if some_are_empty else found
 
     def newest_partition(self) -> Partition | None:
         """The greatest partition that has rows, if any has."""
@@ -90,24 +84,27 @@ class Table:
         self._prepare()
         return self._write(rows, self.path, "overwrite", regroup, scope="dynamic")
 
+    def restate(self, rows: DataFrame, partitions: Collection[Partition]) -> dict[Partition, int]:
+        """Make some partitions hold exactly these rows, even if that is none; return their sizes."""
+        sizes = batch_sizes(rows, self.spec.partition_by)
+        self.replace(rows)
+        nothing = self.read([]).drop(self.spec.partition_by)
+        for partition in set(partitions) - sizes.keys():
+            if self.read([partition]).inputFiles():
+                nothing.write.parquet(f"{self.path}/{self.spec.partition_by}={partition}", "overwrite")
+        return sizes
+
     def overwrite(self, rows: DataFrame, regroup: bool = True) -> int:
         """Replace the whole table."""
         self._prepare(partial=False)
         return self._write(rows, self.path, "overwrite", regroup)
 
-    def truncate(self, partitions: Collection[Partition] | None = None) -> None:
-        """Overwrite the table, or some of its partitions, with no rows."""
-        empty = self._scan([])
-        if partitions is None:
-            if self.exists():
-                self.overwrite(empty, regroup=False)
-            return
-        self._prepare()
-        folders = self._partition_folders()
-        for value in folders.keys() & {str(value) for value in partitions}:
-            empty.drop(self.spec.partition_by).write.mode("overwrite").parquet(folders[value])
+    def truncate(self) -> None:
+        """Leave the table without rows."""
+        if self.exists():
+            self.overwrite(self.read([]), regroup=False)
 
-    def append_once(self, rows: DataFrame, load_id: str, regroup: bool = True) -> bool:
+    def append_once(self, rows: DataFrame, load_id: str) -> bool:
         """Add rows unless the load of this id has added them already; tell whether it was new.
 
         The files are written aside, marked complete and then moved in. A repeat finds the mark and
@@ -117,10 +114,10 @@ class Table:
         incoming = f"{self.path}/_loads/load-{quote(load_id, safe='')}"
         is_new = not self._storage.exists(f"{incoming}/{_COMPLETE}")
         if is_new:
-            self._write(rows, incoming, "overwrite", regroup)
+            self._write(rows, incoming, "overwrite", regroup=True)
             self._storage.touch(f"{incoming}/{_COMPLETE}")
         for entry in self._storage.entries(incoming):
-            for file in self._storage.entries(entry.path) if entry.is_folder else [entry]:
+            for file in self._storage.entries(entry.path) if self.spec.partition_by else [entry]:
                 self._storage.move(file.path, self.path + file.path.removeprefix(incoming))
         return is_new
 
@@ -131,33 +128,35 @@ class Table:
     ) -> None:
         """Replace some partitions, or the table, by rows that ``combine`` makes of the stored ones.
 
-        The result goes to a journal first, because the table is both source and target. If the job
-        stops while replacing, the next write to the table completes it from the journal.
+        Where the table is both source and target, the result goes to a journal first. If the job
+        stops while replacing, the next write to the table completes it from there.
         """
         self._prepare()
-        stored = self.read(partitions)
-        if not stored.inputFiles():
-            self.replace(combine(stored))
+        merged = combine(self.read(partitions))
+        if not self._paths(partitions):
+            self.replace(merged)
             return
-        self._checked(combine(stored)).write.mode("overwrite").parquet(self._journal)
-        self._storage.touch(f"{self._journal}/{_COMPLETE}")
-        self._apply_journal()
-        self._storage.remove(self._journal)
+        journal = f"{self._journals}/{uuid.uuid4().hex}"
+        self._checked(merged).write.parquet(journal)
+        self._storage.touch(f"{journal}/{_COMPLETE}")
+        self._apply(journal)
+        self._storage.remove(journal)
 
     def recover(self) -> None:
         """Complete a merge that was stopped while it replaced the stored rows."""
-        complete, applied = (f"{self._journal}/{mark}" for mark in (_COMPLETE, _APPLIED))
-        if self._storage.exists(complete) and not self._storage.exists(applied):
-            self._apply_journal()
+        for journal in self._storage.entries(self._journals):
+            complete, applied = (f"{journal.path}/{mark}" for mark in (_COMPLETE, _APPLIED))
+            if self._storage.exists(complete) and not self._storage.exists(applied):
+                self._apply(journal.path)
 
     @property
-    def _journal(self) -> str:
+    def _journals(self) -> str:
         return f"{posixpath.dirname(self.path)}/_journals/{self.spec.name}"
 
-    def _apply_journal(self) -> None:
-        rows = self.spark.read.schema(self.spec.ddl).parquet(self._journal)
+    def _apply(self, journal: str) -> None:
+        rows = self.spark.read.schema(self.spec.ddl).parquet(journal)
         self._write(rows, self.path, "overwrite", regroup=True, scope="dynamic")
-        self._storage.touch(f"{self._journal}/{_APPLIED}")
+        self._storage.touch(f"{journal}/{_APPLIED}")
 
     def _prepare(self, partial: bool = True) -> None:
         """Make sure that the table can take a write."""
@@ -167,21 +166,26 @@ class Table:
         if partial and self.spec.partition_by and self._storage.holds_files(self.path):
             raise ValueError(f"{self.path} is a flat export; copy it into a warehouse to load it")
 
-    def _partition_folders(self) -> dict[str, str]:
-        prefix = f"{self.spec.partition_by}="
+    def _folders(self) -> dict[Partition, str]:
+        column = self.spec.partition_by
+        parse = date.fromisoformat if self.spec.types.get(column) == "date" else int
         return {
-            entry.name.removeprefix(prefix): entry.path
+            parse(entry.name.removeprefix(f"{column}=")): entry.path
             for entry in self._storage.entries(self.path)
-            if entry.name.startswith(prefix)
+            if entry.name.startswith(f"{column}=") and not entry.name.endswith(_NULL_PARTITION)
         }
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return local_frame(self.spark, [], self.spec.ddl)
-        reader = self.spark.read.schema(self.spec.ddl)
-        if paths != [self.path]:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*paths).select(self.spec.columns)
+    def _paths(self, partitions: Collection[Partition] | None) -> list[str]:
+        """What has to be scanned for some partitions: only their folders, where there are any."""
+        folders = self._folders() if partitions else {}
+        if folders:
+            return [path for partition, path in folders.items() if partition in partitions]
+        return [self.path] if (partitions is None or partitions) and self.exists() else []
+
+    def _is_in(self, partitions: Collection[Partition]) -> Column:
+        column = self.spec.partition_by
+        values = (f"{self.spec.types[column]}('{partition}')" for partition in sorted(partitions))
+        return F.expr(f"{column} IN ({', '.join(values)})")
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         return enforce_not_null(conform(rows, self.spec.types), self.spec.required, self.spec.name)
@@ -197,3 +201,35 @@ class Table:
         writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(layout)
         writer.mode(mode).option("partitionOverwriteMode", scope).parquet(path)
         return written.get["rows"]
+
+
+class Branch(Table):
+    """A partitioned table that starts with the rows of another one, without copying them.
+
+    A partition is read from the base until the branch replaces it, so trying out a day's load
+    costs that day's rows. Only whole partitions can be written.
+    """
+
+    def __init__(self, base: Table, path: str):
+        super().__init__(base.spark, base.spec, path)
+        self._base = base
+
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        own, replaced = super().read(partitions), self._folders().keys()
+        if partitions is not None:
+            return own.union(self._base.read(set(partitions) - replaced))
+        is_replaced = self._is_in(replaced).eqNullSafe(True) if replaced else F.lit(False)
+        return own.union(self._base.read().where(~is_replaced))
+
+    def newest_partitions(self, count: int) -> list[Partition]:
+        return greatest_values(self.read(), self.spec.partition_by, count)
+
+    def truncate(self) -> None:
+        self.overwrite(self.read([]))
+
+    def _write(
+        self, rows: DataFrame, path: str, mode: str, regroup: bool, scope: str = "static"
+    ) -> int:
+        if scope != "dynamic":
+            raise PermissionError(f"a branch of {self.spec.name} can only replace partitions")
+        return super()._write(rows, path, mode, regroup, scope)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,35 +10,31 @@ from pyspark.sql import DataFrame, SparkSession
 from casemart.schemas import TableSpec
 from casemart.session import run_together, scratch_folder
 from casemart.sources.storage import Storage
-from casemart.sources.table import Table
+from casemart.sources.table import Branch, Table
 
 
 class Warehouse:
     """The tables under one folder. A table that has not been written yet reads as empty.
 
     Tables are read the same way whether the jobs wrote them, partitioned by date, or they are flat
-    exports. ``shared`` maps tables that are only read, from elsewhere, to their paths.
+    exports.
     """
 
-    def __init__(self, spark: SparkSession, root: str, shared: Mapping[str, str] | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._shared = dict(shared or {})
+        self._borrowed: dict[TableSpec, Table] = {}
         if not Storage(spark, self.root).exists(self.root):
             raise FileNotFoundError(f"there is no warehouse at {root}")
 
     @classmethod
-    def create(
-        cls, spark: SparkSession, root: str, shared: Mapping[str, str] | None = None
-    ) -> Warehouse:
+    def create(cls, spark: SparkSession, root: str) -> Warehouse:
         """Open a warehouse, creating its folder unless it is there."""
         Storage(spark, str(root)).make_folder(str(root))
-        return cls(spark, root, shared)
+        return cls(spark, root)
 
     def table(self, spec: TableSpec) -> Table:
-        if spec.name in self._shared:
-            return Table(self.spark, spec, self._shared[spec.name], writable=False)
-        return Table(self.spark, spec, self.path_of(spec.name))
+        return self._borrowed.get(spec) or Table(self.spark, spec, self.path_of(spec.name))
 
     def path_of(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -57,15 +53,24 @@ class Warehouse:
         counts = run_together(self.spark, [partial(copy, spec) for spec in specs])
         return {spec.name: count for spec, count in zip(specs, counts)}
 
-    def sandbox(self, copy: Sequence[TableSpec] = (), share: Sequence[TableSpec] = ()) -> Warehouse:
+    def sandbox(
+        self,
+        copy: Sequence[TableSpec] = (),
+        branch: Sequence[TableSpec] = (),
+        share: Sequence[TableSpec] = (),
+    ) -> Warehouse:
         """A scratch warehouse in which a job can run without changing this one.
 
-        Tables in ``copy`` start with this warehouse's rows, those in ``share`` are read in place,
-        and all others start empty.
+        Tables in ``copy`` are copied. Those in ``branch`` start with the same rows too, but store
+        only the dates that the job replaces. Those in ``share`` are read in place and cannot be
+        written. All others start empty.
         """
-        shared = {spec.name: self.table(spec).path for spec in share}
-        sandbox = Warehouse.create(self.spark, scratch_folder(self.spark, "warehouse"), shared)
+        sandbox = Warehouse.create(self.spark, scratch_folder(self.spark, "warehouse"))
         sandbox.copy_from(self, copy)
+        for spec in branch:
+            sandbox._borrowed[spec] = Branch(self.table(spec), sandbox.path_of(spec.name))
+        for spec in share:
+            sandbox._borrowed[spec] = Table(self.spark, spec, self.path_of(spec.name), writable=False)
         return sandbox
 
 

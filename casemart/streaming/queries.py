@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions.dates import date_key
-from casemart.operators.joins import join_on
+from casemart.operators.joins import join_on, union_all
 from casemart.reports import star
 from casemart.schemas import (
     BATCH_DATE,
     BRONZE,
     COUNTS,
+    DATE_DIM,
     DIMENSIONS,
     FACT_KEYS,
     FACTS,
@@ -25,7 +26,6 @@ from casemart.schemas import (
     REGION_NAMES,
     SILVER,
     STAGED_FACTS,
-    DATE_DIM,
 )
 from casemart.sources.archive import restore_deliveries
 from casemart.sources.landing import LandingFolder
@@ -92,16 +92,14 @@ def stream_deduplicate(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 def stream_fact_upsert(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Apply the staged facts as they arrive; return each corrected region and date, old and new."""
     source = Warehouse(spark, warehouse_dir)
-    sandbox = source.sandbox(copy=[FACTS], share=DIMENSIONS)
+    sandbox = source.sandbox(branch=[FACTS], share=DIMENSIONS)
     replay(source.read(STAGED_FACTS), STAGED_FACTS, partial(loads.apply_corrections, sandbox))
     delivered = sandbox.read(loads.DELIVERED_FACTS)
     corrected = delivered.groupBy(*FACT_KEYS).agg(F.max("staged_at").alias("staged_at"))
-    now = star.totals_by(join_on(sandbox.read(FACTS), corrected, FACT_KEYS), *corrected.columns)
-    before = join_on(source.read(FACTS), corrected, FACT_KEYS).groupBy(*corrected.columns)
-    before = before.agg(F.sum("confirmed").alias("previous_confirmed"))
-    return now.join(before, corrected.columns, "left").select(
-        *corrected.columns, "records", *COUNTS, "previous_confirmed"
-    )
+    now = sandbox.read(FACTS).select(*FACT_KEYS, F.lit(1).alias("records"), *COUNTS)
+    before = source.read(FACTS).select(*FACT_KEYS, F.col("confirmed").alias("previous_confirmed"))
+    both = join_on(union_all([now, before]), corrected, FACT_KEYS)
+    return both.groupBy(*corrected.columns).agg(*star.sums("records", *COUNTS, "previous_confirmed"))
 
 
 def stream_daily_totals(spark: SparkSession, warehouse_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ from decimal import Decimal
 import pytest
 
 from casemart.errors import ConstraintError
-from casemart.plans import corrections, gold, locations, regions, runs, silver
+from casemart.plans import corrections, derived, gold, locations, regions, runs, silver
 from casemart.reports import queries as reports
+from casemart.reports import summaries
 from casemart.schemas import (
     BRONZE,
     DATE_DIM,
@@ -159,6 +160,20 @@ def test_a_rebuild_discards_what_the_later_layers_held(warehouse):
     assert {name: len(rows) for name, rows in contents(warehouse, [SILVER, *GOLD]).items()} == written
 
 
+def test_refreshing_a_corrected_day_restates_only_that_day(spark, warehouse):
+    def load(rows, dates):
+        warehouse.table(BRONZE).replace(frame(spark, BRONZE, rows))
+        silver.cleanse_batches(warehouse, dates)
+        gold.load_batches(warehouse, dates)
+        return derived.refresh(warehouse, dates)
+
+    rows = [report(ingested_at=day, deaths=n, combined_key="A") for day in (EARLIER, DAY) for n in (-1, 1)]
+    assert load(rows, None) == derived.RefreshReport(2, 2, 2, 2)
+    assert load([report(deaths=7, combined_key="A")], [DAY]) == derived.RefreshReport(0, 1, 1, 1)
+    assert column(warehouse.read(silver.REJECTED_REPORTS), "ingested_at") == [EARLIER]
+    assert column(warehouse.read(summaries.COUNTRY_TOTALS), "deaths") == [1, 7]
+
+
 @pytest.fixture
 def star(warehouse):
     store(warehouse, DATE_DIM, map(calendar_day, (EARLIER, DAY)))

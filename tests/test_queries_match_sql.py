@@ -147,3 +147,9 @@ def test_cleaning_rules_apply_to_any_table(spark, stored_dir):
 def test_ordered_results_come_in_order(spark, stored_dir, query, statement):
     rows = query(spark, stored_dir).collect()
     assert [repr(tuple(row)) for row in rows] == list(map(repr, fetch(stored_dir, statement)))
+
+
+def test_the_country_listing_goes_by_day_and_province_with_null_last(spark, awkward_dir):
+    listed = reports.region_daily_metrics(spark, awkward_dir).collect()
+    expected = fetch(awkward_dir, reports_sql.COUNTRY_MONTH_FACTS)
+    assert [row[:3] for row in listed] == [row[:3] for row in expected]

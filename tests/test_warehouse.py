@@ -60,7 +60,7 @@ def test_the_newest_partition_is_neither_null_nor_empty(warehouse):
     store(warehouse, BRONZE, [report(ingested_at=day) for day in days])
     table = warehouse.table(BRONZE)
     assert table.newest_partitions(2) == [DAY, date(2025, 1, 10)]
-    table.truncate([DAY])
+    assert table.restate(table.read([]), [DAY]) == {}
     assert table.newest_partition() == date(2025, 1, 10)
 
 
@@ -109,6 +109,19 @@ def test_flat_exports_and_shared_tables_are_not_loaded_into(spark, warehouse):
     assert warehouse.read(FACTS).count() == 1
 
 
+def test_a_branch_stores_only_the_dates_that_it_replaces(spark, warehouse):
+    days = [date(2025, 1, 1), date(2025, 1, 2), DAY, None]
+    store(warehouse, BRONZE, [report(ingested_at=day, confirmed=1) for day in days])
+    branch = warehouse.sandbox(branch=[BRONZE]).table(BRONZE)
+    branch.restate(frame(spark, BRONZE, [report(ingested_at=days[0], confirmed=2)]), days[:2])
+    assert_same_rows(branch.read().select("ingested_at", "confirmed"), [(days[0], 2), (DAY, 1), (None, 1)])
+    assert column(branch.read(days[:3]), "confirmed") == [1, 2]
+    assert branch.newest_partition() == DAY
+    assert column(warehouse.read(BRONZE), "confirmed") == [1] * 4
+    with pytest.raises(PermissionError):
+        branch.append(frame(spark, BRONZE, [report()]))
+
+
 def test_scratch_files_go_to_the_shared_folder(spark):
     shared = session.shared_folder(spark).removeprefix("file:")
     assert all(shared in path for path in session.materialize(spark.range(3)).inputFiles())
@@ -147,8 +160,17 @@ def test_rows_survive_the_database_unchanged(spark, database):
     rows = rows.union(rows.withColumn("confirmed", F.lit(-3)))
     database.create_table(SILVER, "silver", "there_and_back")
     assert database.append(rows.select(sorted(rows.columns)), "silver", "there_and_back") == 10
-    split_on = database.quote("confirmed")
-    assert_same_rows(database.read("SELECT * FROM silver.there_and_back", split_on), rows)
+    assert_same_rows(database.read("SELECT * FROM silver.there_and_back", "confirmed"), rows)
+
+
+def test_a_constraint_of_the_database_refuses_all_rows_or_none(spark, database):
+    database.execute("CREATE TABLE gold.strict (deaths INT NOT NULL, province_state VARCHAR(9))")
+    rows = frame(spark, BRONZE, [report(), report(province_state="North"), report(deaths=None)])
+    rows = rows.select("province_state", "deaths")
+    with pytest.raises(Exception, match="cannot accept a NULL value"):
+        database.append(rows, "gold", "strict")
+    assert database.append(rows.dropna(subset="deaths"), "gold", "strict") == 2
+    assert_same_rows(database.read("SELECT * FROM gold.strict", "deaths"), [(4, None), (4, "North")])
 
 
 def test_the_database_refuses_no_rows_and_unknown_columns(spark, database):
