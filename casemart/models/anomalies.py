@@ -28,6 +28,9 @@ _NORMAL_IQR = 1.349
 
 _MIN_VARIANCE = 1e-8
 
+# Real departures have much heavier tails than normal ones, so an anomaly lies far beyond that reach.
+THRESHOLD = 50.0
+
 
 @dataclass(frozen=True)
 class NormalBehaviour:
@@ -101,7 +104,7 @@ def daily_departures(facts: DataFrame, dates: DataFrame) -> DataFrame:
     return compared.select("region_key", "full_date", has_history, *departures).fillna(0.0)
 
 
-def score_days(facts: DataFrame, dates: DataFrame, threshold: float = 25.0) -> DataFrame:
+def score_days(facts: DataFrame, dates: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Each region and day with its ``score``, the ``main_measure`` behind it and ``is_anomaly``."""
     departures = materialize(daily_departures(facts, dates))
     model = NormalBehaviour.fit(departures.where("has_history"))

@@ -45,7 +45,9 @@ def impute_recovered(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return model.estimate(batch).select("combined_key", "confirmed", "recovered", "estimate")
 
 
-def learned_anomalies(spark: SparkSession, warehouse_dir: str, threshold: float = 25.0) -> DataFrame:
+def learned_anomalies(
+    spark: SparkSession, warehouse_dir: str, threshold: float = anomalies.THRESHOLD
+) -> DataFrame:
     """Score every region and day for how far its six measures depart from normal reporting."""
     facts, regions, dates = read_tables(spark, warehouse_dir, FACTS, REGION_DIM, DATE_DIM)
     named = star.with_regions(anomalies.score_days(facts, dates, threshold), regions)

@@ -1,8 +1,8 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+"""Connected components by randomised contraction (after Bögeholz, Brand and Todor, 2020)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.operators.joins import join_on, with_group_totals
@@ -18,9 +18,10 @@ def link_members(memberships: DataFrame, group: str, member: str) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that an edge ``a``, ``b`` links to another, with an id of its ``component``.
 
-    In each step every node merges into whichever of itself and its neighbours has the least hash.
-    That removes a constant share of the nodes on average, whatever the graph's shape, so even a
-    long chain takes a logarithmic number of steps. Every step is stored, which cuts the lineage.
+    In each step every node goes to its neighbour with the least hash, and on from there in the same
+    way, and merges into whichever of the three has the least hash. That removes a large share of
+    the nodes, so even a long chain takes a logarithmic number of steps and a hub takes one. Every
+    step is stored, which cuts the lineage.
     """
     steps = []
     edges, remaining = materialize_counting(_simplify(edges))
@@ -50,13 +51,14 @@ def _simplify(edges: DataFrame) -> DataFrame:
 
 
 def _choose_heads(edges: DataFrame, seed: int) -> DataFrame:
-    rank_a, rank_b = (F.xxhash64(F.lit(seed), end) for end in "ab")
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b")).alias("head"),
-        F.least(rank_a, rank_b).alias("rank"),
-    )
-    return offers.groupBy("node").agg(F.min_by("head", "rank").alias("head"))
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+    choices = both_ways.groupBy("node").agg(F.min_by("other", rank("other")).alias("near"))
+    paths = join_on(choices, choices.toDF("near", "far"), ["near"])
+    ranked = (F.struct(rank(node).alias("rank"), F.col(node).alias("id")) for node in paths.columns)
+    return paths.select("node", F.least(*ranked)["id"].alias("head"))
 
 
 def _contract(edges: DataFrame, heads: DataFrame) -> DataFrame:

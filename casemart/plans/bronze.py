@@ -89,6 +89,15 @@ def require_accepted(landing: LandingFolder, file_name: str) -> Delivery:
     return delivery
 
 
+def newest_accepted(landing: LandingFolder) -> Delivery:
+    """The acceptable file with the greatest date. Older files aren't read."""
+    for name in reversed(landing.names_by_date().values()):
+        (delivery,) = landing.audit([name])
+        if delivery.accepted:
+            return delivery
+    raise FileNotFoundError(f"{landing.path} holds no acceptable file")
+
+
 def salvage(warehouse: Warehouse, described: DataFrame, lines: DataFrame) -> list[SalvageReport]:
     """Load files line by line: good lines go to bronze, bad ones to the quarantine.
 

@@ -19,12 +19,26 @@ from casemart.operators.constraints import has_null, is_too_long
 from casemart.operators.joins import join_on
 from casemart.plans import dimensions
 from casemart.plans.status import FAILED, REFUSED, SUCCESS
-from casemart.schemas import BATCH_DATE, DATE_DIM, FACTS, REGION_DIM, REGION_NAMES, SILVER
+from casemart.schemas import (
+    BATCH_DATE,
+    DATE_DIM,
+    FACTS,
+    REGION_DIM,
+    REGION_NAMES,
+    SILVER,
+    Field,
+    TableSpec,
+    fields_of,
+)
 from casemart.session import local_frame, materialize, materialize_counting, run_together
 from casemart.sources.warehouse import Warehouse
 
 NAME_WIDTHS = {name: REGION_DIM.widths[name] for name in REGION_NAMES}
 
+OVERLONG_REGIONS = TableSpec(
+    "overlong_regions", (*fields_of("string", *REGION_NAMES), Field("first_seen", "date"))
+)
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -40,11 +54,11 @@ class LoadReport:
 
 @dataclass(frozen=True)
 class NewRegions:
-    """The regions that were added, how many each date brought, and those too long to store."""
+    """The regions that were added, how many each date brought, and how many were too long."""
 
     added: DataFrame
     per_date: dict[date, int]
-    too_long: DataFrame
+    too_long: int
 
 
 def extend_dates(warehouse: Warehouse, reports: DataFrame) -> DataFrame:
@@ -58,15 +72,21 @@ def extend_dates(warehouse: Warehouse, reports: DataFrame) -> DataFrame:
 
 
 def extend_regions(warehouse: Warehouse, reports: DataFrame) -> NewRegions:
-    """Add the regions that the region dimension lacks, unless their names are too long for it."""
+    """Add the regions that the region dimension lacks.
+
+    Those whose names are too long for it are listed in the table ``overlong_regions`` instead.
+    """
     table = warehouse.table(REGION_DIM)
-    stored = table.read()
-    unknown = materialize(dimensions.assign_keys(dimensions.unknown_regions(reports, stored), stored))
-    storable = unknown.where(~is_too_long(NAME_WIDTHS))
+    stored, too_long = table.read(), is_too_long(NAME_WIDTHS)
+    keyed = dimensions.assign_keys(dimensions.unknown_regions(reports, stored), stored)
+    unknown, left_out = materialize_counting(keyed, too_long)
+    if left_out:
+        warehouse.table(OVERLONG_REGIONS).overwrite(unknown.where(too_long).drop("region_key"))
+    storable = unknown.where(~too_long)
     added, per_date = storable.select(REGION_DIM.columns), batch_sizes(storable, "first_seen")
     if per_date:
         table.append(added)
-    return NewRegions(added, per_date, unknown.where(is_too_long(NAME_WIDTHS)).select(*REGION_NAMES))
+    return NewRegions(added, per_date, left_out)
 
 
 def checked_facts(warehouse: Warehouse, reports: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemart.errors import RefusedFileError
 from casemart.functions.dates import FRIDAY, SATURDAY, SUNDAY, date_key_of, date_literal
 from casemart.operators.joins import flag_matches, join_on
 from casemart.plans import bronze, corrections, dimensions, gold, locations, regions, runs, silver
@@ -142,7 +143,7 @@ def region_dimension(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Extend the region dimension by the silver regions that it lacks and return the new rows."""
     source = Warehouse(spark, warehouse_dir)
     new = gold.extend_regions(source.sandbox(copy=[REGION_DIM]), source.read(SILVER))
-    log.info("%d regions have names that are too long to store", new.too_long.count())
+    log.info("%d regions have names that are too long to store", new.too_long)
     return new.added
 
 
@@ -215,11 +216,12 @@ def daily_run(spark: SparkSession, warehouse_dir: str, run_date: date | None = N
     source = Warehouse(spark, warehouse_dir)
     sandbox = source.sandbox(copy=DIMENSIONS, branch=[BRONZE, SILVER, FACTS])
     landing = restore_deliveries(source)
-    if run_date:
-        report = runs.run_day(sandbox, landing, run_date)
-    else:
-        report = runs.run_newest_day(sandbox, landing)
-    return runs.as_frame(spark, [report] if report else []).drop("verdict", "stopped_at")
+    try:
+        reports = [runs.run_day(sandbox, landing, run_date)]
+    except (FileNotFoundError, RefusedFileError) as error:
+        log.warning("nothing was loaded: %s", error)
+        reports = []
+    return runs.as_frame(spark, reports).drop("verdict", "stopped_at")
 
 
 def history_backfill(

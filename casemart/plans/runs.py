@@ -83,22 +83,21 @@ def load_deliveries(
     return reports
 
 
-def run_day(warehouse: Warehouse, landing: LandingFolder, run_date: date) -> RunReport:
-    """Load one day's file through all layers. A missing or refused file raises; nothing is written."""
-    delivery = bronze.require_accepted(landing, landing.name_for(run_date))
+def run_day(
+    warehouse: Warehouse, landing: LandingFolder, run_date: date | None = None
+) -> RunReport:
+    """Load one day's file, by default the newest acceptable one, through all layers.
+
+    A missing or refused file raises an error before anything is written.
+    """
+    if run_date:
+        delivery = bronze.require_accepted(landing, landing.name_for(run_date))
+    else:
+        delivery = bronze.newest_accepted(landing)
     (report,) = load_deliveries(warehouse, landing, [delivery])
     return report
 
 
-def run_newest_day(warehouse: Warehouse, landing: LandingFolder) -> RunReport | None:
-    """Load the acceptable file with the greatest date, if there is one."""
-    for name in reversed(landing.names_by_date().values()):
-        audited = landing.audit([name])
-        if audited[0].accepted:
-            return load_deliveries(warehouse, landing, audited)[0]
-    return None
-
-
 def backfill(
     warehouse: Warehouse,
     landing: LandingFolder,

@@ -9,7 +9,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casemart.errors import ConstraintError
 from casemart.operators.cleanse import CleaningRules
+from casemart.operators.constraints import has_null
+from casemart.operators.joins import union_all
 from casemart.plans.status import FAILED, SUCCESS
 from casemart.schemas import BATCH_DATE, BRONZE, MEASURES, SILVER, TableSpec, fields_of
 from casemart.sources.warehouse import Warehouse
@@ -44,35 +47,37 @@ class CleanseReport:
         return cls(batch_date, read, kept, read - kept, SUCCESS if kept else FAILED)
 
 
-def count_clean_rows(reports: DataFrame) -> DataFrame:
-    """Per dated batch, its ``rows_read`` and the ``rows_kept`` by cleaning."""
-    return (
-        reports.where(F.col(BATCH_DATE).isNotNull())
-        .groupBy(BATCH_DATE)
-        .agg(
-            F.count("*").alias("rows_read"),
-            F.count_if(REPORT_RULES.keeps(reports)).alias("rows_kept"),
-        )
-    )
+def check_batches(raw: DataFrame, clean: DataFrame) -> dict[date, CleanseReport]:
+    """Count each batch before and after cleaning; fail if a clean row lacks a required value."""
+    read = raw.select(BATCH_DATE, F.lit(True).alias("read")).dropna()
+    kept = clean.select(BATCH_DATE, has_null(SILVER.required).alias("incomplete"))
+    figures = F.count("read"), F.count("incomplete"), F.count_if("incomplete")
+    counted = union_all([read, kept]).groupBy(BATCH_DATE).agg(*figures)
+    reports = {}
+    for day, rows_read, rows_kept, incomplete in counted.collect():
+        if incomplete:
+            raise ConstraintError(f"{incomplete} clean rows of {day} lack a required value")
+        reports[day] = CleanseReport.of(day, rows_read, rows_kept)
+    return reports
 
 
 def cleanse_batches(
-    warehouse: Warehouse, dates: Collection[date] | None = None
+    warehouse: Warehouse,
+    dates: Collection[date] | None = None,
+    rules: CleaningRules = REPORT_RULES,
 ) -> list[CleanseReport]:
     """Clean the bronze batches of some dates, or all, and replace those dates in silver.
 
-    A batch without a clean row leaves its date as it was. Silver's required columns are among the
-    rules, and the table checks them once more before the write commits.
+    A batch without a clean row leaves its date as it was.
     """
     bronze = warehouse.table(BRONZE)
-    batches = bronze.read(dates)
-    counts = dict.fromkeys(dates or (), (0, 0))
-    counts.update({day: (read, kept) for day, read, kept in count_clean_rows(batches).collect()})
-    reports = [CleanseReport.of(day, *counts[day]) for day in sorted(counts)]
-    if any(report.rows_kept for report in reports):
+    raw = bronze.read(dates)
+    clean = rules.apply(raw)
+    reports = {day: CleanseReport.of(day, 0, 0) for day in dates or ()} | check_batches(raw, clean)
+    if any(report.rows_kept for report in reports.values()):
         dates_are_mixed = len(reports) > 1 and not bronze.is_partitioned()
-        warehouse.table(SILVER).replace(REPORT_RULES.apply(batches), regroup=dates_are_mixed)
-    return reports
+        warehouse.table(SILVER).replace(clean, regroup=dates_are_mixed)
+    return [reports[day] for day in sorted(reports)]
 
 
 def cleanse_batch(warehouse: Warehouse, batch_date: date | None = None) -> CleanseReport:
@@ -95,4 +100,6 @@ def record_rejections(warehouse: Warehouse, dates: Collection[date] | None = Non
     """Store the rejected rows of some bronze batches, or all, and return their number."""
     rejected = rejections(warehouse.table(BRONZE).read(dates))
     table = warehouse.table(REJECTED_REPORTS)
-    return table.overwrite(rejected) if dates is None else sum(table.restate(rejected, dates).values())
+    if dates is None:
+        return table.overwrite(rejected)
+    return sum(table.restate(rejected, dates).values())

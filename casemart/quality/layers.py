@@ -12,7 +12,7 @@ from casemart.operators.batches import batch_sizes
 from casemart.operators.cleanse import MISSING, NEGATIVE
 from casemart.operators.distributions import greatest_share_gap
 from casemart.operators.joins import join_on, union_all, with_group_totals
-from casemart.plans.silver import REPORT_RULES, count_clean_rows
+from casemart.plans.silver import REPORT_RULES
 from casemart.schemas import BATCH_DATE, COUNTS, MEASURES
 from casemart.session import local_frame
 
@@ -24,10 +24,12 @@ def reconcile(bronze: DataFrame, silver: DataFrame, dates: DataFrame, facts: Dat
     key = date_key(F.col(BATCH_DATE)).alias("date_key")
     counts = ("bronze_rows", "clean_rows", "silver_rows", "fact_rows")
     bronze_rows, clean_rows, silver_rows, fact_rows = map(F.col, counts)
+    is_clean = REPORT_RULES.keeps(bronze)
     layers = [
-        count_clean_rows(bronze).select(
-            key, F.col("rows_read").alias("bronze_rows"), F.col("rows_kept").alias("clean_rows")
-        ),
+        bronze.where(F.isnotnull(BATCH_DATE))
+        .groupBy(BATCH_DATE)
+        .agg(F.count("*").alias("bronze_rows"), F.count_if(is_clean).alias("clean_rows"))
+        .select(key, "bronze_rows", "clean_rows"),
         silver.groupBy(BATCH_DATE).count().select(key, F.col("count").alias("silver_rows")),
         facts.groupBy("date_key").agg(F.count("*").alias("fact_rows")),
         dates.select("date_key", F.lit(True).alias("in_date_dim")),
@@ -90,6 +92,7 @@ def spellings(reports: DataFrame) -> DataFrame:
     cleaned = counted.withColumn("clean_value", title_case(F.col("raw_value"))).withColumn(
         "clean_value", F.when(has_placeholders, replace_placeholders(titled)).otherwise(titled)
     )
+    # Using row_count keeps both sides of the join alike, so Spark scans and shuffles only once.
     variants = F.count_if(F.col("row_count") > 0).alias("spellings")
     return with_group_totals(cleaned, ["column_name", "clean_value"], variants).select(
         "column_name", "raw_value", "clean_value", "row_count", "spellings"

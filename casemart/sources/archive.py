@@ -16,12 +16,14 @@ from casemart.sources.landing import LandingFolder
 from casemart.sources.storage import Storage
 from casemart.sources.warehouse import Warehouse
 
-LINES_PER_PART = 250_000
+# A part holds one core's share of all lines, but no fewer or more than these numbers.
+MIN_PART_LINES = 20_000
+MAX_PART_LINES = 1_000_000
 
 _USABLE_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_ .()-]{0,200}")
 
 
-def restore_deliveries(archive: Warehouse, lines_per_part: int = LINES_PER_PART) -> LandingFolder:
+def restore_deliveries(archive: Warehouse, lines_per_part: int | None = None) -> LandingFolder:
     """Lay out the latest delivery of each name, unchanged, in a new landing folder.
 
     One task writes one file, so a delivery of more than ``lines_per_part`` lines becomes a folder
@@ -33,6 +35,8 @@ def restore_deliveries(archive: Warehouse, lines_per_part: int = LINES_PER_PART)
     manifest = files.join(lines.groupBy("file_id").count(), "file_id", "left").collect()
     folder, written = scratch_folder(spark, "landing"), scratch_folder(spark, "parts")
     with_bytes = [file for file in manifest if file.header_line is not None]
+    share = sum(file["count"] or 0 for file in with_bytes) // spark.sparkContext.defaultParallelism
+    lines_per_part = lines_per_part or min(max(share, MIN_PART_LINES), MAX_PART_LINES)
     if with_bytes:
         _write_parts(with_bytes, lines, lines_per_part, written)
 

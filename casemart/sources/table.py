@@ -19,7 +19,7 @@ from casemart.schemas import TableSpec
 from casemart.session import local_frame
 from casemart.sources.storage import Storage
 
-Partition = date | int
+Partition = date | int | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _COMPLETE = "_COMPLETE"
@@ -65,12 +65,13 @@ class Table:
 
     def newest_partitions(self, count: int) -> list[Partition]:
         """The greatest partitions that have rows. Folder names spare the scan of older ones."""
-        listed = sorted(self._folders())
-        found = greatest_values(self.read(listed[-count:] or None), self.spec.partition_by, count)
+        listed = sorted(self._folders().keys() - {None})
+        column = self.spec.partition_by
+        found = greatest_values(self.read(listed[-count:] or None), column, count)
         some_are_empty = len(found) < count < len(listed)
-        return greatest_values(self.read(), self.spec.partition_by, count) if some_are_empty else found
+        return greatest_values(self.read(), column, count) if some_are_empty else found
 
-    def newest_partition(self) -> Partition | None:
+    def newest_partition(self) -> Partition:
         """The greatest partition that has rows, if any has."""
         return max(self.newest_partitions(1), default=None)
 
@@ -91,7 +92,7 @@ class Table:
         nothing = self.read([]).drop(self.spec.partition_by)
         for partition in set(partitions) - sizes.keys():
             if self.read([partition]).inputFiles():
-                nothing.write.parquet(f"{self.path}/{self.spec.partition_by}={partition}", "overwrite")
+                nothing.write.mode("overwrite").parquet(self._folder_of(partition))
         return sizes
 
     def overwrite(self, rows: DataFrame, regroup: bool = True) -> int:
@@ -166,14 +167,18 @@ class Table:
         if partial and self.spec.partition_by and self._storage.holds_files(self.path):
             raise ValueError(f"{self.path} is a flat export; copy it into a warehouse to load it")
 
+    def _folder_of(self, partition: Partition) -> str:
+        value = _NULL_PARTITION if partition is None else partition
+        return f"{self.path}/{self.spec.partition_by}={value}"
+
     def _folders(self) -> dict[Partition, str]:
-        column = self.spec.partition_by
-        parse = date.fromisoformat if self.spec.types.get(column) == "date" else int
-        return {
-            parse(entry.name.removeprefix(f"{column}=")): entry.path
-            for entry in self._storage.entries(self.path)
-            if entry.name.startswith(f"{column}=") and not entry.name.endswith(_NULL_PARTITION)
-        }
+        parse = date.fromisoformat if self.spec.types.get(self.spec.partition_by) == "date" else int
+        folders = {}
+        for entry in self._storage.entries(self.path):
+            column, _, value = entry.name.partition("=")
+            if column == self.spec.partition_by:
+                folders[None if value == _NULL_PARTITION else parse(value)] = entry.path
+        return folders
 
     def _paths(self, partitions: Collection[Partition] | None) -> list[str]:
         """What has to be scanned for some partitions: only their folders, where there are any."""
@@ -184,8 +189,9 @@ class Table:
 
     def _is_in(self, partitions: Collection[Partition]) -> Column:
         column = self.spec.partition_by
-        values = (f"{self.spec.types[column]}('{partition}')" for partition in sorted(partitions))
-        return F.expr(f"{column} IN ({', '.join(values)})")
+        values = [f"{self.spec.types[column]}('{value}')" for value in set(partitions) - {None}]
+        is_listed = F.expr(f"{column} IN ({', '.join(sorted(values))})" if values else "false")
+        return is_listed | F.isnull(column) if None in partitions else is_listed
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         return enforce_not_null(conform(rows, self.spec.types), self.spec.required, self.spec.name)
@@ -218,8 +224,7 @@ class Branch(Table):
         own, replaced = super().read(partitions), self._folders().keys()
         if partitions is not None:
             return own.union(self._base.read(set(partitions) - replaced))
-        is_replaced = self._is_in(replaced).eqNullSafe(True) if replaced else F.lit(False)
-        return own.union(self._base.read().where(~is_replaced))
+        return own.union(self._base.read().where(~self._is_in(replaced).eqNullSafe(True)))
 
     def newest_partitions(self, count: int) -> list[Partition]:
         return greatest_values(self.read(), self.spec.partition_by, count)

@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from casemart.functions.values import FLOATING_TYPES
 from casemart.operators.batches import batch_sizes
 from casemart.operators.joins import join_on
 from casemart.plans import corrections, gold, runs
 from casemart.plans.silver import REPORT_RULES
-from casemart.schemas import BRONZE, FACT_KEYS, FACTS, SILVER, STAGED_FACTS, TableSpec
+from casemart.schemas import BATCH_DATE, BRONZE, FACT_KEYS, FACTS, SILVER, STAGED_FACTS, TableSpec
 from casemart.session import materialize, run_together
 from casemart.sources.landing import LandingFolder
 from casemart.sources.warehouse import Warehouse
@@ -26,7 +25,7 @@ from casemart.streaming.runtime import start
 UNFIT_REPORTS = TableSpec(
     "unfit_reports", tuple(replace(field, required=False) for field in SILVER.fields)
 )
-DISTINCT_REPORTS = TableSpec("distinct_reports", BRONZE.fields)
+DISTINCT_REPORTS = TableSpec("distinct_reports", BRONZE.fields, partition_by=BATCH_DATE)
 DELIVERED_FACTS = TableSpec("delivered_facts", STAGED_FACTS.fields)
 
 
@@ -92,20 +91,19 @@ def load_star(
 def pass_distinct(
     warehouse: Warehouse, raw: DataFrame, checkpoint: str, poll_seconds: float | None = None
 ) -> StreamingQuery:
-    """Write each distinct bronze row once, however far apart its copies arrive."""
-    # State is compared by bytes, so all NaNs, and both zeros, are given the same ones.
-    cells = [
-        F.nanvl(F.col(name) + 0, F.lit(float("nan"))).alias(name) if type_ in FLOATING_TYPES else name
-        for name, type_ in raw.dtypes
-    ]
-    distinct = raw.withColumn("content", F.struct(*cells)).dropDuplicates(["content"]).drop("content")
-
-    def write(rows: DataFrame, load_id: str) -> None:
-        if not warehouse.table(DISTINCT_REPORTS).append_once(rows, load_id):
-            # The rows are stored, but the state only learns of them when they are computed.
-            rows.write.format("noop").mode("append").save()
-
-    return start(distinct, write, checkpoint, poll_seconds)
+    """Write each distinct bronze row once, however far apart its copies arrive.
+
+    Copies may come at any time, so stream state would grow into a second copy of the table. The
+    table itself is consulted instead, and since copies share their date, only the dates that a
+    micro-batch touches. Copies within a micro-batch collapse before they are shuffled.
+    """
+    table = warehouse.table(DISTINCT_REPORTS)
+
+    def write_new(rows: DataFrame, load_id: str) -> None:
+        stored = table.read(batch_sizes(rows))
+        table.append_once(join_on(rows.distinct(), stored, BRONZE.columns, "left_anti"), load_id)
+
+    return start(raw, write_new, checkpoint, poll_seconds)
 
 
 def apply_corrections(

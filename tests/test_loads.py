@@ -1,7 +1,7 @@
 """The batch jobs on a warehouse of their own: reruns, late days, refusals and stops."""
 
 import hashlib
-from dataclasses import astuple
+from dataclasses import astuple, replace
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -58,6 +58,19 @@ def test_a_batch_without_clean_rows_fails_and_keeps_what_was_stored(warehouse):
     assert column(warehouse.read(SILVER), "confirmed") == [1]
 
 
+def test_rules_that_let_nulls_through_are_caught_before_writing(warehouse):
+    store(warehouse, BRONZE, [report(), report(country_region=None)])
+    with pytest.raises(ConstraintError, match="1 clean rows"):
+        silver.cleanse_batches(warehouse, rules=replace(silver.REPORT_RULES, required=()))
+    assert not warehouse.table(SILVER).exists()
+
+
+def test_regions_that_are_too_long_are_listed_instead_of_stored(spark, warehouse):
+    rows = frame(spark, SILVER, [report(), report(province_state="p" * 201)])
+    assert [gold.extend_regions(warehouse, rows).added.count() for _ in range(2)] == [1, 0]
+    assert_same_rows(warehouse.read(gold.OVERLONG_REGIONS), [("Arland", "p" * 201, DAY)])
+
+
 def test_the_first_gold_load_adds_a_date_its_regions_and_facts(warehouse):
     day = date(2021, 1, 1)
     rows = [report(ingested_at=day, country_region=name) for name in ("Arland", "Arland", "Belm")]

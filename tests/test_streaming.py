@@ -116,9 +116,12 @@ def test_the_star_keeps_earlier_facts_of_the_same_date(warehouse, feed):
 
 
 def test_copies_are_recognised_after_a_restart(warehouse, feed):
-    first = [report(lat=NAN), report(lat=0.0), report(lat=0.0)]
-    feed(loads.pass_distinct, BRONZE, first, [report(lat=-NAN), report(lat=-0.0), report(lat=None)])
-    assert_same_rows(warehouse.read(loads.DISTINCT_REPORTS).select("lat"), [(NAN,), (0.0,), (None,)])
+    undated = report(lat=1.0, ingested_at=None)
+    first = [report(lat=NAN), report(lat=0.0), report(lat=0.0), undated]
+    second = [report(lat=-NAN), report(lat=-0.0), report(lat=None), undated]
+    feed(loads.pass_distinct, BRONZE, first, second)
+    passed = warehouse.read(loads.DISTINCT_REPORTS).select("lat")
+    assert_same_rows(passed, [(NAN,), (0.0,), (1.0,), (None,)])
 
 
 def test_a_delivery_may_span_micro_batches_and_beats_older_ones(warehouse, feed):
