@@ -27,7 +27,8 @@ def date_key(day: str) -> str:
 
 
 def real_date(year: str, month: str, day: str) -> str:
-    return f"CASE WHEN {year} <> '0000' THEN TRY_CAST({year} || '-' || {month} || '-' || {day} AS DATE) END"
+    text = f"{year} || '-' || {month} || '-' || {day}"
+    return f"CASE WHEN {year} <> '0000' THEN TRY_CAST({text} AS DATE) END"
 
 
 def calendar_columns(day: str, year: str = "year", weekend_from: int = 6) -> str:

@@ -40,7 +40,7 @@ def is_missing(name: str, sql_type: str) -> Column:
 
 def nan_as_null(name: str, sql_type: str) -> Column:
     """A column in which NaN is null and -0.0 is 0.0."""
-    return F.expr(f"nanvl({quoted(name)} + 0, NULL)" if sql_type in FLOATING_TYPES else quoted(name))
+    return F.expr(f"nanvl({quoted(name)} + 0, NULL)") if sql_type in FLOATING_TYPES else named(name)
 
 
 def is_finite(name: str) -> Column:

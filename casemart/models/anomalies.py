@@ -28,7 +28,7 @@ _NORMAL_IQR = 1.349
 
 _MIN_VARIANCE = 1e-8
 
-# Real departures have much heavier tails than normal ones, so an anomaly lies far beyond that reach.
+# Real departures have much heavier tails than normal ones, so anomalies lie far beyond that reach.
 THRESHOLD = 50.0
 
 

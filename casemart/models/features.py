@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.values import clamp, median_of_sorted
-from casemart.reports.series import WEEK, by_day, change, value_at
+from casemart.reports.series import WEEK, change, value_at
 
 MOMENTUM = ("weekly_growth", "earlier_growth", "recent_growth", "backlog", "relative_pace")
 CURVE_POINTS = 13
@@ -74,7 +74,7 @@ def weekly_momentum(days: DataFrame, closing_day: int) -> DataFrame:
 def weekly_curves(days: DataFrame, last_day: int) -> DataFrame:
     """Each region's ``curve``: its totals on the last day and in twelve weekly steps before it.
 
-    Curves are scaled to a peak of 1. Regions that lack one of the days or have no case are left out.
+    Curves are scaled to a peak of 1. Regions that lack one of the days, or any case, are left out.
     """
     steps = [last_day - WEEK * weeks for weeks in range(CURVE_POINTS)]
     totals = F.array(*(F.max(F.when(F.col("day") == day, F.col("confirmed"))) for day in steps))

@@ -29,7 +29,9 @@ class RecoveryModel:
     evidence: DataFrame
 
     @classmethod
-    def fit(cls, reports: DataFrame, before: date | None, half_life_days: float = 1) -> RecoveryModel:
+    def fit(
+        cls, reports: DataFrame, before: date | None, half_life_days: float = 1
+    ) -> RecoveryModel:
         """Learn from the plausible reports before a date, weighting newer ones more."""
         age = F.datediff(date_literal(before), BATCH_DATE)
         weight = F.pow(0.5, F.least(age / half_life_days, F.lit(_MAX_HALF_LIVES)))

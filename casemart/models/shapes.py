@@ -28,7 +28,7 @@ def cluster_curves(curves: DataFrame, clusters: int = 4, starts: int = 3) -> Dat
         ]
         models = run_together(curves.sparkSession, fits)
         best = min(models, key=lambda model: model.summary.trainingCost)
-        assigned = best.transform(points).select("region_key", "curve", F.col("prediction").alias("cluster"))
+        assigned = best.setPredictionCol("cluster").transform(points).drop("features")
         assigned = _fill_unused(assigned, clusters)
     else:
         assigned = curves.withColumn("cluster", F.lit(0))
@@ -39,7 +39,8 @@ def _with_distance(assigned: DataFrame) -> DataFrame:
     points = [F.col("curve")[index] for index in range(CURVE_POINTS)]
     mean = F.array(*map(F.avg, points)).alias("mean")
     squares = ((point - F.col("mean")[index]) ** 2 for index, point in enumerate(points))
-    return with_group_totals(assigned, ["cluster"], mean).withColumn("distance", F.sqrt(sum(squares)))
+    with_mean = with_group_totals(assigned, ["cluster"], mean)
+    return with_mean.withColumn("distance", F.sqrt(sum(squares)))
 
 
 def _fill_unused(assigned: DataFrame, clusters: int) -> DataFrame:

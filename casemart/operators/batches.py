@@ -24,7 +24,7 @@ def greatest_values(df: DataFrame, column: str, count: int) -> list:
 
 
 def newest_batch(df: DataFrame, column: str = BATCH_DATE) -> DataFrame:
-    """The rows with the greatest batch date. As a subquery, that date lets Spark skip partitions."""
+    """The rows with the greatest batch date, a subquery by which Spark can skip partitions."""
     return df.where(F.col(column) == df.agg(F.max(column)).scalar())
 
 

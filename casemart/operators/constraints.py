@@ -1,4 +1,4 @@
-"""Integrity constraints. Parquet enforces none, so they are counted in audits and checked in loads."""
+"""Integrity constraints. Parquet enforces none, so audits count them and loads check them."""
 
 from __future__ import annotations
 

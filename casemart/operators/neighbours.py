@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.operators.joins import join_on, with_group_totals
@@ -66,7 +66,7 @@ def _split_cells(points: DataFrame, axes: list[str], branches: int, seed: int) -
     along = along.withColumn("place", coordinate + jitter)
     levels = [part / branches for part in range(1, branches)]
     cuts = along.groupBy("cell").agg(F.percentile_approx("place", levels, 1000).alias("cuts"))
-    branch = sum((F.col("place") > F.col("cuts")[index]).cast("int") for index in range(branches - 1))
+    branch = sum(F.expr(f"int(place > cuts[{index}])") for index in range(branches - 1))
     child = (F.col("cell") * branches + branch).alias("cell")
     return join_on(along, cuts, ["cell"]).select("key", child, *axes)
 
@@ -75,7 +75,8 @@ def _visits(
     points: DataFrame, found: DataFrame, axes: list[str], branches: int, depth: int, count: int
 ) -> DataFrame:
     """Each point with the other leaves that may hold something nearer than what it has found."""
-    enough = found.groupBy("key").agg(F.when(F.count("*") == count, F.max("distance")).alias("bound"))
+    bound = F.when(F.count("*") == count, F.max("distance"))
+    enough = found.groupBy("key").agg(bound.alias("bound"))
     bounded = points.withColumnRenamed("cell", "home").join(enough, "key", "left")
     walkers = bounded.fillna({"bound": math.inf}).withColumn("cell", F.lit(0).cast("bigint"))
     leaf_boxes = materialize(
@@ -91,7 +92,8 @@ def _visits(
             *(F.min(f"low_{axis}").alias(f"low_{axis}") for axis in axes),
             *(F.max(f"high_{axis}").alias(f"high_{axis}") for axis in axes),
         )
-        children = join_on(walkers, boxes.withColumn("cell", F.expr(f"child div {branches}")), ["cell"])
+        boxes = boxes.withColumn("cell", F.expr(f"child div {branches}"))
+        children = join_on(walkers, boxes, ["cell"])
         walkers = children.where(within_bound).select(
             "key", "home", "bound", F.col("child").alias("cell"), *axes
         )
@@ -108,8 +110,8 @@ def _pack(points: DataFrame, axes: list[str], role: str, *keys: str) -> DataFram
     """One row per cell, with its points' keys and their coordinates in one flat array."""
     point = F.struct("key", F.array(*axes).alias("values"))
     packed = points.groupBy("cell", *keys).agg(F.sort_array(F.collect_list(point)).alias("points"))
-    flat: Column = F.flatten("points.values")
-    return packed.select("cell", F.col("points.key").alias(f"{role}_keys"), flat.alias(f"{role}_values"))
+    values = F.flatten("points.values").alias(f"{role}_values")
+    return packed.select("cell", F.col("points.key").alias(f"{role}_keys"), values)
 
 
 def _search(blocks: DataFrame, dimensions: int, count: int) -> DataFrame:

@@ -38,7 +38,7 @@ def shape(df: DataFrame) -> DataFrame:
 
 
 def column_types(df: DataFrame) -> DataFrame:
-    """Each column's name, position from 1, type, and numbers of rows and values. NaN is no value."""
+    """Each column's name, position, type and numbers of rows and values. NaN is no value."""
     types = dict(df.dtypes)
     return aggregate_per_column(
         df,
@@ -125,7 +125,9 @@ def approx_quartiles(
     """Per group and column, the exact count and range of finite values and sketched quartiles."""
     numbers = df.select(*by, *(finite(name).alias(name) for name in columns))
     levels = list(QUARTILES.values())
-    figures = aggregate_per_column(numbers, columns, lambda c: _sketched(named(c), levels), by, label)
+    figures = aggregate_per_column(
+        numbers, columns, lambda name: _sketched(named(name), levels), by, label
+    )
     quartiles = [F.get("quantiles", index).alias(name) for index, name in enumerate(QUARTILES)]
     return figures.select(*by, label, "value_count", "min_value", *quartiles, "max_value")
 
@@ -136,8 +138,8 @@ def approx_distinct(df: DataFrame, by: Sequence[str]) -> DataFrame:
     hashes = {name: F.when(value.isNotNull(), F.xxhash64(value)) for name, value in values.items()}
 
     def figures(name: str) -> dict[str, Column]:
-        sketch = F.theta_sketch_agg(named(name), SKETCH_BITS)
-        return {"non_null": F.count(named(name)), "distinct_estimate": F.theta_sketch_estimate(sketch)}
+        estimate = F.theta_sketch_estimate(F.theta_sketch_agg(named(name), SKETCH_BITS))
+        return {"non_null": F.count(named(name)), "distinct_estimate": estimate}
 
     return aggregate_per_column(df.withColumns(hashes), values, figures, by)
 
@@ -161,7 +163,7 @@ def value_ranges(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
 
 
 def preview(df: DataFrame, first: Sequence[str] = (), count: int = 10) -> DataFrame:
-    """The first rows by the given columns and then all others, so the stored order doesn't matter."""
+    """The first rows by the given columns and then all others, however they are stored."""
     order = dict.fromkeys([*first, *df.columns])
     return df.orderBy(*(named(name).asc_nulls_last() for name in order)).limit(count)
 

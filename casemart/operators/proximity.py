@@ -134,10 +134,12 @@ def _judge(pairs: DataFrame, direct_limit: float) -> DataFrame:
         .when(F.col("size_a") * F.col("size_b") <= direct_limit, "sparse")
         .otherwise("crowded")
     )
-    return pairs.where(_within_reach(gaps)).select(*_ROOTS, "cell_a", "cell_b", state.alias("state"))
+    possible = pairs.where(_within_reach(gaps))
+    return possible.select(*_ROOTS, "cell_a", "cell_b", state.alias("state"))
 
 
 def _compare(pairs: DataFrame, points: DataFrame, depth: int) -> DataFrame:
+    placed = points.withColumn("cell", _cell(depth))
     for side in "ab":
-        pairs = join_on(pairs, _side(points.withColumn("cell", _cell(depth)), side), [f"cell_{side}"])
+        pairs = join_on(pairs, _side(placed, side), [f"cell_{side}"])
     return pairs.where(_points_are_linked()).select(*_ROOTS)

@@ -78,7 +78,7 @@ def newest_deliveries(staged: DataFrame) -> DataFrame:
 
 
 def replace_pairs(warehouse: Warehouse, corrections: DataFrame) -> None:
-    """Put rows in place of the stored facts of their region and date. Other dates aren't touched."""
+    """Put rows in place of the stored facts of their region and date, touching no other date."""
 
     def combine(stored: DataFrame) -> DataFrame:
         pairs = corrections.select(*FACT_KEYS).distinct()

@@ -24,7 +24,7 @@ class RefreshReport:
 
 
 def refresh(warehouse: Warehouse, dates: Collection[date] | None = None) -> RefreshReport:
-    """Restate some dates, or all, in the derived tables, and merge them into the location history."""
+    """Restate some dates, or all, in the derived tables and the history of locations."""
     date_keys = None if dates is None else [date_key_of(day) for day in dates]
     locations.update_history(warehouse, warehouse.table(BRONZE).read(dates))
     return RefreshReport(

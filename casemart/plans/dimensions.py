@@ -33,7 +33,7 @@ def distinct_regions(reports: DataFrame) -> DataFrame:
 
 def unknown_regions(reports: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct regions that the dimension lacks; a null province matches a null province."""
-    return join_on(distinct_regions(reports), stored.select(*REGION_NAMES), REGION_NAMES, "left_anti")
+    return join_on(distinct_regions(reports), stored, REGION_NAMES, "left_anti")
 
 
 def derived_key() -> Column:

@@ -30,7 +30,7 @@ from casemart.schemas import (
     TableSpec,
     fields_of,
 )
-from casemart.session import local_frame, materialize, materialize_counting, run_together
+from casemart.session import local_frame, materialize_counting, run_together
 from casemart.sources.warehouse import Warehouse
 
 NAME_WIDTHS = {name: REGION_DIM.widths[name] for name in REGION_NAMES}
@@ -129,7 +129,7 @@ def validate_batches(warehouse: Warehouse, dates: Collection[date] | None) -> li
 def load_dimensions(
     warehouse: Warehouse, dates: Collection[date] | None = None
 ) -> list[LoadReport]:
-    """The first half of a load: validate the batches and add the dates and regions of sound ones."""
+    """The first half of a load: validate the batches and add the sound ones' dates and regions."""
     reports = validate_batches(warehouse, dates)
     sound = _sound_dates(reports)
     if not sound:

@@ -55,7 +55,8 @@ def deduplicate(reports: DataFrame) -> DataFrame:
     Ties go to the greater counts. Rows without a date or label cannot be matched and all stay.
     """
     unmatched = has_null(LOCATION_DAY)
-    kept = greatest_rows(reports.where(~unmatched), LOCATION_DAY, ("last_update", *COUNTS), "copies")
+    order = ("last_update", *COUNTS)
+    kept = greatest_rows(reports.where(~unmatched), LOCATION_DAY, order, count_as="copies")
     return kept.unionByName(reports.where(unmatched).withColumn("copies", F.lit(1)))
 
 
@@ -67,7 +68,7 @@ def store_deduplicated(warehouse: Warehouse, dates: Collection[date] | None = No
 
 def daily_sightings(reports: DataFrame) -> DataFrame:
     """The code and coordinates that each location gave last on each date."""
-    columns = [nan_as_null(name, type_).alias(name) for name, type_ in LOCATION_SIGHTINGS.types.items()]
+    columns = [nan_as_null(f.name, f.type).alias(f.name) for f in LOCATION_SIGHTINGS.fields]
     known = reports.where(~has_null(LOCATION_DAY)).select(columns)
     return greatest_rows(known, LOCATION_DAY, ("last_update", *TRACKED))
 

@@ -189,11 +189,9 @@ def gold_backfill_restart(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     log.info("stopped after %s", gold.load_dimensions(sandbox))
     reports = gold.load_batches(sandbox)
     log.info("restarted with %s", reports)
-    states = local_frame(
-        spark,
-        [(date_key_of(r.batch_date), "loaded" if r.status == SUCCESS else r.status) for r in reports],
-        "date_key bigint, state string",
-    )
+    statuses = [(date_key_of(report.batch_date), report.status) for report in reports]
+    states = local_frame(spark, statuses, "date_key bigint, state string")
+    states = states.replace(SUCCESS, "loaded")
     dates = sandbox.read(DATE_DIM).select("date_key").join(states, "date_key", "left")
     summary = dates.join(star.date_summary(sandbox.read(FACTS)), "date_key", "left")
     return summary.fillna("untouched").fillna(0)
@@ -227,7 +225,7 @@ def daily_run(spark: SparkSession, warehouse_dir: str, run_date: date | None = N
 def history_backfill(
     spark: SparkSession, warehouse_dir: str, first: date | None = None, last: date | None = None
 ) -> DataFrame:
-    """Load all waiting files into the stored layers; return the totals per date and region names."""
+    """Load all waiting files into the stored layers; return the totals per date and region."""
     source = Warehouse(spark, warehouse_dir)
     sandbox = source.sandbox(copy=DIMENSIONS, branch=[BRONZE, SILVER, FACTS])
     landing = restore_deliveries(source)
@@ -249,7 +247,7 @@ def checked_fact_append(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 
 def fact_upsert(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Merge the staged deliveries into the stored facts and return all facts with their ``origin``."""
+    """Merge the staged deliveries into the stored facts; return all facts with their origin."""
     source = Warehouse(spark, warehouse_dir)
     sandbox = source.sandbox(branch=[FACTS], share=DIMENSIONS)
     applied = corrections.upsert_facts(sandbox, source.read(STAGED_FACTS), load_id="staged")

@@ -46,9 +46,10 @@ def merge_regions(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     is_added = F.col("action") == "added"
     classified, additions = materialize_counting(classify(staged, dimension.read()), is_added)
     added = region_keys(classified.where(is_added))
-    target = F.when(F.col("action") == "matched", F.col("stored_key")).when(is_added, F.col("new_key"))
-    keyed = join_on(classified, added.withColumnRenamed("region_key", "new_key"), REGION_NAMES, "left")
-    key_map = materialize(keyed.select(*STAGED_REGIONS.columns, "action", target.alias("target_key")))
+    new_keys = added.withColumnRenamed("region_key", "new_key")
+    target = F.expr("CASE action WHEN 'matched' THEN stored_key WHEN 'added' THEN new_key END")
+    keyed = join_on(classified, new_keys, REGION_NAMES, "left").withColumn("target_key", target)
+    key_map = materialize(keyed.select(REGION_KEY_MAP.columns))
     if additions:
         dimension.append(added)
 

@@ -1,4 +1,4 @@
-"""Runs through all layers: the daily load, a backfill of waiting files and a rebuild from bronze."""
+"""Runs through all layers: the daily load, a backfill and a rebuild from bronze."""
 
 from __future__ import annotations
 

@@ -31,7 +31,8 @@ stored_keys AS (
 )"""
 
 JOIN_STORED_KEYS = """
-LEFT JOIN stored_keys ON country = country_region AND province IS NOT DISTINCT FROM province_state"""
+LEFT JOIN stored_keys
+    ON country = country_region AND province IS NOT DISTINCT FROM province_state"""
 
 # The common table ``corrections``: the newest valid delivery of each region and date.
 CORRECTIONS = """
@@ -54,7 +55,8 @@ def cleaned(table: str) -> str:
 
 def loadable(table: str) -> str:
     """The rows of those batches of a table of silver rows that gold accepts."""
-    return f"SELECT * FROM {table} QUALIFY NOT bool_or({IS_TOO_LONG}) OVER (PARTITION BY ingested_at)"
+    is_refused = f"bool_or({IS_TOO_LONG}) OVER (PARTITION BY ingested_at)"
+    return f"SELECT * FROM {table} QUALIFY NOT {is_refused}"
 
 
 def newest(table: str) -> str:
@@ -112,7 +114,9 @@ SILVER_CALENDAR = _calendar("silver_reports")
 
 NEW_DATES = f"SELECT * FROM ({SILVER_CALENDAR}) ANTI JOIN date_dim USING (date_key)"
 
-UPCOMING_DATES = f"SELECT * FROM ({_calendar('bronze_reports')}) ANTI JOIN date_dim USING (date_key)"
+UPCOMING_DATES = f"""
+SELECT * FROM ({_calendar("bronze_reports")}) ANTI JOIN date_dim USING (date_key)
+"""
 
 ISO_CALENDAR = f"""
 SELECT {sql.calendar_columns("ingested_at", year="isoyear", weekend_from=5)}
@@ -130,7 +134,8 @@ WHERE stored_key IS NULL AND NOT {IS_TOO_LONG}
 """
 
 SILVER_REGIONS = """
-SELECT country_region, province_state, min(ingested_at) AS first_seen FROM silver_reports GROUP BY ALL
+SELECT country_region, province_state, min(ingested_at) AS first_seen
+FROM silver_reports GROUP BY ALL
 """
 
 UNKNOWN_REGIONS = f"""
@@ -148,7 +153,8 @@ SELECT silver_reports.*, stored_key AS region_key FROM silver_reports {JOIN_STOR
 LOADED_FACTS = f"""
 WITH {STORED_KEYS},
 facts AS (
-    SELECT {FACT_MEASURES}, coalesce(stored_key, {DERIVED_KEY}) AS region_key, {_DATE_KEY} AS date_key
+    SELECT {FACT_MEASURES}, coalesce(stored_key, {DERIVED_KEY}) AS region_key,
+        {_DATE_KEY} AS date_key
     FROM ({loadable("silver_reports")}) {JOIN_STORED_KEYS}
 )
 SELECT {", ".join(FACTS.columns)} FROM facts

@@ -40,7 +40,7 @@ def recover_dates(
 def arrival_calendar(
     files: DataFrame, stored_dates: DataFrame, first: date | None = None, last: date | None = None
 ) -> DataFrame:
-    """For each day of a range, whether its file ``arrived``, its rows are ``stored`` or it is ``missing``.
+    """For each day of a range, whether its file arrived, its rows are stored or it is missing.
 
     The range defaults to that of the well-named deliveries. ``stored_dates`` holds date keys.
     """
@@ -89,13 +89,15 @@ def changed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
         lines.join(compared, "file_id")
         .where(~csv_fields.is_blank(F.col("line_text")))
         .groupBy("file_name", "line_text")
-        .agg(F.count_if(recency == 2).alias("old_count"), F.count_if(recency == 1).alias("new_count"))
+        .agg(
+            F.count_if(recency == 2).alias("old_count"), F.count_if(recency == 1).alias("new_count")
+        )
         .where(F.col("old_count") != F.col("new_count"))
     )
 
 
 def count_misfits(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per report column, the delivered values ``checked`` and the ``violations`` that bronze can't hold.
+    """Per report column, the values ``checked`` and the ``violations`` that bronze can't hold.
 
     Files with a faulty header and lines that cannot be split have no values to check.
     """

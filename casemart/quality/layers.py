@@ -19,7 +19,9 @@ from casemart.session import local_frame
 RATIO_TOLERANCE = 0.0001
 
 
-def reconcile(bronze: DataFrame, silver: DataFrame, dates: DataFrame, facts: DataFrame) -> DataFrame:
+def reconcile(
+    bronze: DataFrame, silver: DataFrame, dates: DataFrame, facts: DataFrame
+) -> DataFrame:
     """Each date's row counts in every layer, and the first layer that lags behind."""
     key = date_key(F.col(BATCH_DATE)).alias("date_key")
     counts = ("bronze_rows", "clean_rows", "silver_rows", "fact_rows")
@@ -83,7 +85,7 @@ def contradictions(reports: DataFrame) -> DataFrame:
 
 
 def spellings(reports: DataFrame) -> DataFrame:
-    """Each raw spelling of a name, the name that cleaning gives it and how many spellings share it."""
+    """Each raw spelling, the name that cleaning gives it and how many spellings share that."""
     names = REPORT_RULES.title_cased
     raw = reports.select(*names).unpivot([], list(names), "column_name", "raw_value").dropna()
     counted = raw.groupBy("column_name", "raw_value").agg(F.count("*").alias("row_count"))
@@ -150,7 +152,7 @@ def drift(reports: DataFrame) -> DataFrame:
     # A batch takes part in two comparisons at most: with the batch before and the one after it.
     roles = local_frame(
         spark,
-        [(side[BATCH_DATE], later[BATCH_DATE]) for earlier, later in steps for side in (earlier, later)],
+        [(side[BATCH_DATE], step[1][BATCH_DATE]) for step in steps for side in step],
         f"batch date, {BATCH_DATE} date",
     )
     is_later = F.col("batch") == F.col(BATCH_DATE)

@@ -184,7 +184,9 @@ def approx_quartiles(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return profiling.approx_quartiles(facts, MEASURES, by=["date_key"], label="measure")
 
 
-def value_counts(spark: SparkSession, warehouse_dir: str, column: str = "country_region") -> DataFrame:
+def value_counts(
+    spark: SparkSession, warehouse_dir: str, column: str = "country_region"
+) -> DataFrame:
     """The number of raw reports per value of a column, most frequent first."""
     return profiling.value_counts(read_table(spark, warehouse_dir, BRONZE), column)
 
@@ -202,7 +204,9 @@ def preview_rows(spark: SparkSession, warehouse_dir: str, count: int = 10) -> Da
     return profiling.preview(reports, (BATCH_DATE, "combined_key"), count)
 
 
-def sample_rows(spark: SparkSession, warehouse_dir: str, count: int = 10, seed: int = 0) -> DataFrame:
+def sample_rows(
+    spark: SparkSession, warehouse_dir: str, count: int = 10, seed: int = 0
+) -> DataFrame:
     """Raw reports drawn at random, the same ones for the same seed."""
     return profiling.sample(read_table(spark, warehouse_dir, BRONZE), count, seed)
 

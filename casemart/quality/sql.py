@@ -239,7 +239,8 @@ FROM gaps GROUP BY ALL
 
 COLUMN_PROFILE = sql.union_all(
     f"""
-    SELECT '{field.name}' AS column_name, {position} AS column_position, '{field.type}' AS data_type,
+    SELECT '{field.name}' AS column_name, {position} AS column_position,
+        '{field.type}' AS data_type,
         count(*) AS row_count, count(*) * 15 AS cell_count, count(v) AS non_null,
         count(DISTINCT v) AS distinct_values,
         count(DISTINCT v) + (count(v) < count(*))::INT AS distinct_with_null
@@ -277,6 +278,7 @@ FROM bronze_reports WHERE {IS_CLEAN} GROUP BY ALL
 
 FIRST_REPORTS = f"""
 SELECT * FROM bronze_reports
-ORDER BY {", ".join(f"{name} NULLS LAST" for name in ("ingested_at", "combined_key", *BRONZE.columns))}
+ORDER BY ingested_at NULLS LAST, combined_key NULLS LAST,
+    {", ".join(f"{name} NULLS LAST" for name in BRONZE.columns)}
 LIMIT 10
 """

@@ -46,7 +46,7 @@ def month_end_rollup(days: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def latest_ranking(days: DataFrame, regions: DataFrame) -> DataFrame:
-    """Each region's last known totals, its first peak of active cases and its rank in its country."""
+    """Each region's last known totals, first peak of active cases and rank in its country."""
     peak = F.max(F.struct("active", (-F.col("day")).alias("earliness")))
     latest = days.groupBy("region_key").agg(
         F.max("full_date").alias("last_date"),
@@ -76,7 +76,7 @@ def weekday_pattern(days: DataFrame, regions: DataFrame, dates: DataFrame) -> Da
 def death_lags(
     days: DataFrame, regions: DataFrame, max_lag: int = 21, min_pairs: int = 14
 ) -> DataFrame:
-    """Per country and lag, the correlation of new cases with the new deaths that many days later."""
+    """Per country and lag, the correlation of new cases with new deaths that many days later."""
     daily = (
         _overnight_changes(days, regions)
         .groupBy("country_region", "day")

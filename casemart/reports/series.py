@@ -21,7 +21,7 @@ def by_day(key: str = "region_key") -> Window:
 
 
 def dated_facts(facts: DataFrame, dates: DataFrame) -> DataFrame:
-    """The facts that belong to a series: those with a region key and a row in the date dimension."""
+    """The facts that belong to a series: those with a region key and a stored date."""
     return with_dates(facts.where(F.col("region_key").isNotNull()), dates)
 
 

@@ -31,7 +31,9 @@ SELECT date_key, * EXCLUDE (date_key)
 FROM case_facts JOIN date_dim USING (date_key) JOIN region_dim USING (region_key)
 """
 
-COUNTRY_MONTH_STAR = f"{FLAT_STAR} WHERE year = 2025 AND month = 3 AND country_region = 'Ulvarin Union'"
+COUNTRY_MONTH_STAR = f"""
+{FLAT_STAR} WHERE year = 2025 AND month = 3 AND country_region = 'Ulvarin Union'
+"""
 
 DATE_TOTALS = """
 SELECT date_key, count(*) AS records, sum(confirmed)::BIGINT AS total_confirmed,
@@ -86,7 +88,8 @@ NEW_CASES = f"""
 WITH {REGION_DAYS},
 changes AS (
     SELECT region_key, full_date, confirmed, (full_date - lag(full_date) OVER w)::INT AS days_since,
-        confirmed - lag(confirmed) OVER w AS new_confirmed, deaths - lag(deaths) OVER w AS new_deaths
+        confirmed - lag(confirmed) OVER w AS new_confirmed,
+        deaths - lag(deaths) OVER w AS new_deaths
     FROM days WINDOW w AS ({_BY_DAY})
 )
 SELECT *, sum(new_confirmed) OVER ({_BY_DAY} RANGE INTERVAL 6 DAYS PRECEDING) / 7 AS avg_7d
@@ -159,7 +162,8 @@ closing AS (
 ),
 increases AS (
     SELECT *,
-        confirmed - lag(confirmed) OVER (PARTITION BY region_key ORDER BY week_start) AS new_confirmed
+        confirmed - lag(confirmed) OVER (PARTITION BY region_key ORDER BY week_start)
+            AS new_confirmed
     FROM closing
 ),
 weeks AS (

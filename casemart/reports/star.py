@@ -34,7 +34,8 @@ def region_date_totals(facts: DataFrame) -> DataFrame:
 def date_summary(facts: DataFrame) -> DataFrame:
     """Totals per date key, with the number of different ``regions``."""
     regions = F.count("region_key").alias("regions")
-    return region_date_totals(facts).groupBy("date_key").agg(*sums("records"), regions, *sums(*COUNTS))
+    by_date = region_date_totals(facts).groupBy("date_key")
+    return by_date.agg(*sums("records"), regions, *sums(*COUNTS))
 
 
 def with_regions(facts: DataFrame, regions: DataFrame, how: str = "inner") -> DataFrame:
@@ -53,7 +54,7 @@ def with_dimensions(facts: DataFrame, regions: DataFrame, dates: DataFrame) -> D
 
 
 def with_stored_key(regions: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Add ``stored_key``: a region's key if an earlier state of the dimension held it, else null."""
+    """Add ``stored_key``: a region's key if an earlier state of the dimension held it."""
     flagged = flag_matches(regions, earlier, ["region_key"], "stored_key")
     return flagged.withColumn("stored_key", F.when(F.col("stored_key"), F.col("region_key")))
 
@@ -92,7 +93,9 @@ def country_star(facts: DataFrame, regions: DataFrame, dates: DataFrame, country
     return with_dimensions(facts, regions.where(F.col("country_region") == country), dates)
 
 
-def daily_metrics(facts: DataFrame, regions: DataFrame, dates: DataFrame, country: str) -> DataFrame:
+def daily_metrics(
+    facts: DataFrame, regions: DataFrame, dates: DataFrame, country: str
+) -> DataFrame:
     """One country's facts as a listing by day and province.
 
     A fact's position in the scan settles ties, which lets the sort split a hot province's rows.

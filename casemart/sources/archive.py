@@ -54,12 +54,15 @@ def restore_deliveries(archive: Warehouse, lines_per_part: int | None = None) ->
 
 
 def _write_parts(files: list[Row], lines: DataFrame, lines_per_part: int, path: str) -> None:
-    """Give each part of each delivery a task, which writes the header and then its lines in order."""
+    """Give each part of each delivery a task, which writes the header and then its lines."""
     parts = [math.ceil((file["count"] or 1) / lines_per_part) for file in files]
     first_tasks = itertools.accumulate(parts, initial=0)
     layout = local_frame(
         lines.sparkSession,
-        [(file.file_id, file.header_line, *tasks) for file, *tasks in zip(files, first_tasks, parts)],
+        [
+            (file.file_id, file.header_line, *tasks)
+            for file, *tasks in zip(files, first_tasks, parts)
+        ],
         "file_id bigint, header_line string, first_task int, parts int",
     )
     headers = layout.select(
@@ -69,7 +72,9 @@ def _write_parts(files: list[Row], lines: DataFrame, lines_per_part: int, path:
         F.col("header_line").alias("line_text"),
     )
     task = F.col("first_task") + F.pmod(F.hash("line_id"), "parts")
-    body = lines.join(layout, "file_id").select("file_id", task.alias("task"), "line_id", "line_text")
+    body = lines.join(layout, "file_id").select(
+        "file_id", task.alias("task"), "line_id", "line_text"
+    )
     (
         body.unionByName(headers)
         .repartitionById(sum(parts), "task")

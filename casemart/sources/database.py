@@ -98,7 +98,7 @@ class Database:
         raise RuntimeError(f"tasks kept inserting twice; nothing was appended to {target}")
 
     def execute(self, statement: str, expected_rows: int | None = None) -> bool:
-        """Run a statement in the database; commit it unless it changes an unexpected number of rows."""
+        """Run a statement and commit it, unless it changes an unexpected number of rows."""
         with self._connect() as connection:
             connection.setAutoCommit(False)
             try:

@@ -92,7 +92,9 @@ class LandingFolder:
             .count()
             .select(
                 "file_id",
-                F.when(has_header, F.col("reason")).otherwise(deliveries.BAD_HEADER).alias("reason"),
+                F.when(
+                    has_header, F.col("reason")
+                ).otherwise(deliveries.BAD_HEADER).alias("reason"),
                 (F.col("count") - F.col("is_header").cast("int")).alias("count"),
             )
             .where("count > 0")

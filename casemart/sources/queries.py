@@ -34,14 +34,17 @@ def csv_scan(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 
 def input_audit(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """The number of data lines and the verdict of each dated file of the restored landing folder."""
+    """The data lines and the verdict of each dated file of the restored landing folder."""
     audited = restore_deliveries(Warehouse(spark, warehouse_dir)).audit()
     rows = [(d.name, d.batch_date, d.data_lines, d.verdict) for d in audited if d.batch_date]
-    return local_frame(spark, rows, "file_name string, batch_date date, data_lines bigint, verdict string")
+    ddl = "file_name string, batch_date date, data_lines bigint, verdict string"
+    return local_frame(spark, rows, ddl)
 
 
-def sql_source(spark: SparkSession, warehouse_dir: str, query: str = NEWEST_SILVER_BATCH) -> DataFrame:
-    """Answer a read-only SQL query over the layer tables, by default for the newest silver batch."""
+def sql_source(
+    spark: SparkSession, warehouse_dir: str, query: str = NEWEST_SILVER_BATCH
+) -> DataFrame:
+    """Answer a read-only SQL query over the layers, by default for the newest silver batch."""
     return catalog.run_sql(Warehouse(spark, warehouse_dir), query)
 
 

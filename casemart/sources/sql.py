@@ -17,7 +17,8 @@ def _is_quoted_well(line: str) -> str:
 
 def _fields(line: str) -> str:
     unquoted = """if(f[1] = '"', replace(f[2:-2], '""', '"'), f)"""
-    return f"list_transform(regexp_extract_all(',' || {line}, ',({_FIELD})', 1), lambda f: {unquoted})"
+    quoted = f"regexp_extract_all(',' || {line}, ',({_FIELD})', 1)"
+    return f"list_transform({quoted}, lambda f: {unquoted})"
 
 
 def typed_value(field: Field) -> str:

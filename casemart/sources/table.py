@@ -86,7 +86,7 @@ class Table:
         return self._write(rows, self.path, "overwrite", regroup, scope="dynamic")
 
     def restate(self, rows: DataFrame, partitions: Collection[Partition]) -> dict[Partition, int]:
-        """Make some partitions hold exactly these rows, even if that is none; return their sizes."""
+        """Make some partitions hold exactly these rows, even none; return their sizes."""
         sizes = batch_sizes(rows, self.spec.partition_by)
         self.replace(rows)
         nothing = self.read([]).drop(self.spec.partition_by)

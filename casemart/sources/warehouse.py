@@ -70,7 +70,9 @@ class Warehouse:
         for spec in branch:
             sandbox._borrowed[spec] = Branch(self.table(spec), sandbox.path_of(spec.name))
         for spec in share:
-            sandbox._borrowed[spec] = Table(self.spark, spec, self.path_of(spec.name), writable=False)
+            sandbox._borrowed[spec] = Table(
+                self.spark, spec, self.path_of(spec.name), writable=False
+            )
         return sandbox
 
 

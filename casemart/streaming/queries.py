@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from casemart.functions.dates import date_key
 from casemart.operators.joins import join_on, union_all
@@ -38,11 +39,11 @@ def file_arrival_stream(spark: SparkSession, warehouse_dir: str, instalments: in
     """Let the deliveries arrive in a watched folder; return each date's rows in every layer."""
     source = Warehouse(spark, warehouse_dir)
     sandbox, waiting = source.sandbox(), restore_deliveries(source).entries()
-    deliver(
-        spark,
-        [waiting[start::instalments] for start in range(instalments)],
-        lambda inbox, checkpoint: loads.watch_landing(sandbox, LandingFolder(spark, inbox), checkpoint),
-    )
+
+    def watch(inbox: str, checkpoint: str) -> StreamingQuery:
+        return loads.watch_landing(sandbox, LandingFolder(spark, inbox), checkpoint)
+
+    deliver(spark, [waiting[start::instalments] for start in range(instalments)], watch)
     bronze, silver = (
         sandbox.read(spec).groupBy(BATCH_DATE).agg(F.count("*").alias(name))
         for spec, name in ((BRONZE, "bronze_rows"), (SILVER, "silver_rows"))
@@ -54,8 +55,9 @@ def file_arrival_stream(spark: SparkSession, warehouse_dir: str, instalments: in
         F.col("confirmed").alias("total_confirmed"),
         F.col("deaths").alias("total_deaths"),
     )
-    dated = bronze.join(silver, BATCH_DATE, "left").withColumn("date_key", date_key(F.col(BATCH_DATE)))
-    return dated.join(gold, "date_key", "left").drop("date_key").fillna(0)
+    dated = bronze.withColumn("date_key", date_key(F.col(BATCH_DATE)))
+    layers = dated.join(silver, BATCH_DATE, "left").join(gold, "date_key", "left")
+    return layers.drop("date_key").fillna(0)
 
 
 def stream_silver_cleanse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -99,7 +101,9 @@ def stream_fact_upsert(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     now = sandbox.read(FACTS).select(*FACT_KEYS, F.lit(1).alias("records"), *COUNTS)
     before = source.read(FACTS).select(*FACT_KEYS, F.col("confirmed").alias("previous_confirmed"))
     both = join_on(union_all([now, before]), corrected, FACT_KEYS)
-    return both.groupBy(*corrected.columns).agg(*star.sums("records", *COUNTS, "previous_confirmed"))
+    return both.groupBy(*corrected.columns).agg(
+        *star.sums("records", *COUNTS, "previous_confirmed")
+    )
 
 
 def stream_daily_totals(spark: SparkSession, warehouse_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reading an inbox folder as a stream, running a job on it, and replaying stored rows through it."""
+"""Reading an inbox folder as a stream, running a job on it and replaying stored rows."""
 
 from __future__ import annotations
 

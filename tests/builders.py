@@ -75,7 +75,9 @@ def calendar_day(day: date) -> dict:
 
 def line(**fields) -> str:
     """A sound line under ``HEADER``, with the text of some fields replaced."""
-    values = {"country_region": "Arland", "last_update": "2025-03-25 05:22:52", **_FIGURES, **fields}
+    values = {
+        "country_region": "Arland", "last_update": "2025-03-25 05:22:52", **_FIGURES, **fields
+    }
     return ",".join(str(values.get(name, "")) for name in HEADER.lower().split(","))
 
 
@@ -86,7 +88,9 @@ def frame(spark: SparkSession, spec: TableSpec, rows: Iterable[dict]) -> DataFra
 def write_flat(folder: Path, spec: TableSpec, rows: Iterable[dict], name: str = "") -> None:
     """Write rows as one Parquet file, by default as a warehouse's table."""
     schema = pa.schema([(field.name, _ARROW_TYPES[field.type]) for field in spec.fields])
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"{name or spec.name}.parquet")
+    pq.write_table(
+        pa.Table.from_pylist(list(rows), schema), folder / f"{name or spec.name}.parquet"
+    )
 
 
 def store(warehouse: Warehouse, spec: TableSpec, rows: Iterable[dict]) -> None:

@@ -15,7 +15,9 @@ def connect(warehouse_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection in which every flat table of a warehouse is a view."""
     connection = duckdb.connect()
     for path in Path(warehouse_dir).glob("*.parquet"):
-        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}', can_have_nan = true)")
+        connection.execute(
+            f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}', can_have_nan = true)"
+        )
     return connection
 
 

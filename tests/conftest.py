@@ -14,6 +14,7 @@ from tests.awkward import write_awkward_warehouse
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",

@@ -75,7 +75,9 @@ def test_rules_without_columns_change_nothing(table):
 
 
 def test_conform_matches_by_name(table):
-    conformed = cleanse.conform(table.drop("col3"), {"col2": "string", "new": "date", "col1": "int"})
+    conformed = cleanse.conform(
+        table.drop("col3"), {"col2": "string", "new": "date", "col1": "int"}
+    )
     assert_same_rows(conformed, [("A", None, 1), ("B", None, None), ("C", None, 3)])
     with pytest.raises(KeyError, match="col3"):
         cleanse.conform(table, {"col1": "int", "col2": "string"})

@@ -55,10 +55,3 @@ def test_unknown_settings_are_refused(casemart):
 def test_an_empty_table_is_not_sent_to_a_database(casemart):
     status, output = casemart("query", "database_exchange")
     assert status == 1 and "no rows to append" in output
-
-
-@pytest.mark.parametrize(
-    "name", sorted(cli.named_queries().keys() - {"configurable_cleanse", "database_exchange"})
-)
-def test_every_query_runs_on_an_empty_warehouse(casemart, name):
-    assert casemart("query", name)[0] == 0

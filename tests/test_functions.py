@@ -138,7 +138,9 @@ def test_whatever_is_good_at_sight_fits(spark, name):
     texts += [f"2025-{month:02}-{day:02} 23:59:59" for month in range(14) for day in range(33)]
 
     def verdicts(text):
-        return F.array(csv_fields.is_plain(text, [FIELDS[name]]), F.expr(csv_fields.fits(FIELDS[name])))
+        return F.array(
+            csv_fields.is_plain(text, [FIELDS[name]]), F.expr(csv_fields.fits(FIELDS[name]))
+        )
 
     seen = set(map(tuple, evaluate(spark, verdicts, texts, name=name)))
     assert (True, True) in seen and (True, False) not in seen

@@ -14,7 +14,9 @@ def test_components_of_a_long_chain_a_hub_and_loops(spark):
     hub = [(1000, node) for node in range(1001, 1500)]
     edges = [*chain, *hub, (2000, 2001), (2001, 2000), (3000, 3000)]
     members = {}
-    for node, component in connected_components(local_frame(spark, edges, "a int, b int")).collect():
+    for node, component in connected_components(
+        local_frame(spark, edges, "a int, b int")
+    ).collect():
         members.setdefault(component, []).append(node)
     expected = [list(range(301)), list(range(1000, 1500)), [2000, 2001]]
     assert sorted(map(sorted, members.values())) == expected
@@ -28,7 +30,9 @@ def test_linked_cells_are_exactly_those_with_near_points(spark, direct_limit):
     pole = draw.uniform((89, -180), (90, 180), (80, 2))
     points = np.concatenate([*towns, date_line, pole, towns[0]])
     points[:, 1] = (points[:, 1] + 180) % 360 - 180
-    located = locate(local_frame(spark, points.tolist(), "lat double, lon double"), "lat", "lon", 50)
+    located = locate(
+        local_frame(spark, points.tolist(), "lat double, lon double"), "lat", "lon", 50
+    )
     cells = [tuple(row.cell) for row in located.collect()]
 
     north, east = np.radians(points).T
@@ -36,7 +40,9 @@ def test_linked_cells_are_exactly_those_with_near_points(spark, direct_limit):
     haversine += np.outer(np.cos(north), np.cos(north)) * np.sin((east[:, None] - east) / 2) ** 2
     near = 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(haversine)) <= 50
     assert all(cells[i] != cells[j] for i, j in np.argwhere(~near))
-    expected = {frozenset((cells[i], cells[j])) for i, j in np.argwhere(near) if cells[i] != cells[j]}
+    expected = {
+        frozenset((cells[i], cells[j])) for i, j in np.argwhere(near) if cells[i] != cells[j]
+    }
     found = {frozenset(map(tuple, row)) for row in linked_cells(located, direct_limit).collect()}
     assert found == expected
 

@@ -20,7 +20,9 @@ NAME = "03-25-2025.csv"
 
 def test_a_file_is_loaded_typed_and_dated(warehouse, landing):
     land(landing, NAME, line(lat="33.93911"), line(country_region="KSA", recovered="41727.0"), "")
-    assert bronze.ingest_file(warehouse, landing, NAME) == bronze.IngestReport(NAME, 2, 2, "ok", "success")
+    assert bronze.ingest_file(warehouse, landing, NAME) == bronze.IngestReport(
+        NAME, 2, 2, "ok", "success"
+    )
     loaded = warehouse.read(BRONZE).select("country_region", "lat", "recovered", "ingested_at")
     assert_same_rows(loaded, [("Arland", 33.93911, 70, DAY), ("KSA", None, 41727, DAY)])
     assert warehouse.read(BRONZE).first().last_update == datetime(2025, 3, 25, 5, 22, 52)
@@ -30,7 +32,9 @@ def test_windows_line_ends_and_a_byte_order_mark_are_understood(warehouse, landi
     text = f'Deaths,Admin2\r\n1,"a, b"\r\n\r\n2,{"x" * 255}'
     Path(landing.path, NAME).write_bytes(text.encode("utf-8-sig"))
     bronze.ingest_file(warehouse, landing, NAME)
-    assert_same_rows(warehouse.read(BRONZE).select("deaths", "admin2"), [(1, "a, b"), (2, "x" * 255)])
+    assert_same_rows(
+        warehouse.read(BRONZE).select("deaths", "admin2"), [(1, "a, b"), (2, "x" * 255)]
+    )
 
 
 def test_file_names_may_put_the_day_first(spark, warehouse, landing):

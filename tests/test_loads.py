@@ -77,7 +77,9 @@ def test_the_first_gold_load_adds_a_date_its_regions_and_facts(warehouse):
     store(warehouse, SILVER, rows)
     assert gold.load_batch(warehouse) == gold.LoadReport(day, 3, "success", 1, 2, 3)
     assert_same_rows(
-        warehouse.read(DATE_DIM), [(20210101, day, 5, 1, "Friday", 53, 1, "January", 1, 2021, False)]
+        warehouse.read(DATE_DIM), [
+            (20210101, day, 5, 1, "Friday", 53, 1, "January", 1, 2021, False)
+        ]
     )
     loaded = contents(warehouse, GOLD)
     assert gold.load_batch(warehouse) == gold.LoadReport(day, 3, "success", 0, 0, 3)
@@ -170,7 +172,9 @@ def test_a_rebuild_discards_what_the_later_layers_held(warehouse):
     store(warehouse, BRONZE, [report(province_state="p" * 201), *odd_days])
     written = {"silver_reports": 2, "date_dim": 1, "region_dim": 1, "case_facts": 1}
     assert runs.rebuild_star(warehouse) == runs.RebuildReport(written, [EARLIER], [DAY])
-    assert {name: len(rows) for name, rows in contents(warehouse, [SILVER, *GOLD]).items()} == written
+    assert {
+        name: len(rows) for name, rows in contents(warehouse, [SILVER, *GOLD]).items()
+    } == written
 
 
 def test_refreshing_a_corrected_day_restates_only_that_day(spark, warehouse):
@@ -180,7 +184,11 @@ def test_refreshing_a_corrected_day_restates_only_that_day(spark, warehouse):
         gold.load_batches(warehouse, dates)
         return derived.refresh(warehouse, dates)
 
-    rows = [report(ingested_at=day, deaths=n, combined_key="A") for day in (EARLIER, DAY) for n in (-1, 1)]
+    rows = [
+        report(ingested_at=day, deaths=n, combined_key="A")
+        for day in (EARLIER, DAY)
+        for n in (-1, 1)
+    ]
     assert load(rows, None) == derived.RefreshReport(2, 2, 2, 2)
     assert load([report(deaths=7, combined_key="A")], [DAY]) == derived.RefreshReport(0, 1, 1, 1)
     assert column(warehouse.read(silver.REJECTED_REPORTS), "ingested_at") == [EARLIER]
@@ -198,7 +206,9 @@ def star(warehouse):
 def test_appending_sets_unsound_rows_aside_and_is_safe_to_retry(spark, star):
     rows = [fact(region_key=None), fact(region_key="k9"), fact(date_key=1), fact(deaths=None)]
     staged, stored_files = frame(spark, STAGED_FACTS, rows), star.read(FACTS).inputFiles()
-    assert corrections.append_facts(star, staged, "one") == corrections.AppendReport({20250325: 1}, 3)
+    assert corrections.append_facts(
+        star, staged, "one"
+    ) == corrections.AppendReport({20250325: 1}, 3)
     assert corrections.append_facts(star, staged, "one").rows_appended == 0
     assert star.read(FACTS).count() == 5
     assert set(stored_files) < set(star.read(FACTS).inputFiles())
@@ -233,7 +243,9 @@ def test_a_late_batch_splits_a_version_of_a_location(spark, warehouse):
         ]
         locations.update_history(warehouse, frame(spark, BRONZE, rows))
         history = warehouse.read(locations.LOCATION_HISTORY).orderBy("version").collect()
-        return [(row.fips, row.valid_from.day, row.valid_to and row.valid_to.day) for row in history]
+        return [
+            (row.fips, row.valid_from.day, row.valid_to and row.valid_to.day) for row in history
+        ]
 
     assert merge({1: 7, 5: 7, 9: 8}) == [(7, 1, 9), (8, 9, None)]
     assert merge({3: 6}) == [(7, 1, 3), (6, 3, 5), (7, 5, 9), (8, 9, None)]

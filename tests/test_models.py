@@ -31,7 +31,9 @@ def known_totals(folder):
 
 def known_curves(folder):
     steps = range(0, 85, 7)
-    complete = {k: by_age for k, by_age in known_totals(folder)[0].items() if by_age.keys() >= {*steps}}
+    complete = {
+        k: by_age for k, by_age in known_totals(folder)[0].items() if by_age.keys() >= {*steps}
+    }
     weekly = {key: np.array([by_age[age] for age in steps]) for key, by_age in complete.items()}
     return {key: totals / totals.max() for key, totals in weekly.items()}
 
@@ -59,7 +61,9 @@ def test_surges_are_told_from_calm_weeks(spark, request, folder):
     is_ordinary, folder = folder == "stored_dir", request.getfixturevalue(folder)
     totals = {key: t for key, t in known_totals(folder)[0].items() if t.keys() >= {0, 7, 14}}
     rows = models.surge_prediction(spark, folder).collect()
-    assert_same_rows([row[:2] for row in rows], [(k, t[0] - t[7] > t[7] - t[14]) for k, t in totals.items()])
+    assert_same_rows(
+        [row[:2] for row in rows], [(k, t[0] - t[7] > t[7] - t[14]) for k, t in totals.items()]
+    )
     assert all(0 <= row.probability <= 1 for row in rows)
     if is_ordinary:
         surged, calm = ([r.probability for r in rows if r.surged == kind] for kind in (True, False))
@@ -74,7 +78,9 @@ def test_totals_after_the_cutoff_change_no_prediction(spark, stored_dir, model,
     days, cutoff = series.region_days(facts, dates), series.last_day(facts, dates).first()[0] - 7
     factor = F.when(F.col("day") > cutoff, 3).otherwise(1)
     altered = days.withColumn("confirmed", F.col("confirmed") * factor).repartition(5)
-    first, second = (sorted(model(rows, cutoff).drop(outcome).collect()) for rows in (days, altered))
+    first, second = (
+        sorted(model(rows, cutoff).drop(outcome).collect()) for rows in (days, altered)
+    )
     assert first == second
 
 
@@ -82,7 +88,9 @@ def test_peers_are_the_nearest_curves(spark, stored_dir):
     curves = known_curves(stored_dir)
     expected = []
     for key, curve in curves.items():
-        others = sorted((float(np.linalg.norm(curve - c)), k) for k, c in curves.items() if k != key)
+        others = sorted(
+            (float(np.linalg.norm(curve - c)), k) for k, c in curves.items() if k != key
+        )
         expected += [(key, rank, peer, gap) for rank, (gap, peer) in enumerate(others[:5], start=1)]
     assert_same_rows(models.similar_regions(spark, stored_dir), expected)
 
@@ -104,7 +112,9 @@ def test_clusters_are_tight_and_stable(spark, stored_dir):
 def test_every_different_curve_gets_a_cluster_while_there_are_any(spark, different):
     levels = [1.0] * 200 + [1.0 - step * 1e-9 for step in range(1, different)]
     rows = [(str(key), [level] * 13) for key, level in enumerate(levels)]
-    clustered = shapes.cluster_curves(local_frame(spark, rows, "region_key string, curve array<double>"))
+    clustered = shapes.cluster_curves(
+        local_frame(spark, rows, "region_key string, curve array<double>")
+    )
     assert len(set(column(clustered, "cluster"))) == different
 
 
@@ -112,8 +122,9 @@ def test_every_different_curve_gets_a_cluster_while_there_are_any(spark, differe
 def test_estimated_recoveries_are_close(spark, request, folder):
     is_ordinary, folder = folder == "stored_dir", request.getfixturevalue(folder)
     rows = models.impute_recovered(spark, folder).collect()
-    newest = """SELECT combined_key, confirmed, recovered FROM bronze_reports
-                WHERE confirmed > 0 AND ingested_at = (SELECT max(ingested_at) FROM bronze_reports)"""
+    newest = """
+        SELECT combined_key, confirmed, recovered FROM bronze_reports
+        WHERE confirmed > 0 AND ingested_at = (SELECT max(ingested_at) FROM bronze_reports)"""
     assert_same_rows([row[:3] for row in rows], fetch(folder, newest))
     assert all(0 <= row.estimate <= row.confirmed for row in rows)
     if is_ordinary:
@@ -124,7 +135,13 @@ def test_estimated_recoveries_are_close(spark, request, folder):
 def test_unknown_places_fall_back_on_wider_ones(spark):
     places = [("A", "Arland", "North", 80), ("B", "Arland", "South", 60), ("C", "Belm", None, 10)]
     earlier = [
-        report(combined_key=k, country_region=c, province_state=p, recovered=n, ingested_at=date(1999, 1, 1))
+        report(
+            combined_key=k,
+            country_region=c,
+            province_state=p,
+            recovered=n,
+            ingested_at=date(1999, 1, 1),
+        )
         for k, c, p, n in [*places, ("A", "Arland", "North", 2**31 - 1)]
     ]
     newest = [
@@ -140,7 +157,9 @@ def test_unknown_places_fall_back_on_wider_ones(spark):
 
 def test_a_planted_fault_stands_out_and_ordinary_days_do_not(spark, stored_dir):
     facts, dates = read_tables(spark, stored_dir, FACTS, DATE_DIM)
-    victim = facts.where("date_key = 20250310").dropna().orderBy(F.desc("deaths")).first().region_key
+    victim = facts.where(
+        "date_key = 20250310"
+    ).dropna().orderBy(F.desc("deaths")).first().region_key
     # The tenfold deaths are made up for the test.
     is_planted = (F.col("region_key") == victim) & (F.col("date_key") == 20250310)
     planted = facts.withColumn("deaths", F.col("deaths") * F.when(is_planted, 10).otherwise(1))
@@ -154,6 +173,7 @@ def test_a_planted_fault_stands_out_and_ordinary_days_do_not(spark, stored_dir):
 def test_every_region_and_day_gets_a_finite_score(spark, request, folder):
     folder = request.getfixturevalue(folder)
     rows = models.learned_anomalies(spark, folder).collect()
-    days = f"WITH {REGION_DAYS} SELECT region_key, full_date FROM days JOIN region_dim USING (region_key)"
+    days = f"""WITH {REGION_DAYS}
+               SELECT region_key, full_date FROM days JOIN region_dim USING (region_key)"""
     assert_same_rows([(row.region_key, row.full_date) for row in rows], fetch(folder, days))
     assert all(0 <= row.score < np.inf for row in rows)

@@ -43,7 +43,9 @@ def test_quartiles_of_many_values_are_exact(spark, many_partitions):
 
 def test_ranks_hold_across_slices(spark, many_partitions):
     rows = [(i, "hot" if i % 3 else f"small {i % 7}", i * 37 % 101) for i in range(600)]
-    ranked = ranking.rank_descending(local_frame(spark, rows, "id int, g string, v int"), ["g"], "v", "r")
+    ranked = ranking.rank_descending(
+        local_frame(spark, rows, "id int, g string, v int"), ["g"], "v", "r"
+    )
     expected = [(*row, 1 + sum(g == row[1] and v > row[2] for _, g, v in rows)) for row in rows]
     assert_same_rows(ranked, expected)
 
@@ -54,8 +56,12 @@ def test_drift_holds_across_slices(spark, many_partitions):
     rows = [report(ingested_at=date(2025, 1, 1), incident_rate=v) for v in earlier]
     rows += [report(ingested_at=date(2025, 2, 1), incident_rate=v) for v in later] * 2
     points = np.concatenate([earlier, later])
-    shares = [np.searchsorted(batch, points, side="right") / len(batch) for batch in (earlier, later)]
-    found = {row.measure: row.distance for row in layers.drift(frame(spark, SILVER, rows)).collect()}
+    shares = [
+        np.searchsorted(batch, points, side="right") / len(batch) for batch in (earlier, later)
+    ]
+    found = {
+        row.measure: row.distance for row in layers.drift(frame(spark, SILVER, rows)).collect()
+    }
     assert found.pop("incident_rate") == pytest.approx(np.abs(shares[0] - shares[1]).max())
     assert set(found.values()) == {0.0}
 

@@ -1,7 +1,10 @@
 """Every query that SQL can state gives what DuckDB gives, on ordinary and on awkward data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from casemart.cli import named_queries
 from casemart.operators import queries as operators
 from casemart.operators import sql as operators_sql
 from casemart.plans import queries as plans
@@ -114,19 +117,28 @@ STATEMENTS = [
     (operators.latest_batch_count, operators_sql.NEWEST_BRONZE_SIZE),
 ]
 
-each_query = pytest.mark.parametrize(
-    ("query", "statement"), STATEMENTS, ids=[query.__name__ for query, _ in STATEMENTS]
-)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, stored_dir, awkward_dir):
+    """The selected comparisons, started side by side: a small query leaves most cores idle."""
+    folders = {"ordinary": stored_dir, "awkward": awkward_dir}
 
-@each_query
-def test_ordinary_data(spark, stored_dir, query, statement):
-    assert_matches_sql(query(spark, stored_dir), stored_dir, statement)
+    def compare(data, query, statement):
+        assert_matches_sql(query(spark, folders[data]), folders[data], statement)
 
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        cases = [test.callspec.params for test in selected]
+        yield {(case["data"], case["query"]): pool.submit(compare, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
-@each_query
-def test_awkward_data(spark, awkward_dir, query, statement):
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, statement)
+
+@pytest.mark.parametrize(
+    ("query", "statement"), STATEMENTS, ids=[query.__name__ for query, _ in STATEMENTS]
+)
+@pytest.mark.parametrize("data", ["ordinary", "awkward"])
+def test_query_matches_sql(comparisons, data, query, statement):
+    comparisons[data, query].result()
 
 
 def test_cleaning_rules_apply_to_any_table(spark, stored_dir):
@@ -153,3 +165,12 @@ def test_the_country_listing_goes_by_day_and_province_with_null_last(spark, awkw
     listed = reports.region_daily_metrics(spark, awkward_dir).collect()
     expected = fetch(awkward_dir, reports_sql.COUNTRY_MONTH_FACTS)
     assert [row[:3] for row in listed] == [row[:3] for row in expected]
+
+
+def test_every_query_runs_on_an_empty_warehouse(spark, warehouse):
+    need_rows = {operators.configurable_cleanse, sources.database_exchange}
+    others = [query for query in named_queries().values() if query not in need_rows]
+    with ThreadPoolExecutor(4) as pool:
+        results = list(pool.map(lambda query: query(spark, warehouse.root).collect(), others))
+    assert results[others.index(reports.daily_totals)] == []
+    assert len(results[others.index(quality.check_not_null)]) == 17

@@ -114,7 +114,9 @@ def test_a_branch_stores_only_the_dates_that_it_replaces(spark, warehouse):
     store(warehouse, BRONZE, [report(ingested_at=day, confirmed=1) for day in days])
     branch = warehouse.sandbox(branch=[BRONZE]).table(BRONZE)
     branch.restate(frame(spark, BRONZE, [report(ingested_at=days[0], confirmed=2)]), days[:2])
-    assert_same_rows(branch.read().select("ingested_at", "confirmed"), [(days[0], 2), (DAY, 1), (None, 1)])
+    assert_same_rows(
+        branch.read().select("ingested_at", "confirmed"), [(days[0], 2), (DAY, 1), (None, 1)]
+    )
     assert column(branch.read(days[:3]), "confirmed") == [1, 2]
     assert branch.newest_partition() == DAY
     assert column(warehouse.read(BRONZE), "confirmed") == [1] * 4
@@ -156,7 +158,9 @@ def database(spark):
 
 def test_rows_survive_the_database_unchanged(spark, database):
     provinces = [None, "None", "", "Île \U0001d538 ", "None"]
-    rows = frame(spark, SILVER, [report(province_state=p, incident_rate=0.1 + 0.2) for p in provinces])
+    rows = frame(
+        spark, SILVER, [report(province_state=p, incident_rate=0.1 + 0.2) for p in provinces]
+    )
     rows = rows.union(rows.withColumn("confirmed", F.lit(-3)))
     database.create_table(SILVER, "silver", "there_and_back")
     assert database.append(rows.select(sorted(rows.columns)), "silver", "there_and_back") == 10
@@ -170,7 +174,9 @@ def test_a_constraint_of_the_database_refuses_all_rows_or_none(spark, database):
     with pytest.raises(Exception, match="cannot accept a NULL value"):
         database.append(rows, "gold", "strict")
     assert database.append(rows.dropna(subset="deaths"), "gold", "strict") == 2
-    assert_same_rows(database.read("SELECT * FROM gold.strict", "deaths"), [(4, None), (4, "North")])
+    assert_same_rows(
+        database.read("SELECT * FROM gold.strict", "deaths"), [(4, None), (4, "North")]
+    )
 
 
 def test_the_database_refuses_no_rows_and_unknown_columns(spark, database):
