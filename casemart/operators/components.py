@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, remaining = materialize_counting(_simplify(edges))
     while remaining:
         steps.append(materialize(_choose_heads(edges, seed=len(steps))))
-        edges, remaining = materialize_counting(_simplify(_contract(edges, steps[-1])))
+        edges, remaining = materialize_counting(_simplify(_merge_nodes(edges, steps[-1])))
     if not steps:
         return edges.toDF("node", "component")
     components = steps.pop().toDF("node", "component")
@@ -61,7 +61,7 @@ def _choose_heads(edges: DataFrame, seed: int) -> DataFrame:
     return paths.select("node", F.least(*ranked)["id"].alias("head"))
 
 
-def _contract(edges: DataFrame, heads: DataFrame) -> DataFrame:
+def _merge_nodes(edges: DataFrame, heads: DataFrame) -> DataFrame:
     for end in "ab":
         edges = join_on(edges, heads.toDF(end, f"head_{end}"), [end])
     return edges.select(F.col("head_a").alias("a"), F.col("head_b").alias("b"))

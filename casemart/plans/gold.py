@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.errors import ConstraintError
+from casemart.functions.dates import date_key_of
 from casemart.operators.batches import batch_sizes
 from casemart.operators.constraints import has_null, is_too_long
 from casemart.operators.joins import join_on
@@ -159,9 +160,11 @@ def load_batches(warehouse: Warehouse, dates: Collection[date] | None = None) ->
     if not sound:
         return reports
     facts = checked_facts(warehouse, warehouse.table(SILVER).read(sound))
-    warehouse.table(FACTS).replace(facts, regroup=len(sound) > 1)
+    table = warehouse.table(FACTS)
+    table.replace(facts, regroup=len(sound) > 1)
+    stored = batch_sizes(table.read([date_key_of(day) for day in sound]), "date_key")
     return [
-        replace(report, fact_records=report.rows_read) if report.status == SUCCESS else report
+        replace(report, fact_records=stored.get(date_key_of(report.batch_date), 0))
         for report in reports
     ]
 

@@ -45,7 +45,7 @@ def restore_deliveries(archive: Warehouse, lines_per_part: int | None = None) ->
         usable = _USABLE_NAME.fullmatch(file.file_name)
         target = f"{folder}/{file.file_name}" if usable else f"{folder}/unnamed+{file.file_id}"
         source = f"{written}/file_id={file.file_id}"
-        parts = storage.entries(source)
+        parts = list(itertools.islice(storage.scan(source), 2))
         if parts:
             storage.move(parts[0].path if len(parts) == 1 else source, target)
         else:

@@ -24,18 +24,22 @@ def declare_layers(warehouse: Warehouse, prefix: str = "") -> dict[TableSpec, st
     """
     spark = warehouse.spark
     storage = Storage(spark, warehouse.root)
+
+    def location(folder: str) -> str:
+        storage.make_folder(folder)
+        escaped = storage.absolute(folder).replace("\\", "\\\\").replace("'", "\\'")
+        return f"LOCATION '{escaped}'"
+
     names = {}
     for layer, specs in LAYERS.items():
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema_name(layer, prefix)}")
+        schema, home = schema_name(layer, prefix), f"{warehouse.root}/_schemas/{layer}"
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} {location(home)}")
         for spec in specs:
-            name = names[spec] = f"{schema_name(layer, prefix)}.{spec.name}"
-            path = storage.absolute(warehouse.table(spec).path)
-            storage.make_folder(path)
-            location = path.replace("\\", "\\\\").replace("'", "\\'")
+            name = names[spec] = f"{schema}.{spec.name}"
             layout = f"PARTITIONED BY ({spec.partition_by})" if spec.partition_by else ""
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({spec.ddl}) "
-                f"USING parquet {layout} LOCATION '{location}'"
+                f"USING parquet {layout} {location(warehouse.table(spec).path)}"
             )
             if spec.partition_by:
                 spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")

@@ -162,7 +162,7 @@ class LandingFolder:
         return deliveries.describe_files(files, self.date_pattern), lines
 
     def _header(self, delivery: Entry) -> str | None:
-        parts = self._storage.entries(delivery.path) if delivery.is_folder else [delivery]
+        parts = self._storage.scan(delivery.path) if delivery.is_folder else [delivery]
         first = next((part for part in parts if part.size and not part.is_folder), None)
         return first and self._storage.first_line(first.path)
 

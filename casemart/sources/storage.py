@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -48,12 +49,16 @@ class Storage:
         return self._files.isFile(self._path(path)) or bool(self._files.globStatus(inside))
 
     def entries(self, folder: str) -> list[Entry]:
-        """What a folder holds, by name, without the ``_`` and ``.`` entries that Spark hides."""
-        if not self._files.isDirectory(self._path(folder)):
-            return []
-        listed = (Entry(folder, status) for status in self._files.listStatus(self._path(folder)))
-        visible = (entry for entry in listed if not entry.name.startswith(("_", ".")))
-        return sorted(visible, key=lambda entry: entry.name)
+        """What a folder holds, by name."""
+        return sorted(self.scan(folder), key=lambda entry: entry.name)
+
+    def scan(self, folder: str) -> Iterator[Entry]:
+        """What a folder holds, in any order, without the ``_`` and ``.`` names that Spark hides."""
+        if self._files.isDirectory(self._path(folder)):
+            for status in self._files.listStatus(self._path(folder)):
+                entry = Entry(folder, status)
+                if not entry.name.startswith(("_", ".")):
+                    yield entry
 
     def first_line(self, path: str) -> str | None:
         """The first line of a UTF-8 file, or None if the file has no bytes."""

@@ -112,14 +112,17 @@ class Table:
         only moves what is left, so a stop at any point neither loses nor doubles rows.
         """
         self._prepare()
-        incoming = f"{self.path}/_loads/load-{quote(load_id, safe='')}"
-        is_new = not self._storage.exists(f"{incoming}/{_COMPLETE}")
+        incoming = f"{self.path}/_loads/rows-{quote(load_id, safe='')}"
+        mark = f"{self.path}/_loads/written-{quote(load_id, safe='')}"
+        is_new = not self._storage.exists(mark)
         if is_new:
             self._write(rows, incoming, "overwrite", regroup=True)
-            self._storage.touch(f"{incoming}/{_COMPLETE}")
-        for entry in self._storage.entries(incoming):
-            for file in self._storage.entries(entry.path) if self.spec.partition_by else [entry]:
+            self._storage.touch(mark)
+        for entry in self._storage.scan(incoming):
+            for file in self._storage.scan(entry.path) if self.spec.partition_by else [entry]:
                 self._storage.move(file.path, self.path + file.path.removeprefix(incoming))
+        if is_new:
+            self._storage.remove(incoming)
         return is_new
 
     def merge(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casemart.schemas import TableSpec
-from casemart.session import scratch_folder
+from casemart.session import changed_settings, scratch_folder
 from casemart.sources.storage import Entry, Storage
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = threading.Lock()
 
 
 def read_inbox(
@@ -30,6 +32,7 @@ def start(
     checkpoint: str,
     poll_seconds: float | None = None,
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Call ``handle(rows, load_id)`` for every micro-batch, resuming from the checkpoint.
 
@@ -48,14 +51,12 @@ def start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
-    writer = writer.option("checkpointLocation", checkpoint)
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        return writer.start()
-    spark.conf.set(_STATE_STORE_SETTING, _DISK_STATE_STORE)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+    settings = {_STATE_STORE_SETTING: spark.conf.get(_STATE_STORE_SETTING, _DISK_STATE_STORE)}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    # A query takes its copy of the settings when it starts.
+    with _STARTING, changed_settings(spark, settings):
+        return writer.start(checkpointLocation=checkpoint)
 
 
 def deliver(

@@ -100,7 +100,8 @@ def monitor_quality(
     def publish(metrics: DataFrame, _load_id: str) -> None:
         table.overwrite(metrics.repartition(1))
 
-    return start(cleaning_losses(raw), publish, checkpoint, poll_seconds, output_mode="complete")
+    losses = cleaning_losses(raw)
+    return start(losses, publish, checkpoint, poll_seconds, "complete", state_partitions=4)
 
 
 def maintain_current_figures(

@@ -1,11 +1,12 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from casemart.session import build_session
+from casemart.session import build_session, changed_settings
 from casemart.sources.landing import LandingFolder
 from casemart.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_warehouse
@@ -56,19 +57,8 @@ def landing(spark, tmp_path) -> LandingFolder:
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    originals = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            originals.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in originals.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture
