@@ -8,11 +8,12 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 import sys
 import time
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,14 +26,16 @@ from casemart.plans import queries as plan_queries
 from casemart.plans.status import FAILED, REFUSED
 from casemart.quality import queries as quality_queries
 from casemart.reports import queries as report_queries
-from casemart.schemas import STAGED_FACTS, STAGED_REGIONS
+from casemart.schemas import BRONZE, FACTS, LAYER_TABLES, SILVER, STAGED_FACTS, STAGED_REGIONS
 from casemart.session import build_session, clear_scratch
 from casemart.sources import catalog
 from casemart.sources import queries as source_queries
+from casemart.sources.database import URL_SETTING, Database
 from casemart.sources.landing import LandingFolder
 from casemart.sources.warehouse import Warehouse
+from casemart.streaming import loads, views
 from casemart.streaming import queries as stream_queries
-from casemart.streaming.loads import watch_landing
+from casemart.streaming.runtime import read_inbox
 
 POLL_SECONDS = 5
 
@@ -45,6 +48,16 @@ _QUERY_MODULES = (
     plan_queries,
     stream_queries,
 )
+_TABLES = {spec.name: spec for spec in LAYER_TABLES}
+_STREAMS = {
+    "cleanse": (BRONZE, loads.cleanse_reports),
+    "deduplicate": (BRONZE, loads.pass_distinct),
+    "quality": (BRONZE, views.monitor_quality),
+    "current-figures": (BRONZE, views.maintain_current_figures),
+    "load": (SILVER, loads.load_star),
+    "totals": (FACTS, views.maintain_totals),
+    "corrections": (STAGED_FACTS, loads.apply_corrections),
+}
 _VALUE_PARSERS = {
     "int": int,
     "float": float,
@@ -54,6 +67,12 @@ _VALUE_PARSERS = {
 }
 
 
+@dataclass(frozen=True)
+class ExportReport:
+    table: str
+    rows_written: int
+
+
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the ``queries`` modules, by name."""
     return {
@@ -107,7 +126,15 @@ def backfill(warehouse: Warehouse, args: argparse.Namespace) -> list:
 def watch(warehouse: Warehouse, args: argparse.Namespace) -> list:
     """Load every file that hasn't been seen yet; with --poll, keep watching."""
     landing = _landing(warehouse, args)
-    watch_landing(warehouse, landing, args.checkpoint, args.poll).awaitTermination()
+    loads.watch_landing(warehouse, landing, args.checkpoint, args.poll).awaitTermination()
+    return []
+
+
+def stream(warehouse: Warehouse, args: argparse.Namespace) -> list:
+    """Run a streaming job on the Parquet files that arrive in an inbox."""
+    spec, job = _STREAMS[args.name]
+    rows = read_inbox(warehouse.spark, args.inbox, spec)
+    job(warehouse, rows, args.checkpoint, args.poll).awaitTermination()
     return []
 
 
@@ -142,6 +169,16 @@ def declare(warehouse: Warehouse, args: argparse.Namespace) -> list:
     return []
 
 
+def export(warehouse: Warehouse, args: argparse.Namespace) -> list:
+    """Append a table to one of the same name in the session's relational database."""
+    url = warehouse.spark.conf.get(URL_SETTING, None)
+    if not url:
+        raise ValueError(f"set {URL_SETTING} to the JDBC address of the database")
+    database, spec = Database(warehouse.spark, url), _TABLES[args.table]
+    database.create_table(spec, args.schema, spec.name)
+    return [ExportReport(spec.name, database.append(warehouse.read(spec), args.schema, spec.name))]
+
+
 def sql(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Answer a read-only SQL query over the layer tables."""
     return catalog.run_sql(warehouse, args.text)
@@ -170,7 +207,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     def command(job: Callable, reads_files: bool = False) -> argparse.ArgumentParser:
         added = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__)
-        added.set_defaults(job=job, creates_warehouse=reads_files or job is declare)
+        added.set_defaults(job=job, creates_warehouse=reads_files or job in (declare, stream))
         if reads_files:
             added.add_argument("--landing", required=True, help="the folder of delivered files")
             added.add_argument("--date-pattern", default=FILE_DATE_PATTERN, help="of file names")
@@ -188,15 +225,21 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(backfill, reads_files=True)
     options.add_argument("--first", type=date.fromisoformat)
     options.add_argument("--last", type=date.fromisoformat)
-    options = command(watch, reads_files=True)
-    options.add_argument("--checkpoint", required=True, help="a shared folder for the progress")
-    options.add_argument("--poll", type=float, help="seconds between looks at the folder")
+    watching, streaming = command(watch, reads_files=True), command(stream)
+    streaming.add_argument("name", choices=_STREAMS)
+    streaming.add_argument("--inbox", required=True, help="the folder of arriving files")
+    for options in (watching, streaming):
+        options.add_argument("--checkpoint", required=True, help="a shared folder for the progress")
+        options.add_argument("--poll", type=float, help="seconds between looks at the folder")
     command(rebuild)
     for correction in (append_facts, upsert_facts):
         command(correction).add_argument("load_id", help="names the delivery, so retries are safe")
     command(merge_regions)
     command(refresh).add_argument("--date", type=date.fromisoformat, action="append")
     command(declare).add_argument("--prefix", default="", help="put before the schemas' names")
+    options = command(export)
+    options.add_argument("table", choices=_TABLES)
+    options.add_argument("--schema", required=True, help="the schema in the database")
     command(sql).add_argument("text")
     options = command(query)
     options.add_argument("name", choices=sorted(named_queries()))
@@ -225,6 +268,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(name)s: %(message)s")
+    logging.getLogger("casemart").setLevel(logging.INFO)
     spark = build_session()
     try:
         return run(spark, args)

@@ -119,17 +119,21 @@ def alerts(
 
 
 def smooth(days: DataFrame, level_weight: float = 0.5, trend_weight: float = 0.3) -> DataFrame:
-    """Holt's linear smoothing of cumulative cases over uneven steps, projected a week ahead."""
+    """Holt's linear smoothing of cumulative cases over uneven steps, projected a week ahead.
+
+    Each total corrects level and trend by a share of its distance from what they predicted.
+    """
 
     def state(point: Column, level: Column, trend: Column) -> Column:
-        return F.struct(point.alias("point"), level.alias("level"), trend.alias("trend"))
+        known = (point[name].alias(name) for name in ("day", "confirmed"))
+        return F.struct(*known, level.alias("level"), trend.alias("trend"))
 
     def advance(states: Column, point: Column) -> Column:
         last = F.element_at(states, -1)
-        gap = point["day"] - last["point"]["day"]
-        expected = last["level"] + gap * last["trend"]
-        level = level_weight * point["confirmed"] + (1 - level_weight) * expected
-        trend = trend_weight * (level - last["level"]) / gap + (1 - trend_weight) * last["trend"]
+        gap = point["day"] - last["day"]
+        surprise = point["confirmed"] - last["level"] - gap * last["trend"]
+        level = point["confirmed"] - (1 - level_weight) * surprise
+        trend = last["trend"] + trend_weight * level_weight * surprise / gap
         return F.array_append(states, state(point, level, trend))
 
     points = F.col("points")
@@ -139,8 +143,8 @@ def smooth(days: DataFrame, level_weight: float = 0.5, trend_weight: float = 0.3
     series = days.repartition("region_key").groupBy("region_key").agg(in_order.alias("points"))
     return series.select("region_key", F.inline(states)).select(
         "region_key",
-        F.date_from_unix_date("point.day").alias("full_date"),
-        "point.confirmed",
+        F.date_from_unix_date("day").alias("full_date"),
+        "confirmed",
         "level",
         (F.col("level") + WEEK * F.col("trend")).alias("projected_7d"),
     )

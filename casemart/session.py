@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -34,6 +35,7 @@ SESSION_SETTINGS = {
 }
 
 _RUN_FOLDER = f"casemart-{uuid.uuid4().hex}"
+_scratch_parent = ContextVar("scratch_parent", default=_RUN_FOLDER)
 
 
 def build_session(
@@ -85,7 +87,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in this run's part of the shared folder."""
-    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{_scratch_parent.get()}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give a block scratch space of its own, which is removed when the block ends."""
+    name = f"{_RUN_FOLDER}/block-{uuid.uuid4().hex}"
+    folder, outer = f"{shared_folder(spark)}/{name}", _scratch_parent.set(name)
+    try:
+        yield
+    finally:
+        _scratch_parent.reset(outer)
+        Storage(spark, folder).remove(folder)
 
 
 def clear_scratch(spark: SparkSession) -> None:
@@ -123,5 +137,6 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
 def run_together(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        inheriting = (inheritable_thread_target(spark)(job) for job in jobs)
+        futures = [pool.submit(copy_context().run, job) for job in inheriting]
         return [future.result() for future in futures]

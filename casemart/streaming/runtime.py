@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casemart.schemas import TableSpec
-from casemart.session import changed_settings, scratch_folder
+from casemart.session import changed_settings, scratch_folder, temporary_scratch
 from casemart.sources.storage import Entry, Storage
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -44,7 +44,8 @@ def start(
 
     def handle_batch(rows: DataFrame, number: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(rows, f"{query_id}-{number}")
+        with temporary_scratch(spark):
+            handle(rows, f"{query_id}-{number}")
 
     writer = stream.writeStream.foreachBatch(handle_batch).outputMode(output_mode)
     if poll_seconds is None:
@@ -89,11 +90,12 @@ def replay(
     ``start_job(stream, checkpoint)`` starts the job.
     """
     spark = rows.sparkSession
-    outbox = scratch_folder(spark, "outbox")
     dealt = rows.withColumn("instalment", F.floor(F.rand(0) * instalments))
-    dealt.write.partitionBy("instalment").parquet(outbox)
-    deliver(
-        spark,
-        [[entry] for entry in Storage(spark, outbox).entries(outbox)],
-        lambda inbox, checkpoint: start_job(read_inbox(spark, inbox, spec), checkpoint),
-    )
+    with temporary_scratch(spark):
+        outbox = scratch_folder(spark, "outbox")
+        dealt.write.partitionBy("instalment").parquet(outbox)
+        deliver(
+            spark,
+            [[entry] for entry in Storage(spark, outbox).entries(outbox)],
+            lambda inbox, checkpoint: start_job(read_inbox(spark, inbox, spec), checkpoint),
+        )

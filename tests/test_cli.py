@@ -6,7 +6,9 @@ import pytest
 
 from casemart import cli
 from casemart.plans.runs import RUN_LOG
-from tests.builders import column, land, line
+from casemart.schemas import BRONZE
+from casemart.sources.database import URL_SETTING, Database
+from tests.builders import column, land, line, report, write_flat
 
 
 @pytest.fixture
@@ -45,6 +47,19 @@ def test_failures_show_in_the_exit_status_and_the_run_log(casemart, warehouse, l
     assert column(warehouse.read(RUN_LOG), "status") == ["failed", "refused", "success"]
 
 
+def test_streamed_rows_can_be_exported(spark, casemart, configure, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    write_flat(inbox, BRONZE, [report(), report(deaths=-1)])
+    casemart("stream", "cleanse", "--inbox", str(inbox), "--checkpoint", str(tmp_path / "progress"))
+    export = ("export", "silver_reports", "--schema", "silver")
+    assert casemart(*export)[0] == 1
+    database = Database.of_session(spark)
+    configure({URL_SETTING: database.url})
+    assert json.loads(casemart(*export)[1]) == {"table": "silver_reports", "rows_written": 1}
+    assert column(database.read("SELECT * FROM silver.silver_reports"), "deaths") == [4]
+
+
 def test_unknown_settings_are_refused(casemart):
     assert casemart("query", "daily_totals", "colour=red") == (
         1,

@@ -26,7 +26,9 @@ def write_with_failing_tasks(folder: str) -> dict[str, int]:
     spark = build_session("local[2,2]", {"spark.checkpoint.dir": f"{folder}/shared"})
     spark.sparkContext.setLogLevel("OFF")
     values = {"date_key": "id % 3", "region_key": "'k1'"}
-    columns = [f"{type_}({values.get(name, 'id')}) AS {name}" for name, type_ in FACTS.types.items()]
+    columns = [
+        f"{type_}({values.get(name, 'id')}) AS {name}" for name, type_ in FACTS.types.items()
+    ]
     rows = spark.range(ROWS, numPartitions=2).selectExpr(columns).mapInArrow(fail_once, FACTS.ddl)
     table = Warehouse.create(spark, f"{folder}/warehouse").table(FACTS)
     stored, counted = materialize_counting(rows)

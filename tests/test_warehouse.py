@@ -129,6 +129,14 @@ def test_scratch_files_go_to_the_shared_folder(spark):
     assert all(shared in path for path in session.materialize(spark.range(3)).inputFiles())
 
 
+def test_a_block_removes_its_own_scratch_files_and_no_others(spark):
+    kept = session.materialize(spark.range(3))
+    with session.temporary_scratch(spark):
+        (own,) = session.run_together(spark, [lambda: session.materialize(spark.range(3))])
+    assert kept.count() == 3
+    assert not any(Storage(spark, path).exists(path) for path in own.inputFiles())
+
+
 def test_declaring_again_keeps_the_rows_and_sees_new_dates(spark, warehouse):
     names = catalog.declare_layers(warehouse, prefix="test_")
     assert spark.table(names[FACTS]).dtypes == list(FACTS.types.items())
