@@ -92,7 +92,8 @@ def fits(field: Field) -> str:
 
 def _plain_value(field: Field) -> str:
     if field.type == "string":
-        return f'(?:"[^"]{{0,{field.width}}}+"|[^,"]{{0,{field.width}}}+)'
+        up_to_width = f"{{0,{field.width}}}+"
+        return f'(?:[^,"]{up_to_width}|"[^"]{up_to_width}"|"(?:[^"]|""){up_to_width}")'
     if field.type == "timestamp_ntz":
         value = _SAFE_TIME
     else:

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.operators.joins import join_on, with_group_totals
@@ -43,7 +43,7 @@ def nearest_neighbours(
     found = _search(blocks.withColumns(own_leaf), dimensions, count)
     if depth:
         found = materialize(found)
-        visits = materialize(_visits(points, found, axes, branches, depth, count))
+        visits = _visits(points, found, axes, branches, depth, count)
         visitors = _pack(_in_shards(visits, leaf_size), axes, "query", "shard")
         found = found.union(_search(join_on(visitors, blocks, ["cell"]), dimensions, count))
 
@@ -75,28 +75,27 @@ def _visits(
     points: DataFrame, found: DataFrame, axes: list[str], branches: int, depth: int, count: int
 ) -> DataFrame:
     """Each point with the other leaves that may hold something nearer than what it has found."""
+
+    def ancestor(cell: str, levels_up: int) -> Column:
+        return F.expr(f"{cell} div {branches**levels_up}")
+
     bound = F.when(F.count("*") == count, F.max("distance"))
     enough = found.groupBy("key").agg(bound.alias("bound"))
     bounded = points.withColumnRenamed("cell", "home").join(enough, "key", "left")
-    walkers = bounded.fillna({"bound": math.inf}).withColumn("cell", F.lit(0).cast("bigint"))
-    leaf_boxes = materialize(
-        points.groupBy("cell").agg(
-            *(F.min(axis).alias(f"low_{axis}") for axis in axes),
-            *(F.max(axis).alias(f"high_{axis}") for axis in axes),
-        )
-    )
+    walkers = bounded.fillna({"bound": math.inf}).withColumn("cell", ancestor("home", depth))
+    ends = [(F.min, f"low_{axis}", axis) for axis in axes]
+    ends += [(F.max, f"high_{axis}", axis) for axis in axes]
+    leaves = materialize(points.groupBy("cell").agg(*(end(x).alias(name) for end, name, x in ends)))
     gaps = [F.expr(f"greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0)") for axis in axes]
-    within_bound = F.sqrt(sum(gap * gap for gap in gaps)) < F.col("bound")
-    for levels_below in reversed(range(depth)):
-        boxes = leaf_boxes.groupBy(F.expr(f"cell div {branches**levels_below}").alias("child")).agg(
-            *(F.min(f"low_{axis}").alias(f"low_{axis}") for axis in axes),
-            *(F.max(f"high_{axis}").alias(f"high_{axis}") for axis in axes),
-        )
-        boxes = boxes.withColumn("cell", F.expr(f"child div {branches}"))
-        children = join_on(walkers, boxes, ["cell"])
-        walkers = children.where(within_bound).select(
-            "key", "home", "bound", F.col("child").alias("cell"), *axes
+    within_bound = F.sqrt(sum(gap**2 for gap in gaps)) < F.col("bound")
+    for levels_up in reversed(range(depth)):
+        boxes = (
+            leaves.groupBy(ancestor("cell", levels_up).alias("child"))
+            .agg(*(end(name).alias(name) for end, name, _ in ends))
+            .withColumn("cell", ancestor("child", 1))
         )
+        near = join_on(walkers, boxes, ["cell"]).where(within_bound)
+        walkers = materialize(near.withColumn("cell", F.col("child")).select(walkers.columns))
     return walkers.where(F.col("cell") != F.col("home")).select("key", "cell", *axes)
 
 

@@ -107,7 +107,8 @@ def salvage(warehouse: Warehouse, described: DataFrame, lines: DataFrame) -> lis
     usable = described.dropna(subset=["batch_date", "columns"])
     is_bad = F.col("reason").isNotNull()
     judged = materialize(
-        deliveries.split_lines(usable, lines)
+        deliveries.data_lines(usable, lines)
+        .transform(deliveries.split_lines)
         .transform(deliveries.judge_lines)
         .transform(deliveries.convert_values)
         .transform(stamp_batch, F.col("batch_date"))

@@ -82,7 +82,9 @@ def extend_regions(warehouse: Warehouse, reports: DataFrame) -> NewRegions:
     keyed = dimensions.assign_keys(dimensions.unknown_regions(reports, stored), stored)
     unknown, left_out = materialize_counting(keyed, too_long)
     if left_out:
-        warehouse.table(OVERLONG_REGIONS).overwrite(unknown.where(too_long).drop("region_key"))
+        listing = warehouse.table(OVERLONG_REGIONS)
+        overlong = unknown.where(too_long).select(OVERLONG_REGIONS.columns)
+        listing.append(join_on(overlong, listing.read(), REGION_NAMES, "left_anti"))
     storable = unknown.where(~too_long)
     added, per_date = storable.select(REGION_DIM.columns), batch_sizes(storable, "first_seen")
     if per_date:

@@ -103,7 +103,7 @@ def count_misfits(files: DataFrame, lines: DataFrame) -> DataFrame:
     """
     readable = deliveries.describe_files(files).dropna(subset="columns")
     return aggregate_per_column(
-        deliveries.judge_values(deliveries.split_lines(readable, lines)),
+        deliveries.judge_values(deliveries.split_lines(deliveries.data_lines(readable, lines))),
         REPORT_COLUMNS,
         lambda name: {"checked": F.count(name), "violations": F.count_if(~F.col(name))},
     )

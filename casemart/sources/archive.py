@@ -72,9 +72,7 @@ def _write_parts(files: list[Row], lines: DataFrame, lines_per_part: int, path:
         F.col("header_line").alias("line_text"),
     )
     task = F.col("first_task") + F.pmod(F.hash("line_id"), "parts")
-    body = lines.join(layout, "file_id").select(
-        "file_id", task.alias("task"), "line_id", "line_text"
-    )
+    body = lines.join(layout, "file_id").withColumn("task", task).select(headers.columns)
     (
         body.unionByName(headers)
         .repartitionById(sum(parts), "task")

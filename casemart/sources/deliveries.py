@@ -42,43 +42,61 @@ def describe_files(files: DataFrame, pattern: str = FILE_DATE_PATTERN) -> DataFr
     """Add ``batch_date`` from each name and ``columns`` from each header, null where faulty.
 
     A header is sound if its names, stripped and lower-cased, are distinct report columns.
+    ``places`` tells for each report column where it stands in the file, or -1.
     """
     header = F.col("header_line")
     unquoted = F.expr(f"transform(columns, name -> {csv_fields.unquote('name')})")
     names = F.transform(unquoted, lambda name: F.lower(strip(name)))
     known = F.array_intersect(names, F.expr(f"array{REPORT_COLUMNS}"))
     broken = csv_fields.has_broken_quoting(header, F.col("columns"))
-    return files.withColumn("columns", csv_fields.split_fields(header)).withColumns(
-        {
-            "batch_date": file_date(F.col("file_name"), pattern),
-            "columns": F.when(~broken & (F.size(known) == F.size(names)), names),
-        }
+    places = ", ".join(f"int(array_position(columns, '{name}')) - 1" for name in REPORT_COLUMNS)
+    return (
+        files.withColumn("batch_date", file_date(F.col("file_name"), pattern))
+        .withColumn("columns", csv_fields.split_fields(header))
+        .withColumn("columns", F.when(~broken & (F.size(known) == F.size(names)), names))
+        .withColumn("places", F.expr(f"array({places})"))
+    )
+
+
+def data_lines(described: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines that aren't blank, with their file's description and ``is_doubtful``.
+
+    Only doubtful lines, those that aren't good at sight, need the full rules. The sight test is
+    built per header; under a rare header all lines count as doubtful.
+    """
+    field_of = {field.name: field for field in REPORT_FIELDS}
+    headers = Counter(tuple(row.columns) for row in described.select("columns").dropna().collect())
+    common = [names for names, _ in headers.most_common(_COMMON_LAYOUTS)]
+    layout = F.array_position(
+        F.lit([",".join(names) for names in common]).cast("array<string>"),
+        F.array_join("columns", ","),
+    )
+    line = F.col("line_text")
+    is_plain = any_of(
+        F.col("layout").eqNullSafe(number) & csv_fields.is_plain(line, [field_of[n] for n in names])
+        for number, names in enumerate(common, start=1)
+    )
+    return (
+        lines.where(~csv_fields.is_blank(line))
+        .join(described.withColumn("layout", layout), "file_id")
+        .withColumn("is_doubtful", ~is_plain)
     )
 
 
-def split_lines(described: DataFrame, lines: DataFrame, doubtful_only: bool = False) -> DataFrame:
-    """The data lines of the described files, with each report column's value as text.
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Add each report column's value, as text, to data lines.
 
     Null tokens, absent columns and missing trailing fields are null. ``line_fault`` names what
-    keeps a line from being split, if anything does. ``is_doubtful`` is false for the lines that
-    are good at sight; with ``doubtful_only`` these aren't split, and their values are all null.
+    keeps a line from being split, if anything does.
     """
     line, fields = F.col("line_text"), F.col("fields")
-    places = ", ".join(f"int(array_position(columns, '{name}')) - 1" for name in REPORT_COLUMNS)
-    layouts = described.withColumns(
-        {"places": F.expr(f"array({places})"), "layout": F.array_join("columns", ",")}
-    )
-    wanted = F.col("is_doubtful") if doubtful_only else F.lit(True)
     fault = F.when(csv_fields.has_broken_quoting(line, fields), BROKEN_QUOTING).when(
         F.array_size(fields) > F.array_size("columns"), SURPLUS_FIELDS
     )
     return (
-        lines.where(~csv_fields.is_blank(line))
-        .join(layouts, "file_id")
-        .withColumn("is_doubtful", ~_is_plain(layouts))
-        .withColumn("fields", F.when(wanted, csv_fields.split_fields(line)))
+        lines.withColumn("fields", csv_fields.split_fields(line))
         .withColumn("line_fault", fault)
-        .transform(_per_column, lambda f: f"get(fields, places[{REPORT_FIELDS.index(f)}])")
+        .transform(_per_column, lambda field: f"get(fields, places[{REPORT_FIELDS.index(field)}])")
         .transform(_per_column, lambda field: csv_fields.unquote(field.name))
         .transform(drop_null_tokens)
     )
@@ -107,6 +125,20 @@ def judge_values(split: DataFrame) -> DataFrame:
     )
 
 
+def tally_lines(described: DataFrame, lines: DataFrame, *by: Column) -> DataFrame:
+    """The ``count`` of data lines per file, ``reason`` and further groups.
+
+    The scan only counts: the text of a line goes on to be judged if there is any doubt about it.
+    """
+    in_question = F.when(F.col("is_doubtful") & F.isnotnull("columns"), F.col("line_text"))
+    groups = data_lines(described, lines).groupBy("file_id", *by, in_question.alias("line_text"))
+    counted = groups.count()
+    doubtful = counted.join(described, "file_id").withColumn("is_doubtful", F.lit(True))
+    keys = [name for name in counted.columns if name not in ("line_text", "count")]
+    judged = judge_lines(split_lines(doubtful))
+    return judged.groupBy(*keys, "reason").agg(F.sum("count").alias("count"))
+
+
 def judge_files(described: DataFrame, tally: DataFrame) -> DataFrame:
     """Add ``data_lines`` and ``verdict``, given the ``count`` of lines per file and ``reason``."""
     reason, header = F.col("reason"), F.col("header_line")
@@ -132,8 +164,7 @@ def judge_files(described: DataFrame, tally: DataFrame) -> DataFrame:
 def audit_deliveries(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Every file with its number of data lines and the verdict on whether it can be loaded."""
     described = describe_files(files)
-    judged = judge_lines(split_lines(described, lines, doubtful_only=True))
-    return judge_files(described, judged.groupBy("file_id", "reason").count())
+    return judge_files(described, tally_lines(described, lines))
 
 
 def drop_null_tokens(texts: DataFrame) -> DataFrame:
@@ -149,14 +180,3 @@ def convert_values(texts: DataFrame) -> DataFrame:
 def _per_column(df: DataFrame, expression: Callable[[Field], str]) -> DataFrame:
     others = [name for name in df.columns if name not in REPORT_COLUMNS]
     return df.selectExpr(*others, *(f"{expression(f)} AS {f.name}" for f in REPORT_FIELDS))
-
-
-def _is_plain(layouts: DataFrame) -> Column:
-    """Whether a line is good at sight. Lines under a rare header all get the full check."""
-    field_of = {field.name: field for field in REPORT_FIELDS}
-    used = Counter(row.layout for row in layouts.select("layout").dropna().collect())
-    return any_of(
-        F.col("layout").eqNullSafe(layout)
-        & csv_fields.is_plain(F.col("line_text"), [field_of[name] for name in layout.split(",")])
-        for layout, _ in used.most_common(_COMMON_LAYOUTS)
-    )

@@ -85,25 +85,17 @@ class LandingFolder:
         """
         entries = self.entries(names)
         files, lines = self._open(entries)
-        judged = deliveries.judge_lines(deliveries.split_lines(files, lines, doubtful_only=True))
         has_header = F.bool_or("is_header").over(Window.partitionBy("file_id", "part"))
+        reason = F.when(has_header, F.col("reason")).otherwise(deliveries.BAD_HEADER)
         tally = (
-            judged.groupBy("file_id", "part", "reason", _is_header().alias("is_header"))
-            .count()
-            .select(
-                "file_id",
-                F.when(
-                    has_header, F.col("reason")
-                ).otherwise(deliveries.BAD_HEADER).alias("reason"),
-                (F.col("count") - F.col("is_header").cast("int")).alias("count"),
-            )
+            deliveries.tally_lines(files, lines, F.col("part"), _is_header().alias("is_header"))
+            .withColumns({"reason": reason, "count": F.expr("count - int(is_header)")})
             .where("count > 0")
         )
-        found = {row.file_name: row for row in deliveries.judge_files(files, tally).collect()}
-        return [
-            Delivery(entry, row.header_line, row.batch_date, row.data_lines, row.verdict)
-            for entry, row in ((entry, found[entry.name]) for entry in entries)
-        ]
+        judged = deliveries.judge_files(files, tally)
+        findings = judged.select("file_name", "header_line", "batch_date", "data_lines", "verdict")
+        found = {name: finding for name, *finding in findings.collect()}
+        return [Delivery(entry, *found[entry.name]) for entry in entries]
 
     def scan(self, accepted: Sequence[Delivery]) -> DataFrame:
         """The rows of accepted deliveries as text, matched by name and stamped with their dates.

@@ -7,6 +7,7 @@ watermark is set, so a row is loaded however late it comes.
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from casemart.operators.joins import join_on
 from casemart.plans import corrections, gold, runs
 from casemart.plans.silver import REPORT_RULES
 from casemart.schemas import BATCH_DATE, BRONZE, FACT_KEYS, FACTS, SILVER, STAGED_FACTS, TableSpec
-from casemart.session import materialize, run_together
+from casemart.session import materialize, materialize_counting, run_together
 from casemart.sources.landing import LandingFolder
 from casemart.sources.warehouse import Warehouse
 from casemart.streaming.runtime import start
@@ -74,15 +75,12 @@ def load_star(
     """Add a stream of silver rows to the star. Rows that gold cannot hold are set aside singly."""
 
     def load(rows: DataFrame, load_id: str) -> None:
-        fit, unfit = rows.where(~gold.is_unfit()), rows.where(gold.is_unfit())
-        run_together(
-            warehouse.spark,
-            [
-                lambda: warehouse.table(UNFIT_REPORTS).append_once(unfit, load_id),
-                lambda: gold.extend_dates(warehouse, fit),
-                lambda: gold.extend_regions(warehouse, fit),
-            ],
-        )
+        rows, set_aside = materialize_counting(rows, gold.is_unfit())
+        if set_aside:
+            warehouse.table(UNFIT_REPORTS).append_once(rows.where(gold.is_unfit()), load_id)
+        fit = rows.where(~gold.is_unfit())
+        extensions = (gold.extend_dates, gold.extend_regions)
+        run_together(warehouse.spark, [partial(extend, warehouse, fit) for extend in extensions])
         warehouse.table(FACTS).append_once(gold.checked_facts(warehouse, fit), load_id)
 
     return start(clean, load, checkpoint, poll_seconds)
