@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from casemart.errors import RefusedFileError
 from casemart.operators.batches import batch_sizes, stamp_batch
-from casemart.plans.status import REFUSED, SUCCESS
+from casemart.plans.status import FAILED, REFUSED, SUCCESS
 from casemart.schemas import BATCH_DATE, BRONZE, Field, TableSpec, fields_of
 from casemart.session import materialize, run_together
 from casemart.sources import deliveries
@@ -30,7 +30,10 @@ QUARANTINE = TableSpec(
 
 @dataclass(frozen=True)
 class IngestReport:
-    """What became of a file. ``rows_loaded`` is counted in bronze after the write."""
+    """What became of a file.
+
+    ``rows_loaded`` is counted in bronze after the write, and must equal ``rows_read``.
+    """
 
     file_name: str
     rows_read: int
@@ -38,6 +41,12 @@ class IngestReport:
     verdict: str
     status: str
 
+    @classmethod
+    def of(cls, delivery: Delivery, loaded: int) -> IngestReport:
+        outcome = SUCCESS if loaded == delivery.data_lines else FAILED
+        status = outcome if delivery.accepted else REFUSED
+        return cls(delivery.name, delivery.data_lines, loaded, delivery.verdict, status)
+
 
 @dataclass(frozen=True)
 class SalvageReport:
@@ -58,16 +67,7 @@ def ingest(
         bronze = warehouse.table(BRONZE)
         bronze.replace(landing.read(accepted), regroup=False)
         stored = batch_sizes(bronze.read([delivery.batch_date for delivery in accepted]))
-    return [
-        IngestReport(
-            file_name=delivery.name,
-            rows_read=delivery.data_lines,
-            rows_loaded=stored.get(delivery.batch_date, 0),
-            verdict=delivery.verdict,
-            status=SUCCESS if delivery.accepted else REFUSED,
-        )
-        for delivery in audited
-    ]
+    return [IngestReport.of(delivery, stored.get(delivery.batch_date, 0)) for delivery in audited]
 
 
 def ingest_folder(warehouse: Warehouse, landing: LandingFolder) -> list[IngestReport]:

@@ -69,7 +69,7 @@ def load_deliveries(
     verified = [
         delivery.batch_date
         for delivery, report in zip(audited, ingested)
-        if delivery.accepted and report.rows_loaded == report.rows_read
+        if report.status == SUCCESS
     ]
     cleansed = {r.batch_date: r for r in silver.cleanse_batches(warehouse, verified)}
     clean = [day for day, report in cleansed.items() if report.status == SUCCESS]

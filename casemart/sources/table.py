@@ -188,7 +188,8 @@ class Table:
         folders = self._folders() if partitions else {}
         if folders:
             return [path for partition, path in folders.items() if partition in partitions]
-        return [self.path] if (partitions is None or partitions) and self.exists() else []
+        any_is_wanted = partitions is None or len(partitions) > 0
+        return [self.path] if any_is_wanted and self._storage.exists(self.path) else []
 
     def _is_in(self, partitions: Collection[Partition]) -> Column:
         column = self.spec.partition_by
@@ -223,6 +224,9 @@ class Branch(Table):
         super().__init__(base.spark, base.spec, path)
         self._base = base
 
+    def exists(self) -> bool:
+        return super().exists() or self._base.exists()
+
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         own, replaced = super().read(partitions), self._folders().keys()
         if partitions is not None:
@@ -232,9 +236,6 @@ class Branch(Table):
     def newest_partitions(self, count: int) -> list[Partition]:
         return greatest_values(self.read(), self.spec.partition_by, count)
 
-    def truncate(self) -> None:
-        self.overwrite(self.read([]))
-
     def _write(
         self, rows: DataFrame, path: str, mode: str, regroup: bool, scope: str = "static"
     ) -> int:

@@ -71,16 +71,28 @@ _DELIVERIES = [
 
 def write_awkward_warehouse(folder: Path) -> str:
     pick = random.Random(7)
-    _write_deliveries(folder)
+    _write_deliveries(folder, [*_DELIVERIES, *_scrambled_deliveries()])
     _write_reports(folder, pick)
     _write_star(folder, pick)
     _write_staged(folder, pick)
     return str(folder)
 
 
-def _write_deliveries(folder: Path) -> None:
+def _scrambled_deliveries() -> list[tuple]:
+    """A file of arbitrary lines, and one of arbitrary fields that are properly quoted."""
+    pick = random.Random(11)
+    pieces = ['"', '""', ",", ",", " ", "\t", "1", "-", ".", "e", "5", "NA", "\\", "é", "#", "'"]
+    texts = ["".join(pick.choices(pieces, k=pick.randrange(7))) for _ in range(600)]
+    quoted = ['"' + text.replace('"', '""') + '"' for text in texts]
+    return [
+        ("03-10-2025.csv", "Deaths,Lat,Admin2,FIPS", texts),
+        ("03-11-2025.csv", "Admin2,Combined_Key", list(map(",".join, itertools.pairwise(quoted)))),
+    ]
+
+
+def _write_deliveries(folder: Path, deliveries: list[tuple]) -> None:
     files, lines, line_ids = [], [], itertools.count(1, 3)
-    for file_id, (name, header, texts) in enumerate([*_DELIVERIES, (None, None, [line()])]):
+    for file_id, (name, header, texts) in enumerate([*deliveries, (None, None, [line()])]):
         if name is not None:
             arrival = {"arrived_at": datetime(2025, 3, 27, 23, 59), "header_line": header}
             files.append({"file_id": file_id, "file_name": name, **arrival})

@@ -144,6 +144,15 @@ def test_a_failed_stage_stops_only_its_own_date(warehouse, landing):
     assert column(warehouse.read(FACTS), "confirmed") == [1, 1, 100]
 
 
+def test_a_bronze_count_that_differs_from_the_file_stops_the_run(warehouse, landing, monkeypatch):
+    land(landing, "03-25-2025.csv", line(), line())
+    read = landing.read
+    monkeypatch.setattr(landing, "read", lambda accepted: read(accepted).limit(1))
+    result = runs.run_day(warehouse, landing, DAY)
+    assert (result.rows_read, result.verified_count, result.stopped_at) == (2, 1, "bronze")
+    assert not warehouse.table(SILVER).exists()
+
+
 def test_a_retry_after_a_stop_at_any_table_ends_in_the_same_tables(
     spark, warehouse, landing, monkeypatch
 ):
