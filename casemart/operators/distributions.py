@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from casemart.functions.values import ratio
+from casemart.functions.values import clamp, ratio
 from casemart.operators.joins import join_on
 from casemart.operators.ranking import SLICE, running_total, slice_in_order
+from casemart.session import materialize
+
+# Bands are this many to a unit of the values' logarithm, so all doubles fill fewer than 400,000.
+_BANDS_PER_UNIT = 256
 
 
 def exact_quantiles(
@@ -35,33 +39,60 @@ def exact_quantiles(
     return ranked.groupBy(*keys).agg(*quantiles)
 
 
-def greatest_share_gap(counts: DataFrame, sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, the Kolmogorov-Smirnov ``distance`` between two samples; null if one is empty.
+def distribution_distance(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, the exact Kolmogorov-Smirnov ``distance`` of two samples; null if one is empty.
+
+    A row's finite ``value`` belongs to the first sample if ``is_a``, else to the second. The result
+    also has the samples' sizes, ``size_a`` and ``size_b``.
 
-    ``counts`` has one row per group and ``value`` with its occurrences ``in_a`` and ``in_b``, and
-    ``sizes`` has their totals ``size_a`` and ``size_b``. Each slice of values finds the extremes
-    of its own running gap; shifted by the slices before it, they give the overall extremes.
+    The first scan only counts the values in narrow bands. That gives the gap between the samples at
+    the end of each band and a limit on the gap inside it. The second scan passes on single values
+    only from the bands in which the gap could exceed the widest one seen.
     """
+    band = F.floor(F.signum("value") * F.log1p(F.abs("value")) * _BANDS_PER_UNIT)
+    banded = samples.withColumn("band", band)
+    counts = F.count_if("is_a").alias("in_a"), F.count_if(~F.col("is_a")).alias("in_b")
+    group, gap = Window.partitionBy(*keys), F.col("gap")
+    limit = F.greatest(gap + _share(F.col("in_b"), "b"), _share(F.col("in_a"), "a") - gap)
+    is_open = (F.col("least") < F.col("value")) & (limit > F.max(F.abs(gap)).over(group))
+    bands = materialize(
+        banded.groupBy(*keys, "band")
+        .agg(*counts, F.min("value").alias("least"), F.max("value").alias("value"))
+        .withColumns({f"size_{side}": F.sum(f"in_{side}").over(group) for side in "ab"})
+        .withColumn("gap", _gap(group.orderBy("band")))
+        .withColumn("is_open", is_open.eqNullSafe(True))
+    )
+    open_bands = materialize(bands.where("is_open").select(*keys, "band"))
+    inside = join_on(banded, open_bands, open_bands.columns, "left_semi")
+    singly = inside.groupBy(*keys, "value").agg(*counts)
+    counted = singly.union(bands.where("NOT is_open").select(singly.columns))
+    return _widest_gap(counted, bands.select(*keys, "size_a", "size_b").distinct(), keys)
 
-    def gap(window: Window):
-        shares = [ratio(F.sum(f"in_{s}").over(window), F.col(f"size_{s}")) for s in "ab"]
-        return shares[0] - shares[1]
 
+def _widest_gap(counted: DataFrame, sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each slice of values finds the extremes of its own gap, shifted by the slices before it."""
     start = Window.unboundedPreceding
     in_slice = Window.partitionBy(SLICE, *keys).orderBy("value").rowsBetween(start, 0)
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(start, -1)
     slices = (
-        join_on(slice_in_order(counts, [*keys, "value"]), sizes, keys)
-        .withColumn("gap", gap(in_slice))
-        .groupBy(SLICE, *keys, "size_a", "size_b")
+        join_on(slice_in_order(counted, [*keys, "value"]), sizes, keys)
+        .withColumn("gap", _gap(in_slice))
+        .groupBy(SLICE, *sizes.columns)
         .agg(
             F.min("gap").alias("least"),
             F.max("gap").alias("most"),
             F.sum("in_a").alias("in_a"),
             F.sum("in_b").alias("in_b"),
         )
-        .withColumn("shift", F.coalesce(gap(earlier), F.lit(0.0)))
+        .withColumn("shift", F.coalesce(_gap(earlier), F.lit(0.0)))
     )
     widest = F.greatest(*(F.abs(F.col("shift") + F.col(end)) for end in ("least", "most")))
-    distance = F.when(F.max(widest) > 1, 1.0).otherwise(F.max(widest))
-    return slices.groupBy(*keys).agg(distance.alias("distance"))
+    return slices.groupBy(*sizes.columns).agg(clamp(F.max(widest), 0.0, 1.0).alias("distance"))
+
+
+def _share(count: Column, side: str) -> Column:
+    return ratio(count, F.col(f"size_{side}"))
+
+
+def _gap(window: WindowSpec) -> Column:
+    return _share(F.sum("in_a").over(window), "a") - _share(F.sum("in_b").over(window), "b")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,8 +12,8 @@ from casemart.functions.text import replace_placeholders, title_case
 from casemart.functions.values import finite, ratio
 from casemart.operators.batches import batch_sizes
 from casemart.operators.cleanse import MISSING, NEGATIVE
-from casemart.operators.distributions import greatest_share_gap
-from casemart.operators.joins import join_on, union_all, with_group_totals
+from casemart.operators.distributions import distribution_distance
+from casemart.operators.joins import union_all, with_group_totals
 from casemart.plans.silver import REPORT_RULES
 from casemart.schemas import BATCH_DATE, COUNTS, MEASURES
 from casemart.session import local_frame
@@ -135,37 +137,23 @@ def silent_stretches(facts: DataFrame) -> DataFrame:
 
 def drift(reports: DataFrame) -> DataFrame:
     """The Kolmogorov-Smirnov distance of each measure between each batch and the one before it."""
-    values = {name: finite(name) for name in MEASURES}
-    finite_counts = [F.count(value).alias(name) for name, value in values.items()]
-    batches = sorted(reports.groupBy(BATCH_DATE).agg(*finite_counts).collect())
-    steps = list(zip(batches, batches[1:]))
-    spark = reports.sparkSession
-    sizes = local_frame(
-        spark,
-        [
-            (later[BATCH_DATE], name, earlier[BATCH_DATE], later[name], earlier[name])
-            for earlier, later in steps
-            for name in MEASURES
-        ],
-        f"{BATCH_DATE} date, measure string, previous_date date, size_a bigint, size_b bigint",
-    )
-    # A batch takes part in two comparisons at most: with the batch before and the one after it.
-    roles = local_frame(
-        spark,
-        [(side[BATCH_DATE], step[1][BATCH_DATE]) for step in steps for side in step],
-        f"batch date, {BATCH_DATE} date",
+    steps = local_frame(
+        reports.sparkSession,
+        itertools.pairwise(sorted(batch_sizes(reports))),
+        f"previous_date date, {BATCH_DATE} date",
     )
-    is_later = F.col("batch") == F.col(BATCH_DATE)
-    keys = [BATCH_DATE, "measure"]
-    counts = (
-        reports.select(F.col(BATCH_DATE).alias("batch"), *(v.alias(n) for n, v in values.items()))
-        .unpivot("batch", list(MEASURES), "measure", "value")
-        .dropna()
+    # Two rows per calendar day: a batch is compared with the one before and the one after it.
+    roles = steps.select(BATCH_DATE, F.explode(F.array(steps.columns)).alias("batch"))
+    values = [finite(name).alias(name) for name in MEASURES]
+    samples = (
+        reports.select(F.col(BATCH_DATE).alias("batch"), *values)
         .join(F.broadcast(roles), "batch")
-        .groupBy(*keys, "value")
-        .agg(F.count_if(is_later).alias("in_a"), F.count_if(~is_later).alias("in_b"))
+        .withColumn("is_a", F.col("batch") == F.col(BATCH_DATE))
+        .unpivot([BATCH_DATE, "is_a"], list(MEASURES), "measure", "value")
+        .dropna(subset="value")
     )
-    distances = greatest_share_gap(counts, sizes, keys)
-    return join_on(sizes, distances, keys, "left").select(
-        *keys, "previous_date", F.col("size_a").alias("value_count"), "distance"
+    keys = [BATCH_DATE, "measure"]
+    expected = steps.withColumn("measure", F.explode(F.lit(list(MEASURES))))
+    return expected.join(distribution_distance(samples, keys), keys, "left").select(
+        *keys, "previous_date", F.coalesce("size_a", F.lit(0)).alias("value_count"), "distance"
     )

@@ -6,7 +6,7 @@ many locations a region has, its window then holds at most one row per calendar
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from casemart.functions.values import median_of_sorted
@@ -15,7 +15,7 @@ from casemart.reports.star import totals_by, with_dates
 WEEK = 7
 
 
-def by_day(key: str = "region_key") -> Window:
+def by_day(key: str = "region_key") -> WindowSpec:
     """A series in date order, in which ranges count calendar days."""
     return Window.partitionBy(key).orderBy("day")
 

@@ -50,9 +50,11 @@ def test_ranks_hold_across_slices(spark, many_partitions):
     assert_same_rows(ranked, expected)
 
 
-def test_drift_holds_across_slices(spark, many_partitions):
+@pytest.mark.parametrize("centre", [0, 300, -1e6], ids=["many bands", "few bands", "one band"])
+def test_drift_holds_across_slices(spark, many_partitions, centre):
     draw = np.random.default_rng(3)
-    earlier, later = np.sort(draw.normal(0, 1, 900)), np.sort(draw.normal(0.2, 2, 500))
+    earlier = centre + np.sort(draw.normal(0, 1, 900))
+    later = centre + np.sort(draw.normal(0.2, 2, 500))
     rows = [report(ingested_at=date(2025, 1, 1), incident_rate=v) for v in earlier]
     rows += [report(ingested_at=date(2025, 2, 1), incident_rate=v) for v in later] * 2
     points = np.concatenate([earlier, later])
