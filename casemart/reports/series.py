@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from casemart.functions.values import median_of_sorted
 from casemart.reports.star import totals_by, with_dates
+from casemart.schemas import COUNTS
 
 WEEK = 7
 
@@ -166,7 +167,11 @@ def fit_growth(days: DataFrame, min_days: int = 7) -> DataFrame:
 
 
 def closing_totals(days: DataFrame, period: str) -> DataFrame:
-    """Each region's last row of every ``week`` or ``month``, with the period's first day."""
-    start = F.trunc("full_date", period)
-    closes = ~start.eqNullSafe(F.lead(start).over(by_day()))
-    return days.withColumns({f"{period}_start": start, "closes": closes}).where("closes")
+    """Each region's totals on its last ``day`` of every ``week`` or ``month``.
+
+    One shuffle by region serves both this and any window or join by region that follows.
+    """
+    start = F.trunc("full_date", period).alias(f"{period}_start")
+    periods = days.repartition("region_key").groupBy("region_key", start)
+    closing = [F.max_by(name, "day").alias(name) for name in COUNTS]
+    return periods.agg(F.max("day").alias("day"), *closing)
