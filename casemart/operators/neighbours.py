@@ -62,7 +62,7 @@ def _split_cells(points: DataFrame, axes: list[str], branches: int, seed: int) -
     widest = (F.array_position(spreads, F.array_max(spreads)) - 1).cast("int").alias("axis")
     coordinate = F.get(F.array(*axes), F.col("axis"))
     jitter = F.xxhash64(F.lit(seed), "key") / 2.0**63 * 1e-9 * (F.abs(coordinate) + 1)
-    along = join_on(points, points.groupBy("cell").agg(widest), ["cell"])
+    along = join_on(points, materialize(points.groupBy("cell").agg(widest)), ["cell"])
     along = along.withColumn("place", coordinate + jitter)
     levels = [part / branches for part in range(1, branches)]
     cuts = along.groupBy("cell").agg(F.percentile_approx("place", levels, 1000).alias("cuts"))

@@ -9,9 +9,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casemart.errors import EmptyInputError
 from casemart.plans import bronze, gold, silver
 from casemart.plans.status import FAILED, REFUSED, SUCCESS
-from casemart.schemas import DATE_DIM, FACTS, REGION_DIM, SILVER, TableSpec, fields_of
+from casemart.schemas import BRONZE, DATE_DIM, FACTS, REGION_DIM, SILVER, TableSpec, fields_of
 from casemart.session import local_frame
 from casemart.sources.landing import Delivery, LandingFolder
 from casemart.sources.warehouse import Warehouse
@@ -125,8 +126,12 @@ def as_frame(spark: SparkSession, reports: Sequence[RunReport]) -> DataFrame:
 def rebuild_star(warehouse: Warehouse) -> RebuildReport:
     """Discard silver and gold and build them again from all of bronze.
 
-    Facts go first, so that no stored fact ever lacks its dimension rows.
+    Dates that bronze no longer holds are lost, and if it holds none the rebuild is refused. Facts
+    go first, so that no stored fact ever lacks its dimension rows.
     """
+    has_rows = any(not warehouse.read(spec).isEmpty() for spec in (SILVER, FACTS))
+    if has_rows and warehouse.table(BRONZE).newest_partition() is None:
+        raise EmptyInputError("bronze holds no batch to rebuild the later layers from")
     for spec in (FACTS, REGION_DIM, DATE_DIM, SILVER):
         warehouse.table(spec).truncate()
     cleansed = silver.cleanse_batches(warehouse)

@@ -6,9 +6,9 @@ import pytest
 
 from casemart import cli
 from casemart.plans.runs import RUN_LOG
-from casemart.schemas import BRONZE
+from casemart.schemas import BRONZE, FACTS, REGION_DIM, STAGED_FACTS, STAGED_REGIONS
 from casemart.sources.database import URL_SETTING, Database
-from tests.builders import column, land, line, report, write_flat
+from tests.builders import column, fact, land, line, region, report, store, write_flat
 
 
 @pytest.fixture
@@ -47,6 +47,25 @@ def test_failures_show_in_the_exit_status_and_the_run_log(casemart, warehouse, l
     assert column(warehouse.read(RUN_LOG), "status") == ["failed", "refused", "success"]
 
 
+def test_a_damaged_day_is_salvaged_rebuilt_and_corrected(spark, casemart, warehouse, landing):
+    # The damaged line is made up for the test.
+    land(landing, "03-25-2025.csv", line(), line(deaths="few"))
+    salvaged = casemart("salvage", "--landing", landing.path, "03-25-2025.csv")[1]
+    assert json.loads(salvaged)["rows_quarantined"] == 1
+    assert json.loads(casemart("rebuild")[1])["rows_written"]["case_facts"] == 1
+
+    store(warehouse, STAGED_REGIONS, [region("k1", "Belm")])
+    key_map = f"{warehouse.root}-key-map"
+    assert casemart("--output", key_map, "merge-regions") == (0, "")
+    assert column(spark.read.parquet(key_map), "action") == ["added"]
+    assert column(warehouse.read(REGION_DIM), "country_region") == ["Arland", "Belm"]
+
+    for command, confirmed in (("append-facts", 5), ("upsert-facts", 6)):
+        store(warehouse, STAGED_FACTS, [fact(confirmed=confirmed)])
+        assert casemart(command, f"delivery {confirmed}")[0] == 0
+        assert column(warehouse.read(FACTS), "confirmed") == [confirmed, 100]
+
+
 def test_streamed_rows_can_be_exported(spark, casemart, configure, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

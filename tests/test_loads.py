@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from casemart.errors import ConstraintError
+from casemart.errors import ConstraintError, EmptyInputError
 from casemart.plans import corrections, derived, gold, locations, regions, runs, silver
 from casemart.reports import queries as reports
 from casemart.reports import summaries
@@ -177,6 +177,9 @@ def test_a_retry_after_a_stop_at_any_table_ends_in_the_same_tables(
 def test_a_rebuild_discards_what_the_later_layers_held(warehouse):
     store(warehouse, SILVER, [report(ingested_at=date(2020, 1, 1), country_region="Gone")])
     gold.load_batch(warehouse)
+    with pytest.raises(EmptyInputError):
+        runs.rebuild_star(warehouse)
+    assert warehouse.read(FACTS).count() == 1
     odd_days = [report(ingested_at=EARLIER, active=-1), report(ingested_at=LATER, admin2="x")]
     store(warehouse, BRONZE, [report(province_state="p" * 201), *odd_days])
     written = {"silver_reports": 2, "date_dim": 1, "region_dim": 1, "case_facts": 1}
