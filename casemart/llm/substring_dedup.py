@@ -84,8 +84,8 @@ def remove_repeated_passages(
 def _find_sources(texts: DataFrame, width: int, segment_words: int) -> DataFrame:
     """Pairs of a segment and the segment of an earlier document that first has one of its runs.
 
-    A task settles what repeats among its own rows and sends on one holder of each fingerprint, so
-    a passage that a third of all documents share doesn't crowd one bucket.
+    A task settles what repeats among its own rows and sends on each fingerprint for one document
+    only, so a passage that a third of all documents share doesn't crowd one bucket.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = Buckets.holding(size // _BYTES_PER_WORD)
@@ -96,8 +96,10 @@ def _find_sources(texts: DataFrame, width: int, segment_words: int) -> DataFrame
         row, place = owners(runs), positions(runs)
         prints = mix(window_hashes(words.hashes(), width)[offsets(words.counts)[row] + place])
         holders = np.stack([rows["doc_id"].to_numpy()[row], place // segment_words])
-        first, routes = _first_holders(prints, holders)
-        onward = buckets.send("runs", buckets.of(prints[first]), prints[first], *holders[:, first])
+        is_first, routes = _first_holders(prints, holders)
+        prints, holders = prints[is_first], holders[:, is_first]
+        once = ~pd.Index(prints + holders[1].astype(np.uint64)).duplicated()
+        onward = buckets.send("runs", buckets.of(prints[once]), prints[once], *holders[:, once])
         settled = buckets.send("routes", buckets.of(mix(routes[0] + routes[1])), *routes)
         return pa.concat_tables([onward, settled])
 
@@ -111,7 +113,7 @@ def _find_sources(texts: DataFrame, width: int, segment_words: int) -> DataFrame
 
 
 def _first_holders(prints: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which entries stand for their fingerprints, and the routes from later documents to those.
+    """Which entries lie in their fingerprint's first document, and routes there from the others.
 
     ``holders`` is a row of document ids and a row of segments.
     """
@@ -124,7 +126,7 @@ def _first_holders(prints: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray,
     routes = np.vstack([holders[:, is_later], holders[:, first[codes[is_later]]]])
     is_new = np.ones(routes.shape[1], bool)
     is_new[1:] = (routes[:, 1:] != routes[:, :-1]).any(axis=0)
-    return first, routes[:, is_new]
+    return ~is_later, routes[:, is_new]
 
 
 def _cut_segments(texts: DataFrame, needed: DataFrame, width: int, segment_words: int) -> DataFrame:
