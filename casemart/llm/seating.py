@@ -90,7 +90,9 @@ class PitmanYor:
             middle = (low + high) / 2
             seats_more = -rates * np.expm1(middle) * np.exp((discount - 1) * middle) > customers
             low, high = np.where(seats_more, middle, low), np.where(seats_more, high, middle)
-        mean = -rates * np.expm1(discount * low) / discount
-        variance = mean - customers / (1 + (1 - discount) * np.expm1(-low))
-        drawn = random.normal(mean, np.sqrt(np.maximum(variance, 0)))
+        # Left free, the tables would be Poisson; fixing their customers narrows and shifts that.
+        free, odds = -rates * np.expm1(discount * low) / discount, np.expm1(-low)
+        spread = 1 + (1 - discount) * odds
+        mean = free + (spread - 1) * (1 + odds) / (2 * spread**2)
+        drawn = random.normal(mean, np.sqrt(np.maximum(free - customers / spread, 0)))
         return np.clip(np.rint(drawn), 1, customers)
