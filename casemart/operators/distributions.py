@@ -22,11 +22,11 @@ def exact_quantiles(
     """Per group, named quantiles of ``value``, interpolated between neighbouring values.
 
     ``sizes`` gives each group's ``value_count``. For 1, 2, 3 and 10 the quartiles are 1.75, 2.5
-    and 4.75.
+    and 4.75. ``neighbours`` lists the values that the quantiles were taken from.
     """
     counted = values.groupBy(*keys, "value").count()
     ranked = join_on(running_total(counted, keys, "value", "count", "through"), sizes, keys)
-    quantiles = []
+    quantiles, neighbours = [], []
     for name, level in levels.items():
         place = (F.col("value_count") - 1) * level
         below, above = (
@@ -36,7 +36,8 @@ def exact_quantiles(
         weight = F.min(place - F.floor(place))
         between = F.when(below == above, below).otherwise(below * (1 - weight) + above * weight)
         quantiles.append(between.alias(name))
-    return ranked.groupBy(*keys).agg(*quantiles)
+        neighbours += [below, above]
+    return ranked.groupBy(*keys).agg(*quantiles, F.array(neighbours).alias("neighbours"))
 
 
 def distribution_distance(samples: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +23,11 @@ QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 # standard error of 0.8 percent beyond, whatever the order and repetition of rows.
 SKETCH_BITS = 14
 
-# Quantile sketches (Karnin, Lang and Liberty, 2016) are exact up to this many values. Beyond, the
-# standard error of a rank is about 0.03 percent, so the margin spans more than fifteen of those.
+# Quantile sketches (Karnin, Lang and Liberty, 2016) of this size miss a rank by about 0.03 percent.
 QUANTILE_SKETCH_SIZE = 4000
-QUANTILE_MARGIN = 0.005
+
+# How far, in ranks, the brackets around a quartile reach. After these, all values are ranked.
+BRACKET_MARGINS = (0.005, 0.1)
 
 
 def shape(df: DataFrame) -> DataFrame:
@@ -89,34 +91,44 @@ def describe(df: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, range and exact quartiles of each numeric column.
 
     Only finite values count. The first scan also brackets each quartile with a sketch. The second
-    moves all values outside the brackets onto their ends, which changes no quartile and leaves few
-    distinct values to rank.
+    ranks the values inside the brackets and merely counts those between them. If those counts put
+    a quartile outside the brackets, its column is scanned again with wider ones.
     """
     names = [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
     if not names:
         raise ValueError("the table has no numeric column")
     numbers = df.select([finite(name).alias(name) for name in names])
-    ends = [level + side * QUANTILE_MARGIN for level in QUARTILES.values() for side in (-1, 1)]
+    levels = [
+        min(max(level + side * margin, 0.0), 1.0)
+        for margin in BRACKET_MARGINS
+        for level in QUARTILES.values()
+        for side in (-1, 1)
+    ]
 
     def figures(name: str) -> dict[str, Column]:
         value = named(name)
-        return {"mean": F.avg(value), "std": F.stddev_samp(value), **_sketched(value, ends)}
-
-    first_scan = aggregate_per_column(numbers, names, figures)
-    rows = first_scan.collect()
-    summary = local_frame(df.sparkSession, rows, first_scan.schema.toDDL())
-    # Among few values the margin may be narrower than the step from one to the next.
-    snapped = {
-        row.column_name: _snap_to_brackets(named(row.column_name), row.quantiles)
-        for row in rows
-        if row.value_count > QUANTILE_SKETCH_SIZE
-    }
-    values = numbers.withColumns(snapped).unpivot([], None, "column_name", "value").dropna()
-    sizes = summary.select("column_name", "value_count")
-    quartiles = exact_quantiles(values, sizes, ["column_name"], QUARTILES)
-    return summary.join(quartiles, "column_name", "left").select(
-        "column_name", "value_count", "mean", "std", "min_value", *QUARTILES, "max_value"
-    )
+        return {"mean": F.avg(value), "std": F.stddev_samp(value), **_sketched(value, levels)}
+
+    rows = aggregate_per_column(numbers, names, figures).collect()
+    sizes = {row.column_name: row.value_count for row in rows if row.value_count}
+    quartiles, step = {}, 2 * len(QUARTILES)
+    for start in range(0, len(levels) + 1, step):
+        brackets = {
+            row.column_name: row.quantiles[start : start + step] or [row.min_value, row.max_value]
+            for row in rows
+            if row.value_count and row.column_name not in quartiles
+        }
+        if brackets:
+            quartiles |= _quartiles_within(numbers, sizes, brackets)
+    unknown = [None] * len(QUARTILES)
+    described = [
+        (r.column_name, r.value_count, r.mean, r.std, r.min_value)
+        + (*quartiles.get(r.column_name, unknown), r.max_value)
+        for r in rows
+    ]
+    doubles = (f"{name} double" for name in ("mean", "std", "min_value", *QUARTILES, "max_value"))
+    ddl = ", ".join(["column_name string", "value_count bigint", *doubles])
+    return local_frame(df.sparkSession, described, ddl)
 
 
 def approx_quartiles(
@@ -168,35 +180,15 @@ def preview(df: DataFrame, first: Sequence[str] = (), count: int = 10) -> DataFr
     return df.orderBy(*(named(name).asc_nulls_last() for name in order)).limit(count)
 
 
-def sample(df: DataFrame, count: int = 10, seed: int = 0) -> DataFrame:
-    """Exactly ``count`` rows, or all, drawn uniformly without replacement.
+def sample(stored: DataFrame, count: int = 10, seed: int = 0) -> DataFrame:
+    """Exactly ``count`` rows of a Parquet table, or all, drawn uniformly without replacement.
 
-    The draw depends on the seed and the rows' content, not on how they are stored or partitioned.
-    Every stored row gets an exponential waiting time and the earliest win. Copies of a row are
-    only counted: the first few of their times follow from that number (Renyi, 1953).
+    Each row draws a lot from the seed and its place in its file, so copies draw separately and the
+    number of tasks doesn't matter. One scan keeps the smallest lots.
     """
-    cells = [part for name in df.columns for part in (named(name).isNull(), named(name))]
-    tagged = df.withColumn("_content", F.xxhash64(F.lit(seed), *cells))
-
-    def wait(copy: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64("_content", copy), 11) + 0.5) / 2.0**53
-        return -F.log(uniform) / (F.col("count") - copy + 1)
-
-    copy = F.col("copy")
-    waits = F.aggregate(F.sequence(F.lit(1), copy), F.lit(0.0), lambda time, i: time + wait(i))
-    earliest = (
-        tagged.groupBy("_content")
-        .count()
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("count", F.lit(count)))))
-        .withColumn("time", F.when(copy == 1, wait(copy)).otherwise(waits))
-        .orderBy("time", "_content")
-        .limit(count)
-    )
-    drawn = Counter(row["_content"] for row in earliest.collect())
-    winners = local_frame(df.sparkSession, drawn.items(), "_content bigint, _drawn int")
-    rows = tagged.join(winners, "_content").dropDuplicates(["_content"])
-    repeated = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_drawn")))
-    return repeated.select([named(name) for name in df.columns])
+    place = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+    # Files in different partition folders may share a name; their rows' values differ.
+    return stored.orderBy(F.xxhash64(F.lit(seed), *place, *map(named, stored.columns))).limit(count)
 
 
 def _sketched(value: Column, levels: Sequence[float]) -> dict[str, Column]:
@@ -211,9 +203,26 @@ def _sketched(value: Column, levels: Sequence[float]) -> dict[str, Column]:
     }
 
 
-def _snap_to_brackets(value: Column, ends: Sequence[float]) -> Column:
-    """Move a value outside of all (low, high) brackets onto a bracket's end, keeping the order."""
-    snapped = F.when(value.isNull(), None)
-    for low, high in zip(ends[::2], ends[1::2]):
-        snapped = snapped.when(value <= high, F.greatest(value, F.lit(low)))
-    return snapped.otherwise(ends[-1])
+def _quartiles_within(
+    numbers: DataFrame, sizes: Mapping[str, int], brackets: Mapping[str, Sequence[float]]
+) -> dict[str, list[float]]:
+    """The quartiles of those columns whose brackets, given as low, high, low, ..., hold them."""
+    spans = {name: list(zip(ends[::2], ends[1::2])) for name, ends in brackets.items()}
+    lumped = numbers.select([_lump_outside(named(n), spans[n]).alias(n) for n in spans])
+    values = lumped.unpivot([], None, "column_name", "value").dropna()
+    ddl = "column_name string, value_count bigint"
+    counts = local_frame(numbers.sparkSession, sizes.items(), ddl)
+    ranked = exact_quantiles(values, counts, ["column_name"], QUARTILES).collect()
+    return {
+        name: found
+        for name, *found, neighbours in ranked
+        if all(any(low <= value <= high for low, high in spans[name]) for value in neighbours)
+    }
+
+
+def _lump_outside(value: Column, brackets: Sequence[tuple[float, float]]) -> Column:
+    """Give all values between two brackets one stand-in, which lies outside both of them too."""
+    lumped = F.when(value.isNull(), None)
+    for low, high in brackets:
+        lumped = lumped.when(value < low, math.nextafter(low, -math.inf)).when(value <= high, value)
+    return lumped.otherwise(math.nextafter(brackets[-1][1], math.inf))

@@ -13,7 +13,7 @@ from casemart.quality import queries as quality
 from casemart.quality.sql import finite_values, present
 from casemart.reports import queries as reports
 from casemart.schemas import MEASURES, REPORT_COLUMNS, SILVER
-from casemart.session import local_frame
+from casemart.session import local_frame, materialize
 from tests.builders import INF, NAN, column, frame, report
 from tests.compare import assert_same_rows, fetch
 
@@ -41,6 +41,13 @@ def test_quartiles_of_many_values_are_exact(spark, many_partitions):
         assert [row.q25, row.q50, row.q75] == pytest.approx(expected, rel=1e-12)
 
 
+def test_quartiles_stay_exact_when_the_sketch_brackets_the_wrong_values(spark, monkeypatch):
+    sketched = profiling._sketched
+    monkeypatch.setattr(profiling, "_sketched", lambda v, at: sketched(v, [x / 3 for x in at]))
+    described = profiling.describe(spark.range(10_002)).first()
+    assert (described.q25, described.q50, described.q75) == (2500.25, 5000.5, 7500.75)
+
+
 def test_ranks_hold_across_slices(spark, many_partitions):
     rows = [(i, "hot" if i % 3 else f"small {i % 7}", i * 37 % 101) for i in range(600)]
     ranked = ranking.rank_descending(
@@ -68,22 +75,24 @@ def test_drift_holds_across_slices(spark, many_partitions, centre):
     assert set(found.values()) == {0.0}
 
 
-def test_a_sample_depends_on_seed_and_content_only(spark):
-    table = spark.range(500)
+def test_a_sample_depends_on_seed_and_table_only(spark, configure):
+    table = materialize(spark.range(500))
     drawn = column(profiling.sample(table, 10, seed=1), "id")
     assert len(set(drawn)) == 10
-    assert column(profiling.sample(table.repartition(7), 10, seed=1), "id") == drawn
+    configure({"spark.sql.files.minPartitionNum": "1"})
+    assert column(profiling.sample(table, 10, seed=1), "id") == drawn
     assert column(profiling.sample(table, 10, seed=2), "id") != drawn
 
 
 def test_a_small_table_is_sampled_whole(spark):
     rows = [(1, None), (None, 1), (None, 1), (None, None)]
-    assert_same_rows(profiling.sample(local_frame(spark, rows, "a int, b int")), rows)
+    assert_same_rows(profiling.sample(materialize(local_frame(spark, rows, "a int, b int"))), rows)
 
 
 def test_copies_of_a_row_are_drawn_separately(spark):
     value = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("value")
-    drawn = Counter(column(profiling.sample(spark.range(9000).select(value), 600), "value"))
+    table = materialize(spark.range(9000).select(value))
+    drawn = Counter(column(profiling.sample(table, 600), "value"))
     assert drawn.total() == 600
     assert 160 < drawn.pop(-1) < 240
     assert set(drawn.values()) == {1}
