@@ -1,7 +1,7 @@
-"""Exact nearest neighbours through a k-d tree that Spark builds and walks level by level.
+"""Nearest neighbours through a k-d tree that Spark builds and walks level by level.
 
 The points are split into leaves of bounded size. Each point searches its own leaf first, which
-bounds the distance of its neighbours, and then visits only the leaves whose boxes are nearer.
+bounds the distance of its neighbours, and then probes a bounded number of leaves with nearer boxes.
 """
 
 from __future__ import annotations
@@ -21,12 +21,21 @@ _MAX_BRANCHES = 8
 
 
 def nearest_neighbours(
-    df: DataFrame, key: str, vector: str, dimensions: int, count: int, leaf_size: int = 1024
+    df: DataFrame,
+    key: str,
+    vector: str,
+    dimensions: int,
+    count: int,
+    leaf_size: int = 1024,
+    probes: int = 24,
 ) -> DataFrame:
     """For each ``key``, its ``count`` nearest others as ``peer_rank``, ``peer_key``, ``distance``.
 
     Keys are unique text and distances Euclidean. No task compares more than about ``leaf_size``
     points with as many at a time, even if most points are identical.
+
+    A point searches at most ``probes`` leaves, the nearest ones, so its work doesn't grow with the
+    table. Its result is exact unless more leaves than that could hold a nearer point.
     """
     axes = [f"x{index}" for index in range(dimensions)]
     coordinates = [F.col(vector)[index].alias(axis) for index, axis in enumerate(axes)]
@@ -43,7 +52,7 @@ def nearest_neighbours(
     found = _search(blocks.withColumns(own_leaf), dimensions, count)
     if depth:
         found = materialize(found)
-        visits = _visits(points, found, axes, branches, depth, count)
+        visits = _visits(points, found, axes, branches, depth, count, probes)
         visitors = _pack(_in_shards(visits, leaf_size), axes, "query", "shard")
         found = found.union(_search(join_on(visitors, blocks, ["cell"]), dimensions, count))
 
@@ -72,9 +81,15 @@ def _split_cells(points: DataFrame, axes: list[str], branches: int, seed: int) -
 
 
 def _visits(
-    points: DataFrame, found: DataFrame, axes: list[str], branches: int, depth: int, count: int
+    points: DataFrame,
+    found: DataFrame,
+    axes: list[str],
+    branches: int,
+    depth: int,
+    count: int,
+    probes: int,
 ) -> DataFrame:
-    """Each point with the other leaves that may hold something nearer than what it has found."""
+    """Each point with the nearest other leaves that may hold something better than it has found."""
 
     def ancestor(cell: str, levels_up: int) -> Column:
         return F.expr(f"{cell} div {branches**levels_up}")
@@ -87,14 +102,16 @@ def _visits(
     ends += [(F.max, f"high_{axis}", axis) for axis in axes]
     leaves = materialize(points.groupBy("cell").agg(*(end(x).alias(name) for end, name, x in ends)))
     gaps = [F.expr(f"greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0)") for axis in axes]
-    within_bound = F.sqrt(sum(gap**2 for gap in gaps)) < F.col("bound")
+    to_box = F.sqrt(sum(gap**2 for gap in gaps))
+    nearness = F.row_number().over(Window.partitionBy("key").orderBy("to_box", "child"))
     for levels_up in reversed(range(depth)):
         boxes = (
             leaves.groupBy(ancestor("cell", levels_up).alias("child"))
             .agg(*(end(name).alias(name) for end, name, _ in ends))
             .withColumn("cell", ancestor("child", 1))
         )
-        near = join_on(walkers, boxes, ["cell"]).where(within_bound)
+        near = join_on(walkers, boxes, ["cell"]).withColumn("to_box", to_box)
+        near = near.where("to_box < bound").withColumn("turn", nearness).where(f"turn <= {probes}")
         walkers = materialize(near.withColumn("cell", F.col("child")).select(walkers.columns))
     return walkers.where(F.col("cell") != F.col("home")).select("key", "cell", *axes)
 

@@ -109,7 +109,7 @@ def _neighbours(cells: DataFrame) -> DataFrame:
     moved = [(F.col("cell_a")[axis] + F.col("step")[i]).alias(axis) for i, axis in enumerate(_AXES)]
     around = _side(cells, "a").withColumn("step", F.explode(steps))
     around = around.withColumn("cell_b", F.struct(*moved))
-    return around.join(_side(cells, "b").hint("shuffle_hash"), "cell_b")
+    return around.join(_side(cells, "b"), "cell_b")
 
 
 def _parts(crowded: DataFrame, cells: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
 """Components, proximity and nearest neighbours against brute force."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
+from casemart.operators import neighbours
 from casemart.operators.components import connected_components
 from casemart.operators.neighbours import nearest_neighbours
 from casemart.operators.proximity import EARTH_RADIUS_KM, linked_cells, locate
@@ -61,3 +64,22 @@ def test_nearest_neighbours_are_exact_even_among_identical_points(spark, size, l
         assert key != peer
         assert distance == pytest.approx(distances[int(key), int(peer)])
         assert distance == pytest.approx(np.sort(distances[int(key)])[rank])
+
+
+def test_few_probes_of_many_leaves_find_nine_in_ten_neighbours(spark, monkeypatch):
+    points = np.random.default_rng(1).normal(size=(4000, 13)).cumsum(axis=1)
+    rows = [(str(index), point) for index, point in enumerate(points.tolist())]
+    table = local_frame(spark, rows, "id string, point array<double>")
+    in_shards, visits = neighbours._in_shards, []
+
+    def record_visits(visited, size):
+        visits.extend(visited.select("key", "cell").collect())
+        return in_shards(visited, size)
+
+    monkeypatch.setattr(neighbours, "_in_shards", record_visits)
+    found = nearest_neighbours(table, "id", "point", 13, 5, leaf_size=20, probes=16).collect()
+    assert len({cell for _, cell in visits}) >= 200
+    assert max(Counter(key for key, _ in visits).values()) <= 16
+    fifth = [np.sort(np.linalg.norm(points - point, axis=1))[5] + 1e-9 for point in points]
+    assert len(found) == 20_000
+    assert np.mean([row.distance <= fifth[int(row.id)] for row in found]) >= 0.9
