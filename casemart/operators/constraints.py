@@ -34,6 +34,17 @@ def enforce_not_null(df: DataFrame, columns: Sequence[str], table: str) -> DataF
     return df.selectExpr(*(guarded(n) if n in columns else quoted(n) for n in df.columns))
 
 
+def enforce_widths(df: DataFrame, widths: Mapping[str, int], table: str) -> DataFrame:
+    """The same rows, but text that exceeds its column's width fails the job."""
+
+    def guarded(name: str) -> str:
+        error = f"raise_error('{table}.{name} must not exceed {widths[name]} characters')"
+        column = quoted(name)
+        return f"if(length({column}) > {widths[name]}, {error}, {column}) AS {column}"
+
+    return df.selectExpr(*(guarded(n) if n in widths else quoted(n) for n in df.columns))
+
+
 def count_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, ``rows_checked`` and the ``violations`` that are null or NaN."""
     types = dict(df.dtypes)

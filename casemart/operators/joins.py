@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from casemart.functions.values import quoted
 
+# So many keys of about a hundred bytes may be sent to every executor.
+BROADCAST_KEYS = 500_000
+
 
 def join_on(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -25,6 +28,11 @@ def join_on(
     return rows.join(other.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Have keys broadcast if the ``count`` that bounds their number is small, else shuffled."""
+    return F.broadcast(keys) if count <= BROADCAST_KEYS else keys
+
+
 def flag_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add a boolean column that tells whether ``other`` has a row with the same keys."""
     found = other.select(*keys).distinct().withColumn(flag, F.lit(True))

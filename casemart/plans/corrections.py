@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from casemart.functions.values import any_of, is_missing
 from casemart.operators.batches import batch_sizes
-from casemart.operators.joins import flag_matches, join_on, with_group_totals
+from casemart.operators.joins import flag_matches, with_group_totals
 from casemart.schemas import (
     DATE_DIM,
     FACT_KEYS,
@@ -77,22 +77,9 @@ def newest_deliveries(staged: DataFrame) -> DataFrame:
     return newest.where(F.col("staged_at") >= F.col("newest")).drop("newest")
 
 
-def replace_pairs(warehouse: Warehouse, corrections: DataFrame) -> None:
-    """Put rows in place of the stored facts of their region and date, touching no other date."""
-
-    def combine(stored: DataFrame) -> DataFrame:
-        pairs = corrections.select(*FACT_KEYS).distinct()
-        kept = join_on(stored, pairs, FACT_KEYS, "left_anti")
-        return kept.unionByName(corrections.select(FACTS.columns))
-
-    dates = batch_sizes(corrections, "date_key")
-    if dates:
-        warehouse.table(FACTS).merge(combine, dates)
-
-
 def upsert_facts(warehouse: Warehouse, staged: DataFrame, load_id: str) -> DataFrame:
     """Make each delivered region and date hold its newest valid delivery; return those rows."""
     valid, _ = admit(warehouse, staged, STAGED_FACTS.columns, load_id)
     corrections = materialize(newest_deliveries(valid))
-    replace_pairs(warehouse, corrections)
+    warehouse.table(FACTS).upsert(corrections.select(FACTS.columns), FACT_KEYS)
     return corrections

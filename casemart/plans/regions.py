@@ -42,7 +42,7 @@ def merge_regions(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     A new pair is inserted once, under the smallest of its keys. Returns this merge's part of the
     key map.
     """
-    dimension = warehouse.table(REGION_DIM)
+    dimension = warehouse.target(REGION_DIM)
     is_added = F.col("action") == "added"
     classified, additions = materialize_counting(classify(staged, dimension.read()), is_added)
     added = region_keys(classified.where(is_added))

@@ -24,11 +24,15 @@ class Field:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its columns in order and the column that it is partitioned by."""
+    """A table's name, its columns in order and the column that it is partitioned by.
+
+    Appending nothing to a table that ``expects_rows`` is an error.
+    """
 
     name: str
     fields: tuple[Field, ...]
     partition_by: str | None = None
+    expects_rows: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -56,6 +60,11 @@ def fields_of(sql_type: str, *names: str, required: bool = False) -> tuple[Field
     return tuple(Field(name, sql_type, required) for name in names)
 
 
+def unconstrained(spec: TableSpec) -> tuple[Field, ...]:
+    """A table's columns without their rules, for a table that records rows whatever they hold."""
+    return tuple(Field(field.name, field.type) for field in spec.fields)
+
+
 # The columns of a daily report file, with the types and widths that bronze gives them.
 REPORT_FIELDS = (
     Field("fips", "decimal(10,2)"),
@@ -89,7 +98,10 @@ LANDING_LINES = TableSpec(
 )
 
 BRONZE = TableSpec(
-    "bronze_reports", (*REPORT_FIELDS, Field(BATCH_DATE, "date")), partition_by=BATCH_DATE
+    "bronze_reports",
+    (*REPORT_FIELDS, Field(BATCH_DATE, "date")),
+    partition_by=BATCH_DATE,
+    expects_rows=True,
 )
 
 SILVER = TableSpec(
@@ -102,6 +114,7 @@ SILVER = TableSpec(
         Field(BATCH_DATE, "date", required=True),
     ),
     partition_by=BATCH_DATE,
+    expects_rows=True,
 )
 
 DATE_DIM = TableSpec(

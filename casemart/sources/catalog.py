@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame
 
@@ -49,7 +51,8 @@ def declare_layers(warehouse: Warehouse, prefix: str = "") -> dict[TableSpec, st
 
 def run_sql(warehouse: Warehouse, query: str) -> DataFrame:
     """Answer a read-only query in which the five layer tables go by their names."""
-    for spec in LAYER_TABLES:
+    words = set(re.findall(r"\w+", query.lower()))
+    for spec in (spec for spec in LAYER_TABLES if spec.name in words):
         warehouse.read(spec).createOrReplaceTempView(spec.name)
     # Only a query can stand in parentheses, so a command fails to parse instead of running.
     try:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from functools import cached_property
 from urllib.parse import quote
@@ -12,11 +12,13 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from casemart.errors import EmptyInputError
 from casemart.operators.batches import batch_sizes, greatest_values
 from casemart.operators.cleanse import conform
-from casemart.operators.constraints import enforce_not_null
+from casemart.operators.constraints import enforce_not_null, enforce_widths
+from casemart.operators.joins import BROADCAST_KEYS, broadcast_if_few, join_on
 from casemart.schemas import TableSpec
-from casemart.session import local_frame
+from casemart.session import local_frame, run_together
 from casemart.sources.storage import Storage
 
 Partition = date | int | None
@@ -25,21 +27,45 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _COMPLETE = "_COMPLETE"
 _APPLIED = "_APPLIED"
 
+# The journals that this run has begun. They are the only ones that it may remove.
+_own_journals: set[str] = set()
+
+
+class MicroBatchId(str):
+    """The id of a load that is one step of a ``stream``, which can only repeat its latest step."""
+
+    stream: str
+
+    def __new__(cls, stream: str, number: int):
+        load_id = super().__new__(cls, f"{stream}-{number}")
+        load_id.stream = stream
+        return load_id
+
 
 class Table:
     """One table of a warehouse. It assumes a single writer at a time.
 
-    Every write matches columns by name, casts them to the declared types and checks the required
-    ones before anything is committed. By default it first regroups the rows by partition, which
-    merges small partitions and splits hot ones into files of even size. Callers whose tasks already
-    hold one partition each pass ``regroup=False`` to save that shuffle.
+    Reading a table that is absent is an error, unless it is a job's target and ``starts_empty``.
+
+    Every write matches columns by name, casts them to the declared types and checks required values
+    and widths before anything is committed. By default it first regroups the rows by partition,
+    which merges small partitions and splits hot ones into files of even size. Callers whose tasks
+    already hold one partition each pass ``regroup=False`` to save that shuffle.
     """
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, path: str, writable: bool = True):
+    def __init__(
+        self,
+        spark: SparkSession,
+        spec: TableSpec,
+        path: str,
+        writable: bool = True,
+        starts_empty: bool = False,
+    ):
         self.spark = spark
         self.spec = spec
         self.path = path
         self._writable = writable
+        self._starts_empty = starts_empty
 
     @cached_property
     def _storage(self) -> Storage:
@@ -52,16 +78,16 @@ class Table:
         """Whether the rows lie in partition folders; an export of the table may be flat."""
         return bool(self._folders())
 
+    def require(self) -> None:
+        """Raise ``FileNotFoundError`` unless the table is there to be read."""
+        if not (self._starts_empty or self.exists()):
+            raise FileNotFoundError(f"there is no table {self.spec.name} at {self.path}")
+
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The rows of the table or of some partitions; none if it has not been written yet."""
-        paths = self._paths(partitions)
-        if not paths:
-            return local_frame(self.spark, [], self.spec.ddl)
-        reader = self.spark.read.schema(self.spec.ddl)
-        if paths != [self.path]:
-            return reader.option("basePath", self.path).parquet(*paths).select(self.spec.columns)
-        rows = reader.parquet(self.path).select(self.spec.columns)
-        return rows if partitions is None else rows.where(self._is_in(partitions))
+        """The rows of the table or of some partitions."""
+        if partitions is None or len(partitions):
+            self.require()
+        return self._stored(partitions)
 
     def newest_partitions(self, count: int) -> list[Partition]:
         """The greatest partitions that have rows. Folder names spare the scan of older ones."""
@@ -77,6 +103,8 @@ class Table:
 
     def append(self, rows: DataFrame, regroup: bool = True) -> int:
         """Add rows and return their number."""
+        if self.spec.expects_rows and rows.isEmpty():
+            raise EmptyInputError(f"there are no rows to append to {self.spec.name}")
         self._prepare()
         return self._write(rows, self.path, "append", regroup)
 
@@ -91,15 +119,26 @@ class Table:
         self.replace(rows)
         nothing = self.read([]).drop(self.spec.partition_by)
         for partition in set(partitions) - sizes.keys():
-            if self.read([partition]).inputFiles():
+            if self._stored([partition]).inputFiles():
                 nothing.write.mode("overwrite").parquet(self._folder_of(partition))
         return sizes
 
+    def refresh(self, rows: DataFrame, partitions: Collection[Partition] | None) -> int:
+        """Restate some partitions, or else the whole table; return the number of rows."""
+        if partitions is None:
+            return self.overwrite(rows)
+        return sum(self.restate(rows, partitions).values())
+
     def overwrite(self, rows: DataFrame, regroup: bool = True) -> int:
         """Replace the whole table."""
         self._prepare(partial=False)
         return self._write(rows, self.path, "overwrite", regroup)
 
+    def copy_from(self, original: Table) -> int:
+        """Replace the whole table by the rows of a stored one, as they are."""
+        self._prepare(partial=False)
+        return self._save(original.read(), self.path, "overwrite", not original.is_partitioned())
+
     def truncate(self) -> None:
         """Leave the table without rows."""
         if self.exists():
@@ -109,18 +148,16 @@ class Table:
         """Add rows unless the load of this id has added them already; tell whether it was new.
 
         The files are written aside, marked complete and then moved in. A repeat finds the mark and
-        only moves what is left, so a stop at any point neither loses nor doubles rows.
+        only moves what is left, so a stop at any point neither loses nor doubles rows. A stream has
+        a single mark, which moves on with it.
         """
         self._prepare()
         incoming = f"{self.path}/_loads/rows-{quote(load_id, safe='')}"
-        mark = f"{self.path}/_loads/written-{quote(load_id, safe='')}"
-        is_new = not self._storage.exists(mark)
+        is_new = not self._storage.exists(self._mark_of(load_id))
         if is_new:
             self._write(rows, incoming, "overwrite", regroup=True)
-            self._storage.touch(mark)
-        for entry in self._storage.entries(incoming):
-            for file in self._storage.entries(entry.path) if self.spec.partition_by else [entry]:
-                self._storage.move(file.path, self.path + file.path.removeprefix(incoming))
+            self._set_mark(load_id)
+        self._move_in(incoming)
         if is_new:
             self._storage.remove(incoming)
         return is_new
@@ -136,31 +173,87 @@ class Table:
         stops while replacing, the next write to the table completes it from there.
         """
         self._prepare()
-        merged = combine(self.read(partitions))
-        if not self._paths(partitions):
+        merged = combine(self._stored(partitions))
+        if self._paths(partitions):
+            self._rewrite(merged)
+        else:
             self.replace(merged)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Put materialized rows in place of the stored ones of their partition that share a key.
+
+        The other rows of those partitions are written once, into the journal, and their files are
+        moved back. They aren't shuffled unless the keys are too many to broadcast.
+        """
+        self._prepare()
+        sizes = batch_sizes(rows, self.spec.partition_by)
+        if not sizes:
             return
-        journal = f"{self._journals}/{uuid.uuid4().hex}"
-        self._checked(merged).write.parquet(journal)
-        self._storage.touch(f"{journal}/{_COMPLETE}")
-        self._apply(journal)
-        self._storage.remove(journal)
+        count = sum(sizes.values())
+        kept = join_on(
+            self._stored(sizes), broadcast_if_few(rows.select(*keys), count), keys, "left_anti"
+        )
+        self._rewrite(rows, kept, regroup_kept=count > BROADCAST_KEYS)
 
     def recover(self) -> None:
         """Complete a merge that was stopped while it replaced the stored rows."""
         for journal in self._storage.entries(self._journals):
-            complete, applied = (f"{journal.path}/{mark}" for mark in (_COMPLETE, _APPLIED))
-            if self._storage.exists(complete) and not self._storage.exists(applied):
+            if self._storage.exists(f"{journal.path}/{_COMPLETE}"):
                 self._apply(journal.path)
+            if journal.path in _own_journals:
+                self._storage.remove(journal.path)
+                _own_journals.discard(journal.path)
 
     @property
     def _journals(self) -> str:
         return f"{posixpath.dirname(self.path)}/_journals/{self.spec.name}"
 
+    def _rewrite(
+        self, new: DataFrame, kept: DataFrame | None = None, regroup_kept: bool = False
+    ) -> None:
+        """Replace the partitions of the new rows by those and the kept ones, through a journal."""
+        journal = f"{self._journals}/{uuid.uuid4().hex}"
+        _own_journals.add(journal)
+        writes = [lambda: self._checked(new).write.parquet(f"{journal}/new")]
+        if kept is not None:
+            writes.append(lambda: self._save(kept, f"{journal}/kept", "error", regroup_kept))
+        run_together(self.spark, writes)
+        self._storage.touch(f"{journal}/{_COMPLETE}")
+        self.recover()
+
     def _apply(self, journal: str) -> None:
-        rows = self.spark.read.schema(self.spec.ddl).parquet(journal)
-        self._write(rows, self.path, "overwrite", regroup=True, scope="dynamic")
-        self._storage.touch(f"{journal}/{_APPLIED}")
+        if not self._storage.exists(f"{journal}/{_APPLIED}"):
+            rows = self.spark.read.schema(self.spec.ddl).parquet(f"{journal}/new")
+            self._write(rows, self.path, "overwrite", regroup=True, scope="dynamic")
+            self._storage.touch(f"{journal}/{_APPLIED}")
+        self._move_in(f"{journal}/kept")
+
+    def _move_in(self, folder: str) -> None:
+        """Move the files of a folder that is laid out like the table into the table."""
+        for entry in self._storage.entries(folder):
+            for file in self._storage.entries(entry.path) if self.spec.partition_by else [entry]:
+                self._storage.move(file.path, self.path + file.path.removeprefix(folder))
+
+    def _mark_of(self, load_id: str) -> str:
+        return f"{self.path}/_loads/written-{quote(load_id, safe='')}"
+
+    def _set_mark(self, load_id: str) -> None:
+        if isinstance(load_id, MicroBatchId):
+            for entry in self._storage.scan(f"{self.path}/_loads"):
+                if entry.path.startswith(self._mark_of(f"{load_id.stream}-")):
+                    return self._storage.move(entry.path, self._mark_of(load_id))
+        return self._storage.touch(self._mark_of(load_id))
+
+    def _stored(self, partitions: Collection[Partition] | None) -> DataFrame:
+        """Like :meth:`read`, but an absent table has no rows."""
+        paths = self._paths(partitions)
+        if not paths:
+            return local_frame(self.spark, [], self.spec.ddl)
+        reader = self.spark.read.schema(self.spec.ddl)
+        if paths != [self.path]:
+            return reader.option("basePath", self.path).parquet(*paths).select(self.spec.columns)
+        rows = reader.parquet(self.path).select(self.spec.columns)
+        return rows if partitions is None else rows.where(self._is_in(partitions))
 
     def _prepare(self, partial: bool = True) -> None:
         """Make sure that the table can take a write."""
@@ -198,13 +291,19 @@ class Table:
         return is_listed | F.isnull(column) if None in partitions else is_listed
 
     def _checked(self, rows: DataFrame) -> DataFrame:
-        return enforce_not_null(conform(rows, self.spec.types), self.spec.required, self.spec.name)
+        rows = enforce_not_null(conform(rows, self.spec.types), self.spec.required, self.spec.name)
+        return enforce_widths(rows, self.spec.widths, self.spec.name)
 
     def _write(
         self, rows: DataFrame, path: str, mode: str, regroup: bool, scope: str = "static"
     ) -> int:
+        return self._save(self._checked(rows), path, mode, regroup, scope)
+
+    def _save(
+        self, rows: DataFrame, path: str, mode: str, regroup: bool, scope: str = "static"
+    ) -> int:
+        """Write rows that have been checked, or that were stored before."""
         layout = [self.spec.partition_by] if self.spec.partition_by else []
-        rows = self._checked(rows)
         if regroup and layout:
             rows = rows.hint("rebalance", *layout)
         written = Observation()
@@ -221,14 +320,14 @@ class Branch(Table):
     """
 
     def __init__(self, base: Table, path: str):
-        super().__init__(base.spark, base.spec, path)
+        super().__init__(base.spark, base.spec, path, starts_empty=True)
         self._base = base
 
     def exists(self) -> bool:
         return super().exists() or self._base.exists()
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        own, replaced = super().read(partitions), self._folders().keys()
+    def _stored(self, partitions: Collection[Partition] | None) -> DataFrame:
+        own, replaced = super()._stored(partitions), self._folders().keys()
         if partitions is not None:
             return own.union(self._base.read(set(partitions) - replaced))
         return own.union(self._base.read().where(~self._is_in(replaced).eqNullSafe(True)))

@@ -14,7 +14,7 @@ from casemart.sources.table import Branch, Table
 
 
 class Warehouse:
-    """The tables under one folder. A table that has not been written yet reads as empty.
+    """The tables under one folder. Reading one that is absent fails, unless it is a job's target.
 
     Tables are read the same way whether the jobs wrote them, partitioned by date, or they are flat
     exports.
@@ -23,7 +23,6 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._borrowed: dict[TableSpec, Table] = {}
         if not Storage(spark, self.root).exists(self.root):
             raise FileNotFoundError(f"there is no warehouse at {root}")
 
@@ -34,7 +33,16 @@ class Warehouse:
         return cls(spark, root)
 
     def table(self, spec: TableSpec) -> Table:
-        return self._borrowed.get(spec) or Table(self.spark, spec, self.path_of(spec.name))
+        return Table(self.spark, spec, self.path_of(spec.name))
+
+    def target(self, spec: TableSpec) -> Table:
+        """A table that the caller fills, and which reads as empty until then."""
+        return Table(self.spark, spec, self.path_of(spec.name), starts_empty=True)
+
+    def require(self, specs: Sequence[TableSpec]) -> None:
+        """Raise ``FileNotFoundError`` if any of some input tables is absent."""
+        for spec in specs:
+            self.table(spec).require()
 
     def path_of(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -44,13 +52,8 @@ class Warehouse:
 
     def copy_from(self, source: Warehouse, specs: Sequence[TableSpec]) -> dict[str, int]:
         """Replace tables by those of another warehouse, side by side; return their row counts."""
-
-        def copy(spec: TableSpec) -> int:
-            original = source.table(spec)
-            regroup = not original.is_partitioned()
-            return self.table(spec).overwrite(original.read(), regroup)
-
-        counts = run_together(self.spark, [partial(copy, spec) for spec in specs])
+        copies = [partial(self.table(spec).copy_from, source.table(spec)) for spec in specs]
+        counts = run_together(self.spark, copies)
         return {spec.name: count for spec, count in zip(specs, counts)}
 
     def sandbox(
@@ -65,17 +68,30 @@ class Warehouse:
         only the dates that the job replaces. Those in ``share`` are read in place and cannot be
         written. All others start empty.
         """
-        sandbox = Warehouse.create(self.spark, scratch_folder(self.spark, "warehouse"))
+        self.require([*copy, *branch, *share])
+        sandbox = _Sandbox.create(self.spark, scratch_folder(self.spark, "warehouse"))
         sandbox.copy_from(self, copy)
         for spec in branch:
-            sandbox._borrowed[spec] = Branch(self.table(spec), sandbox.path_of(spec.name))
+            sandbox.borrowed[spec] = Branch(self.table(spec), sandbox.path_of(spec.name))
         for spec in share:
-            sandbox._borrowed[spec] = Table(
-                self.spark, spec, self.path_of(spec.name), writable=False
-            )
+            path = self.path_of(spec.name)
+            sandbox.borrowed[spec] = Table(self.spark, spec, path, writable=False)
         return sandbox
 
 
+class _Sandbox(Warehouse):
+    """A warehouse in which every table that isn't ``borrowed`` is a target."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.borrowed: dict[TableSpec, Table] = {}
+
+    def target(self, spec: TableSpec) -> Table:
+        return self.borrowed.get(spec) or super().target(spec)
+
+    table = target
+
+
 def read_table(spark: SparkSession, warehouse_dir: str, spec: TableSpec) -> DataFrame:
     """One table of the warehouse at a path."""
     return Warehouse(spark, warehouse_dir).read(spec)
