@@ -5,10 +5,13 @@ from __future__ import annotations
 import itertools
 import math
 import re
+from collections.abc import Iterator, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from casemart.functions.dates import file_date
 from casemart.schemas import LANDING_FILES, LANDING_LINES
 from casemart.session import local_frame, scratch_folder
 from casemart.sources.deliveries import current_deliveries
@@ -16,66 +19,80 @@ from casemart.sources.landing import LandingFolder
 from casemart.sources.storage import Storage
 from casemart.sources.warehouse import Warehouse
 
-# A part holds one core's share of all lines, but no fewer or more than these numbers.
-MIN_PART_LINES = 20_000
-MAX_PART_LINES = 1_000_000
+LINES_PER_PART = 250_000
 
 _USABLE_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_ .()-]{0,200}")
 
 
-def restore_deliveries(archive: Warehouse, lines_per_part: int | None = None) -> LandingFolder:
-    """Lay out the latest delivery of each name, unchanged, in a new landing folder.
+def restore_deliveries(archive: Warehouse, lines_per_part: int = LINES_PER_PART) -> LandingFolder:
+    """Lay out the latest delivery of each name in a new landing folder.
 
-    One task writes one file, so a delivery of more than ``lines_per_part`` lines becomes a folder
-    of parts that are written in parallel. A name that isn't safe as a path is replaced.
+    Every delivery becomes a folder of part files, which tasks write side by side. Each part holds
+    the header and a run of the lines, unchanged and in order. A name that isn't safe as a path is
+    replaced.
     """
-    spark = archive.spark
-    lines = archive.read(LANDING_LINES)
+    return _lay_out(archive, _latest_files(archive), lines_per_part)
+
+
+def restore_days(
+    archive: Warehouse, days: Sequence[date] | None = None, lines_per_part: int = LINES_PER_PART
+) -> Iterator[tuple[date, LandingFolder]]:
+    """Of some days, or of all from the newest back, each one that has a delivery.
+
+    A day's delivery is laid out, in a landing folder of its own, only when the day is asked for.
+    """
+    by_day = {file.batch_date: file for file in _latest_files(archive) if file.batch_date}
+    for day in sorted(by_day, reverse=True) if days is None else days:
+        if day in by_day:
+            yield day, _lay_out(archive, [by_day[day]], lines_per_part)
+
+
+def _latest_files(archive: Warehouse) -> list[Row]:
     files = current_deliveries(archive.read(LANDING_FILES))
-    manifest = files.join(lines.groupBy("file_id").count(), "file_id", "left").collect()
-    folder, written = scratch_folder(spark, "landing"), scratch_folder(spark, "parts")
-    with_bytes = [file for file in manifest if file.header_line is not None]
-    share = sum(file["count"] or 0 for file in with_bytes) // spark.sparkContext.defaultParallelism
-    lines_per_part = lines_per_part or min(max(share, MIN_PART_LINES), MAX_PART_LINES)
-    if with_bytes:
-        _write_parts(with_bytes, lines, lines_per_part, written)
+    return files.withColumn("batch_date", file_date(F.col("file_name"))).collect()
+
 
+def _lay_out(archive: Warehouse, files: list[Row], lines_per_part: int) -> LandingFolder:
+    spark = archive.spark
+    folder, written = scratch_folder(spark, "landing"), scratch_folder(spark, "parts")
+    headers = {file.file_id: file.header_line for file in files if file.header_line is not None}
+    lines = archive.read(LANDING_LINES).where(F.col("file_id").isin(*headers))
+    if headers:
+        _write_parts(headers, lines, lines_per_part, written)
     storage = Storage(spark, folder)
-    for file in manifest:
+    for file in files:
         usable = _USABLE_NAME.fullmatch(file.file_name)
         target = f"{folder}/{file.file_name}" if usable else f"{folder}/unnamed+{file.file_id}"
-        source = f"{written}/file_id={file.file_id}"
-        parts = list(itertools.islice(storage.scan(source), 2))
-        if parts:
-            storage.move(parts[0].path if len(parts) == 1 else source, target)
+        if file.file_id in headers:
+            storage.move(f"{written}/file_id={file.file_id}", target)
         else:
-            storage.touch(target)
+            storage.touch(f"{target}/part-00000.txt")
     return LandingFolder(spark, folder)
 
 
-def _write_parts(files: list[Row], lines: DataFrame, lines_per_part: int, path: str) -> None:
+def _write_parts(headers: dict[int, str], lines: DataFrame, lines_per_part: int, path: str) -> None:
     """Give each part of each delivery a task, which writes the header and then its lines."""
-    parts = [math.ceil((file["count"] or 1) / lines_per_part) for file in files]
-    first_tasks = itertools.accumulate(parts, initial=0)
+    measured = lines.groupBy("file_id").agg(F.count("*"), F.min("line_id"), F.max("line_id"))
+    extents = dict.fromkeys(headers, (1, 0.0, 1.0))
+    for file_id, count, first, last in measured.collect():
+        extents[file_id] = (math.ceil(count / lines_per_part), float(first), last - first + 1.0)
+    *first_tasks, tasks = itertools.accumulate((e[0] for e in extents.values()), initial=0)
     layout = local_frame(
         lines.sparkSession,
-        [
-            (file.file_id, file.header_line, *tasks)
-            for file, *tasks in zip(files, first_tasks, parts)
-        ],
-        "file_id bigint, header_line string, first_task int, parts int",
+        [(file, headers[file], task, *extents[file]) for file, task in zip(extents, first_tasks)],
+        "file_id bigint, header_line string, first_task int, parts int, start double, span double",
     )
-    headers = layout.select(
+    first_lines = layout.select(
         "file_id",
         F.explode(F.expr("sequence(first_task, first_task + parts - 1)")).alias("task"),
         F.lit(None).alias("line_id"),
         F.col("header_line").alias("line_text"),
     )
-    task = F.col("first_task") + F.pmod(F.hash("line_id"), "parts")
-    body = lines.join(layout, "file_id").withColumn("task", task).select(headers.columns)
+    task = F.expr("first_task + least(int((line_id - start) / span * parts), parts - 1)")
+    body = lines.join(layout, "file_id").withColumn("task", task).select(first_lines.columns)
     (
-        body.unionByName(headers)
-        .repartitionById(sum(parts), "task")
+        body.unionByName(first_lines)
+        .repartitionById(tasks, "task")
         .sortWithinPartitions("file_id", F.asc_nulls_first("line_id"))
         .select("file_id", "line_text")
         .write.partitionBy("file_id")

@@ -6,7 +6,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -65,8 +64,8 @@ def data_lines(described: DataFrame, lines: DataFrame) -> DataFrame:
     built per header; under a rare header all lines count as doubtful.
     """
     field_of = {field.name: field for field in REPORT_FIELDS}
-    headers = Counter(tuple(row.columns) for row in described.select("columns").dropna().collect())
-    common = [names for names, _ in headers.most_common(_COMMON_LAYOUTS)]
+    headers = described.dropna(subset="columns").groupBy("columns").count()
+    common = [row.columns for row in headers.orderBy(F.desc("count")).take(_COMMON_LAYOUTS)]
     layout = F.array_position(
         F.lit([",".join(names) for names in common]).cast("array<string>"),
         F.array_join("columns", ","),
@@ -139,14 +138,18 @@ def tally_lines(described: DataFrame, lines: DataFrame, *by: Column) -> DataFram
     return judged.groupBy(*keys, "reason").agg(F.sum("count").alias("count"))
 
 
-def judge_files(described: DataFrame, tally: DataFrame) -> DataFrame:
-    """Add ``data_lines`` and ``verdict``, given the ``count`` of lines per file and ``reason``."""
+def judge_files(described: DataFrame, tally: DataFrame, *figures: Column) -> DataFrame:
+    """Add ``data_lines`` and ``verdict``, given the ``count`` of lines per file and ``reason``.
+
+    Further aggregates of the tally can be asked for as ``figures``.
+    """
     reason, header = F.col("reason"), F.col("header_line")
     totals = tally.groupBy("file_id").agg(
         F.sum("count").alias("data_lines"),
         F.bool_or(reason == BAD_HEADER).alias("has_other_header"),
         F.bool_or(reason.isin(BROKEN_QUOTING, SURPLUS_FIELDS)).alias("has_bad_line"),
         F.bool_or(reason == BAD_VALUE).alias("has_bad_value"),
+        *figures,
     )
     verdict = (
         F.when(F.col("batch_date").isNull(), "bad_name")
@@ -158,7 +161,8 @@ def judge_files(described: DataFrame, tally: DataFrame) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     counted = described.join(totals, "file_id", "left").fillna({"data_lines": 0})
-    return counted.select(*described.columns, "data_lines", verdict.alias("verdict"))
+    judged = counted.withColumn("verdict", verdict)
+    return judged.drop("has_other_header", "has_bad_line", "has_bad_value")
 
 
 def audit_deliveries(files: DataFrame, lines: DataFrame) -> DataFrame:

@@ -2,36 +2,38 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from casemart.functions.dates import FILE_DATE_PATTERN, FILE_SUFFIX, file_date, file_name_of
+from casemart.functions.csv_fields import is_blank
+from casemart.functions.dates import FILE_DATE_PATTERN, file_date, file_name_of
 from casemart.operators.batches import stamp_batch
-from casemart.operators.cleanse import conform, normalize_column_names
-from casemart.operators.joins import union_all
+from casemart.operators.joins import join_on
 from casemart.schemas import BATCH_DATE, REPORT_COLUMNS
-from casemart.session import local_frame
+from casemart.session import local_frame, materialize
 from casemart.sources import deliveries
 from casemart.sources.storage import Entry, Storage
 
-_LINE_TYPES = {"line_id": "bigint", "file_id": "string", "line_text": "string"}
+_SPLIT = ["file_id", "part", "split"]
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """An entry of the landing folder and what its audit found."""
+    """An entry of the landing folder and what its audit found.
+
+    ``header_repeats`` of its ``data_lines`` have the same text as its header.
+    """
 
     entry: Entry
     header: str | None
     batch_date: date | None
     data_lines: int
     verdict: str
+    header_repeats: int
 
     @property
     def name(self) -> str:
@@ -77,6 +79,9 @@ class LandingFolder:
         """The well-named deliveries, oldest first."""
         return self._by_date(self.entries())
 
+    def names_without_bytes(self) -> set[str]:
+        return {entry.name for entry in self.entries() if self._first_part(entry) is None}
+
     def audit(self, names: Collection[str] | None = None) -> list[Delivery]:
         """Judge the named deliveries, or all, in one scan. Wrongly named ones aren't opened.
 
@@ -92,41 +97,51 @@ class LandingFolder:
             .withColumns({"reason": reason, "count": F.expr("count - int(is_header)")})
             .where("count > 0")
         )
-        judged = deliveries.judge_files(files, tally)
-        findings = judged.select("file_name", "header_line", "batch_date", "data_lines", "verdict")
+        repeats = F.sum(F.when(F.col("is_header"), F.col("count"))).alias("repeats")
+        judged = deliveries.judge_files(files, tally, repeats).fillna({"repeats": 0})
+        findings = judged.select(
+            "file_name", "header_line", "batch_date", "data_lines", "verdict", "repeats"
+        )
         found = {name: finding for name, *finding in findings.collect()}
         return [Delivery(entry, *found[entry.name]) for entry in entries]
 
     def scan(self, accepted: Sequence[Delivery]) -> DataFrame:
         """The rows of accepted deliveries as text, matched by name and stamped with their dates.
 
-        Spark binds CSV columns by position, so each header gets a scan of its own.
+        Lines are split by the expressions that audited them, so every counted line gives a row.
         """
-        by_header = defaultdict(list)
-        for delivery in accepted:
-            by_header[delivery.header].append(delivery)
-        scans = [self._read_csv(group) for group in by_header.values()]
-        texts = union_all(scans or [local_frame(self.spark, [], f"{BATCH_DATE} date")])
-        as_text = {**dict.fromkeys(REPORT_COLUMNS, "string"), BATCH_DATE: "date"}
-        return deliveries.drop_null_tokens(conform(texts, as_text)).select(*as_text)
+        files = local_frame(
+            self.spark,
+            [(d.name, d.name, d.header, d.header_repeats) for d in accepted],
+            "file_id string, file_name string, header_line string, repeats int",
+        )
+        files = deliveries.describe_files(files, self.date_pattern)
+        lines = self._lines([delivery.entry for delivery in accepted]).join(files, "file_id")
+        body = lines.where(~_is_header() & ~is_blank(F.col("line_text")))
+        if any(delivery.header_repeats for delivery in accepted):
+            repeated = F.explode(F.array_repeat("header_line", F.col("repeats")))
+            body = body.drop("part", "split").unionByName(files.withColumn("line_text", repeated))
+        texts = stamp_batch(deliveries.split_lines(body), F.col("batch_date"))
+        return texts.select(*REPORT_COLUMNS, BATCH_DATE)
 
     def read(self, accepted: Sequence[Delivery]) -> DataFrame:
         """The rows of accepted deliveries with the types of bronze."""
         return deliveries.convert_values(self.scan(accepted))
 
     def files_and_lines(self, names: Collection[str] | None = None) -> tuple[DataFrame, DataFrame]:
-        """The named deliveries that have a sound header, described, and their other lines."""
+        """The named deliveries that have a sound header, described, and their other lines.
+
+        ``line_id`` is a line's number in its file, or in its folder's parts in order of name.
+        """
         readable = [d.entry for d in self.audit(names) if d.verdict != deliveries.BAD_HEADER]
         files, lines = self._open(readable)
-        lines = lines.join(files.select("file_id", "header_line"), "file_id")
-        repeated_headers = (
-            lines.where(_is_header())
-            .groupBy(*lines.columns)
-            .count()
-            .withColumn("copy", F.explode(F.expr("array_repeat(0, int(count) - 1)")))
-        )
-        body = lines.where(~_is_header()).union(repeated_headers.select(lines.columns))
-        return files, conform(body.select("file_id", "line_text"), _LINE_TYPES)
+        # Within a split, ids count up in reading order; the sizes of the splits give the rest.
+        lines = materialize(lines.withColumn("id", F.monotonically_increasing_id()))
+        so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("part", "split"))
+        splits = lines.groupBy(_SPLIT).agg(F.min("id").alias("first"), F.count("*").alias("lines"))
+        placed = join_on(lines, splits.withColumn("before", so_far - F.col("lines")), _SPLIT)
+        body = placed.where("split > 0 OR id > first")
+        return files, body.selectExpr("before + id - first + 1 AS line_id", "file_id", "line_text")
 
     def _by_date(self, entries: Iterable[Entry]) -> dict[date, str]:
         listed = local_frame(self.spark, [(entry.name,) for entry in entries], "name string")
@@ -143,30 +158,28 @@ class LandingFolder:
             "file_id string, file_name string, header_line string",
         )
         filled = [entry for entry in entries if headers.get(entry.name) is not None]
-        if filled:
-            lines = self.spark.read.text([entry.path for entry in filled]).select(
-                _delivery_name(filled).alias("file_id"),
-                F.col("_metadata.file_name").alias("part"),
-                F.col("value").alias("line_text"),
-            )
-        else:
-            lines = local_frame(self.spark, [], "file_id string, part string, line_text string")
-        return deliveries.describe_files(files, self.date_pattern), lines
+        return deliveries.describe_files(files, self.date_pattern), self._lines(filled)
+
+    def _lines(self, entries: Sequence[Entry]) -> DataFrame:
+        """All lines of some deliveries, each with its ``part`` and the start of its ``split``."""
+        if not entries:
+            ddl = "file_id string, part string, split bigint, line_text string"
+            return local_frame(self.spark, [], ddl)
+        return self.spark.read.text([entry.path for entry in entries]).select(
+            _delivery_name(entries).alias("file_id"),
+            F.col("_metadata.file_name").alias("part"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.col("value").alias("line_text"),
+        )
 
-    def _header(self, delivery: Entry) -> str | None:
+    def _first_part(self, delivery: Entry) -> Entry | None:
+        """Any file of a delivery that has bytes."""
         parts = self._storage.scan(delivery.path) if delivery.is_folder else [delivery]
-        first = next((part for part in parts if part.size and not part.is_folder), None)
-        return first and self._storage.first_line(first.path)
+        return next((part for part in parts if part.size and not part.is_folder), None)
 
-    def _read_csv(self, same_header: Sequence[Delivery]) -> DataFrame:
-        first, entries = same_header[0], [delivery.entry for delivery in same_header]
-        written_names = [name.strip('"') for name in first.header.split(",")]
-        schema = StructType([StructField(name, StringType()) for name in written_names])
-        paths = [entry.path for entry in entries]
-        rows = self.spark.read.csv(paths, schema, header=True, escape='"', enforceSchema=False)
-        stem = F.substring_index(_delivery_name(entries), FILE_SUFFIX, 1)
-        day = first.batch_date if len(same_header) == 1 else F.to_date(stem, self.date_pattern)
-        return normalize_column_names(stamp_batch(rows, day))
+    def _header(self, delivery: Entry) -> str | None:
+        first = self._first_part(delivery)
+        return first and self._storage.first_line(first.path)
 
 
 def _is_header() -> Column:

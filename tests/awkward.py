@@ -52,7 +52,7 @@ _DELIVERIES = [
     ("03-01-2025.csv", HEADER, [line(country_region="new land")]),
     ("03-02-2025.csv", '" Deaths ",COUNTRY_REGION\xa0', ["1,Arland", "2"]),
     ("03-03-2025.csv", HEADER, [line(), line(province_state="p" * 201)]),
-    ("03-04-2025.csv", "Admin2,Country_Region", ["a,b", "Admin2,Country_Region", "#c,d"]),
+    ("03-04-2025.csv", "Admin2,Country_Region", ["a,b", "Admin2,Country_Region", "#c,d", "\x1a"]),
     ("03-27-2025.csv", HEADER, [line(), *_BAD_LINES, *_BAD_VALUES]),
     ("03-28-2025.csv", HEADER, _BAD_VALUES),
     ("03-30-2025.csv", None, [line()]),
@@ -152,6 +152,7 @@ def _write_star(folder: Path, pick: random.Random) -> None:
         region("u1", "Ulvarin Union"),
         region("u2", "Ulvarin Union", "North"),
         region("idle", "Idle"),
+        region("u2 ", "Ulvarin Union", "North "),
     ]
     facts = []
     for key in ("k1", "k2", "k3", "", "u1", "u2", "stray", None):

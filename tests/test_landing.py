@@ -7,11 +7,14 @@ import pytest
 
 from casemart.errors import RefusedFileError
 from casemart.plans import bronze
-from casemart.plans.sql import INGESTED_REPORTS
+from casemart.plans.queries import daily_run
+from casemart.plans.sql import INGESTED_REPORTS, NEWEST_DAY_REPORT
 from casemart.schemas import BRONZE
-from casemart.sources.archive import restore_deliveries
+from casemart.sources.archive import restore_days, restore_deliveries
 from casemart.sources.landing import LandingFolder
 from casemart.sources.warehouse import Warehouse
+from casemart.streaming.queries import file_arrival_stream
+from casemart.streaming.sql import ARRIVED_ROWS_PER_LAYER
 from tests.builders import DAY, HEADER, column, land, line
 from tests.compare import assert_matches_sql, assert_same_rows, fetch
 
@@ -100,21 +103,48 @@ def test_salvaging_again_replaces_both_outputs(warehouse, landing):
     assert salvage(line(), line()) == (2, [])
 
 
-def test_restored_files_are_the_delivered_text(spark, stored_dir):
-    landing = restore_deliveries(Warehouse(spark, stored_dir))
+def test_quarantined_lines_have_their_numbers_in_the_file(warehouse, landing, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "1"})
+    # The damaged lines are made up for the test.
+    damaged = [2, 77, 78, 300]
+    texts = [line(deaths=f"bad {n}") if n in damaged else line() * (n % 9 > 0) for n in range(301)]
+    land(landing, NAME, *texts[2:])
+    bronze.salvage(warehouse, *landing.files_and_lines())
+    quarantined = warehouse.read(bronze.QUARANTINE).select("line_id", "line_text")
+    assert_same_rows(quarantined, [(n, line(deaths=f"bad {n}")) for n in damaged])
+
+
+@pytest.mark.parametrize("lines_per_part", [100, 10**6])
+def test_restored_parts_are_the_delivered_text_in_order(spark, stored_dir, lines_per_part):
+    landing = restore_deliveries(Warehouse(spark, stored_dir), lines_per_part)
     delivered = """
         SELECT file_name, header_line,
             (SELECT list(line_text ORDER BY line_id) FROM landing_lines WHERE file_id = f.file_id)
         FROM landing_files f
         QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY arrived_at DESC) = 1"""
     for name, header, lines in fetch(stored_dir, delivered):
-        expected = "" if header is None else "\n".join([header, *(lines or []), ""])
-        assert Path(landing.path, name).read_text(encoding="utf-8") == expected
+        parts = sorted(Path(landing.path, name).glob("part-*"))
+        texts = [part.read_text(encoding="utf-8").split("\n")[:-1] for part in parts]
+        assert [text[:1] for text in texts] == [[header] * (header is not None)] * len(parts) != []
+        assert [line for text in texts for line in text[1:]] == (lines or [])
+
+
+def test_a_day_is_laid_out_without_the_other_deliveries(spark, awkward_dir):
+    day = date(2025, 3, 1)
+    ((restored, landing),) = restore_days(Warehouse(spark, awkward_dir), [day, date(1999, 1, 1)])
+    assert (restored, [entry.name for entry in landing.entries()]) == (day, ["03-01-2025.csv"])
 
 
 def test_deliveries_restored_in_parts_load_the_same(spark, stored_dir, warehouse):
     landing = restore_deliveries(Warehouse(spark, stored_dir), lines_per_part=150)
-    assert {entry.is_folder for entry in landing.entries()} == {True, False}
+    assert len(list(Path(landing.path).glob("*/part-*"))) > len(landing.entries())
     reports = bronze.ingest_folder(warehouse, landing)
     assert all(r.rows_read == r.rows_loaded for r in reports if r.status == "success")
     assert_matches_sql(warehouse.read(BRONZE), stored_dir, INGESTED_REPORTS)
+
+
+def test_daily_and_streamed_loads_take_deliveries_of_several_parts(spark, awkward_dir):
+    daily = daily_run(spark, awkward_dir, lines_per_part=5)
+    assert_matches_sql(daily, awkward_dir, NEWEST_DAY_REPORT)
+    streamed = file_arrival_stream(spark, awkward_dir, instalments=1, lines_per_part=200)
+    assert_matches_sql(streamed, awkward_dir, ARRIVED_ROWS_PER_LAYER)
