@@ -6,28 +6,35 @@ watermark is set, so a row is loaded however late it comes.
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casemart.operators.batches import batch_sizes
-from casemart.operators.joins import join_on
+from casemart.operators.constraints import is_too_long
+from casemart.operators.joins import broadcast_if_few, join_on
 from casemart.plans import corrections, gold, runs
 from casemart.plans.silver import REPORT_RULES
-from casemart.schemas import BATCH_DATE, BRONZE, FACT_KEYS, FACTS, SILVER, STAGED_FACTS, TableSpec
+from casemart.schemas import (
+    BATCH_DATE,
+    BRONZE,
+    FACT_KEYS,
+    FACTS,
+    SILVER,
+    STAGED_FACTS,
+    TableSpec,
+    unconstrained,
+)
 from casemart.session import materialize, materialize_counting, run_together
 from casemart.sources.landing import LandingFolder
 from casemart.sources.warehouse import Warehouse
-from casemart.streaming.runtime import start
+from casemart.streaming.runtime import EVERY_FILE, start
 
-UNFIT_REPORTS = TableSpec(
-    "unfit_reports", tuple(replace(field, required=False) for field in SILVER.fields)
-)
-DISTINCT_REPORTS = TableSpec("distinct_reports", BRONZE.fields, partition_by=BATCH_DATE)
-DELIVERED_FACTS = TableSpec("delivered_facts", STAGED_FACTS.fields)
+UNFIT_REPORTS = TableSpec("unfit_reports", unconstrained(SILVER))
+DISTINCT_REPORTS = TableSpec("distinct_reports", unconstrained(BRONZE), partition_by=BATCH_DATE)
+DELIVERED_FACTS = TableSpec("delivered_facts", STAGED_FACTS.fields, partition_by="date_key")
 
 
 def watch_landing(
@@ -43,29 +50,31 @@ def watch_landing(
     log. Deliveries must be moved in whole, and a corrected one is loaded with a daily run.
     """
     spark = warehouse.spark
-    run_log = warehouse.table(runs.RUN_LOG)
+    run_log = warehouse.target(runs.RUN_LOG)
 
     def load(arrived: DataFrame, load_id: str) -> None:
         names = {landing.delivery_of(row.path) for row in arrived.collect()}
         # A file without bytes starts a micro-batch but gives it no row.
-        blank = {entry.name for entry in landing.entries() if not (entry.size or entry.is_folder)}
-        if blank:
-            names |= blank - {row.file_name for row in run_log.read().select("file_name").collect()}
+        if blank := landing.names_without_bytes():
+            logged = run_log.read().select("file_name").where(F.col("file_name").isin(blank))
+            names |= blank - {row.file_name for row in logged.distinct().collect()}
         reports = runs.load_deliveries(warehouse, landing, landing.audit(names))
         runs.record_runs(warehouse, reports, load_id)
 
-    # Spark would otherwise skip a file whose modification time is a week older than the newest.
-    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    files = spark.readStream.load(landing.path, "binaryFile", schema, **options)
+    files = spark.readStream.load(landing.path, "binaryFile", schema, **EVERY_FILE)
     return start(files.select("path"), load, checkpoint, poll_seconds)
 
 
 def cleanse_reports(
     warehouse: Warehouse, raw: DataFrame, checkpoint: str, poll_seconds: float | None = None
 ) -> StreamingQuery:
-    """Clean a stream of bronze rows into silver."""
-    append = warehouse.table(SILVER).append_once
+    """Clean a stream of bronze rows into silver. Names too long for it are set aside singly."""
+    too_long = is_too_long(SILVER.widths)
+
+    def append(rows: DataFrame, load_id: str) -> None:
+        warehouse.table(SILVER).append_once(_set_aside(warehouse, rows, too_long, load_id), load_id)
+
     return start(REPORT_RULES.apply(raw), append, checkpoint, poll_seconds)
 
 
@@ -75,10 +84,7 @@ def load_star(
     """Add a stream of silver rows to the star. Rows that gold cannot hold are set aside singly."""
 
     def load(rows: DataFrame, load_id: str) -> None:
-        rows, set_aside = materialize_counting(rows, gold.is_unfit())
-        if set_aside:
-            warehouse.table(UNFIT_REPORTS).append_once(rows.where(gold.is_unfit()), load_id)
-        fit = rows.where(~gold.is_unfit())
+        fit = _set_aside(warehouse, rows, gold.is_unfit(), load_id)
         extensions = (gold.extend_dates, gold.extend_regions)
         run_together(warehouse.spark, [partial(extend, warehouse, fit) for extend in extensions])
         warehouse.table(FACTS).append_once(gold.checked_facts(warehouse, fit), load_id)
@@ -93,13 +99,16 @@ def pass_distinct(
 
     Copies may come at any time, so stream state would grow into a second copy of the table. The
     table itself is consulted instead, and since copies share their date, only the dates that a
-    micro-batch touches. Copies within a micro-batch collapse before they are shuffled.
+    micro-batch touches. Of those, only rows that hash like an arriving one are compared in full.
+    Copies within a micro-batch collapse before they are shuffled.
     """
-    table = warehouse.table(DISTINCT_REPORTS)
+    table, content = warehouse.target(DISTINCT_REPORTS), F.xxhash64(*BRONZE.columns)
 
     def write_new(rows: DataFrame, load_id: str) -> None:
-        stored = table.read(batch_sizes(rows))
-        table.append_once(join_on(rows.distinct(), stored, BRONZE.columns, "left_anti"), load_id)
+        sizes = batch_sizes(rows)
+        arriving = broadcast_if_few(rows.select(content.alias("content")), sum(sizes.values()))
+        alike = table.read(sizes).join(arriving, content == F.col("content"), "left_semi")
+        table.append_once(join_on(rows.distinct(), alike, BRONZE.columns, "left_anti"), load_id)
 
     return start(raw, write_new, checkpoint, poll_seconds)
 
@@ -112,13 +121,23 @@ def apply_corrections(
     A delivery may span micro-batches and an older one may come last. All valid rows are therefore
     logged, and each region and date that a micro-batch touches is decided anew from the log.
     """
-    delivered = warehouse.table(DELIVERED_FACTS)
+    delivered = warehouse.target(DELIVERED_FACTS)
 
     def merge(rows: DataFrame, load_id: str) -> None:
         valid, _ = corrections.admit(warehouse, rows, STAGED_FACTS.columns, load_id)
-        delivered.append_once(valid.sortWithinPartitions("date_key"), load_id)
-        same_dates = delivered.read().where(F.col("date_key").isin(*batch_sizes(valid, "date_key")))
-        touched = join_on(same_dates, valid.select(*FACT_KEYS).distinct(), FACT_KEYS, "left_semi")
-        corrections.replace_pairs(warehouse, materialize(corrections.newest_deliveries(touched)))
+        delivered.append_once(valid, load_id)
+        sizes = batch_sizes(valid, "date_key")
+        pairs = broadcast_if_few(valid.select(*FACT_KEYS), sum(sizes.values()))
+        touched = join_on(delivered.read(sizes), pairs, FACT_KEYS, "left_semi")
+        newest = materialize(corrections.newest_deliveries(touched))
+        warehouse.table(FACTS).upsert(newest.select(FACTS.columns), FACT_KEYS)
 
     return start(staged, merge, checkpoint, poll_seconds)
+
+
+def _set_aside(warehouse: Warehouse, rows: DataFrame, is_unfit: Column, load_id: str) -> DataFrame:
+    """Store the unfit ones of some silver rows apart, and return the others."""
+    rows, unfit = materialize_counting(rows, is_unfit)
+    if unfit:
+        warehouse.table(UNFIT_REPORTS).append_once(rows.where(is_unfit), load_id)
+    return rows.where(~is_unfit)

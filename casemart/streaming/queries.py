@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casemart.functions.dates import date_key
+from casemart.operators.batches import batch_sizes
 from casemart.operators.joins import join_on, union_all
 from casemart.reports import star
 from casemart.schemas import (
@@ -28,17 +29,22 @@ from casemart.schemas import (
     SILVER,
     STAGED_FACTS,
 )
-from casemart.sources.archive import restore_deliveries
+from casemart.sources.archive import LINES_PER_PART, restore_deliveries
 from casemart.sources.landing import LandingFolder
 from casemart.sources.warehouse import Warehouse
 from casemart.streaming import loads, views
 from casemart.streaming.runtime import deliver, replay
 
 
-def file_arrival_stream(spark: SparkSession, warehouse_dir: str, instalments: int = 3) -> DataFrame:
+def file_arrival_stream(
+    spark: SparkSession,
+    warehouse_dir: str,
+    instalments: int = 3,
+    lines_per_part: int = LINES_PER_PART,
+) -> DataFrame:
     """Let the deliveries arrive in a watched folder; return each date's rows in every layer."""
     source = Warehouse(spark, warehouse_dir)
-    sandbox, waiting = source.sandbox(), restore_deliveries(source).entries()
+    sandbox, waiting = source.sandbox(), restore_deliveries(source, lines_per_part).entries()
 
     def watch(inbox: str, checkpoint: str) -> StreamingQuery:
         return loads.watch_landing(sandbox, LandingFolder(spark, inbox), checkpoint)
@@ -98,8 +104,10 @@ def stream_fact_upsert(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     replay(source.read(STAGED_FACTS), STAGED_FACTS, partial(loads.apply_corrections, sandbox))
     delivered = sandbox.read(loads.DELIVERED_FACTS)
     corrected = delivered.groupBy(*FACT_KEYS).agg(F.max("staged_at").alias("staged_at"))
-    now = sandbox.read(FACTS).select(*FACT_KEYS, F.lit(1).alias("records"), *COUNTS)
-    before = source.read(FACTS).select(*FACT_KEYS, F.col("confirmed").alias("previous_confirmed"))
+    dates = batch_sizes(delivered, "date_key")
+    now, before = (warehouse.table(FACTS).read(dates) for warehouse in (sandbox, source))
+    now = now.select(*FACT_KEYS, F.lit(1).alias("records"), *COUNTS)
+    before = before.select(*FACT_KEYS, F.col("confirmed").alias("previous_confirmed"))
     both = join_on(union_all([now, before]), corrected, FACT_KEYS)
     return both.groupBy(*corrected.columns).agg(
         *star.sums("records", *COUNTS, "previous_confirmed")

@@ -12,6 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from casemart.schemas import TableSpec
 from casemart.session import changed_settings, scratch_folder, temporary_scratch
 from casemart.sources.storage import Entry, Storage
+from casemart.sources.table import MicroBatchId
+
+# Without a greater age, Spark skips a file that was modified a week before the newest one.
+EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "365000d"}
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,7 +27,7 @@ def read_inbox(
 ) -> DataFrame:
     """The Parquet files that arrive under a folder, as a stream with a table's declared schema."""
     reader = spark.readStream.schema(spec.ddl).option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    return reader.options(**EVERY_FILE).parquet(folder)
 
 
 def start(
@@ -45,7 +49,7 @@ def start(
     def handle_batch(rows: DataFrame, number: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with temporary_scratch(spark):
-            handle(rows, f"{query_id}-{number}")
+            handle(rows, MicroBatchId(query_id, number))
 
     writer = stream.writeStream.foreachBatch(handle_batch).outputMode(output_mode)
     if poll_seconds is None:

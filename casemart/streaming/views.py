@@ -119,10 +119,6 @@ def maintain_current_figures(
 
     def upsert(changed: DataFrame, _load_id: str) -> None:
         bucket = F.pmod(F.xxhash64("combined_key"), LABEL_BUCKETS)
-        changed = materialize(changed.withColumn("bucket", bucket))
-        table.merge(
-            lambda stored: stored.join(changed, "combined_key", "left_anti").unionByName(changed),
-            batch_sizes(changed, "bucket"),
-        )
+        table.upsert(materialize(changed.withColumn("bucket", bucket)), ["combined_key"])
 
     return start(newest, upsert, checkpoint, poll_seconds, output_mode="update")

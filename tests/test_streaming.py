@@ -1,6 +1,7 @@
 """Streams that fail after writing a micro-batch and so have to repeat it."""
 
 import os
+import time
 from datetime import date, datetime
 from pathlib import Path
 
@@ -50,7 +51,10 @@ def with_a_failure(monkeypatch):
 
 @pytest.fixture
 def feed(spark, warehouse, tmp_path, with_a_failure):
-    """Send instalments of rows through a job, repeating each of them."""
+    """Send instalments of rows through a job, repeating each of them.
+
+    Each file claims to be a month older than the one before it.
+    """
 
     def send(job, spec, *instalments):
         inbox, checkpoint = tmp_path / "inbox", str(tmp_path / "checkpoint")
@@ -58,6 +62,8 @@ def feed(spark, warehouse, tmp_path, with_a_failure):
         stream = runtime.read_inbox(spark, str(inbox), spec)
         for number, rows in enumerate(instalments):
             write_flat(inbox, spec, rows, name=f"part-{number}")
+            modified = time.time() - number * 31 * 86_400
+            os.utime(inbox / f"part-{number}.parquet", (modified, modified))
             with_a_failure(lambda: job(warehouse, stream, checkpoint))
 
     return send
@@ -104,8 +110,11 @@ def test_a_polling_stream_picks_up_rows_as_they_come(spark, warehouse, tmp_path)
 
 
 def test_cleaning_keeps_repeated_rows_but_adds_none(warehouse, feed):
-    feed(loads.cleanse_reports, BRONZE, [report(), report(deaths=-1)], [report()])
+    too_long = report(province_state="P" + "p" * 255)
+    feed(loads.cleanse_reports, BRONZE, [report(), report(deaths=-1)], [report(), too_long])
     assert warehouse.read(SILVER).count() == 2
+    assert column(warehouse.read(loads.UNFIT_REPORTS), "province_state") == ["P" + "p" * 255]
+    assert len(list(Path(warehouse.table(SILVER).path).glob("_loads/[!.]*"))) == 1
 
 
 def test_the_star_keeps_earlier_facts_of_the_same_date(warehouse, feed):
