@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.errors import ConstraintError
-from casemart.functions.dates import date_key_of
+from casemart.functions.dates import date_key_of, date_literal
 from casemart.operators.batches import batch_sizes
 from casemart.operators.constraints import has_null, is_too_long
 from casemart.operators.joins import join_on
@@ -31,7 +31,7 @@ from casemart.schemas import (
     TableSpec,
     fields_of,
 )
-from casemart.session import local_frame, materialize_counting, run_together
+from casemart.session import local_frame, materialize, materialize_counting, run_together
 from casemart.sources.warehouse import Warehouse
 
 NAME_WIDTHS = {name: REGION_DIM.widths[name] for name in REGION_NAMES}
@@ -64,7 +64,7 @@ class NewRegions:
 
 def extend_dates(warehouse: Warehouse, reports: DataFrame) -> DataFrame:
     """Add the batch dates that the date dimension lacks and return their rows, one per day."""
-    table = warehouse.table(DATE_DIM)
+    table = warehouse.target(DATE_DIM)
     days = dimensions.new_dates(reports, table.read()).collect()
     added = local_frame(warehouse.spark, days, DATE_DIM.ddl)
     if days:
@@ -77,12 +77,12 @@ def extend_regions(warehouse: Warehouse, reports: DataFrame) -> NewRegions:
 
     Those whose names are too long for it are listed in the table ``overlong_regions`` instead.
     """
-    table = warehouse.table(REGION_DIM)
+    table = warehouse.target(REGION_DIM)
     stored, too_long = table.read(), is_too_long(NAME_WIDTHS)
     keyed = dimensions.assign_keys(dimensions.unknown_regions(reports, stored), stored)
     unknown, left_out = materialize_counting(keyed, too_long)
     if left_out:
-        listing = warehouse.table(OVERLONG_REGIONS)
+        listing = warehouse.target(OVERLONG_REGIONS)
         overlong = unknown.where(too_long).select(OVERLONG_REGIONS.columns)
         listing.append(join_on(overlong, listing.read(), REGION_NAMES, "left_anti"))
     storable = unknown.where(~too_long)
@@ -92,19 +92,22 @@ def extend_regions(warehouse: Warehouse, reports: DataFrame) -> NewRegions:
     return NewRegions(added, per_date, left_out)
 
 
-def checked_facts(warehouse: Warehouse, reports: DataFrame) -> DataFrame:
+def checked_facts(
+    warehouse: Warehouse, reports: DataFrame, summary: DataFrame | None = None
+) -> DataFrame:
     """The facts of silver rows, once it is certain that both of their keys are stored.
 
     Regions are looked up once per distinct pair. The rows then join that result, which is only as
-    large as the batch needs it to be.
+    large as the batch needs it to be. A ``summary`` with their dates and names spares two scans.
     """
-    pairs = reports.select(*REGION_NAMES).distinct()
-    keyed = dimensions.with_region_key(pairs, warehouse.read(REGION_DIM))
+    summary = reports if summary is None else summary
+    regions, dates = (warehouse.target(spec).read() for spec in (REGION_DIM, DATE_DIM))
+    keyed = dimensions.with_region_key(summary.select(*REGION_NAMES).distinct(), regions)
     (keys, unknown_regions), unknown_dates = run_together(
         warehouse.spark,
         [
             lambda: materialize_counting(keyed, F.isnull("region_key")),
-            lambda: dimensions.new_dates(reports, warehouse.read(DATE_DIM)).count(),
+            lambda: len(dimensions.new_dates(summary, dates).collect()),
         ],
     )
     if unknown_regions or unknown_dates:
@@ -119,33 +122,33 @@ def is_unfit() -> Column:
     return has_null(SILVER.required) | is_too_long(NAME_WIDTHS)
 
 
-def validate_batches(warehouse: Warehouse, dates: Collection[date] | None) -> list[LoadReport]:
-    """Refuse each batch that has an unfit row; a date without rows has failed."""
-    batches = warehouse.table(SILVER).read(dates).where(F.col(BATCH_DATE).isNotNull())
-    counted = batches.groupBy(BATCH_DATE).agg(F.count("*"), F.count_if(is_unfit()))
-    reports = {day: LoadReport(day, 0, FAILED) for day in dates or ()}
-    for day, rows, violations in counted.collect():
-        reports[day] = LoadReport(day, rows, REFUSED if violations else SUCCESS)
-    return [reports[day] for day in sorted(reports)]
-
-
 def load_dimensions(
     warehouse: Warehouse, dates: Collection[date] | None = None
-) -> list[LoadReport]:
-    """The first half of a load: validate the batches and add the sound ones' dates and regions."""
-    reports = validate_batches(warehouse, dates)
+) -> tuple[list[LoadReport], DataFrame]:
+    """The first half of a load: validate the batches and add the sound ones' dates and regions.
+
+    A batch with an unfit row is refused, and a date without rows has failed. Silver is scanned
+    once, for a summary per date and region, of which the sound batches' part is returned too.
+    """
+    batches = warehouse.table(SILVER).read(dates).dropna(subset=BATCH_DATE)
+    figures = F.count("*").alias("rows"), F.count_if(is_unfit()).alias("unfit")
+    summary = materialize(batches.groupBy(BATCH_DATE, *REGION_NAMES).agg(*figures))
+    by_date = {day: LoadReport(day, 0, FAILED) for day in dates or ()}
+    for day, rows, unfit in summary.groupBy(BATCH_DATE).sum("rows", "unfit").collect():
+        by_date[day] = LoadReport(day, rows, REFUSED if unfit else SUCCESS)
+    reports = [by_date[day] for day in sorted(by_date)]
     sound = _sound_dates(reports)
+    summary = summary.where(F.col(BATCH_DATE).isin(*map(date_literal, sound)))
     if not sound:
-        return reports
-    days = local_frame(warehouse.spark, [(day,) for day in sound], f"{BATCH_DATE} date")
+        return reports, summary
     added_dates, regions = run_together(
         warehouse.spark,
         [
-            lambda: {row.full_date for row in extend_dates(warehouse, days).collect()},
-            lambda: extend_regions(warehouse, warehouse.table(SILVER).read(sound)),
+            lambda: {row.full_date for row in extend_dates(warehouse, summary).collect()},
+            lambda: extend_regions(warehouse, summary),
         ],
     )
-    return [
+    counted = [
         replace(
             report,
             date_dim_records=int(report.batch_date in added_dates),
@@ -153,15 +156,16 @@ def load_dimensions(
         )
         for report in reports
     ]
+    return counted, summary
 
 
 def load_batches(warehouse: Warehouse, dates: Collection[date] | None = None) -> list[LoadReport]:
     """Load the silver batches of some dates, or all: dimensions first, then the dates' facts."""
-    reports = load_dimensions(warehouse, dates)
+    reports, summary = load_dimensions(warehouse, dates)
     sound = _sound_dates(reports)
     if not sound:
         return reports
-    facts = checked_facts(warehouse, warehouse.table(SILVER).read(sound))
+    facts = checked_facts(warehouse, warehouse.table(SILVER).read(sound), summary)
     table = warehouse.table(FACTS)
     table.replace(facts, regroup=len(sound) > 1)
     stored = batch_sizes(table.read([date_key_of(day) for day in sound]), "date_key")

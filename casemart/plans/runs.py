@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casemart.errors import EmptyInputError
 from casemart.plans import bronze, gold, silver
 from casemart.plans.status import FAILED, REFUSED, SUCCESS
-from casemart.schemas import BRONZE, DATE_DIM, FACTS, REGION_DIM, SILVER, TableSpec, fields_of
+from casemart.schemas import DATE_DIM, FACTS, REGION_DIM, SILVER, TableSpec, fields_of
 from casemart.session import local_frame
 from casemart.sources.landing import Delivery, LandingFolder
 from casemart.sources.warehouse import Warehouse
@@ -126,16 +126,17 @@ def as_frame(spark: SparkSession, reports: Sequence[RunReport]) -> DataFrame:
 def rebuild_star(warehouse: Warehouse) -> RebuildReport:
     """Discard silver and gold and build them again from all of bronze.
 
-    Dates that bronze no longer holds are lost, and if it holds none the rebuild is refused. Facts
-    go first, so that no stored fact ever lacks its dimension rows.
+    Dates that bronze no longer holds are lost. Bronze is checked before anything is discarded, and
+    a rebuild that would leave no batch in place of stored ones is refused. Facts go first, so that
+    no stored fact ever lacks its dimension rows.
     """
-    has_rows = any(not warehouse.read(spec).isEmpty() for spec in (SILVER, FACTS))
-    if has_rows and warehouse.table(BRONZE).newest_partition() is None:
-        raise EmptyInputError("bronze holds no batch to rebuild the later layers from")
+    cleansed = silver.check_batches(warehouse)
+    has_rows = (not warehouse.target(spec).read().isEmpty() for spec in (SILVER, FACTS))
+    if not any(report.status == SUCCESS for report in cleansed) and any(has_rows):
+        raise EmptyInputError("bronze holds no clean batch to rebuild the later layers from")
     for spec in (FACTS, REGION_DIM, DATE_DIM, SILVER):
         warehouse.table(spec).truncate()
-    cleansed = silver.cleanse_batches(warehouse)
-    loaded = gold.load_batches(warehouse)
+    loaded = gold.load_batches(warehouse, silver.store_batches(warehouse, cleansed))
     return RebuildReport(
         rows_written={
             SILVER.name: sum(report.rows_kept for report in cleansed),
@@ -144,7 +145,7 @@ def rebuild_star(warehouse: Warehouse) -> RebuildReport:
             FACTS.name: sum(report.fact_records for report in loaded),
         },
         empty_batches=[report.batch_date for report in cleansed if report.status == FAILED],
-        refused_batches=[report.batch_date for report in loaded if report.status == REFUSED],
+        refused_batches=sorted(r.batch_date for r in (*cleansed, *loaded) if r.status == REFUSED),
     )
 
 

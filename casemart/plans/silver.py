@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.errors import ConstraintError
+from casemart.functions.text import title_case
+from casemart.functions.values import any_of
 from casemart.operators.cleanse import CleaningRules
 from casemart.operators.constraints import has_null
-from casemart.operators.joins import union_all
-from casemart.plans.status import FAILED, SUCCESS
-from casemart.schemas import BATCH_DATE, BRONZE, MEASURES, SILVER, TableSpec, fields_of
+from casemart.plans.status import FAILED, REFUSED, SUCCESS
+from casemart.schemas import (
+    BATCH_DATE,
+    BRONZE,
+    MEASURES,
+    SILVER,
+    TableSpec,
+    fields_of,
+    unconstrained,
+)
 from casemart.sources.warehouse import Warehouse
 
 REPORT_RULES = CleaningRules(
@@ -27,14 +36,17 @@ REPORT_RULES = CleaningRules(
 
 REJECTED_REPORTS = TableSpec(
     "rejected_reports",
-    (*BRONZE.fields, *fields_of("string", "rule", "failed_column", required=True)),
+    (*unconstrained(BRONZE), *fields_of("string", "rule", "failed_column", required=True)),
     partition_by=BATCH_DATE,
 )
 
 
 @dataclass(frozen=True)
 class CleanseReport:
-    """What cleaning left of a batch. A batch without a clean row has failed."""
+    """What cleaning left of a batch. A batch without a clean row has failed.
+
+    One with a clean name that is too long for silver is refused.
+    """
 
     batch_date: date | None
     rows_read: int
@@ -47,18 +59,38 @@ class CleanseReport:
         return cls(batch_date, read, kept, read - kept, SUCCESS if kept else FAILED)
 
 
-def check_batches(raw: DataFrame, clean: DataFrame) -> dict[date, CleanseReport]:
-    """Count each batch before and after cleaning; fail if a clean row lacks a required value."""
-    read = raw.select(BATCH_DATE, F.lit(True).alias("read")).dropna()
-    kept = clean.select(BATCH_DATE, has_null(SILVER.required).alias("incomplete"))
-    figures = F.count("read"), F.count("incomplete"), F.count_if("incomplete")
-    counted = union_all([read, kept]).groupBy(BATCH_DATE).agg(*figures)
-    reports = {}
-    for day, rows_read, rows_kept, incomplete in counted.collect():
+def check_batches(
+    warehouse: Warehouse,
+    dates: Collection[date] | None = None,
+    rules: CleaningRules = REPORT_RULES,
+) -> list[CleanseReport]:
+    """What cleaning will leave of some bronze batches, or all, counted in one scan.
+
+    Nothing is written. It fails if a clean row would lack a required value.
+    """
+    raw = warehouse.table(BRONZE).read(dates).dropna(subset=BATCH_DATE)
+    kept = rules.keeps(raw)
+    tests = (kept, kept & has_null(SILVER.required), kept & _outgrows_silver())
+    counted = raw.groupBy(BATCH_DATE).agg(F.count("*"), *map(F.count_if, tests))
+    reports = {day: CleanseReport.of(day, 0, 0) for day in dates or ()}
+    for day, rows_read, rows_kept, incomplete, too_long in counted.collect():
         if incomplete:
             raise ConstraintError(f"{incomplete} clean rows of {day} lack a required value")
-        reports[day] = CleanseReport.of(day, rows_read, rows_kept)
-    return reports
+        report = CleanseReport.of(day, rows_read, rows_kept)
+        reports[day] = replace(report, status=REFUSED) if too_long else report
+    return [reports[day] for day in sorted(reports)]
+
+
+def store_batches(
+    warehouse: Warehouse, checked: Sequence[CleanseReport], rules: CleaningRules = REPORT_RULES
+) -> list[date]:
+    """Clean the batches that passed their check into silver, and return their dates."""
+    bronze = warehouse.table(BRONZE)
+    sound = [report.batch_date for report in checked if report.status == SUCCESS]
+    if sound:
+        dates_are_mixed = len(sound) > 1 and not bronze.is_partitioned()
+        warehouse.table(SILVER).replace(rules.apply(bronze.read(sound)), regroup=dates_are_mixed)
+    return sound
 
 
 def cleanse_batches(
@@ -68,16 +100,11 @@ def cleanse_batches(
 ) -> list[CleanseReport]:
     """Clean the bronze batches of some dates, or all, and replace those dates in silver.
 
-    A batch without a clean row leaves its date as it was.
+    A batch that fails or is refused leaves its date as it was.
     """
-    bronze = warehouse.table(BRONZE)
-    raw = bronze.read(dates)
-    clean = rules.apply(raw)
-    reports = {day: CleanseReport.of(day, 0, 0) for day in dates or ()} | check_batches(raw, clean)
-    if any(report.rows_kept for report in reports.values()):
-        dates_are_mixed = len(reports) > 1 and not bronze.is_partitioned()
-        warehouse.table(SILVER).replace(clean, regroup=dates_are_mixed)
-    return [reports[day] for day in sorted(reports)]
+    reports = check_batches(warehouse, dates, rules)
+    store_batches(warehouse, reports, rules)
+    return reports
 
 
 def cleanse_batch(warehouse: Warehouse, batch_date: date | None = None) -> CleanseReport:
@@ -99,7 +126,12 @@ def rejections(reports: DataFrame) -> DataFrame:
 def record_rejections(warehouse: Warehouse, dates: Collection[date] | None = None) -> int:
     """Store the rejected rows of some bronze batches, or all, and return their number."""
     rejected = rejections(warehouse.table(BRONZE).read(dates))
-    table = warehouse.table(REJECTED_REPORTS)
-    if dates is None:
-        return table.overwrite(rejected)
-    return sum(table.restate(rejected, dates).values())
+    return warehouse.table(REJECTED_REPORTS).refresh(rejected, dates)
+
+
+def _outgrows_silver() -> Column:
+    """Whether a cleaned name is too long. Title case at most triples one, so few need a look."""
+    return any_of(
+        (F.length(name) * 3 > width) & (F.length(title_case(F.col(name))) > width)
+        for name, width in SILVER.widths.items()
+    )
