@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
-from casemart.functions.dates import date_key_of
-from casemart.plans import locations, silver
+from casemart.plans import locations, runs, silver
 from casemart.reports import summaries
-from casemart.schemas import BRONZE
+from casemart.schemas import BRONZE, GOLD, LAYER_TABLES
+from casemart.session import run_together
+from casemart.sources.landing import LandingFolder
 from casemart.sources.warehouse import Warehouse
 
 
@@ -24,12 +26,30 @@ class RefreshReport:
 
 
 def refresh(warehouse: Warehouse, dates: Collection[date] | None = None) -> RefreshReport:
-    """Restate some dates, or all, in the derived tables and the history of locations."""
-    date_keys = None if dates is None else [date_key_of(day) for day in dates]
-    locations.update_history(warehouse, warehouse.table(BRONZE).read(dates))
-    return RefreshReport(
-        rejected_reports=silver.record_rejections(warehouse, dates),
-        deduplicated_reports=locations.store_deduplicated(warehouse, dates),
-        country_daily_totals=summaries.store_country_totals(warehouse, date_keys),
-        country_coverage=summaries.store_coverage(warehouse, date_keys),
+    """Restate some dates, or all, in the derived tables and the history of locations.
+
+    Only those dates of bronze and the facts are read, and what they replaced leaves no trace: each
+    table ends up as a build from scratch would leave it.
+    """
+    warehouse.require([BRONZE, *GOLD])
+    steps = (
+        silver.record_rejections,
+        locations.store_deduplicated,
+        summaries.store_country_totals,
+        summaries.store_coverage,
+        locations.restate_history,
     )
+    *written, _ = run_together(warehouse.spark, [partial(step, warehouse, dates) for step in steps])
+    return RefreshReport(*written)
+
+
+def correct_day(
+    warehouse: Warehouse, landing: LandingFolder, day: date
+) -> tuple[runs.RunReport, RefreshReport]:
+    """Load a day's corrected file into the stored layers, then restate that day.
+
+    Nothing is written if a layer is absent or the file is missing or refused. Both halves replace
+    what they find, so a correction that stopped anywhere can be run again.
+    """
+    warehouse.require(LAYER_TABLES)
+    return runs.run_day(warehouse, landing, day), refresh(warehouse, [day])

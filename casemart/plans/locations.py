@@ -13,7 +13,8 @@ from casemart.functions.values import nan_as_null
 from casemart.operators.batches import batch_sizes
 from casemart.operators.constraints import has_null
 from casemart.operators.ranking import greatest_rows
-from casemart.schemas import BATCH_DATE, BRONZE, COUNTS, Field, TableSpec
+from casemart.schemas import BATCH_DATE, BRONZE, COUNTS, Field, TableSpec, unconstrained
+from casemart.session import materialize
 from casemart.sources.warehouse import Warehouse
 
 LABEL = "combined_key"
@@ -27,7 +28,7 @@ def _bronze_fields(names: Sequence[str]) -> tuple[Field, ...]:
 
 DEDUPLICATED_REPORTS = TableSpec(
     "deduplicated_reports",
-    (*BRONZE.fields, Field("copies", "bigint", required=True)),
+    (*unconstrained(BRONZE), Field("copies", "bigint", required=True)),
     partition_by=BATCH_DATE,
 )
 
@@ -63,7 +64,7 @@ def deduplicate(reports: DataFrame) -> DataFrame:
 def store_deduplicated(warehouse: Warehouse, dates: Collection[date] | None = None) -> int:
     """Write some bronze batches, or all, without their double loads and same-day re-reports."""
     kept = deduplicate(warehouse.table(BRONZE).read(dates))
-    return warehouse.table(DEDUPLICATED_REPORTS).replace(kept)
+    return warehouse.table(DEDUPLICATED_REPORTS).refresh(kept, dates)
 
 
 def daily_sightings(reports: DataFrame) -> DataFrame:
@@ -91,20 +92,33 @@ def versions(sightings: DataFrame) -> DataFrame:
 def update_history(warehouse: Warehouse, reports: DataFrame) -> None:
     """Merge bronze batches, in any order, into the stored history of locations.
 
-    A late batch can split a version, so the daily sightings are stored too. Versions that began
-    before the earliest new date stand in for all older sightings, which are not read.
+    A late batch can split a version, so the daily sightings are stored too.
     """
     dates = batch_sizes(reports).keys() - {None}
-    if not dates:
-        return
-    sightings = warehouse.table(LOCATION_SIGHTINGS)
-    new = reports.select(LOCATION_SIGHTINGS.columns)
-    sightings.merge(lambda stored: daily_sightings(stored.unionByName(new)), dates)
-    is_affected = F.col(BATCH_DATE) >= date_literal(min(dates))
+    if dates:
+        new = reports.select(LOCATION_SIGHTINGS.columns)
+        sightings = warehouse.table(LOCATION_SIGHTINGS)
+        sightings.merge(lambda stored: daily_sightings(stored.unionByName(new)), dates)
+        _renew_versions(warehouse, min(dates))
+
+
+def restate_history(warehouse: Warehouse, dates: Collection[date] | None = None) -> None:
+    """Make the history show what bronze now holds for some dates, or all, and nothing older."""
+    seen = materialize(daily_sightings(warehouse.table(BRONZE).read(dates)))
+    warehouse.table(LOCATION_SIGHTINGS).refresh(seen, dates)
+    if dates is None:
+        warehouse.table(LOCATION_HISTORY).overwrite(versions(seen))
+    elif dates:
+        _renew_versions(warehouse, min(dates))
+
+
+def _renew_versions(warehouse: Warehouse, since: date) -> None:
+    """Versions that began before a date stand in for all older sightings, which are not read."""
+    is_affected = F.col(BATCH_DATE) >= date_literal(since)
+    affected = warehouse.target(LOCATION_SIGHTINGS).read().where(is_affected)
 
     def combine(history: DataFrame) -> DataFrame:
         starts = history.select(LABEL, *TRACKED, F.col("valid_from").alias(BATCH_DATE))
-        affected = sightings.read().where(is_affected).select(starts.columns)
-        return versions(starts.where(~is_affected).unionByName(affected))
+        return versions(starts.where(~is_affected).unionByName(affected.select(starts.columns)))
 
     warehouse.table(LOCATION_HISTORY).merge(combine)

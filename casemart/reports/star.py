@@ -39,8 +39,9 @@ def date_summary(facts: DataFrame) -> DataFrame:
 
 
 def with_regions(facts: DataFrame, regions: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the columns of the region dimension."""
-    return join_on(facts, regions, ["region_key"], how)
+    """Add the columns of the region dimension, whose keys are never null."""
+    keyed = facts.where(F.isnotnull("region_key")) if how == "inner" else facts
+    return join_on(keyed, regions, ["region_key"], how)
 
 
 def with_dates(facts: DataFrame, dates: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casemart.functions.dates import date_key_of
 from casemart.operators.profiling import SKETCH_BITS
 from casemart.reports import star
 from casemart.schemas import COUNTS, DATE_DIM, FACTS, REGION_DIM, Field, TableSpec, fields_of
@@ -35,23 +37,23 @@ COUNTRY_COVERAGE = TableSpec(
 )
 
 
-def store_country_totals(warehouse: Warehouse, date_keys: Collection[int] | None = None) -> int:
+def store_country_totals(warehouse: Warehouse, dates: Collection[date] | None = None) -> int:
     """Write the dashboard totals of some dates, or all."""
-    facts = warehouse.table(FACTS).read(date_keys)
+    facts = _facts_of(warehouse, dates)
     totals = star.country_totals(facts, warehouse.read(REGION_DIM), warehouse.read(DATE_DIM))
-    return warehouse.table(COUNTRY_TOTALS).replace(star.with_shares(materialize(totals)))
+    return warehouse.table(COUNTRY_TOTALS).refresh(star.with_shares(materialize(totals)), dates)
 
 
-def store_coverage(warehouse: Warehouse, date_keys: Collection[int] | None = None) -> int:
+def store_coverage(warehouse: Warehouse, dates: Collection[date] | None = None) -> int:
     """Write, for some dates or all, each country's number of facts and a sketch of its regions."""
-    totals = star.region_date_totals(warehouse.table(FACTS).read(date_keys))
+    totals = star.region_date_totals(_facts_of(warehouse, dates))
     sketch = F.theta_sketch_agg(F.xxhash64("region_key"), SKETCH_BITS)
     summaries = (
         star.with_dimensions(totals, warehouse.read(REGION_DIM), warehouse.read(DATE_DIM))
         .groupBy("full_date", "country_region")
         .agg(*star.sums("records"), sketch.alias("region_sketch"))
     )
-    return warehouse.table(COUNTRY_COVERAGE).replace(summaries)
+    return warehouse.table(COUNTRY_COVERAGE).refresh(materialize(summaries), dates)
 
 
 def recent_coverage(summaries: DataFrame, days: int = 7) -> DataFrame:
@@ -67,3 +69,7 @@ def recent_coverage(summaries: DataFrame, days: int = 7) -> DataFrame:
         )
         .dropna(subset="records")
     )
+
+
+def _facts_of(warehouse: Warehouse, dates: Collection[date] | None) -> DataFrame:
+    return warehouse.table(FACTS).read(None if dates is None else list(map(date_key_of, dates)))

@@ -4,6 +4,7 @@ import hashlib
 from dataclasses import astuple, replace
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -25,6 +26,7 @@ from casemart.sources.table import Table
 from casemart.sources.warehouse import Warehouse
 from tests.builders import (
     DAY,
+    HEADER,
     calendar_day,
     column,
     contents,
@@ -50,6 +52,7 @@ def test_cleansing_takes_the_newest_batch_unless_told_otherwise(warehouse):
 
 
 def test_a_batch_without_clean_rows_fails_and_keeps_what_was_stored(warehouse):
+    store(warehouse, BRONZE, [])
     assert silver.cleanse_batch(warehouse).status == "failed"
     store(warehouse, SILVER, [report(confirmed=1)])
     store(warehouse, BRONZE, [report(deaths=None)])
@@ -177,6 +180,7 @@ def test_a_retry_after_a_stop_at_any_table_ends_in_the_same_tables(
 def test_a_rebuild_discards_what_the_later_layers_held(warehouse):
     store(warehouse, SILVER, [report(ingested_at=date(2020, 1, 1), country_region="Gone")])
     gold.load_batch(warehouse)
+    store(warehouse, BRONZE, [])
     with pytest.raises(EmptyInputError):
         runs.rebuild_star(warehouse)
     assert warehouse.read(FACTS).count() == 1
@@ -207,6 +211,57 @@ def test_refreshing_a_corrected_day_restates_only_that_day(spark, warehouse):
     assert column(warehouse.read(summaries.COUNTRY_TOTALS), "deaths") == [1, 7]
 
 
+def test_a_corrected_day_leaves_the_derived_tables_as_if_built_from_scratch(warehouse, landing):
+    tables = [
+        silver.REJECTED_REPORTS,
+        locations.DEDUPLICATED_REPORTS,
+        locations.LOCATION_HISTORY,
+        summaries.COUNTRY_TOTALS,
+        summaries.COUNTRY_COVERAGE,
+    ]
+    land(landing, "03-01-2025.csv", line(combined_key="A", lat=5.0))
+    mistaken = line(combined_key="A", lat=50.0), line(combined_key="Q", deaths=-1)
+    land(landing, "03-25-2025.csv", *mistaken)
+    with pytest.raises(FileNotFoundError, match="no table"):
+        derived.correct_day(warehouse, landing, DAY)
+    runs.backfill(warehouse, landing)
+    derived.refresh(warehouse)
+    assert warehouse.read(locations.LOCATION_HISTORY).count() == 3
+
+    land(landing, "03-25-2025.csv", line(combined_key="A", lat=5.0, country_region="Belm"))
+    derived.correct_day(warehouse, landing, DAY)
+    restated = contents(warehouse, tables)
+    assert column(warehouse.read(locations.LOCATION_HISTORY), "lat") == [5.0]
+    scratch = warehouse.sandbox(share=[BRONZE, *GOLD])
+    derived.refresh(scratch)
+    assert contents(scratch, tables) == restated
+
+
+def test_a_line_of_control_characters_is_loaded_like_any_other(warehouse, landing):
+    header, sound = (text.partition(",")[2] for text in (HEADER, line()))
+    land(landing, "03-25-2025.csv", sound, "\x1a", header=header)
+    result = runs.run_day(warehouse, landing, DAY)
+    assert (result.rows_read, result.verified_count, result.fact_records) == (2, 2, 1)
+
+
+def test_a_name_that_outgrows_silver_refuses_only_its_batch(warehouse):
+    store(warehouse, BRONZE, [report(province_state="ß" * 255), report(ingested_at=LATER)])
+    assert [result.status for result in silver.cleanse_batches(warehouse)] == ["refused", "success"]
+    assert column(warehouse.read(SILVER), "ingested_at") == [LATER]
+
+
+def test_a_rebuild_that_fails_its_checks_leaves_gold_as_it_was(star, monkeypatch):
+    before = contents(star, GOLD)
+    store(star, BRONZE, [report(country_region=None)])
+    with pytest.raises(EmptyInputError):
+        runs.rebuild_star(star)
+    lax = partial(silver.check_batches, rules=replace(silver.REPORT_RULES, required=()))
+    monkeypatch.setattr(silver, "check_batches", lax)
+    with pytest.raises(ConstraintError):
+        runs.rebuild_star(star)
+    assert contents(star, GOLD) == before
+
+
 @pytest.fixture
 def star(warehouse):
     store(warehouse, DATE_DIM, map(calendar_day, (EARLIER, DAY)))
