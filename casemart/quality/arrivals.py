@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.functions import csv_fields, dates
+from casemart.functions.text import strip
 from casemart.operators.joins import flag_matches
 from casemart.operators.reshape import aggregate_per_column
-from casemart.schemas import REPORT_COLUMNS
+from casemart.schemas import REPORT_COLUMNS, Field
 from casemart.sources import deliveries
 
 
@@ -37,28 +38,26 @@ def recover_dates(
     return read.select("file_id", "file_name", "reading.*", normalized)
 
 
+def delivered_range(files: DataFrame) -> tuple[date | None, date | None]:
+    """The first and last day of the well-named deliveries."""
+    day = dates.file_date(F.col("file_name"))
+    return tuple(files.agg(F.min(day), F.max(day)).first())
+
+
 def arrival_calendar(
-    files: DataFrame, stored_dates: DataFrame, first: date | None = None, last: date | None = None
+    files: DataFrame, stored_dates: DataFrame, first: date | None, last: date | None
 ) -> DataFrame:
     """For each day of a range, whether its file arrived, its rows are stored or it is missing.
 
-    The range defaults to that of the well-named deliveries. ``stored_dates`` holds date keys.
+    ``stored_dates`` holds date keys. A range that lacks an end has no days.
     """
     day = F.col("report_date")
-    arrivals = (
-        files.groupBy(dates.file_date(F.col("file_name")).alias("report_date"))
-        .agg(F.count("*").alias("deliveries"), F.min("arrived_at").alias("first_arrival"))
-        .dropna(subset="report_date")
+    arrivals = files.groupBy(dates.file_date(F.col("file_name")).alias("report_date")).agg(
+        F.count("*").alias("deliveries"), F.min("arrived_at").alias("first_arrival")
     )
-    ends = arrivals.agg(
-        F.coalesce(dates.date_literal(first), F.min(day)).alias("first"),
-        F.coalesce(dates.date_literal(last), F.max(day)).alias("last"),
-    )
-    offsets = F.sequence(F.lit(0), F.datediff("last", "first"))
     days = (
-        ends.where("first <= last")
-        .withColumn("offset", F.explode(offsets))
-        .select(F.date_add("first", "offset").alias("report_date"))
+        files.sparkSession.range((last - first).days + 1 if first and last else 0)
+        .select(F.date_add(dates.date_literal(first), F.col("id").cast("int")).alias("report_date"))
         .withColumn("date_key", dates.date_key(day))
     )
     known = flag_matches(days, stored_dates, ["date_key"], "is_stored")
@@ -107,3 +106,71 @@ def count_misfits(files: DataFrame, lines: DataFrame) -> DataFrame:
         REPORT_COLUMNS,
         lambda name: {"checked": F.count(name), "violations": F.count_if(~F.col(name))},
     )
+
+
+def column_changes(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """How each column of each day's current file differs from the day before it that has one.
+
+    Files count if their header can be split, whether or not its names are known. A column's
+    ``change`` is the first that applies of added, removed, retyped, moved and same.
+    """
+    header = F.col("header_line")
+    fields = csv_fields.split_fields(header)
+    used = (
+        deliveries.current_deliveries(files)
+        .withColumn("batch_date", dates.file_date(F.col("file_name")))
+        .dropna(subset="batch_date")
+        .where(~csv_fields.is_blank(header) & ~csv_fields.has_broken_quoting(header, fields))
+        .select("file_id", "batch_date", fields.alias("names"))
+    )
+    # There is one row per day, so a single task can put them in order.
+    next_date = F.lead("batch_date").over(Window.orderBy("batch_date"))
+    name = F.lower(strip(F.expr(csv_fields.unquote("col")))).alias("column_name")
+    columns = (
+        used.withColumn("next_date", next_date)
+        .select("*", F.posexplode("names"))
+        .groupBy("file_id", "batch_date", "next_date", name)
+        .agg(F.min("pos").alias("pos"))
+        .join(_value_kinds(used, lines), ["file_id", "pos"], "left")
+        .withColumn("state", F.expr("struct(pos + 1 AS position, ifnull(kind, 'empty') AS kind)"))
+    )
+    roles = "stack(2, batch_date, state, NULL, next_date, NULL, state) AS (day, now, before)"
+    compared = (
+        columns.selectExpr("column_name", roles)
+        .dropna(subset="day")
+        .groupBy(F.col("day").alias("batch_date"), "column_name")
+        .agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    )
+    change = (
+        F.when(F.isnull("before"), "added")
+        .when(F.isnull("now"), "removed")
+        .when(F.col("now.kind") != F.col("before.kind"), "retyped")
+        .when(F.col("now.position") != F.col("before.position"), "moved")
+        .otherwise("same")
+    )
+    previous = (F.col(f"before.{part}").alias(f"previous_{part}") for part in ("position", "kind"))
+    return compared.select("batch_date", "column_name", "now.*", *previous, change.alias("change"))
+
+
+def _value_kinds(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per file and ``pos`` with values, the narrowest ``kind`` that describes them all."""
+    line, fields = F.col("line_text"), F.col("fields")
+    is_sound = ~csv_fields.has_broken_quoting(line, fields) & (F.size(fields) <= F.col("width"))
+    values = (
+        lines.where(~csv_fields.is_blank(line))
+        .join(files.select("file_id", F.size("names").alias("width")), "file_id")
+        .withColumn("fields", csv_fields.split_fields(line))
+        .select("file_id", F.posexplode(F.when(is_sound, fields)))
+        .withColumn("text", F.expr(csv_fields.unquote("col")))
+        .where(~F.col("text").isin(*csv_fields.NULL_TOKENS))
+    )
+    is_number, is_time = (
+        F.expr(csv_fields.fits(Field("text", sql_type))) for sql_type in ("double", "timestamp_ntz")
+    )
+    kind = (
+        F.when(F.bool_and(F.col("text").rlike(r"\A *+[+-]?[0-9]++ *+\z")), "integer")
+        .when(F.bool_and(is_number), "number")
+        .when(F.bool_and(is_time), "timestamp")
+        .otherwise("text")
+    )
+    return values.groupBy("file_id", "pos").agg(kind.alias("kind"))

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemart.functions.dates import LOOSE_DATE_PATTERNS
+from casemart.functions.dates import LOOSE_DATE_PATTERNS, date_key, date_literal
 from casemart.operators import constraints, profiling
 from casemart.operators.joins import union_all
 from casemart.plans.dimensions import calendar_rows
@@ -55,11 +55,23 @@ def normalize_dates(
 def expected_files(
     spark: SparkSession, warehouse_dir: str, first: date | None = None, last: date | None = None
 ) -> DataFrame:
-    """For each day of a range, whether its file arrived, how late, or whether it is missing."""
+    """For each day of a range, whether its file arrived, how late, or whether it is missing.
+
+    The range defaults to that of the well-named deliveries. Only its days are read in the layers.
+    """
     read = Warehouse(spark, warehouse_dir).read
-    stored = [calendar_rows(read(BRONZE)), calendar_rows(read(SILVER)), read(FACTS)]
-    stored_dates = union_all(rows.select("date_key") for rows in stored)
-    return arrivals.arrival_calendar(read(LANDING_FILES), stored_dates, first, last)
+    earliest, latest = arrivals.delivered_range(read(LANDING_FILES))
+    first, last = first or earliest, last or latest
+    ends = date_literal(first), date_literal(last)
+    reports = (read(spec).where(F.col(BATCH_DATE).between(*ends)) for spec in (BRONZE, SILVER))
+    facts = read(FACTS).where(F.col("date_key").between(*map(date_key, ends)))
+    stored = union_all(rows.select("date_key") for rows in (*map(calendar_rows, reports), facts))
+    return arrivals.arrival_calendar(read(LANDING_FILES), stored, first, last)
+
+
+def schema_evolution(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """How the daily files' columns appear, vanish, move and change type from day to day."""
+    return arrivals.column_changes(*read_tables(spark, warehouse_dir, LANDING_FILES, LANDING_LINES))
 
 
 def redelivery_diff(spark: SparkSession, warehouse_dir: str) -> DataFrame:

@@ -3,9 +3,16 @@
 from __future__ import annotations
 
 from casemart.functions import sql
+from casemart.functions.csv_fields import NULL_TOKENS
 from casemart.plans.sql import IS_CLEAN
-from casemart.schemas import BRONZE, MEASURES, REPORT_FIELDS
-from casemart.sources.sql import JUDGED_DELIVERIES, NAMED_FILES, typed_value
+from casemart.schemas import BRONZE, MEASURES, REPORT_FIELDS, Field
+from casemart.sources.sql import (
+    JUDGED_DELIVERIES,
+    NAMED_FILES,
+    is_quoted_well,
+    split_fields,
+    typed_value,
+)
 
 _DATE_KEY = sql.date_key("ingested_at")
 
@@ -282,3 +289,47 @@ ORDER BY ingested_at NULLS LAST, combined_key NULLS LAST,
     {", ".join(f"{name} NULLS LAST" for name in BRONZE.columns)}
 LIMIT 10
 """
+
+COLUMN_CHANGES = rf"""
+WITH {NAMED_FILES},
+used AS (
+    SELECT file_id, batch_date, row_number() OVER (ORDER BY batch_date) AS turn,
+        list_transform({split_fields("header_line")}, lambda n: lower({sql.strip("n")})) AS names
+    FROM named_files
+    WHERE recency = 1 AND batch_date IS NOT NULL AND {is_quoted_well("header_line")}
+        AND NOT regexp_full_match(header_line, '[ \t]*')
+),
+split AS (
+    SELECT turn, names, {split_fields("line_text")} AS fields
+    FROM landing_lines JOIN used USING (file_id)
+    WHERE {is_quoted_well("line_text")} AND NOT regexp_full_match(line_text, '[ \t]*')
+),
+cells AS (
+    SELECT turn, generate_subscripts(fields, 1) AS position, unnest(fields) AS cell
+    FROM split WHERE len(fields) <= len(names)
+),
+kinds AS (
+    SELECT turn, position,
+        CASE WHEN bool_and(regexp_full_match(cell, ' *[+-]?[0-9]+ *')) THEN 'integer'
+             WHEN count({typed_value(Field("cell", "double"))}) = count(*) THEN 'number'
+             WHEN count({typed_value(Field("cell", "timestamp_ntz"))}) = count(*) THEN 'timestamp'
+             ELSE 'text' END AS kind
+    FROM cells WHERE cell NOT IN {NULL_TOKENS} GROUP BY turn, position
+),
+listed AS (
+    SELECT DISTINCT turn, column_name, list_position(names, column_name) AS position
+    FROM (SELECT *, unnest(names) AS column_name FROM used)
+),
+described AS (
+    SELECT turn, column_name, position::INT AS position, coalesce(kind, 'empty') AS kind
+    FROM listed LEFT JOIN kinds USING (turn, position)
+),
+earlier(turn, column_name, previous_position, previous_kind) AS (
+    SELECT turn + 1, column_name, position, kind FROM described
+)
+SELECT batch_date, column_name, position, kind, previous_position, previous_kind,
+    CASE WHEN previous_kind IS NULL THEN 'added' WHEN kind IS NULL THEN 'removed'
+         WHEN kind <> previous_kind THEN 'retyped' WHEN position <> previous_position THEN 'moved'
+         ELSE 'same' END AS change
+FROM described FULL JOIN earlier USING (turn, column_name) JOIN used USING (turn)
+"""

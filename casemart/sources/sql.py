@@ -11,11 +11,11 @@ _NUMBER = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
 _TIME = "[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
-def _is_quoted_well(line: str) -> str:
+def is_quoted_well(line: str) -> str:
     return f"regexp_full_match({line}, '{_FIELD}(?:,{_FIELD})*')"
 
 
-def _fields(line: str) -> str:
+def split_fields(line: str) -> str:
     unquoted = """if(f[1] = '"', replace(f[2:-2], '""', '"'), f)"""
     quoted = f"regexp_extract_all(',' || {line}, ',({_FIELD})', 1)"
     return f"list_transform({quoted}, lambda f: {unquoted})"
@@ -62,13 +62,13 @@ JUDGED_DELIVERIES = rf"""
 {NAMED_FILES},
 headed_files AS (
     SELECT *,
-        list_transform({_fields("header_line")}, lambda n: lower({sql.strip("n")})) AS names,
-        {_is_quoted_well("header_line")} AND len(list_distinct(names)) = len(names)
+        list_transform({split_fields("header_line")}, lambda n: lower({sql.strip("n")})) AS names,
+        {is_quoted_well("header_line")} AND len(list_distinct(names)) = len(names)
             AND list_has_all({list(REPORT_COLUMNS)}, names) AS header_ok
     FROM named_files
 ),
 split_lines AS MATERIALIZED (
-    SELECT *, {_fields("line_text")} AS fields
+    SELECT *, {split_fields("line_text")} AS fields
     FROM landing_lines JOIN headed_files USING (file_id)
     WHERE NOT regexp_full_match(line_text, '[ \t]*')
 ),
@@ -76,7 +76,7 @@ line_texts AS MATERIALIZED (SELECT *, {_TEXTS} FROM split_lines),
 judged_lines AS MATERIALIZED (
     SELECT *,
         names[least({_MISFIT_PLACES})] AS misfit,
-        CASE WHEN NOT {_is_quoted_well("line_text")} THEN 'broken_quoting'
+        CASE WHEN NOT {is_quoted_well("line_text")} THEN 'broken_quoting'
              WHEN len(fields) > len(names) THEN 'surplus_fields'
              WHEN misfit IS NOT NULL THEN 'bad_value' END AS reason
     FROM line_texts

@@ -10,6 +10,7 @@ from casemart.operators.joins import with_group_totals
 from casemart.plans import dimensions
 from casemart.quality import queries as quality
 from casemart.reports import queries as reports
+from casemart.reports import star
 from casemart.schemas import BRONZE, FACTS
 from tests.builders import fact, report, store
 
@@ -59,6 +60,26 @@ def test_group_totals_split_a_hot_group(large_tables, skewed):
     assert "skew=true" in plan_of(sized)
 
 
+def test_the_star_join_splits_a_hot_region(large_tables, skewed):
+    facts = skewed.select("payload", F.col("country_region").alias("region_key"))
+    joined = star.with_regions(facts, facts.select("region_key").distinct())
+    assert len(joined.collect()) == 30_000
+    assert "skew=true" in plan_of(joined)
+
+
+def test_filters_reach_the_scans_of_large_tables(spark, stored_dir):
+    assert "IsNotNull(region_key)" in plan_of(reports.fact_region_join(spark, stored_dir))
+    plan = plan_of(quality.expected_files(spark, stored_dir))
+    assert plan.count("GreaterThanOrEqual(ingested_at") == 2
+    assert "GreaterThanOrEqual(date_key" in plan
+
+
+def test_a_sample_is_one_scan_and_no_shuffle(spark, stored_dir):
+    plan = plan_of(quality.sample_rows(spark, stored_dir))
+    assert plan.count("FileScan") == 1
+    assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
+
+
 def test_the_top_report_reads_one_date_and_only_its_columns(spark, stored_dir):
     plan = plan_of(reports.top_regions(spark, stored_dir))
     assert "EqualTo(date_key,20250325)" in plan and "TakeOrderedAndProject" in plan
