@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casemart.functions.dates import FILE_DATE_PATTERN
 from casemart.models import queries as model_queries
 from casemart.operators import queries as operator_queries
-from casemart.plans import bronze, corrections, derived, gold, regions, runs, silver
+from casemart.plans import bronze, corrections, derived, gold, publish, regions, runs, silver
 from casemart.plans import queries as plan_queries
 from casemart.plans.status import FAILED, REFUSED
 from casemart.quality import queries as quality_queries
@@ -30,7 +30,7 @@ from casemart.schemas import BRONZE, FACTS, LAYER_TABLES, SILVER, STAGED_FACTS,
 from casemart.session import build_session, clear_scratch
 from casemart.sources import catalog
 from casemart.sources import queries as source_queries
-from casemart.sources.database import URL_SETTING, Database
+from casemart.sources.database import URL_SETTING, Database, Keys
 from casemart.sources.landing import LandingFolder
 from casemart.sources.warehouse import Warehouse
 from casemart.streaming import loads, views
@@ -63,7 +63,10 @@ _VALUE_PARSERS = {
     "float": float,
     "str": str,
     "date": date.fromisoformat,
+    "bool": lambda text: bool(("false", "true").index(text.lower())),
     "Sequence[str]": str.split,
+    "Sequence[int]": lambda text: [int(part) for part in text.split()],
+    "Sequence[date]": lambda text: [date.fromisoformat(part) for part in text.split()],
 }
 
 
@@ -163,6 +166,12 @@ def refresh(warehouse: Warehouse, args: argparse.Namespace) -> list:
     return [derived.refresh(warehouse, args.date)]
 
 
+def correct(warehouse: Warehouse, args: argparse.Namespace) -> list:
+    """Load a day's corrected file and restate that day in the derived tables."""
+    loaded, restated = derived.correct_day(warehouse, _landing(warehouse, args), args.date)
+    return [*_recorded(warehouse, [loaded]), restated]
+
+
 def declare(warehouse: Warehouse, args: argparse.Namespace) -> list:
     """Declare the layers and their tables in the session's catalog."""
     catalog.declare_layers(warehouse, args.prefix)
@@ -171,12 +180,20 @@ def declare(warehouse: Warehouse, args: argparse.Namespace) -> list:
 
 def export(warehouse: Warehouse, args: argparse.Namespace) -> list:
     """Append a table to one of the same name in the session's relational database."""
-    url = warehouse.spark.conf.get(URL_SETTING, None)
-    if not url:
-        raise ValueError(f"set {URL_SETTING} to the JDBC address of the database")
-    database, spec = Database(warehouse.spark, url), _TABLES[args.table]
-    database.create_table(spec, args.schema, spec.name)
-    return [ExportReport(spec.name, database.append(warehouse.read(spec), args.schema, spec.name))]
+    database, spec = _database(warehouse), _TABLES[args.table]
+    rows = warehouse.read(spec)
+    database.create_table(spec, args.schema, spec.name, Keys(indexed=spec.partition_by))
+    return [ExportReport(spec.name, database.append(rows, args.schema, spec.name))]
+
+
+def publish_star(warehouse: Warehouse, args: argparse.Namespace) -> list:
+    """Bring the star in the session's relational database up to date, creating it if need be."""
+    return publish.publish_star(warehouse, _database(warehouse), args.schema)
+
+
+def database_sql(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Have the session's relational database answer a query."""
+    return _database(warehouse).read(args.text, args.split_on)
 
 
 def sql(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
@@ -236,10 +253,16 @@ def build_parser() -> argparse.ArgumentParser:
         command(correction).add_argument("load_id", help="names the delivery, so retries are safe")
     command(merge_regions)
     command(refresh).add_argument("--date", type=date.fromisoformat, action="append")
+    options = command(correct, reads_files=True)
+    options.add_argument("--date", type=date.fromisoformat, required=True)
     command(declare).add_argument("--prefix", default="", help="put before the schemas' names")
     options = command(export)
     options.add_argument("table", choices=_TABLES)
     options.add_argument("--schema", required=True, help="the schema in the database")
+    command(publish_star).add_argument("--schema", default="gold", help="in the database")
+    options = command(database_sql)
+    options.add_argument("text")
+    options.add_argument("--split-on", help="an indexed date or number column to read by ranges of")
     command(sql).add_argument("text")
     options = command(query)
     options.add_argument("name", choices=sorted(named_queries()))
@@ -282,6 +305,13 @@ def _landing(warehouse: Warehouse, args: argparse.Namespace) -> LandingFolder:
     return LandingFolder(warehouse.spark, args.landing, args.date_pattern)
 
 
+def _database(warehouse: Warehouse) -> Database:
+    url = warehouse.spark.conf.get(URL_SETTING, None)
+    if not url:
+        raise ValueError(f"set {URL_SETTING} to the JDBC address of the database")
+    return Database(warehouse.spark, url)
+
+
 def _recorded(warehouse: Warehouse, reports: list[runs.RunReport]) -> list[runs.RunReport]:
     runs.record_runs(warehouse, reports, load_id=uuid.uuid4().hex)
     return reports

@@ -7,6 +7,7 @@ sandbox, logs the job's report and returns what the job wrote.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import astuple
 from datetime import date
 
@@ -15,10 +16,22 @@ from pyspark.sql import functions as F
 
 from casemart.errors import RefusedFileError
 from casemart.functions.dates import FRIDAY, SATURDAY, SUNDAY, date_key_of, date_literal
-from casemart.operators.joins import flag_matches, join_on
-from casemart.plans import bronze, corrections, dimensions, gold, locations, regions, runs, silver
+from casemart.operators.batches import batch_sizes
+from casemart.operators.joins import flag_matches, join_on, union_all
+from casemart.plans import (
+    bronze,
+    corrections,
+    derived,
+    dimensions,
+    gold,
+    locations,
+    publish,
+    regions,
+    runs,
+    silver,
+)
 from casemart.plans.status import SUCCESS
-from casemart.reports import star
+from casemart.reports import star, summaries
 from casemart.schemas import (
     BATCH_DATE,
     BRONZE,
@@ -27,6 +40,7 @@ from casemart.schemas import (
     DIMENSIONS,
     FACT_KEYS,
     FACTS,
+    GOLD,
     LANDING_FILES,
     LANDING_LINES,
     MEASURES,
@@ -37,12 +51,15 @@ from casemart.schemas import (
     STAGED_REGIONS,
 )
 from casemart.session import local_frame
-from casemart.sources.archive import restore_deliveries
+from casemart.sources.archive import LINES_PER_PART, restore_days, restore_deliveries
+from casemart.sources.database import Database
 from casemart.sources.deliveries import current_deliveries, describe_files
 from casemart.sources.warehouse import Warehouse, read_table, read_tables
 
 log = logging.getLogger(__name__)
 
+_REJECTION = (BATCH_DATE, "combined_key", "country_region", *COUNTS, "rule", "failed_column")
+
 
 def bronze_ingest(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Load every acceptable delivery into an empty bronze table and return that table."""
@@ -96,9 +113,7 @@ def rejected_rows(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Record the bronze rows that cleaning drops and return them with the first rule they break."""
     sandbox = Warehouse(spark, warehouse_dir).sandbox(share=[BRONZE])
     log.info("%d rows rejected", silver.record_rejections(sandbox))
-    return sandbox.read(silver.REJECTED_REPORTS).select(
-        BATCH_DATE, "combined_key", "country_region", *COUNTS, "rule", "failed_column"
-    )
+    return sandbox.read(silver.REJECTED_REPORTS).select(*_REJECTION)
 
 
 def calendar_attributes(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -117,10 +132,17 @@ def date_dimension(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return gold.extend_dates(source.sandbox(copy=[DATE_DIM]), source.read(SILVER))
 
 
-def calendar_iso_variant(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Calendar rows of the bronze dates with the ISO year and a weekend from Friday to Sunday."""
-    reports = read_table(spark, warehouse_dir, BRONZE)
-    return dimensions.calendar_rows(reports, iso_year=True, weekend=(FRIDAY, SATURDAY, SUNDAY))
+def calendar_iso_variant(
+    spark: SparkSession,
+    warehouse_dir: str,
+    iso_year: bool = True,
+    weekend: Sequence[int] = (FRIDAY, SATURDAY, SUNDAY),
+) -> DataFrame:
+    """Calendar rows of the bronze dates, by default with the ISO year and a three-day weekend.
+
+    The days of ``weekend`` count from Monday, 1, to Sunday, 7.
+    """
+    return dimensions.calendar_rows(read_table(spark, warehouse_dir, BRONZE), iso_year, weekend)
 
 
 def distinct_regions(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -186,7 +208,7 @@ def gold_backfill_restart(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """
     source = Warehouse(spark, warehouse_dir)
     sandbox = source.sandbox(copy=DIMENSIONS, branch=[FACTS], share=[SILVER])
-    log.info("stopped after %s", gold.load_dimensions(sandbox))
+    log.info("stopped after %s", gold.load_dimensions(sandbox)[0])
     reports = gold.load_batches(sandbox)
     log.info("restarted with %s", reports)
     statuses = [(date_key_of(report.batch_date), report.status) for report in reports]
@@ -206,19 +228,25 @@ def star_rebuild(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return named.select("full_date", "day_name", *REGION_NAMES, "records", *COUNTS)
 
 
-def daily_run(spark: SparkSession, warehouse_dir: str, run_date: date | None = None) -> DataFrame:
+def daily_run(
+    spark: SparkSession,
+    warehouse_dir: str,
+    run_date: date | None = None,
+    lines_per_part: int = LINES_PER_PART,
+) -> DataFrame:
     """Take one day's file, by default the newest acceptable one, through all stored layers.
 
-    Returns the run's report as one row, or none if no file is acceptable.
+    Only the deliveries that it tries are laid out. Returns the run's report as one row, or none if
+    no file is acceptable.
     """
     source = Warehouse(spark, warehouse_dir)
-    sandbox = source.sandbox(copy=DIMENSIONS, branch=[BRONZE, SILVER, FACTS])
-    landing = restore_deliveries(source)
-    try:
-        reports = [runs.run_day(sandbox, landing, run_date)]
-    except (FileNotFoundError, RefusedFileError) as error:
-        log.warning("nothing was loaded: %s", error)
-        reports = []
+    sandbox, reports = source.sandbox(copy=DIMENSIONS, branch=[BRONZE, SILVER, FACTS]), []
+    for day, landing in restore_days(source, run_date and [run_date], lines_per_part):
+        try:
+            reports.append(runs.run_day(sandbox, landing, day))
+            break
+        except RefusedFileError as error:
+            log.warning("%s", error)
     return runs.as_frame(spark, reports).drop("verdict", "stopped_at")
 
 
@@ -235,6 +263,30 @@ def history_backfill(
     return named.groupBy("date_key", *REGION_NAMES).agg(*star.sums("records", *COUNTS))
 
 
+def derived_refresh(
+    spark: SparkSession, warehouse_dir: str, dates: Sequence[date] | None = None
+) -> DataFrame:
+    """Build the derived tables, correct some dates one by one and return three of those tables.
+
+    By default the dates are all that have an acceptable file and rows in bronze or the facts.
+    ``source`` names the query that gives a row's table; the other tables' columns are null.
+    """
+    source = Warehouse(spark, warehouse_dir)
+    sandbox = source.sandbox(copy=DIMENSIONS, branch=[BRONZE, SILVER, FACTS])
+    log.info("%s", derived.refresh(sandbox))
+    for day, landing in restore_days(source, _redelivered_days(source) if dates is None else dates):
+        try:
+            log.info("%s, %s", *derived.correct_day(sandbox, landing, day))
+        except RefusedFileError as error:
+            log.warning("%s", error)
+    tables = {
+        "country_daily_totals": sandbox.read(summaries.COUNTRY_TOTALS),
+        "rejected_rows": sandbox.read(silver.REJECTED_REPORTS).select(*_REJECTION),
+        "location_history": sandbox.read(locations.LOCATION_HISTORY),
+    }
+    return union_all(rows.select(F.lit(name).alias("source"), "*") for name, rows in tables.items())
+
+
 def checked_fact_append(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Append the sound staged facts to the stored ones and return the totals per date."""
     source = Warehouse(spark, warehouse_dir)
@@ -251,13 +303,29 @@ def fact_upsert(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     source = Warehouse(spark, warehouse_dir)
     sandbox = source.sandbox(branch=[FACTS], share=DIMENSIONS)
     applied = corrections.upsert_facts(sandbox, source.read(STAGED_FACTS), load_id="staged")
-    pairs = applied.select(*FACT_KEYS).distinct()
-    displaced = join_on(source.read(FACTS), pairs, FACT_KEYS, "left_semi")
+    pairs, dates = applied.select(*FACT_KEYS).distinct(), batch_sizes(applied, "date_key")
+    displaced = join_on(source.table(FACTS).read(dates), pairs, FACT_KEYS, "left_semi")
     pairs = flag_matches(pairs, displaced, FACT_KEYS, "had_facts")
     had_facts = F.col("had_facts")
     origin = F.when(had_facts, "replaced").when(~had_facts, "inserted").otherwise("kept")
-    facts = join_on(sandbox.read(FACTS), pairs, FACT_KEYS, "left")
-    return facts.select(*FACT_KEYS, *MEASURES, origin.alias("origin"))
+    corrected = join_on(sandbox.table(FACTS).read(dates), pairs, FACT_KEYS, "left")
+    untouched = sandbox.read(FACTS).where(~F.col("date_key").isin(*dates))
+    return union_all([corrected, untouched]).select(*FACT_KEYS, *MEASURES, origin.alias("origin"))
+
+
+def star_publish(
+    spark: SparkSession, warehouse_dir: str, database: Database | None = None, schema: str = "gold"
+) -> DataFrame:
+    """Publish the star, by default to the session's database, and total what it then holds there.
+
+    There is a row per date and region key with facts; the null key has null names.
+    """
+    sandbox = Warehouse(spark, warehouse_dir).sandbox(share=GOLD)
+    database = database or Database.of_session(spark)
+    log.info("%s", publish.publish_star(sandbox, database, schema))
+    dates, names, facts = (publish.read_published(database, schema, spec) for spec in GOLD)
+    named = star.with_regions(star.with_dates(star.region_date_totals(facts), dates), names, "left")
+    return named.select("date_key", "region_key", "full_date", *REGION_NAMES, "records", *COUNTS)
 
 
 def region_merge(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -282,3 +350,12 @@ def location_history(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     for batches in (reports.where(is_newest), reports.where(~is_newest)):
         locations.update_history(sandbox, batches)
     return sandbox.read(locations.LOCATION_HISTORY)
+
+
+def _redelivered_days(warehouse: Warehouse) -> list[date]:
+    """The days that have a delivery although bronze or the facts already hold rows of them."""
+    named = describe_files(warehouse.read(LANDING_FILES))
+    days = sorted(batch_sizes(named, "batch_date").keys() - {None})
+    in_bronze = batch_sizes(warehouse.table(BRONZE).read(days))
+    in_gold = batch_sizes(warehouse.table(FACTS).read(list(map(date_key_of, days))), "date_key")
+    return [day for day in days if day in in_bronze or date_key_of(day) in in_gold]

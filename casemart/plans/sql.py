@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from casemart.functions import sql
+from casemart.reports.sql import COUNTRY_TOTALS
 from casemart.schemas import COUNTS, FACTS, MEASURES
 from casemart.sources.sql import JUDGED_DELIVERIES
 
@@ -314,3 +315,60 @@ SELECT combined_key, (row_number() OVER w)::INT AS version, fips, lat, long_,
     ingested_at AS valid_from, lead(ingested_at) OVER w AS valid_to
 FROM starts WINDOW w AS (PARTITION BY combined_key ORDER BY ingested_at)
 """
+
+
+def _after_corrections(statement: str) -> str:
+    """A statement that reads the corrected layers in place of the stored ones."""
+    for table in ("bronze_reports", "case_facts", "date_dim", "region_dim"):
+        statement = statement.replace(table, f"final_{table}")
+    return statement
+
+
+DERIVED_TABLES_AFTER_CORRECTIONS = f"""
+WITH {JUDGED_DELIVERIES}, {STORED_KEYS},
+corrected AS (
+    SELECT * FROM ingested
+    WHERE ingested_at IN (SELECT ingested_at FROM bronze_reports)
+        OR {_DATE_KEY} IN (SELECT date_key FROM case_facts)
+),
+clean AS ({cleaned("corrected")}),
+loaded AS (
+    SELECT *, {_DATE_KEY} AS date_key, coalesce(stored_key, {DERIVED_KEY}) AS region_key
+    FROM ({loadable("clean")}) {JOIN_STORED_KEYS}
+),
+final_bronze_reports AS (
+    FROM corrected UNION ALL FROM bronze_reports ANTI JOIN corrected USING (ingested_at)
+),
+final_case_facts AS (
+    SELECT date_key, region_key, {_COUNTS} FROM loaded
+    UNION ALL
+    SELECT date_key, region_key, {_COUNTS} FROM case_facts ANTI JOIN loaded USING (date_key)
+),
+final_date_dim AS (
+    SELECT date_key, full_date FROM date_dim UNION SELECT date_key, ingested_at FROM loaded
+),
+final_region_dim AS (
+    SELECT region_key, country_region FROM region_dim
+    UNION SELECT region_key, country_region FROM loaded
+)
+SELECT 'country_daily_totals' AS source, * FROM ({_after_corrections(COUNTRY_TOTALS)})
+UNION ALL BY NAME
+SELECT 'rejected_rows' AS source, * FROM ({_after_corrections(REJECTED_REPORTS)})
+UNION ALL BY NAME
+SELECT 'location_history' AS source, * FROM ({_after_corrections(LOCATION_VERSIONS)})
+"""
+
+PUBLISHED_TOTALS = f"""
+WITH regions AS (
+    SELECT * FROM region_dim WHERE length(region_key) <= 100 AND NOT {IS_TOO_LONG}
+    QUALIFY province_state IS NULL
+        OR region_key = min(region_key) OVER (PARTITION BY country_region, province_state)
+)
+SELECT date_key, region_key, full_date, country_region, province_state,
+    count(*) AS records, {sql.sums(COUNTS)}
+FROM case_facts JOIN date_dim USING (date_key) LEFT JOIN regions USING (region_key)
+WHERE length(day_name) <= 10 AND length(month_name) <= 10
+    AND isfinite(incident_rate) AND isfinite(case_fatality_ratio)
+    AND (region_key IS NULL OR country_region IS NOT NULL)
+GROUP BY ALL
+"""

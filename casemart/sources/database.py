@@ -2,28 +2,49 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Mapping
-from contextlib import closing
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
+from dataclasses import dataclass, field
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.errors import EmptyInputError
-from casemart.operators.cleanse import conform
-from casemart.schemas import TableSpec
-from casemart.session import local_frame, runs_locally, scratch_folder
+from casemart.operators.batches import batch_sizes
+from casemart.operators.cleanse import conform, normalize_column_names
+from casemart.schemas import Field, TableSpec
+from casemart.session import runs_locally, scratch_folder
 from casemart.sources.storage import Storage
 
 URL_SETTING = "spark.casemart.database.url"
 INSERT_BATCH_ROWS = 1000
 
+_ATTEMPTS = 3
+_DEFAULT_WIDTH = 4000
+_PLAIN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
+_STANDARD_TYPES = {"int": "INTEGER", "double": "DOUBLE PRECISION", "timestamp_ntz": "TIMESTAMP"}
+
+
+@dataclass(frozen=True)
+class Keys:
+    """A database table's keys. ``foreign`` names, by column, the table whose primary key it is."""
+
+    primary: Sequence[str] = ()
+    unique: Sequence[str] = ()
+    foreign: Mapping[str, str] = field(default_factory=dict)
+    indexed: str | None = None
+
 
 class Database:
     """A database that executors read and write in parallel.
 
     ``properties`` are the connection's JDBC properties, such as user and password. At most
-    ``connections`` tasks use the database at a time.
+    ``connections`` tasks use the database at a time. Schemas, tables and columns go by plain names,
+    in whichever case the database keeps those.
     """
 
     def __init__(
@@ -55,60 +76,155 @@ class Database:
         spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
         return cls(spark, f"jdbc:derby:{folder}/data;create=true")
 
-    def create_table(self, spec: TableSpec, schema: str, table: str) -> None:
-        """Create an empty table with the declared columns unless it exists."""
-        empty = local_frame(self.spark, [], spec.ddl)
-        empty.write.jdbc(self.url, f"{schema}.{table}", "ignore", self.properties)
+    def create_table(self, spec: TableSpec, schema: str, table: str, keys: Keys = Keys()) -> None:
+        """Create a schema, and in it a table with its rules and keys, unless they exist."""
+        with self._connect() as connection:
+            catalog = connection.getMetaData()
+            stored = [self._as_stored(name) for name in (schema, table)]
+            has_schema = _lists(catalog.getSchemas(), TABLE_SCHEM=stored[0])
+            tables = catalog.getTables(None, *stored, None)
+            if _lists(tables, TABLE_SCHEM=stored[0], TABLE_NAME=stored[1]):
+                return
+        target, definitions = self._name(schema, table), self._definitions(spec, schema, keys)
+        statements = [] if has_schema else [f"CREATE SCHEMA {self._name(schema)}"]
+        statements.append(f"CREATE TABLE {target} ({', '.join(definitions)})")
+        if keys.indexed:
+            statements.append(self._index(target, keys.indexed))
+        self.execute(*statements)
 
     def read(self, query: str, split_on: str | None = None) -> DataFrame:
-        """A query's result. Naming one of its integer columns spreads the rows over tasks."""
-        source = f"({query}) q"
-        whole = self.spark.read.jdbc(self.url, source, properties=self.properties)
-        if split_on is None:
-            return whole
-        stored_name = {name.lower(): name for name in whole.columns}[split_on.lower()]
+        """A query's result, with lower-case column names.
+
+        Naming a date or number column spreads its range over the tasks. With an index on it, the
+        database reads each row once.
+        """
+        reader = self.spark.read.format("jdbc").options(url=self.url, **self.properties)
+        if split_on:
+            column = self._name(split_on)
+            ends = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM ({query}) r"
+            low, high = self.read(ends).first()
+            if low != high:
+                reader = reader.options(partitionColumn=column, numPartitions=self.connections)
+                reader = reader.options(lowerBound=str(low), upperBound=str(high))
+        return normalize_column_names(reader.option("dbtable", f"({query}) q").load())
+
+    def read_table(
+        self, columns: Sequence[str], schema: str, table: str, split_on: str | None = None
+    ) -> DataFrame:
+        query = f"SELECT {self._list(columns)} FROM {self._name(schema, table)}"
+        return self.read(query, split_on)
+
+    def append(self, rows: DataFrame, schema: str, table: str) -> int:
+        """Append rows to an existing table by column name, all or none; return their number."""
+        with self._staged(rows, schema, table) as (_, copy, sent):
+            self.execute(copy)
+        return sent
+
+    def replace(self, rows: DataFrame, schema: str, table: str, by: str) -> int:
+        """Put rows in place of those that share their value of an integer column, such as a date.
+
+        Each value is a transaction of its own, so a reader sees its old rows or its new ones.
+        """
+        target = self._name(schema, table)
+        with self._staged(rows, schema, table) as (staging, copy, sent):
+            self.execute(self._index(staging, by))
+            for value in batch_sizes(rows, by):
+                chosen = f"WHERE {self._name(by)} = {value:d}"
+                self.execute(f"DELETE FROM {target} {chosen}", f"{copy} {chosen}")
+        return sent
+
+    def execute(self, *statements: str) -> None:
+        """Run statements as one transaction."""
         with self._connect() as connection:
-            mark = connection.getMetaData().getIdentifierQuoteString()
-        share = f"ABS(MOD(COALESCE({mark}{stored_name}{mark}, 0), {self.connections}))"
-        slices = [f"{share} = {index}" for index in range(self.connections)]
-        return self.spark.read.jdbc(self.url, source, predicates=slices, properties=self.properties)
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeLargeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
 
-    def append(self, rows: DataFrame, schema: str, table: str, attempts: int = 3) -> int:
-        """Append rows to an existing table by column name, all or none; return their number.
+    @contextmanager
+    def _staged(self, rows: DataFrame, schema: str, table: str) -> Iterator[tuple[str, str, int]]:
+        """Send rows to a new staging table: its name, a statement that copies it, and its size.
 
         Each task commits by itself, so one that is rerun after an executor loss may insert twice.
-        The rows therefore go to a staging table and move on in one transaction, which commits only
-        if their number is right.
+        A staging table is therefore only used if it holds as many rows as were sent.
         """
-        target = f"{schema}.{table}"
-        stored = self.read(f"SELECT * FROM {target}").dtypes
-        rows = rows.toDF(*(name.lower() for name in rows.columns))
-        rows = conform(rows, {name.lower(): sql_type for name, sql_type in stored})
+        target, rows = self._name(schema, table), normalize_column_names(rows)
+        columns = rows.columns
+        rows = conform(rows, dict(self.read(f"SELECT * FROM {target}").dtypes)).select(columns)
         if rows.isEmpty():
-            raise EmptyInputError(f"there are no rows to append to {target}")
-        for _ in range(attempts):
-            staging = f"{schema}.staging_{uuid.uuid4().hex[:20]}"
+            raise EmptyInputError(f"there are no rows to append to {schema}.{table}")
+        rows, listed = rows.toDF(*map(self._as_stored, columns)), self._list(columns)
+        for _ in range(_ATTEMPTS):
+            staging = self._name(schema, f"staging_{uuid.uuid4().hex[:20]}")
             rows.limit(0).write.jdbc(self.url, staging, "error", self.properties)
             try:
                 sent = self._insert(rows, staging)
-                if self.execute(f"INSERT INTO {target} SELECT * FROM {staging}", sent):
-                    return sent
+                if sent == self.read(f"SELECT COUNT(*) AS total FROM {staging}").first().total:
+                    copy = f"INSERT INTO {target} ({listed}) SELECT {listed} FROM {staging}"
+                    yield staging, copy, sent
+                    return
             finally:
                 self.execute(f"DROP TABLE {staging}")
-        raise RuntimeError(f"tasks kept inserting twice; nothing was appended to {target}")
+        raise RuntimeError(f"tasks kept inserting twice; nothing was written to {schema}.{table}")
 
-    def execute(self, statement: str, expected_rows: int | None = None) -> bool:
-        """Run a statement and commit it, unless it changes an unexpected number of rows."""
+    def _definitions(self, spec: TableSpec, schema: str, keys: Keys) -> list[str]:
+        """The columns and constraints of a table.
+
+        Derby measures text in UTF-16 units and ignores trailing spaces when it compares. There,
+        widths are doubled and keys include the length of their text, in a generated column.
+        """
+        is_derby = self.url.startswith("jdbc:derby:")
+        keyed = {*keys.primary, *keys.unique, *keys.foreign}
+        measured = [f for f in spec.fields if is_derby and f.type == "string" and f.name in keyed]
+
+        def null_rule(column: Field) -> str:
+            return " NOT NULL" if column.required else ""
+
+        def type_of(column: Field) -> str:
+            if column.type == "string":
+                return f"VARCHAR({(column.width or _DEFAULT_WIDTH) * (2 if is_derby else 1)})"
+            return _STANDARD_TYPES.get(column.type, column.type.upper())
+
+        def key(names: Sequence[str]) -> str:
+            return self._list([*names, *(f"{f.name}_length" for f in measured if f.name in names)])
+
+        definitions = [f"{self._name(f.name)} {type_of(f)}{null_rule(f)}" for f in spec.fields]
+        definitions += [
+            f"{self._name(f.name + '_length')} INTEGER{null_rule(f)}"
+            f" GENERATED ALWAYS AS (LENGTH({self._name(f.name)}))"
+            for f in measured
+        ]
+        for kind, names in (("PRIMARY KEY", keys.primary), ("UNIQUE", keys.unique)):
+            definitions += [f"{kind} ({key(names)})"] if names else []
+        for name, parent in keys.foreign.items():
+            referenced = f"{self._name(schema, parent)} ({key([name])})"
+            definitions.append(f"FOREIGN KEY ({key([name])}) REFERENCES {referenced}")
+        return definitions
+
+    def _index(self, table: str, column: str) -> str:
+        return f"CREATE INDEX index_{uuid.uuid4().hex[:20]} ON {table} ({self._name(column)})"
+
+    @cached_property
+    def _conventions(self) -> tuple[str, bool]:
+        """The database's quotation mark, and whether it keeps plain names in upper case."""
         with self._connect() as connection:
-            connection.setAutoCommit(False)
-            try:
-                changed = connection.createStatement().executeLargeUpdate(statement)
-                as_expected = expected_rows in (None, changed)
-                if as_expected:
-                    connection.commit()
-            finally:
-                connection.rollback()
-        return as_expected
+            catalog = connection.getMetaData()
+            return catalog.getIdentifierQuoteString(), catalog.storesUpperCaseIdentifiers()
+
+    def _as_stored(self, name: str) -> str:
+        if not _PLAIN_NAME.fullmatch(name):
+            raise ValueError(f"{name!r} is not a plain name")
+        return name.upper() if self._conventions[1] else name.lower()
+
+    def _name(self, *parts: str) -> str:
+        mark = self._conventions[0]
+        return ".".join(mark + self._as_stored(part) + mark for part in parts)
+
+    def _list(self, columns: Sequence[str]) -> str:
+        return ", ".join(map(self._name, columns))
 
     def _connect(self) -> closing:
         java = self.spark._jvm.java
@@ -122,3 +238,11 @@ class Database:
         writer = spread.write.option("batchsize", INSERT_BATCH_ROWS)
         writer.jdbc(self.url, table, "append", self.properties)
         return sent.get["rows"]
+
+
+def _lists(found: JavaObject, **wanted: str) -> bool:
+    """Whether a result of the database's catalog has a row with exactly these values."""
+    while found.next():
+        if all(found.getString(column) == value for column, value in wanted.items()):
+            return True
+    return False

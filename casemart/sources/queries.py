@@ -15,7 +15,7 @@ from casemart.schemas import BATCH_DATE, LAYER_TABLES, LAYERS, RATES, SILVER
 from casemart.session import local_frame, materialize
 from casemart.sources import catalog
 from casemart.sources.archive import restore_deliveries
-from casemart.sources.database import Database
+from casemart.sources.database import Database, Keys
 from casemart.sources.warehouse import Warehouse, read_table
 
 log = logging.getLogger(__name__)
@@ -90,10 +90,10 @@ def database_exchange(
     table = table or f"reports_{uuid.uuid4().hex[:20]}"
     reports = read_table(spark, warehouse_dir, SILVER)
     storable = reports.where(all_of(is_finite(name) for name in RATES))
-    database.create_table(SILVER, schema, table)
+    database.create_table(SILVER, schema, table, Keys(indexed=BATCH_DATE))
     log.info("%d rows written to %s.%s", database.append(storable, schema, table), schema, table)
     return (
-        database.read(f"SELECT * FROM {schema}.{table}", split_on="confirmed")
+        database.read_table(SILVER.columns, schema, table, split_on=BATCH_DATE)
         .groupBy(BATCH_DATE, "country_region")
         .agg(
             F.count("*").alias("records"),

@@ -1,12 +1,13 @@
 """The command line, from a delivered file to a report."""
 
 import json
+from datetime import date
 
 import pytest
 
 from casemart import cli
 from casemart.plans.runs import RUN_LOG
-from casemart.schemas import BRONZE, FACTS, REGION_DIM, STAGED_FACTS, STAGED_REGIONS
+from casemart.schemas import BRONZE, FACTS, REGION_DIM, SILVER, STAGED_FACTS, STAGED_REGIONS
 from casemart.sources.database import URL_SETTING, Database
 from tests.builders import column, fact, land, line, region, report, store, write_flat
 
@@ -77,6 +78,17 @@ def test_streamed_rows_can_be_exported(spark, casemart, configure, tmp_path):
     configure({URL_SETTING: database.url})
     assert json.loads(casemart(*export)[1]) == {"table": "silver_reports", "rows_written": 1}
     assert column(database.read("SELECT * FROM silver.silver_reports"), "deaths") == [4]
+    casemart("load")
+    assert casemart("publish-star")[1].count('"rows_written": 1') == 3
+    query = "SELECT day_name, deaths FROM gold.case_facts JOIN gold.date_dim USING (date_key)"
+    assert "Tuesday" in casemart("database-sql", query)[1]
+
+
+def test_calendar_options_are_settings(casemart, warehouse):
+    store(warehouse, BRONZE, [report(ingested_at=date(2021, 1, 1))])
+    assert "|2020|      true|" in casemart("query", "calendar_iso_variant")[1]
+    plain = casemart("query", "calendar_iso_variant", "iso_year=false", "weekend=6 7")[1]
+    assert "|2021|     false|" in plain
 
 
 def test_unknown_settings_are_refused(casemart):
@@ -86,6 +98,7 @@ def test_unknown_settings_are_refused(casemart):
     )
 
 
-def test_an_empty_table_is_not_sent_to_a_database(casemart):
+def test_an_empty_table_is_not_sent_to_a_database(casemart, warehouse):
+    store(warehouse, SILVER, [])
     status, output = casemart("query", "database_exchange")
     assert status == 1 and "no rows to append" in output

@@ -1,8 +1,10 @@
 """Every query that SQL can state gives what DuckDB gives, on ordinary and on awkward data."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from casemart.cli import named_queries
 from casemart.operators import queries as operators
@@ -13,14 +15,25 @@ from casemart.quality import queries as quality
 from casemart.quality import sql as quality_sql
 from casemart.reports import queries as reports
 from casemart.reports import sql as reports_sql
+from casemart.schemas import (
+    LANDING_FILES,
+    LANDING_LINES,
+    LAYER_TABLES,
+    STAGED_FACTS,
+    STAGED_REGIONS,
+)
 from casemart.sources import queries as sources
 from casemart.sources import sql as sources_sql
 from casemart.streaming import queries as streaming
 from casemart.streaming import sql as streaming_sql
+from tests.builders import write_flat
 from tests.compare import assert_matches_sql, fetch
 
 STATEMENTS = [
     (plans.bronze_ingest, plans_sql.INGESTED_REPORTS),
+    (plans.derived_refresh, plans_sql.DERIVED_TABLES_AFTER_CORRECTIONS),
+    (plans.star_publish, plans_sql.PUBLISHED_TOTALS),
+    (quality.schema_evolution, quality_sql.COLUMN_CHANGES),
     (plans.ingest_quarantine, plans_sql.QUARANTINED_LINES),
     (plans.silver_cleanse, plans_sql.NEWEST_BATCH_CLEANED),
     (plans.silver_backfill, plans_sql.SILVER_AFTER_BACKFILL),
@@ -167,8 +180,16 @@ def test_the_country_listing_goes_by_day_and_province_with_null_last(spark, awkw
     assert [row[:3] for row in listed] == [row[:3] for row in expected]
 
 
-def test_every_query_runs_on_an_empty_warehouse(spark, warehouse):
-    need_rows = {operators.configurable_cleanse, sources.database_exchange}
+def test_every_query_fails_where_its_tables_are_absent(spark, warehouse):
+    for query in named_queries().values():
+        with pytest.raises((FileNotFoundError, AnalysisException), match="no table|PATH_NOT_FOUND"):
+            query(spark, warehouse.root)
+
+
+def test_every_query_runs_on_empty_tables(spark, warehouse):
+    for spec in (*LAYER_TABLES, LANDING_FILES, LANDING_LINES, STAGED_FACTS, STAGED_REGIONS):
+        write_flat(Path(warehouse.root), spec, [])
+    need_rows = {operators.configurable_cleanse, sources.database_exchange, plans.append_sink}
     others = [query for query in named_queries().values() if query not in need_rows]
     with ThreadPoolExecutor(4) as pool:
         results = list(pool.map(lambda query: query(spark, warehouse.root).collect(), others))

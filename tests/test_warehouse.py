@@ -1,5 +1,6 @@
 """Tables, their behaviour when a write stops halfway, the catalog and databases."""
 
+from dataclasses import astuple
 from datetime import date
 from pathlib import Path
 
@@ -8,13 +9,25 @@ from pyspark.sql import functions as F
 
 from casemart import session
 from casemart.errors import EmptyInputError
-from casemart.schemas import BRONZE, FACTS, REGION_DIM, SILVER
+from casemart.plans.publish import UNPUBLISHED, publish_star
+from casemart.schemas import BRONZE, DATE_DIM, FACTS, REGION_DIM, SILVER
 from casemart.sources import catalog
 from casemart.sources.database import Database
 from casemart.sources.storage import Storage
 from casemart.sources.table import Table
 from casemart.sources.warehouse import Warehouse
-from tests.builders import DAY, column, fact, frame, region, report, store, write_flat
+from tests.builders import (
+    DAY,
+    NAN,
+    calendar_day,
+    column,
+    fact,
+    frame,
+    region,
+    report,
+    store,
+    write_flat,
+)
 from tests.compare import assert_same_rows
 
 
@@ -26,13 +39,25 @@ def facts(spark, *date_keys, **values):
     return frame(spark, FACTS, [fact(date_key=key, **values) for key in date_keys])
 
 
-def test_a_missing_warehouse_is_an_error_but_an_unwritten_table_is_empty(spark, warehouse):
-    assert warehouse.read(FACTS).dtypes == list(FACTS.types.items())
-    assert warehouse.table(FACTS).newest_partition() is None
+def test_a_missing_warehouse_or_table_is_an_error_but_a_target_starts_empty(spark, warehouse):
+    assert warehouse.target(FACTS).read().dtypes == list(FACTS.types.items())
+    assert warehouse.target(FACTS).newest_partition() is None
+    with pytest.raises(FileNotFoundError, match="no table case_facts"):
+        warehouse.read(FACTS)
     with pytest.raises(FileNotFoundError):
         Warehouse(spark, f"{warehouse.root}-misspelt")
 
 
+@pytest.mark.parametrize("spec", [BRONZE, SILVER], ids=lambda spec: spec.name)
+def test_reports_are_not_appended_if_there_are_none_or_a_name_is_too_long(spark, warehouse, spec):
+    table = warehouse.target(spec)
+    with pytest.raises(EmptyInputError):
+        table.append(frame(spark, spec, []))
+    with pytest.raises(Exception, match="province_state must not exceed 255"):
+        table.append(frame(spark, spec, [report(), report(province_state="p" * 256)]))
+    assert table.read().count() == 0
+
+
 def test_rows_are_written_by_column_name(spark, warehouse):
     swapped = facts(spark, 1, recovered=7, active=9).select(sorted(FACTS.columns))
     assert warehouse.table(FACTS).append(swapped) == 1
@@ -97,6 +122,30 @@ def test_a_merge_that_stops_while_replacing_loses_nothing(spark, warehouse, monk
     table.append(frame(spark, REGION_DIM, [region("c", "C")]))
     table.recover()
     assert column(table.read(), "region_key") == ["a", "b", "c"]
+    assert not list(Path(warehouse.root).glob("_journals/*/*"))
+
+
+def test_an_upsert_writes_kept_rows_once_and_survives_a_stop(spark, warehouse, monkeypatch):
+    others = [fact(date_key=key, region_key="other") for key in (1, 2, 3)] * 10
+    store(warehouse, FACTS, [*others, fact(date_key=1)])
+    table, save, move, written = warehouse.table(FACTS), Table._save, Storage.move, []
+
+    def save_and_count(*args):
+        written.append(save(*args))
+        return written[-1]
+
+    def move_one_and_stop(storage, source, target):
+        move(storage, source, target)
+        raise Stopped
+
+    monkeypatch.setattr(Table, "_save", save_and_count)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Storage, "move", move_one_and_stop)
+        table.upsert(facts(spark, 1, 2, confirmed=5), ["region_key", "date_key"])
+    table.recover()
+    assert column(table.read(), "confirmed") == [5, 5, *[100] * 30]
+    assert written == [20, 2]
+    assert not list(Path(warehouse.root).glob("_journals/*/*"))
 
 
 def test_flat_exports_and_shared_tables_are_not_loaded_into(spark, warehouse):
@@ -150,13 +199,16 @@ def test_sql_sees_the_layer_tables(spark, warehouse):
     warehouse.table(FACTS).append(facts(spark, 1, 3, 2))
     query = "WITH f AS (SELECT * FROM case_facts) SELECT date_key FROM f ORDER BY 1 DESC -- newest"
     assert [row[0] for row in catalog.run_sql(warehouse, query).collect()] == [3, 2, 1]
+    with pytest.raises(FileNotFoundError, match="region_dim"):
+        catalog.run_sql(warehouse, "SELECT * FROM region_dim;")
+    store(warehouse, REGION_DIM, [])
     assert catalog.run_sql(warehouse, "SELECT * FROM region_dim;").count() == 0
 
 
 @pytest.mark.parametrize("command", ["DROP VIEW case_facts", "INSERT INTO date_dim TABLE date_dim"])
-def test_sql_commands_are_refused(warehouse, command):
+def test_sql_commands_are_refused(spark, awkward_dir, command):
     with pytest.raises(ValueError, match="read-only"):
-        catalog.run_sql(warehouse, command)
+        catalog.run_sql(Warehouse(spark, awkward_dir), command)
 
 
 @pytest.fixture(scope="module")
@@ -169,10 +221,13 @@ def test_rows_survive_the_database_unchanged(spark, database):
     rows = frame(
         spark, SILVER, [report(province_state=p, incident_rate=0.1 + 0.2) for p in provinces]
     )
-    rows = rows.union(rows.withColumn("confirmed", F.lit(-3)))
+    earlier = {"confirmed": F.lit(-3), "ingested_at": F.lit(date(2024, 1, 1))}
+    rows = rows.union(rows.withColumns(earlier))
     database.create_table(SILVER, "silver", "there_and_back")
     assert database.append(rows.select(sorted(rows.columns)), "silver", "there_and_back") == 10
-    assert_same_rows(database.read("SELECT * FROM silver.there_and_back", "confirmed"), rows)
+    in_ranges = database.read("SELECT * FROM silver.there_and_back", "ingested_at")
+    assert_same_rows(in_ranges, rows)
+    assert in_ranges.select(F.spark_partition_id()).distinct().count() == 2
 
 
 def test_a_constraint_of_the_database_refuses_all_rows_or_none(spark, database):
@@ -207,3 +262,27 @@ def test_a_task_that_inserts_twice_does_not_double_rows(spark, database, monkeyp
     database.create_table(SILVER, "silver", "retried")
     assert database.append(frame(spark, SILVER, [report()] * 2), "silver", "retried") == 2
     assert database.read("SELECT * FROM silver.retried").count() == 2
+
+
+def test_publishing_adds_what_is_lacking_and_replaces_only_its_dates(warehouse, database):
+    def publish(days, *rows):
+        store(warehouse, DATE_DIM, map(calendar_day, days))
+        store(warehouse, FACTS, rows)
+        return [astuple(report)[1:] for report in publish_star(warehouse, database, "star")]
+
+    with pytest.raises(FileNotFoundError):
+        publish_star(warehouse, database, "star")
+    names = [("k1", "North"), ("k1 ", "North "), ("k2", "North"), ("k3", None), ("k4", None)]
+    store(warehouse, REGION_DIM, [region(key, "\U0001d538" * 200, name) for key, name in names])
+    unsound = [fact(region_key="k2"), fact(incident_rate=NAN), fact(date_key=1)]
+    sound = [fact(), fact(), fact(region_key=None, date_key=20250101)]
+    assert publish([date(2025, 1, 1), DAY], *sound, *unsound) == [(2, 0), (4, 1), (3, 3)]
+    reasons = column(warehouse.read(UNPUBLISHED[FACTS]), "reason")
+    assert reasons == ["not_finite", "unknown_date", "unknown_region"]
+    assert publish([DAY], fact(region_key="k1 ", confirmed=1)) == [(0, 0), (0, 1), (1, 0)]
+    published = database.read("SELECT region_key, confirmed FROM star.case_facts")
+    assert_same_rows(published, [("k1 ", 1), (None, 100)])
+    with pytest.raises(Exception, match="foreign key"):
+        database.execute("UPDATE star.case_facts SET region_key = 'k2'")
+    with pytest.raises(Exception, match="duplicate key"):
+        database.execute("UPDATE star.region_dim SET province_state = 'North'")
