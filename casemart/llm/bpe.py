@@ -148,7 +148,8 @@ def _splice(left: Encoded, right: Encoded, reach: int, tokenizer: Tokenizer) ->
     if end < len(right.text) and agreeing_right < _AGREEING_TOKENS:
         return None
     kept_left, kept_right = left.ids[: len(left.ids) - replaced_left], right.ids[replaced_right:]
-    return np.concatenate([kept_left, window[skipped_left : len(window) - skipped_right], kept_right])
+    middle = window[skipped_left : len(window) - skipped_right]
+    return np.concatenate([kept_left, middle, kept_right])
 
 
 def _common_start(a: np.ndarray, b: np.ndarray) -> int:

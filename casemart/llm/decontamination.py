@@ -78,7 +78,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, unchanged, in which :func:`find_benchmark_items` finds nothing."""
     columns = {"id_column": id_column, "text_column": text_column}
-    return without_rows(docs, find_benchmark_items(docs, benchmark, **columns, **options), **columns)
+    found = find_benchmark_items(docs, benchmark, **columns, **options)
+    return without_rows(docs, found, **columns)
 
 
 def least_distance(pattern: Sequence[int], text: Iterable[int]) -> int:

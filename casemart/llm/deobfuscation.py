@@ -118,11 +118,12 @@ class Normalized:
             self._steps.append(edits)
 
     def source_span(self, start: int, end: int) -> tuple[int, int]:
-        """The source characters that became a span; a replacement is covered whole or not at all."""
+        """The source characters that became a span; each replacement counts as a whole."""
         for edits in reversed(self._steps):
             if before := bisect_right(edits, start, key=attrgetter("start")):
                 edit = edits[before - 1]
-                start = edit.source_start if start < edit.end else edit.source_end + start - edit.end
+                past = start - edit.end
+                start = edit.source_start if past < 0 else edit.source_end + past
             if before := bisect_left(edits, end, key=attrgetter("start")):
                 edit = edits[before - 1]
                 end = edit.source_end + max(end - edit.end, 0)

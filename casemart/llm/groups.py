@@ -17,7 +17,7 @@ LINKS = "a long, b long"
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
-    """Each ``node`` that a link ``a``, ``b`` connects, with its component's smallest as ``root``."""
+    """Each ``node`` of the links ``a``, ``b``, with its component's smallest as ``root``."""
     components = store(connected_components(links))
     rooted = with_group_totals(components, ["component"], F.min("node").alias("root"))
     return rooted.select("node", "root")

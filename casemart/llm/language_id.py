@@ -102,9 +102,9 @@ def page_evidence(
 ) -> DataFrame:
     """What web pages tell about their language: the visible text, its declaration and the host."""
     html = text_of(html_column)
-    declared = (_language_tag(F.regexp_extract(html, pattern, 1)) for pattern in _DECLARATIONS)
+    tags = (_language_tag(F.regexp_extract(html, pattern, 1)) for pattern in _DECLARATIONS)
     host = F.regexp_extract(text_of(url_column), r"^(?:[\w+.-]+://)?(?:[^/?#@]*@)?([^/?#:]*)", 1)
-    evidence = select_texts(pages, id_column, html_column, declared=F.coalesce(*declared), host=host)
+    evidence = select_texts(pages, id_column, html_column, declared=F.coalesce(*tags), host=host)
     return evidence.withColumn("text", F.regexp_replace("text", _MARKUP, " "))
 
 
@@ -168,7 +168,7 @@ def identify_languages(
 
     fused = fused.withColumn("joint", F.transform("prior", log_joint))
     fused = fused.withColumn("best", F.array_max("joint"))
-    total = F.aggregate("joint", F.lit(0.0), lambda so_far, log: so_far + F.exp(log - F.col("best")))
+    total = F.aggregate("joint", F.lit(0.0), lambda rest, log: rest + F.exp(log - F.col("best")))
     winner = F.get(names, (F.array_position("joint", F.col("best")) - 1).cast("int"))
     has_letters = F.isnotnull("vote")
     verdicts = fused.select(
@@ -191,7 +191,7 @@ def keep_identified(
     host_column: str | None = "source",
     **options,
 ) -> DataFrame:
-    """The rows, unchanged, that :func:`identify_languages` accepts, in any or the given languages."""
+    """The rows, unchanged, that :func:`identify_languages` accepts in a wanted language."""
     columns = {"id_column": id_column, "text_column": text_column}
     evidence = document_evidence(
         docs, **columns, declared_column=declared_column, host_column=host_column
@@ -209,7 +209,8 @@ def _language_tag(tag: Column) -> Column:
 
 def _index_in(model: TextModel, language: Column) -> Column:
     """A language's place in the model; one that it doesn't know counts as undetermined."""
-    return F.pmod(F.array_position(F.lit(list(model.languages)), language) - 1, len(model.languages))
+    names = list(model.languages)
+    return F.pmod(F.array_position(F.lit(names), language) - 1, len(names))
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -185,8 +185,8 @@ def _intersections(
     """How many shingles each left set shares with each right one, as products of 0-1 matrices."""
     codes, _ = pd.factorize(shingles)
     is_shared = np.bincount(codes) > 1
-    holders = owners(sizes)[is_shared[codes]]
-    products, columns = np.divmod(offsets(is_shared)[codes[is_shared[codes]]], _SHINGLES_PER_PRODUCT)
+    holders, shared = owners(sizes)[is_shared[codes]], codes[is_shared[codes]]
+    products, columns = np.divmod(offsets(is_shared)[shared], _SHINGLES_PER_PRODUCT)
     common = np.zeros((len(left), len(right)), np.int64)
     for product in range(products.max(initial=-1) + 1):
         chosen = products == product

@@ -45,8 +45,8 @@ def languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     docs, pages = (read_corpus_table(spark, corpus_dir, name) for name in ("documents", "pages"))
     model = fit_text_model(docs)
     of_documents = identify_languages(document_evidence(docs), model)
-    of_pages = identify_languages(page_evidence(pages), model).withColumnRenamed("doc_id", "page_id")
-    both = union_all([of_documents, of_pages])
+    of_pages = identify_languages(page_evidence(pages), model)
+    both = union_all([of_documents, of_pages.withColumnRenamed("doc_id", "page_id")])
     return both.select("doc_id", "page_id", "language", "confidence", "accepted")
 
 
@@ -63,7 +63,9 @@ def bpe_round_trip(
     )
 
 
-def embedding_duplicates(spark: SparkSession, corpus_dir: str, threshold: float = 0.93) -> DataFrame:
+def embedding_duplicates(
+    spark: SparkSession, corpus_dir: str, threshold: float = 0.93
+) -> DataFrame:
     """Each vector's near copies under its label, their component and whether it is the one kept."""
     vectors = read_corpus_table(spark, corpus_dir, "embeddings")
     groups = near_duplicate_vectors(vectors, threshold, label_column="label")
@@ -82,9 +84,9 @@ def minhash_duplicates(
 
 def benchmark_leaks(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """For each document, how many benchmark items it holds and how far the closest was altered."""
-    docs, items = (read_corpus_table(spark, corpus_dir, name) for name in ("documents", "benchmark"))
+    docs = read_corpus_table(spark, corpus_dir, "documents")
     leaks = (
-        find_benchmark_items(docs, items)
+        find_benchmark_items(docs, read_corpus_table(spark, corpus_dir, "benchmark"))
         .distinct()
         .groupBy("doc_id")
         .agg(F.count("*").alias("n_items"), F.min("distance").alias("least_distance"))

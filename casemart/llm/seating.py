@@ -83,7 +83,7 @@ class PitmanYor:
     def _draw_for_crowds(
         self, customers: np.ndarray, rates: np.ndarray, random: np.random.Generator
     ) -> np.ndarray:
-        """The same draw from its normal limit, found at the saddle point of S's generating series."""
+        """The same draw from its normal limit, at the saddle point of S's generating series."""
         discount = self.discount
         low, high = np.full(len(customers), -300.0), np.zeros(len(customers))
         for _ in range(_BISECTIONS):

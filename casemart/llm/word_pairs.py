@@ -26,7 +26,7 @@ _CONTEXT_SHARE = 1 / 8
 
 
 class Pairs(NamedTuple):
-    """Each token of some texts: the ``row`` of its text, its ``context``, ``word`` and ``bucket``."""
+    """For each token: the ``row`` of its text, its ``context``, ``word`` and ``bucket``."""
 
     row: np.ndarray
     context: np.ndarray

@@ -13,4 +13,5 @@ def corpus_dir(data_dir) -> str:
 
 @pytest.fixture(scope="session")
 def corpus_texts(spark, corpus_dir) -> dict[int, str]:
-    return dict(sorted(read_corpus_table(spark, corpus_dir, "documents")["doc_id", "text"].collect()))
+    docs = read_corpus_table(spark, corpus_dir, "documents")
+    return dict(sorted(docs.select("doc_id", "text").collect()))

@@ -27,7 +27,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for columns of their own.
-CLASHING = "edition count node group ids spans shard core found host declared size start _id".split()
+CLASHING = "edition count node group ids spans shard core found host declared size _id".split()
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:

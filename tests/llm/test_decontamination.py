@@ -78,7 +78,8 @@ def test_empty_tables_match_nothing(spark):
 
 
 def test_the_query_on_a_corpus(spark, corpus_dir, corpus_texts):
-    items = [row.text.lower() for row in read_corpus_table(spark, corpus_dir, "benchmark").collect()]
+    stored = read_corpus_table(spark, corpus_dir, "benchmark").collect()
+    items = [row.text.lower() for row in stored]
     held = {i: sum(item in text.lower() for item in items) for i, text in corpus_texts.items()}
     assert any(held.values())
     expected = [(i, count > 0, count, 0 if count else None) for i, count in held.items()]

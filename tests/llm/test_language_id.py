@@ -25,8 +25,8 @@ GERMAN, FRENCH, EITHER = "abc abd abe", "xyz xyw xyv", "mmm"
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(f"{GERMAN} {EITHER} " * 50, "de"), (f"{FRENCH} {EITHER} " * 50, "FR-ca"), ("qqq", None)]
-    return fit_text_model(local_frame(spark, rows, "text string, lang string"))
+    rows = [(f"{GERMAN} {EITHER} " * 50, "de"), (f"{FRENCH} {EITHER} " * 50, "FR-ca")]
+    return fit_text_model(local_frame(spark, [*rows, ("qqq", None)], "text string, lang string"))
 
 
 def verdicts(spark, model, pages):

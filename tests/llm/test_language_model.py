@@ -84,7 +84,8 @@ def chain_model(spark):
 
 def test_held_out_text_is_far_likelier_than_under_unigrams_or_shuffled(spark, chain_model):
     text = chained_prose(1000, 3000)
-    docs = documents(spark, enumerate([text, " ".join(random.Random(1).sample(text.split(), 3000))]))
+    shuffled = " ".join(random.Random(1).sample(text.split(), 3000))
+    docs = documents(spark, enumerate([text, shuffled]))
     fluent, jumbled = sorted(score_documents(docs, chain_model).collect())
     assert fluent.base_score == jumbled.base_score
     assert 3 < fluent.perplexity < 3.5 and fluent.score > fluent.base_score / 3

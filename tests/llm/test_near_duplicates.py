@@ -106,12 +106,13 @@ def test_vector_groups_equal_brute_force_with_windows_far_smaller_than_the_group
     chance = np.random.default_rng(3)
     scattered = chance.normal(size=(1200, 24))
     twins = scattered[:300] + chance.normal(size=(300, 24)) * 0.38
-    crowd = chance.normal(size=24) + chance.normal(size=(700, 24)) * chance.uniform(0, 0.2, (700, 1))
+    middle, offsets = chance.normal(size=24), chance.normal(size=(700, 24))
+    crowd = middle + offsets * chance.uniform(0, 0.2, (700, 1))
     arc = np.zeros((30, 24))
     arc[:, 0], arc[:, 1] = np.cos(np.arange(30) / 6), np.sin(np.arange(30) / 6)
     matrix = np.vstack([scattered, twins, crowd, arc, [arc[5]] * 40, twins[:50]])
     ids = chance.permutation(len(matrix)).tolist()
-    rows = [(i, v, int(n >= len(matrix) - 50)) for n, (i, v) in enumerate(zip(ids, matrix.tolist()))]
+    rows = list(zip(ids, matrix.tolist(), [0] * (len(matrix) - 50) + [1] * 50))
     found = near_duplicate_vectors(vectors(spark, rows), 0.93, window=32, label_column="label")
     assert_same_rows(found, linked_vectors(rows, 0.93))
 
@@ -146,4 +147,5 @@ def test_the_vector_query_matches_its_sql(spark, tmp_path):
     embeddings = pa.array([*chance.normal(size=(400, 5)).tolist(), None], pa.list_(pa.float32()))
     columns = {"vec_id": range(401), "embedding": embeddings, "label": np.arange(401) % 3}
     pq.write_table(pa.table(columns), tmp_path / "embeddings.parquet")
-    assert_matches_sql(queries.embedding_duplicates(spark, tmp_path), tmp_path, sql.VECTOR_COMPONENTS)
+    found = queries.embedding_duplicates(spark, tmp_path)
+    assert_matches_sql(found, tmp_path, sql.VECTOR_COMPONENTS)

@@ -41,7 +41,7 @@ def test_matching_statistics_see_only_earlier_documents(passages, text, doc_id):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, frames.BROADCAST_BYTES])
-def test_removal_equals_brute_force_over_many_shards(spark, configure, monkeypatch, broadcast_bytes):
+def test_many_shards_equal_brute_force(spark, configure, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     passage, long = prose(1, 30), prose(2, 3000)
