@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -57,9 +58,14 @@ def map_texts(
     return texts.mapInArrow(run, schema)
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """A block in which Spark frees the shuffle files of each write as soon as it is done."""
+    return changed_settings(spark, _RELEASE_SHUFFLES)
+
+
 def store(df: DataFrame) -> DataFrame:
-    """Write a frame to the shared folder and release the shuffle files that led to it."""
-    with changed_settings(df.sparkSession, _RELEASE_SHUFFLES):
+    """Write a frame to the shared folder, where it outlives lost executors, and read it again."""
+    with releasing_shuffles(df.sparkSession):
         return materialize(df)
 
 

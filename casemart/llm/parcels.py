@@ -15,9 +15,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casemart.llm.arrays import run_bounds
+from casemart.llm.frames import releasing_shuffles
+from casemart.operators.joins import union_all
+from casemart.session import local_frame, scratch_folder
+from casemart.sources.storage import Storage
 
 PARCELS = "kind string, bucket long, payload binary"
 
@@ -82,16 +87,41 @@ class Buckets:
         return spans
 
 
+class Shelf:
+    """The state of an iteration in the shared folder: the latest parcels of each kind."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[str, str] = {}
+
+    def put(self, parcels: DataFrame) -> None:
+        """Write parcels, and then remove the earlier ones of the same kinds."""
+        folder = scratch_folder(self._spark, "parcels")
+        with releasing_shuffles(self._spark):
+            parcels.write.partitionBy("kind").parquet(folder)
+        storage = Storage(self._spark, folder)
+        for entry in storage.entries(folder):
+            kind = entry.name.removeprefix("kind=")
+            if kind in self._folders:
+                storage.remove(self._folders[kind])
+            self._folders[kind] = entry.path
+
+    def get(self, *kinds: str) -> DataFrame:
+        reader = self._spark.read.schema("bucket long, payload binary")
+        stored = (
+            reader.parquet(self._folders[kind]).withColumn("kind", F.lit(kind))
+            for kind in kinds
+            if kind in self._folders
+        )
+        return union_all([local_frame(self._spark, [], PARCELS), *stored])
+
+
 def parcel_for(bucket: int, kind: str, *fields: np.ndarray) -> pa.Table:
     """One parcel with records for one bucket."""
     records = np.stack([np.full(len(fields[0]), bucket), *fields], dtype=np.int64)
     return _parcels(kind, [bucket], [records])
 
 
-def of_kind(parcels: DataFrame, kind: str) -> DataFrame:
-    return parcels.where(parcels["kind"] == kind)
-
-
 def open_in_place(
     parcels: DataFrame, handle: Callable[[Delivery], Iterable[pa.Table]], schema: str = PARCELS
 ) -> DataFrame:

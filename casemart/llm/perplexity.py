@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from casemart.llm.arrays import mix
 from casemart.llm.frames import map_texts, select_texts, store
-from casemart.llm.parcels import PARCELS, Buckets, Delivery, of_kind, open_in_place, parcel_for
+from casemart.llm.parcels import PARCELS, Buckets, Delivery, open_in_place, parcel_for
 from casemart.llm.pitman_yor import SAMPLE_FIELDS, WORD_FIELDS, LanguageModel
 from casemart.llm.word_pairs import look_up, pair_keys, sum_by
 
@@ -166,7 +166,8 @@ def _hot_buckets(model: LanguageModel) -> np.ndarray:
         multiple = delivery.records("repeated", 4)[2].sum(keepdims=True) // share
         yield pa.table({"bucket": [delivery.bucket], "multiple": multiple})
 
-    loads = open_in_place(of_kind(model.pairs, "repeated"), measure, "bucket long, multiple long")
+    repeated = model.pairs.where(F.col("kind") == "repeated")
+    loads = open_in_place(repeated, measure, "bucket long, multiple long")
     hot = loads.where("multiple > 1").orderBy(F.desc("multiple")).limit(_MAX_HOT_BUCKETS).collect()
     return np.array(hot, np.int64).reshape(-1, 2).T
 

@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemart.llm.frames import map_texts, store, text_of
-from casemart.llm.parcels import PARCELS, Delivery, of_kind, open_in_place
+from casemart.llm.frames import map_texts, text_of
+from casemart.llm.parcels import PARCELS, Delivery, Shelf, open_in_place
 from casemart.llm.seating import PitmanYor
 from casemart.llm.word_pairs import Vocabulary, build_vocabulary, look_up, pair_keys, sum_by
 
@@ -94,20 +94,19 @@ def fit_language_model(
     vocabulary = build_vocabulary(texts, frequent_words, bucket_tokens)
     franchise, deliver = Franchise(vocabulary, contexts, root), vocabulary.buckets.deliver
     occurrences = map_texts(texts, partial(_send_pairs, vocabulary), PARCELS)
-    counted = seated = homes = store(deliver(occurrences, partial(_count_pairs, vocabulary)))
+    shelf = Shelf(docs.sparkSession)
+    shelf.put(deliver(occurrences, partial(_count_pairs, vocabulary)))
 
     random, roots = np.random.default_rng(seed), [Root(0, vocabulary.n_distinct)]
     for sweep in range(burn_in + samples + 1):
         sampler = _Sweep(franchise, roots[-1], (seed, sweep), is_sample=sweep > burn_in)
         if sweep:
-            waiting = of_kind(seated, "repeated").union(of_kind(homes, "offers"))
-            seated = store(deliver(waiting, sampler.reseat_pairs))
-        waiting = of_kind(homes, "words").union(of_kind(seated, "tallies"))
+            shelf.put(deliver(shelf.get("repeated", "offers"), sampler.reseat_pairs))
         appetite = root.draw_appetite(roots[-1].tables, random)
-        homes = store(deliver(waiting, partial(sampler.reseat_root, appetite)))
-        roots.append(_add_up_root(homes))
-    pairs = of_kind(counted, "singles").union(of_kind(seated, "repeated"))
-    return LanguageModel(franchise, tuple(roots[-samples:]), pairs, of_kind(homes, "words"))
+        shelf.put(deliver(shelf.get("words", "tallies"), partial(sampler.reseat_root, appetite)))
+        roots.append(_add_up_root(shelf.get("root")))
+    pairs = shelf.get("singles", "repeated")
+    return LanguageModel(franchise, tuple(roots[-samples:]), pairs, shelf.get("words"))
 
 
 @dataclass(frozen=True)
@@ -192,9 +191,9 @@ def _send_tallies(
     return vocabulary.buckets.send("tallies", vocabulary.home(words), words, sender, *sums)
 
 
-def _add_up_root(homes: DataFrame) -> Root:
+def _add_up_root(subtotals: DataFrame) -> Root:
     def unpack(delivery: Delivery) -> Iterator[pa.Table]:
         yield pa.table(list(delivery.records("root", len(Root._fields))), list(Root._fields))
 
-    totals = open_in_place(of_kind(homes, "root"), unpack, "customers long, tables long")
+    totals = open_in_place(subtotals, unpack, "customers long, tables long")
     return Root(*totals.agg(*(F.zeroifnull(F.sum(name)) for name in Root._fields)).first())
