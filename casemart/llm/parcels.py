@@ -168,8 +168,9 @@ def _parcels(kind: str, buckets: Iterable[int], parts: Iterable[np.ndarray]) ->
     """Bytes of equal significance are put side by side, so the unused ones compress away."""
     compress, payloads = zstandard.ZstdCompressor(level=1).compress, []
     for records in parts:
-        planes = np.ascontiguousarray(records, "<i8").view(np.uint8).reshape(*records.shape, 8)
-        payloads.append(bytes([len(records)]) + compress(planes.transpose(0, 2, 1).tobytes()))
+        octets = np.ascontiguousarray(records, "<i8").view(np.uint8).reshape(*records.shape, 8)
+        planes = np.ascontiguousarray(octets.transpose(0, 2, 1))
+        payloads.append(bytes([len(records)]) + compress(planes.tobytes()))
     return pa.table([[kind] * len(payloads), buckets, payloads], schema=_ARROW_PARCELS)
 
 
