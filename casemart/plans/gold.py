@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.errors import ConstraintError
-from casemart.functions.dates import date_key_of, date_literal
+from casemart.functions.dates import date_literal
 from casemart.operators.batches import batch_sizes
-from casemart.operators.constraints import has_null, is_too_long
+from casemart.operators.constraints import enforce_not_null, has_null, is_too_long
 from casemart.operators.joins import join_on
 from casemart.plans import dimensions
 from casemart.plans.status import FAILED, REFUSED, SUCCESS
@@ -92,22 +92,19 @@ def extend_regions(warehouse: Warehouse, reports: DataFrame) -> NewRegions:
     return NewRegions(added, per_date, left_out)
 
 
-def checked_facts(
-    warehouse: Warehouse, reports: DataFrame, summary: DataFrame | None = None
-) -> DataFrame:
+def checked_facts(warehouse: Warehouse, reports: DataFrame) -> DataFrame:
     """The facts of silver rows, once it is certain that both of their keys are stored.
 
     Regions are looked up once per distinct pair. The rows then join that result, which is only as
-    large as the batch needs it to be. A ``summary`` with their dates and names spares two scans.
+    large as the batch needs it to be.
     """
-    summary = reports if summary is None else summary
     regions, dates = (warehouse.target(spec).read() for spec in (REGION_DIM, DATE_DIM))
-    keyed = dimensions.with_region_key(summary.select(*REGION_NAMES).distinct(), regions)
+    keyed = dimensions.with_region_key(reports.select(*REGION_NAMES).distinct(), regions)
     (keys, unknown_regions), unknown_dates = run_together(
         warehouse.spark,
         [
             lambda: materialize_counting(keyed, F.isnull("region_key")),
-            lambda: len(dimensions.new_dates(summary, dates).collect()),
+            lambda: len(dimensions.new_dates(reports, dates).collect()),
         ],
     )
     if unknown_regions or unknown_dates:
@@ -128,24 +125,32 @@ def load_dimensions(
     """The first half of a load: validate the batches and add the sound ones' dates and regions.
 
     A batch with an unfit row is refused, and a date without rows has failed. Silver is scanned
-    once, for a summary per date and region, of which the sound batches' part is returned too.
+    once, for a summary per date and region that everything else derives from. Besides the reports
+    it returns the names of the sound batches' regions with the keys that they are now stored under.
     """
     batches = warehouse.table(SILVER).read(dates).dropna(subset=BATCH_DATE)
-    figures = F.count("*").alias("rows"), F.count_if(is_unfit()).alias("unfit")
-    summary = materialize(batches.groupBy(BATCH_DATE, *REGION_NAMES).agg(*figures))
-    by_date = {day: LoadReport(day, 0, FAILED) for day in dates or ()}
-    for day, rows, unfit in summary.groupBy(BATCH_DATE).sum("rows", "unfit").collect():
+    summary = batches.groupBy(BATCH_DATE, *REGION_NAMES).agg(
+        F.count("*").alias("rows"), F.count_if(is_unfit()).alias("unfit")
+    )
+    summary = materialize(dimensions.with_region_key(summary, warehouse.target(REGION_DIM).read()))
+    is_new = F.isnull("region_key")
+    per_date = summary.groupBy(BATCH_DATE).agg(F.sum("rows"), F.sum("unfit"), F.bool_or(is_new))
+    by_date, has_new_regions = {day: LoadReport(day, 0, FAILED) for day in dates or ()}, False
+    for day, rows, unfit, has_new in per_date.collect():
         by_date[day] = LoadReport(day, rows, REFUSED if unfit else SUCCESS)
+        has_new_regions |= has_new and not unfit
     reports = [by_date[day] for day in sorted(by_date)]
+
     sound = _sound_dates(reports)
     summary = summary.where(F.col(BATCH_DATE).isin(*map(date_literal, sound)))
-    if not sound:
-        return reports, summary
+    days = local_frame(warehouse.spark, [(day,) for day in sound], f"{BATCH_DATE} date")
+    stored_keys = summary.where(~is_new).select(REGION_DIM.columns).distinct()
+    none = NewRegions(stored_keys.limit(0), {}, 0)
     added_dates, regions = run_together(
         warehouse.spark,
         [
-            lambda: {row.full_date for row in extend_dates(warehouse, summary).collect()},
-            lambda: extend_regions(warehouse, summary),
+            lambda: {row.full_date for row in extend_dates(warehouse, days).collect()},
+            lambda: extend_regions(warehouse, summary.where(is_new)) if has_new_regions else none,
         ],
     )
     counted = [
@@ -156,23 +161,25 @@ def load_dimensions(
         )
         for report in reports
     ]
-    return counted, summary
+    return counted, stored_keys.union(regions.added)
 
 
 def load_batches(warehouse: Warehouse, dates: Collection[date] | None = None) -> list[LoadReport]:
-    """Load the silver batches of some dates, or all: dimensions first, then the dates' facts."""
-    reports, summary = load_dimensions(warehouse, dates)
+    """Load the silver batches of some dates, or all: dimensions first, then the dates' facts.
+
+    A fact that would be left without a stored region fails the write before it commits.
+    """
+    reports, keys = load_dimensions(warehouse, dates)
     sound = _sound_dates(reports)
     if not sound:
         return reports
-    facts = checked_facts(warehouse, warehouse.table(SILVER).read(sound), summary)
-    table = warehouse.table(FACTS)
-    table.replace(facts, regroup=len(sound) > 1)
-    stored = batch_sizes(table.read([date_key_of(day) for day in sound]), "date_key")
-    return [
-        replace(report, fact_records=stored.get(date_key_of(report.batch_date), 0))
-        for report in reports
-    ]
+    keyed = join_on(warehouse.table(SILVER).read(sound), keys, REGION_NAMES, "left")
+    facts = enforce_not_null(dimensions.as_facts(keyed), ["region_key"], FACTS.name)
+    written = warehouse.table(FACTS).replace(facts, regroup=len(sound) > 1)
+    reports = [replace(r, fact_records=r.rows_read) if r.status == SUCCESS else r for r in reports]
+    if written != sum(report.fact_records for report in reports):
+        raise RuntimeError("silver changed while it was loaded; load its dates again")
+    return reports
 
 
 def load_batch(warehouse: Warehouse, batch_date: date | None = None) -> LoadReport:

@@ -64,7 +64,7 @@ def data_lines(described: DataFrame, lines: DataFrame) -> DataFrame:
     built per header; under a rare header all lines count as doubtful.
     """
     field_of = {field.name: field for field in REPORT_FIELDS}
-    headers = described.dropna(subset="columns").groupBy("columns").count()
+    headers = described.dropna(subset="columns").coalesce(1).groupBy("columns").count()
     common = [row.columns for row in headers.orderBy(F.desc("count")).take(_COMMON_LAYOUTS)]
     layout = F.array_position(
         F.lit([",".join(names) for names in common]).cast("array<string>"),
