@@ -31,7 +31,7 @@ from casemart.operators.ranking import running_total
 
 _NOT_WORD = re.compile(r"[^\w\n]+|_")
 # Kana and Han characters are written without spaces, so each counts as a word.
-_UNSPACED = re.compile("[぀-ヿ㐀-鿿]")
+_UNSPACED = re.compile("[\u3040-\u30ff\u3400-\u9fff]")
 
 
 def find_benchmark_items(

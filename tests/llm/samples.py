@@ -21,8 +21,8 @@ ODD_TEXTS = [
     "x",
     "  two  Words \n\n",
     "a<|endoftext|>b <|startoftext|>. <|endoftext|",
-    "It's Zoë's; they'll say: 'tis!'s 3.14 × 2.\r\nNo  　 gap  here\x1c \x00 .",
-    "é ≠ ΟΔΟΣ İstanbul 한글 中文没有空格。🙂🙂 ﬁn",
+    "It's Zoë's; they'll say: 'tis!'s 3.14 × 2.\r\nNo\u00a0 \u3000 gap\u2028 here\x1c \x00 .",
+    "e\u0301 =\u0338 ΟΔΟΣ İstanbul 한글 中文没有空格。🙂🙂 ﬁn",
     "a" * 3001,
 ]
 

@@ -25,7 +25,7 @@ _PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _FRAGMENTS = [
-    *"@.+- (_)0é１​",
+    *"@.+- (_)0é１\u200b",
     *["a", "b.c", "x@y.z", "1.2", "256", "007", "4111 1111", "1111 1111", "+49", "5550123"],
     *[" dot ", "[at]", " at ", "com", "one ", "TWO ", "plus ", "а"],
 ]
@@ -63,7 +63,7 @@ def test_plain_spans_are_those_of_the_plain_patterns(text):
         ("email", "ada dot k at example dot co dot uk"),
         ("email", "ada @ example.com"),
         ("email", "аdа＠ехаmрlе．соm"),
-        ("email", "a​da@exam­ple.com"),
+        ("email", "a\u200bda@exam\u00adple.com"),
         ("ip", "one nine two dot zero dot two dot one seven"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "１９２。０。２。１７"),
@@ -75,7 +75,7 @@ def test_plain_spans_are_those_of_the_plain_patterns(text):
     ],
 )
 def test_disguises_are_traced_to_their_source_characters(kind, disguised):
-    text = f"ﬁve​ naïve (at) ｘ; see {disguised}; two more"
+    text = f"ﬁve\u200b naïve (at) ｘ; see {disguised}; two more"
     assert [(s.kind, text[s.start : s.end]) for s in find_spans(text)] == [(kind, disguised)]
 
 

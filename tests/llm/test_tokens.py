@@ -29,7 +29,7 @@ from tests.compare import assert_same_rows
 from tests.llm.samples import documents, library_ids, library_tokenizer, odd_rows, prose
 
 _FRAGMENTS = [
-    *" \n\t\r.,!?';:-<|>=×÷éßİΣ中🙂 　 \u0085 \x1c\x00̣́가",
+    *" \n\t\r.,!?';:-<|>=×÷éßİΣ中🙂\u00a0\u3000\u2003\u0085\u1680\x1c\x00\u0301\u0323\u1100\u1161",
     *["the", "ing", "A", "'s", "'ll", "42", "<|endoftext|>", "<|startoftext|>", "  ", "ab"],
 ]
 _texts = st.lists(
