@@ -32,7 +32,9 @@ class Words(NamedTuple):
 def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Runs of whole rows with about ``SLICE_BYTES`` in the column ``text``."""
     sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _ROW_BYTES
-    for start, end in pairwise(run_bounds(offsets(sizes)[:-1] // SLICE_BYTES)):
+    starts, total = offsets(sizes)[:-1], sizes.sum()
+    parts = max(round(total / SLICE_BYTES), 1)
+    for start, end in pairwise(run_bounds(starts * parts // max(total, 1))):
         yield batch.slice(start, end - start)
 
 

@@ -10,15 +10,18 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions.values import quoted
-from casemart.llm.arrays import slices
+from casemart.llm.arrays import SLICE_BYTES, slices
 from casemart.session import changed_settings, materialize
 
+Batches = Iterator[pa.RecordBatch]
+
 BROADCAST_BYTES = 32 << 20
 
 # A row is known by its id and a hash of its text, which tells apart rows that share an id.
 ROW_KEY = ["doc_id", "edition"]
 
 _KEY_BYTES = 64
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -44,18 +47,38 @@ def select_texts(
     return docs.select(*(column.alias(name) for name, column in named.items()))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Bound the bytes of an Arrow batch for the rest of the session, unless its user has.
+
+    Ten thousand documents are too many: a batch is held several times over, outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(2 * SLICE_BYTES))
+
+
+def map_tasks(df: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` in small batches, after which a worker hands back the memory it has freed."""
+
+    def run(batches: Batches) -> Batches:
+        yield from task(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    use_small_batches(df.sparkSession)
+    return df.mapInArrow(run, schema)
+
+
 def map_texts(
     texts: DataFrame, step: Callable[[pa.RecordBatch], pa.Table], schema: str
 ) -> DataFrame:
     """Apply a function to all rows, a few megabytes of the column ``text`` at a time."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for batch in batches:
             for rows in slices(batch):
                 yield from step(rows).to_batches()
-        pa.default_memory_pool().release_unused()
 
-    return texts.mapInArrow(run, schema)
+    return map_tasks(texts, run, schema)
 
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:

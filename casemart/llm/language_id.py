@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.llm.arrays import as_rows, slices, translated, utf8
-from casemart.llm.frames import ROW_KEY, map_texts, select_texts, store, text_of, without_rows
+from casemart.llm.frames import (
+    ROW_KEY,
+    Batches,
+    map_tasks,
+    map_texts,
+    select_texts,
+    store,
+    text_of,
+    without_rows,
+)
 from casemart.operators.joins import join_on
 
 UNDETERMINED = "und"
@@ -74,7 +83,7 @@ def fit_text_model(
         raise ValueError(f"{label_column} names more than {MAX_LANGUAGES} languages")
     languages = sorted(row.language for row in found)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         counts = np.zeros((len(languages), _FEATURES), np.int64)
         for rows in (rows for batch in batches for rows in slices(batch)):
             for language in rows["language"].unique():
@@ -83,7 +92,7 @@ def fit_text_model(
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "count": counts.ravel()[cells]})
 
-    cells = texts.mapInArrow(count, "cell long, count long").groupBy("cell").sum("count").toArrow()
+    cells = map_tasks(texts, count, "cell long, count long").groupBy("cell").sum("count").toArrow()
     counts = np.zeros((len(languages) + 1, _FEATURES))
     counts.flat[cells[0].to_numpy()] = cells[1].to_numpy()
     totals, kinds = counts.sum(1, keepdims=True), np.count_nonzero(counts, 1, keepdims=True)

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from casemart.functions.values import quoted
 from casemart.llm.deobfuscation import DISGUISE_HINT, Normalized
-from casemart.llm.frames import id_of, text_of
+from casemart.llm.frames import id_of, text_of, use_small_batches
 
 _LOCAL_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -53,14 +53,14 @@ def find_personal_data(
     found = docs.select(
         id_of(id_column).alias("doc_id"),
         F.col(quoted(text_column)).alias("text"),
-        _findings(text_of(text_column)).alias("found"),
+        _findings(docs, text_column).alias("found"),
     )
     return found.select("doc_id", "found.spans", F.coalesce("found.masked", "text").alias("masked"))
 
 
 def mask_personal_data(docs: DataFrame, *, text_column: str = "text") -> DataFrame:
     """All rows and columns, with a mark such as ``<EMAIL>`` in place of each identifier."""
-    masked = _findings(text_of(text_column))["masked"]
+    masked = _findings(docs, text_column)["masked"]
     return docs.withColumn(text_column, F.coalesce(masked, F.col(quoted(text_column))))
 
 
@@ -95,7 +95,7 @@ def mask(text: str, spans: list[Span]) -> str:
     return "".join([*pieces, text[done:]])
 
 
-def _findings(text: Column) -> Column:
+def _findings(docs: DataFrame, text_column: str) -> Column:
     """The spans of a text and, if it has any, its masked form."""
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))
@@ -109,7 +109,8 @@ def _findings(text: Column) -> Column:
                 findings[row] = (spans, mask(source, spans))
         return pa.array(findings, _FINDINGS)
 
-    return search(text)
+    use_small_batches(docs.sparkSession)
+    return search(text_of(text_column))
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:

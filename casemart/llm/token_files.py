@@ -15,15 +15,13 @@ nothing behind:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.llm.arrays import as_lists, offsets, slices
-from casemart.llm.frames import ROW_KEY, select_texts, store
+from casemart.llm.frames import ROW_KEY, Batches, map_tasks, select_texts, store
 from casemart.llm.huffman import HuffmanCode, code_lengths
 from casemart.llm.tokenizer import (
     CorpusEncoder,
@@ -80,7 +78,7 @@ def write_token_files(
     lengths = [(symbol, bits) for symbol, bits in enumerate(code.lengths.tolist()) if bits]
     local_frame(spark, lengths, _CODE).coalesce(1).write.parquet(f"{path}/code")
 
-    def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write_shard(batches: Batches) -> Batches:
         offset = 0
         for rows in (rows for batch in batches for rows in slices(batch)):
             encoded = encoder.encode(rows["text"])
@@ -102,7 +100,7 @@ def write_token_files(
 
     ordered = texts.repartitionByRange(*ROW_KEY).sortWithinPartitions(ROW_KEY)
     shards = ordered.select(F.spark_partition_id().alias("shard"), "doc_id", "text")
-    blocks = shards.mapInArrow(write_shard, _BLOCKS)
+    blocks = map_tasks(shards, write_shard, _BLOCKS)
     blocks.write.options(**_BLOCK_OPTIONS).parquet(f"{path}/blocks")
     _write_shard_starts(spark, path)
 
@@ -116,7 +114,7 @@ def read_token_files(spark: SparkSession, path: str, *, packed: bool = False) ->
     code = HuffmanCode(_by_id(stored))
     shard_starts = dict(spark.read.schema(_SHARDS).parquet(f"{path}/shards").collect())
 
-    def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_blocks(batches: Batches) -> Batches:
         for block in (block for batch in batches for block in batch.to_struct_array()):
             lengths = block["lengths"].values.to_numpy()
             ids = code.decode(
@@ -136,7 +134,7 @@ def read_token_files(spark: SparkSession, path: str, *, packed: bool = False) ->
             )
 
     schema = f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
-    return spark.read.schema(_BLOCKS).parquet(f"{path}/blocks").mapInArrow(read_blocks, schema)
+    return map_tasks(spark.read.schema(_BLOCKS).parquet(f"{path}/blocks"), read_blocks, schema)
 
 
 def _count_ids(vocabulary: DataFrame, end_id: int, documents: int) -> np.ndarray:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import os
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import cached_property
-from itertools import chain
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.llm.arrays import Words, as_lists, hash_strings, offsets, slices, translated, utf8
-from casemart.llm.frames import map_texts, most_frequent
+from casemart.llm.frames import Batches, map_tasks, map_texts, most_frequent
 
 # Longer pre-tokens are never broadcast, so a number of them is also a bound on their bytes.
 MAX_SHARED_BYTES = 64
 
 _TEXTS_PER_CALL = 256
+_SLICES_PER_COUNT = 8
 
 # A pre-token ends before white space that follows anything else, and before a stop that follows a
 # letter or digit. The tables say by byte which of the two cuts it opens, allows after itself, or
@@ -206,13 +207,13 @@ class CorpusEncoder:
 def count_pre_tokens(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Each distinct pre-token of all texts as ``text``, with its ``count``."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pieces = [tokenizer.cut(rows["text"])[1] for rows in slices(batch)]
-            counted = pc.value_counts(pa.chunked_array(pieces, pa.string()))
+    def count(batches: Batches) -> Batches:
+        pieces = (tokenizer.cut(rows["text"])[1] for batch in batches for rows in slices(batch))
+        for first in pieces:
+            counted = pc.value_counts(pa.chunked_array([first, *islice(pieces, _SLICES_PER_COUNT)]))
             yield from pa.table(counted.flatten(), ["text", "count"]).to_batches(1 << 16)
 
-    counts = texts.select("text").mapInArrow(count, "text string, count long")
+    counts = map_tasks(texts.select("text"), count, "text string, count long")
     return counts.groupBy("text").agg(F.sum("count").alias("count"))
 
 
