@@ -77,7 +77,8 @@ def _dot(left: Column | str, right: Column | str) -> Column:
 
 
 def _divided(vector: str, divisor: str) -> Column:
-    return F.transform(vector, lambda component: F.try_divide(component, divisor))
+    """The divisor stays outside the lambda, where Spark would compute it for every component."""
+    return F.zip_with(vector, F.array_repeat(divisor, F.size(vector)), F.try_divide)
 
 
 def _unit_vectors(

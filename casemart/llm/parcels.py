@@ -99,13 +99,15 @@ class Shelf:
         folder = scratch_folder(self._spark, "parcels")
         with releasing_shuffles(self._spark):
             parcels.write.partitionBy("kind").parquet(folder)
-        storage = Storage(self._spark, folder)
-        for entry in storage.entries(folder):
+        for entry in Storage(self._spark, folder).entries(folder):
             kind = entry.name.removeprefix("kind=")
-            if kind in self._folders:
-                storage.remove(self._folders[kind])
+            self.discard(kind)
             self._folders[kind] = entry.path
 
+    def discard(self, *kinds: str) -> None:
+        for folder in (self._folders.pop(kind) for kind in kinds if kind in self._folders):
+            Storage(self._spark, folder).remove(folder)
+
     def get(self, *kinds: str) -> DataFrame:
         reader = self._spark.read.schema("bucket long, payload binary")
         stored = (

@@ -22,6 +22,7 @@ _NO_ID = -(2**63)
 _BYTES_PER_TOKEN = 6
 _MAX_HOT_BUCKETS = 100_000
 _TOKENS_AT_ONCE = 1 << 16
+_SUMS = ["doc_id", "n_tokens", "n_known", "base_score", "score"]
 
 
 def score_documents(
@@ -50,8 +51,7 @@ def score_documents(
     pairs = open_in_place(model.pairs, scorer.replicate)
     tokens = map_texts(texts, scorer.send_tokens, PARCELS)
     sums = desks.deliver(tokens.union(pairs).union(answers), scorer.score)
-    schema = "doc_id long, n_tokens long, n_known long, base_score long, score long"
-    return desks.deliver(sums, _add_up, schema).select(
+    return desks.deliver(sums, _add_up, ", ".join(f"{name} long" for name in _SUMS)).select(
         F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"),
         "n_tokens",
         "n_known",
@@ -102,7 +102,14 @@ class _Scorer:
         doc_ids, contexts, words, desks = self._tokens(rows)
         keys = pair_keys(pair_keys(contexts, words), doc_ids)
         tokens = sum_by(keys, [desks, doc_ids, contexts, words, np.ones_like(words)], labels=4)
-        return self.desks.send("tokens", *tokens)
+        _, doc_ids, _, words, times = tokens
+        # All but the score is known here for frequent words, so it needn't come back from desks.
+        is_frequent = words < self._vocabulary.n_frequent
+        counts = np.zeros(len(words))
+        counts[is_frequent] = self._frequent.value[words[is_frequent], 0]
+        unigrams = self._unigram_figures(counts, times * is_frequent)
+        sums = self._send_sums(doc_ids, times, *unigrams, np.zeros_like(times))
+        return pa.concat_tables([self.desks.send("tokens", *tokens), sums])
 
     def score(self, delivery: Delivery) -> pa.Table:
         prior, vocabulary = self._franchise.contexts, self._vocabulary
@@ -126,16 +133,26 @@ class _Scorer:
             customers, _, parent_weights = figures_of(contexts[some])
             weight = own[some] + (parent_weights * in_root).mean(axis=1)
             predicted[some] = weight / (prior.concentration + customers)
-        base = (counts + 1) / (vocabulary.n_tokens + vocabulary.n_distinct + 1)
-        logs = (times * np.rint(np.log10(p) / _UNIT).astype(np.int64) for p in (base, predicted))
-        sums = sum_by(doc_ids, [doc_ids, times, times * (counts > 0), *logs], labels=1)
+        unigrams = self._unigram_figures(counts, times * (words >= vocabulary.n_frequent))
+        sums = self._send_sums(doc_ids, np.zeros_like(times), *unigrams, times * _log(predicted))
+        arrived = delivery.keep("sums", *delivery.records("sums", len(_SUMS)))
+        return pa.concat_tables([sums, arrived])
+
+    def _unigram_figures(self, counts: np.ndarray, times: np.ndarray) -> list[np.ndarray]:
+        """What words with these counts add to ``n_known`` and ``base_score``."""
+        total = self._vocabulary.n_tokens + self._vocabulary.n_distinct + 1
+        return [times * (counts > 0), times * _log((counts + 1) / total)]
+
+    def _send_sums(self, doc_ids: np.ndarray, *figures: np.ndarray) -> pa.Table:
+        sums = sum_by(doc_ids, [doc_ids, *figures], labels=1)
         return self.desks.send("sums", self.desks.of(mix(sums[0])), *sums)
 
     def _own_weights(self, delivery: Delivery, keys: np.ndarray) -> np.ndarray:
         """For each pair, the mean weight of the tables that already serve it."""
         singles, repeated = delivery.records("singles", 2), delivery.records("repeated", 4)
         ones = np.ones(singles.shape[1])
-        counts, tables = np.append(ones, repeated[2]), np.append(ones, repeated[3] / len(self._roots))
+        counts = np.append(ones, repeated[2])
+        tables = np.append(ones, repeated[3] / len(self._roots))
         known = pair_keys(*np.hstack([singles, repeated[:2]]))
         return look_up(known, self._franchise.contexts.own_weight(counts, tables)[None], keys)[0]
 
@@ -186,7 +203,10 @@ def _frequent_records(model: LanguageModel, fields: int) -> np.ndarray:
     return records[:, np.argsort(records[0])]
 
 
+def _log(probabilities: np.ndarray) -> np.ndarray:
+    return np.rint(np.log10(probabilities) / _UNIT).astype(np.int64)
+
+
 def _add_up(delivery: Delivery) -> pa.Table:
-    sums = delivery.records("sums", 5)
-    names = ["doc_id", "n_tokens", "n_known", "base_score", "score"]
-    return pa.table(list(sum_by(sums[0], sums, labels=1)), names)
+    sums = delivery.records("sums", len(_SUMS))
+    return pa.table(list(sum_by(sums[0], sums, labels=1)), _SUMS)

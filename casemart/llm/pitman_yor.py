@@ -105,6 +105,7 @@ def fit_language_model(
         appetite = root.draw_appetite(roots[-1].tables, random)
         shelf.put(deliver(shelf.get("words", "tallies"), partial(sampler.reseat_root, appetite)))
         roots.append(_add_up_root(shelf.get("root")))
+    shelf.discard("offers", "tallies", "root")
     pairs = shelf.get("singles", "repeated")
     return LanguageModel(franchise, tuple(roots[-samples:]), pairs, shelf.get("words"))
 

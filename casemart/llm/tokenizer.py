@@ -117,6 +117,9 @@ class Tokenizer:
         library = tokenizers.Tokenizer.from_buffer(self._content.value)
         library.no_truncation()
         library.no_padding()
+        # The model's own cache of words outlives it, so a worker would grow with every task.
+        if hasattr(library.model, "_resize_cache"):
+            library.model._resize_cache(0)
         return library
 
     @cached_property

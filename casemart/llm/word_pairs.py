@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from casemart.llm.arrays import Words, hash_strings, mix, offsets, owners, split_words
 from casemart.llm.frames import map_texts, most_frequent, store
 from casemart.llm.parcels import Buckets
+from casemart.session import temporary_scratch
 
 # No word holds a space. The end of a text is also the context of its first word.
 _END = " "
@@ -71,10 +72,11 @@ class Vocabulary:
 
 def build_vocabulary(texts: DataFrame, frequent_words: int, bucket_tokens: int) -> Vocabulary:
     """Count the tokens of all texts, and rank at most ``frequent_words`` of them."""
-    counts = store(_count_tokens(texts))
-    n_distinct, n_tokens = counts.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+    with temporary_scratch(texts.sparkSession):
+        counts = store(_count_tokens(texts))
+        n_distinct, n_tokens = counts.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+        ranked = most_frequent(counts, frequent_words).toArrow()
     buckets = Buckets.holding(n_tokens, bucket_tokens)
-    ranked = most_frequent(counts, frequent_words).toArrow()
     ranked = ranked.sort_by([("count", "descending"), ("hash", "ascending")])
     part = max(_CONTEXT_SHARE * n_tokens / buckets.count, 1)
     # The added last entry serves the words without a rank.
