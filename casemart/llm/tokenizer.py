@@ -52,6 +52,14 @@ _ALLOWS_AFTER_NEXT = _byte_table(
     (b"\x80\x81\x9a\xa0\xc2", 0),  # among others, all Unicode white space
 )
 
+# By its first byte, the width of a character that no normalisation turns into white space.
+_SOLID_WIDTHS = _byte_table(
+    0,
+    (bytes(range(0x21, 0x7F)), 1),  # visible ASCII
+    (b"\xc3\xc4\xc5\xd0\xd1", 2),  # accented Latin and Cyrillic letters
+)
+_SPACE_MARK = "\u2581"
+
 # A tokenizer's texts are only cut if cutting leaves the ids of this one as they are.
 _PROBE = "It's 3.14, isn't it?\n\nYes!  Déjà vu;\tsee a.b: c.\r\n (No) we'll\nend. 中文 New York "
 
@@ -79,7 +87,7 @@ class Tokenizer:
 
         Texts are cut only where no token can reach across, so unusual stretches stay in one piece.
         """
-        return _cut(texts) if self._can_be_cut else (np.ones(len(texts), np.int64), texts)
+        return self._cut(texts) if self._can_be_cut else (np.ones(len(texts), np.int64), texts)
 
     def pre_tokens(self, texts: pa.Array) -> Words:
         counts, pieces = self.cut(texts)
@@ -152,17 +160,28 @@ class Tokenizer:
             looks_around = token.lstrip or token.rstrip or token.single_word
             if looks_around or set(token.content) & set(string.whitespace + _STOPS):
                 return False
-        whole, *pieces = self.encode_strings([_PROBE, *_cut(pa.array([_PROBE]))[1].to_pylist()])
-        return self._library.pre_tokenizer is not None and whole == list(chain(*pieces))
+        return self._library.pre_tokenizer is not None and self._probe_keeps_its_ids()
+
+    def _probe_keeps_its_ids(self) -> bool:
+        _, pre_tokens = self._cut(pa.array([_PROBE]))
+        whole, *pieces = self.encode_strings([_PROBE, *pre_tokens.to_pylist()])
+        return whole == list(chain(*pieces))
+
+    def _cut(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        return _cut_before_spaces_and_stops(texts)
 
 
 class SentencePieceTokenizer(Tokenizer):
-    """A ``.model`` file of the sentencepiece library. Each whole text is one pre-token to it."""
+    """A ``.model`` file of the sentencepiece library.
+
+    Such a model puts a space before each text that it is given. So its pre-tokens are words without
+    the space before them, which have the same ids alone as they have in their text.
+    """
 
     _takes_plain_words = False
 
     def encode_strings(self, texts: Sequence[str]) -> list[list[int]]:
-        return [self._library.encode(text) for text in texts]
+        return self._library.encode(list(texts), num_threads=1)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         return pa.array([self._library.decode(row) or "" for row in ids.to_pylist()], pa.string())
@@ -172,7 +191,12 @@ class SentencePieceTokenizer(Tokenizer):
         return sentencepiece.SentencePieceProcessor(model_proto=self._content.value)
 
     def _survives_cutting(self) -> bool:
-        return False
+        pieces = self._library.id_to_piece(list(range(self._library.get_piece_size())))
+        spans_words = any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces)
+        return not spans_words and self._probe_keeps_its_ids()
+
+    def _cut(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        return _cut_out_single_spaces(texts)
 
 
 def load_tokenizer(spark: SparkSession, path: str) -> Tokenizer:
@@ -235,7 +259,7 @@ def encode_pre_tokens(counted: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return map_texts(counted.select("text", "count"), encode, schema)
 
 
-def _cut(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+def _cut_before_spaces_and_stops(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     data, bounds = utf8(texts)
     allowed = translated(data, _ALLOWS).copy()
     multibyte = np.flatnonzero(np.frombuffer(data, np.uint8) >= 0x80)
@@ -248,6 +272,22 @@ def _cut(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return np.diff(np.searchsorted(cuts, bounds)), pieces
 
 
+def _cut_out_single_spaces(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Cut at each space between two solid characters of one text, and leave that space out."""
+    data, bounds = utf8(texts)
+    octets, widths = np.frombuffer(data, np.uint8), np.pad(translated(data, _SOLID_WIDTHS), 2)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[bounds] = True
+    is_enclosed = ((widths[1:-3] == 1) | (widths[:-4] == 2)) & (widths[3:-1] > 0)
+    is_gap = (octets == ord(" ")) & is_enclosed & ~is_cut[:-1] & ~is_cut[1:]
+    is_cut[:-1] |= is_gap
+    cuts = np.flatnonzero(is_cut)
+    starts = (cuts - np.searchsorted(np.flatnonzero(is_gap), cuts)).astype(np.int32)
+    buffers = map(pa.py_buffer, (starts, octets[~is_gap]))
+    pieces = pa.StringArray.from_buffers(len(cuts) - 1, *buffers)
+    return np.diff(np.searchsorted(cuts, bounds)), pieces
+
+
 def _places_when_sorted(flags: np.ndarray) -> np.ndarray:
     """Where each element lands when those without the flag are put before those with it."""
     flagged_so_far = np.cumsum(flags)
