@@ -5,15 +5,15 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemart.llm.arrays import as_lists, count_pairs, owners
+from casemart.llm.arrays import count_pairs, owners
 from casemart.llm.frames import ROW_KEY, map_texts, select_texts, store
 from casemart.llm.tokenizer import Tokenizer, count_pre_tokens, frequent_pre_tokens, load_tokenizer
-from casemart.operators.joins import join_on
 
-_DOCUMENT = [*ROW_KEY, "n_bytes"]
+_USES = "doc_id long, edition long, n_bytes long, settled long, text string, frequency long"
 
 
 def count_tokens(
@@ -30,26 +30,21 @@ def count_tokens(
     each document holds it, and the products are summed. The most frequent pre-tokens, which would
     be the hot keys of that join, are broadcast; only the others are shuffled.
     """
-    tokenizer = load_tokenizer(docs.sparkSession, tokenizer_path)
+    spark = docs.sparkSession
+    tokenizer = load_tokenizer(spark, tokenizer_path)
     texts = select_texts(docs, id_column, text_column)
     vocabulary = store(_count_pieces(count_pre_tokens(texts, tokenizer), tokenizer))
-    frequent = frequent_pre_tokens(vocabulary, broadcast_pre_tokens).drop("count")
-    tokens = F.coalesce(F.col("frequency") * F.col("pieces"), F.lit(0))
-
-    uses = _frequencies(texts, tokenizer).join(F.broadcast(frequent), "text", "left")
-    # What the broadcast settled shrinks to a row per document, salted so that it isn't a hot key.
-    unsettled = F.when(F.isnull("pieces"), F.col("text"))
-    partial = uses.groupBy(*_DOCUMENT, unsettled.alias("text")).agg(
-        F.sum(tokens).alias("settled"),
-        F.sum("frequency").alias("frequency"),
-        F.count_if("is_first").alias("copies"),
-    )
+    frequent = frequent_pre_tokens(vocabulary, broadcast_pre_tokens).drop("count").toArrow()
+    uses = _frequencies(texts, tokenizer, spark.sparkContext.broadcast(frequent))
+
+    # A document's own row has no pre-token. It is salted, so that null isn't a hot key.
     salt = F.when(F.isnull("text"), F.hash(*ROW_KEY)).otherwise(F.hash("text"))
-    pieces = vocabulary.select("text", F.hash("text").alias("salt"), "pieces")
-    totals = (
-        join_on(partial.withColumn("salt", salt), pieces, ["text", "salt"], "left")
-        .groupBy(_DOCUMENT)
-        .agg(F.sum(F.col("settled") + tokens).alias("tokens"), F.sum("copies").alias("copies"))
+    same = F.col("text").eqNullSafe(F.col("known")) & (salt == F.hash("known"))
+    joined = uses.join(vocabulary.selectExpr("text AS known", "pieces"), same, "left")
+    totals = joined.groupBy(ROW_KEY).agg(
+        F.sum(F.coalesce("settled", F.col("frequency") * F.col("pieces"))).alias("tokens"),
+        F.max("n_bytes").alias("n_bytes"),
+        F.count("n_bytes").alias("copies"),
     )
     each_copy = F.explode(F.array_repeat(F.expr("tokens DIV copies"), F.col("copies").cast("int")))
     return totals.select("doc_id", "n_bytes", each_copy.alias("n_tokens"))
@@ -63,24 +58,24 @@ def _count_pieces(counted: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return map_texts(counted, measure, "text string, count long, pieces int")
 
 
-def _frequencies(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """A row per document and pre-token, of which one ``is_first``; an empty text gets a null."""
+def _frequencies(texts: DataFrame, tokenizer: Tokenizer, frequent: Broadcast) -> DataFrame:
+    """A row per document and rare pre-token, with its ``text`` and ``frequency``.
+
+    Each document also has a row of its own, with its ``n_bytes`` and the tokens that the frequent
+    pre-tokens have ``settled``.
+    """
 
     def tally(rows: pa.RecordBatch) -> pa.Table:
         words = tokenizer.pre_tokens(rows["text"])
         documents, codes, frequencies = count_pairs(owners(words.counts), words.codes)
-        fields = [words.distinct.take(codes), pa.array(frequencies)]
-        uses = pa.StructArray.from_arrays(fields, ["text", "frequency"])
-        return pa.table(
-            {
-                "doc_id": rows["doc_id"],
-                "edition": rows["edition"],
-                "n_bytes": pc.binary_length(rows["text"]).cast(pa.int64()),
-                "uses": as_lists(np.bincount(documents, minlength=len(rows)), uses),
-            }
-        )
-
-    uses = "array<struct<text: string, frequency: long>>"
-    tallies = map_texts(texts, tally, f"doc_id long, edition long, n_bytes long, uses {uses}")
-    rows = tallies.select(*_DOCUMENT, F.posexplode_outer("uses").alias("place", "use"))
-    return rows.select(*_DOCUMENT, "use.*", (F.coalesce("place", F.lit(0)) == 0).alias("is_first"))
+        pieces = frequent.value["pieces"].take(pc.index_in(words.distinct, frequent.value["text"]))
+        settled = np.zeros(len(rows), np.int64)
+        np.add.at(settled, documents, frequencies * pieces.fill_null(0).to_numpy()[codes])
+        rare = np.flatnonzero(pieces.is_null().to_numpy()[codes])
+        own = {key: rows[key] for key in ROW_KEY}
+        own |= {"n_bytes": pc.binary_length(rows["text"]).cast(pa.int64()), "settled": settled}
+        uses = {key: rows[key].take(documents[rare]) for key in ROW_KEY}
+        uses |= {"text": words.distinct.take(codes[rare]), "frequency": frequencies[rare]}
+        return pa.concat_tables([pa.table(own), pa.table(uses)], promote_options="default")
+
+    return map_texts(texts, tally, _USES)
