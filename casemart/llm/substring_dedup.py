@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-from itertools import compress
+import string
 
 import numpy as np
 import pandas as pd
@@ -12,9 +10,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemart.llm.arrays import mix, offsets, owners, positions, split_words, window_hashes
+from casemart.llm.arrays import (
+    mix,
+    offsets,
+    owners,
+    positions,
+    split_words,
+    translated,
+    utf8,
+    window_hashes,
+)
 from casemart.llm.frames import (
     ROW_KEY,
+    Batches,
+    map_tasks,
     map_texts,
     select_texts,
     store,
@@ -28,7 +37,9 @@ from casemart.operators.joins import join_on
 _BYTES_PER_WORD = 6
 # So many neighbouring segments of a source share a shard, as a copy of one overlaps the next.
 _SEGMENTS_KEPT_TOGETHER = 16
-_WORD_AND_GAP = re.compile(rb"\s*\S+\s*")
+# The segments that walk an automaton together are at most so many times those that make it up.
+_VISITORS_PER_SEGMENT = 8
+_IS_SPACE = bytes(chr(byte) in string.whitespace for byte in range(256))
 
 _SEGMENT = ["doc_id", "segment"]
 _ROUTE = [*_SEGMENT, "source_id", "source_segment"]
@@ -76,7 +87,8 @@ def remove_repeated_passages(
     reference = segments.join(sources.select(*_SEGMENT, shard_of(*_SEGMENT)), _SEGMENT)
     automata = store_for_join(_build_automata(reference), F.length("automaton"))
     visits = store(routes.select(*_SEGMENT, shard_of("source_id", "source_segment")).distinct())
-    spans = _stream(_batch_visits(segments, visits, shard_segments), automata, min_words)
+    batches = _batch_visits(segments, visits, _VISITORS_PER_SEGMENT * shard_segments)
+    spans = _stream(batches, automata, min_words)
     by_row = spans.groupBy(ROW_KEY).agg(F.collect_set(F.array("start", "end")).alias("spans"))
     return _cut_out(texts.join(store_for_join(by_row, 40 * F.size("spans")), ROW_KEY, "left"))
 
@@ -140,19 +152,20 @@ def _cut_segments(texts: DataFrame, needed: DataFrame, width: int, segment_words
             found += [b" ".join(words[at : at + segment_words + width - 1]) for at in starts]
         keys = rows.select(ROW_KEY).take(owners(rows["segments"].value_lengths().to_numpy()))
         segments = rows["segments"].flatten().to_numpy()
-        columns = [*keys.columns, segments, segments * segment_words, pa.array(found, pa.binary())]
+        columns = [*keys.columns, segments, segments * segment_words, pa.array(found, pa.string())]
         return pa.table(columns, [*ROW_KEY, "segment", "start", "words"])
 
     wanted = needed.groupBy("doc_id").agg(F.collect_set("segment").alias("segments"))
     chosen = texts.join(store_for_join(wanted, 8 * F.size("segments")), "doc_id")
-    schema = "doc_id long, edition long, segment long, start long, words binary"
+    schema = "doc_id long, edition long, segment long, start long, words string"
     return map_texts(chosen, cut, schema)
 
 
 def _build_automata(reference: DataFrame) -> DataFrame:
     def build(shard: pa.Table) -> pa.Table:
-        passages = sorted(zip(shard["doc_id"].to_pylist(), shard["words"].to_pylist()))
-        automaton = SuffixAutomaton.build((doc_id, words.split()) for doc_id, words in passages)
+        shard = shard.sort_by([("doc_id", "ascending"), ("words", "ascending")])
+        passages = split_words(shard["words"].combine_chunks())
+        automaton = SuffixAutomaton.build(passages, shard["doc_id"].to_numpy())
         return pa.table({"shard": shard["shard"][:1], "automaton": [automaton.to_bytes()]})
 
     passages = reference.select("shard", "doc_id", "words").distinct()
@@ -164,39 +177,64 @@ def _batch_visits(segments: DataFrame, visits: DataFrame, batch_segments: int) -
     batches = F.ceil(F.count("*") / batch_segments).alias("batches")
     visits = join_on(visits, visits.groupBy("shard").agg(batches), ["shard"])
     batch = F.pmod(F.xxhash64(*_SEGMENT), F.col("batches"))
-    visitors = F.collect_set(F.struct(*ROW_KEY, "start", F.col("words").cast("string")))
+    visitors = F.collect_set(F.struct(*ROW_KEY, "start", "words"))
     return segments.join(visits, _SEGMENT).groupBy("shard", batch).agg(visitors.alias("visitors"))
 
 
 def _stream(batches: DataFrame, automata: DataFrame, min_words: int) -> DataFrame:
     """The ``start`` and ``end``, in words, of each repeated span of each visiting segment."""
 
-    def match(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def match(rows: Batches) -> Batches:
         for batch in (row for some in rows for row in some.to_struct_array()):
-            automaton, found = SuffixAutomaton.from_bytes(batch["automaton"].as_py()), []
-            for doc_id, edition, first, words in map(dict.values, batch["visitors"].as_py()):
-                spans = automaton.repeated_spans(words.encode().split(), doc_id, min_words)
-                found += [(doc_id, edition, first + start, first + end) for start, end in spans]
-            columns = np.array(found, np.int64).reshape(-1, 4).T
-            yield pa.record_batch(list(columns), [*ROW_KEY, "start", "end"])
+            automaton = SuffixAutomaton.from_bytes(batch["automaton"].as_py())
+            doc_ids, editions, firsts, words = batch["visitors"].values.flatten()
+            found, *span = automaton.repeated_spans(
+                split_words(words), doc_ids.to_numpy(), min_words
+            )
+            columns = [doc_ids.take(found), editions.take(found), *firsts.to_numpy()[found] + span]
+            yield pa.record_batch(columns, [*ROW_KEY, "start", "end"])
 
     paired = join_on(batches, automata, ["shard"]).select("automaton", "visitors")
-    return paired.mapInArrow(match, "doc_id long, edition long, start long, end long")
+    return map_tasks(paired, match, "doc_id long, edition long, start long, end long")
 
 
 def _cut_out(texts: DataFrame) -> DataFrame:
     def cut(rows: pa.RecordBatch) -> pa.Table:
-        remaining = rows["text"].cast(pa.binary()).to_pylist()
-        n_words = np.array([len(text.split()) for text in remaining], np.int64)
-        n_removed = np.zeros_like(n_words)
-        for row, spans in enumerate(rows["spans"].to_pylist()):
-            if spans:
-                stays = np.ones(n_words[row], bool)
-                for start, end in spans:
-                    stays[start:end] = False
-                n_removed[row] = np.count_nonzero(~stays)
-                remaining[row] = b"".join(compress(_WORD_AND_GAP.findall(remaining[row]), stays))
-        columns = [rows["doc_id"], n_words, n_removed, pa.array(remaining).cast(pa.string())]
-        return pa.table(columns, ["doc_id", "n_words", "n_removed", "text"])
+        data, bounds = utf8(rows["text"])
+        n_words, cuts = _cut_before_words(data, bounds)
+        firsts = np.searchsorted(cuts, bounds)
+        holders = owners(rows["spans"].value_lengths().fill_null(0).to_numpy())
+        starts, ends = rows["spans"].flatten().flatten().to_numpy().reshape(-1, 2).T
+        opened, closed = (
+            np.bincount(firsts[holders] + edges, minlength=len(cuts)) for edges in (starts, ends)
+        )
+        stays, sizes = np.cumsum(opened - closed)[:-1] == 0, np.diff(cuts)
+        remaining = np.frombuffer(data, np.uint8)[np.repeat(stays, sizes)]
+        buffers = map(pa.py_buffer, (offsets(sizes * stays)[firsts].astype(np.int32), remaining))
+        return pa.table(
+            {
+                "doc_id": rows["doc_id"],
+                "n_words": n_words,
+                "n_removed": np.diff(offsets(~stays)[firsts]),
+                "text": pa.StringArray.from_buffers(len(rows), *buffers),
+            }
+        )
 
     return map_texts(texts, cut, "doc_id long, n_words long, n_removed long, text string")
+
+
+def _cut_before_words(data: bytes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number of words, and the bounds of pieces: a word with the white space after it.
+
+    A text's first piece also holds the white space that it opens with.
+    """
+    is_space = translated(data, _IS_SPACE).view(bool)
+    is_cut = np.concatenate(([True], is_space))
+    is_cut[bounds] = True
+    is_cut[:-1] &= ~is_space
+    starts = np.flatnonzero(is_cut[:-1])
+    firsts = np.searchsorted(starts, bounds)
+    n_words = np.diff(firsts)
+    is_cut[starts[firsts[:-1][n_words > 0]]] = False
+    is_cut[bounds] = True
+    return n_words, np.flatnonzero(is_cut)

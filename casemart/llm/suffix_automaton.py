@@ -3,59 +3,54 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Hashable, Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 
+from casemart.llm.arrays import Words, offsets, owners
+
 # Stands between passages and equals no word, so that no match runs from one into the next.
-_SEPARATOR = None
+_SEPARATOR = -1
+_UNKNOWN_WORD = -2
 
 
 class SuffixAutomaton(NamedTuple):
     """A state stands for the word sequences that end at the same places; state 0 is the empty one.
 
-    For each state: its ``moves`` by word, the ``lengths`` of its longest sequence, ``links`` to the
-    state of the next shorter suffix, and the ``sources``, the first document that holds it.
+    For each state: the ``lengths`` of its longest sequence, ``links`` to the state of the next
+    shorter suffix, the ``sources``, the first document that holds it, and its ``degrees``, how many
+    moves leave it. For each move, state by state: its ``labels``, which index the ``vocabulary``,
+    and its ``targets``. Being arrays, they reach a task without being rebuilt.
     """
 
-    moves: list[dict]
-    lengths: list[int]
-    links: list[int]
-    sources: list[int]
+    vocabulary: pa.Array
+    lengths: np.ndarray
+    links: np.ndarray
+    sources: np.ndarray
+    degrees: np.ndarray
+    labels: np.ndarray
+    targets: np.ndarray
 
     @classmethod
-    def build(cls, passages: Iterable[tuple[int, Iterable[Hashable]]]) -> SuffixAutomaton:
-        """From pairs of a document id and words, in ascending order of the id."""
-        moves, lengths, links, sources = [{}], [0], [-1], [0]
-
-        def add_state(its_moves: dict, length: int, link: int, source: int) -> int:
-            moves.append(its_moves)
-            lengths.append(length)
-            links.append(link)
-            sources.append(source)
-            return len(moves) - 1
-
-        last, spellings = 0, {}
-        for doc_id, words in passages:
-            for word in (*words, _SEPARATOR):
-                word = spellings.setdefault(word, word)
-                state, last = last, add_state({}, lengths[last] + 1, 0, doc_id)
-                while state >= 0 and word not in moves[state]:
-                    moves[state][word] = last
-                    state = links[state]
-                if state < 0:
-                    continue
-                links[last] = known = moves[state][word]
-                if lengths[known] > lengths[state] + 1:
-                    twin = add_state(
-                        dict(moves[known]), lengths[state] + 1, links[known], sources[known]
-                    )
-                    links[last] = links[known] = twin
-                    while state >= 0 and moves[state][word] == known:
-                        moves[state][word] = twin
-                        state = links[state]
-        return cls(moves, lengths, links, sources)
+    def build(cls, passages: Words, doc_ids: np.ndarray) -> SuffixAutomaton:
+        """From passages and the id of each one's document, in ascending order of the id."""
+        words = np.insert(passages.codes, offsets(passages.counts)[1:], _SEPARATOR)
+        holders = np.repeat(doc_ids, passages.counts + 1)
+        moves, lengths, links, sources = _grow(words.tolist(), holders.tolist())
+        return cls(
+            passages.distinct,
+            np.array(lengths, np.int32),
+            np.array(links, np.int32).clip(0),
+            np.array(sources, np.int64),
+            np.fromiter(map(len, moves), np.int32),
+            np.fromiter(chain.from_iterable(moves), np.int32),
+            np.fromiter(chain.from_iterable(map(dict.values, moves)), np.int32),
+        )
 
     @classmethod
     def from_bytes(cls, packed: bytes) -> SuffixAutomaton:
@@ -64,32 +59,68 @@ class SuffixAutomaton(NamedTuple):
     def to_bytes(self) -> bytes:
         return zstandard.compress(pickle.dumps(tuple(self)), 1)
 
-    def matching_statistics(self, words: Iterable[Hashable], doc_id: int) -> Iterator[int]:
-        """For each word, the longest match that ends with it in a document before ``doc_id``."""
-        moves, lengths, links, sources = self
-        state = length = 0
-        for word in words:
-            while True:
-                target = moves[state].get(word)
-                if target is not None and sources[target] < doc_id:
-                    state, length = target, length + 1
-                    break
-                if state == 0:
-                    break
-                state = links[state]
-                length = lengths[state]
-            yield length
+    def matching_statistics(self, texts: Words, doc_ids: np.ndarray) -> np.ndarray:
+        """For each word, the longest match that ends with it in a document before its text's own.
+
+        All texts walk the automaton together. In a step each takes its next word, or else falls
+        back to a shorter suffix, so there are at most two steps per word of the longest text.
+        """
+        moves = pd.Index(_move_keys(owners(self.degrees), self.labels))
+        targets = np.append(self.targets, 0)  # Where a move that isn't found leads.
+        known = pc.index_in(texts.distinct, self.vocabulary).fill_null(_UNKNOWN_WORD)
+        words, bounds = known.to_numpy()[texts.codes], offsets(texts.counts)
+        matched, start = np.zeros(len(words), np.int64), np.zeros(len(doc_ids), np.int64)
+        walks = np.stack([bounds[:-1], bounds[1:], doc_ids, start, start])
+        while (walks := walks.compress(walks[0] < walks[1], axis=1)).size:
+            place, _, doc_id, state, length = walks
+            target = targets[moves.get_indexer(_move_keys(state, words[place]))]
+            extends, shorter = (target > 0) & (self.sources[target] < doc_id), self.links[state]
+            matched[place] = length[:] = np.where(extends, length + 1, self.lengths[shorter])
+            place += extends | (state == 0)
+            state[:] = np.where(extends, target, shorter)
+        return matched
 
     def repeated_spans(
-        self, words: Iterable[Hashable], doc_id: int, min_words: int
-    ) -> list[list[int]]:
-        """Start and end of the maximal spans that matches of at least ``min_words`` cover."""
-        spans = []
-        for end, length in enumerate(self.matching_statistics(words, doc_id), 1):
-            if length < min_words:
-                continue
-            if spans and end - length <= spans[-1][1]:
-                spans[-1][1] = end
-            else:
-                spans.append([end - length, end])
-        return spans
+        self, texts: Words, doc_ids: np.ndarray, min_words: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, start and end of the maximal spans that matches of at least ``min_words`` cover."""
+        matched, bounds = self.matching_statistics(texts, doc_ids), offsets(texts.counts)
+        last = np.flatnonzero(matched >= min_words)
+        rows = np.searchsorted(bounds, last, side="right") - 1
+        ends = last + 1 - bounds[rows]
+        starts = ends - matched[last]
+        is_gap = np.ones(len(last) + 1, bool)
+        is_gap[1:-1] = (starts[1:] > ends[:-1]) | (rows[1:] != rows[:-1])
+        return rows[is_gap[:-1]], starts[is_gap[:-1]], ends[is_gap[1:]]
+
+
+def _move_keys(states: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """One number per state and label. The factor is a prime above any label, to scatter them."""
+    return states * 2_654_435_761 + labels
+
+
+def _grow(words: list[int], holders: list[int]) -> tuple[list[dict], list, list, list]:
+    """Moves, lengths, links and sources of the states, adding one word after the other."""
+    moves, lengths, links, sources, last = [{}], [0], [-1], [0], 0
+    for word, doc_id in zip(words, holders):
+        state, last = last, len(moves)
+        moves.append({})
+        lengths.append(lengths[state] + 1)
+        links.append(0)
+        sources.append(doc_id)
+        while state >= 0 and (known := moves[state].setdefault(word, last)) == last:
+            state = links[state]
+        if state < 0:
+            continue
+        links[last] = known
+        if lengths[known] > lengths[state] + 1:
+            twin = len(moves)
+            moves.append(moves[known].copy())
+            lengths.append(lengths[state] + 1)
+            links.append(links[known])
+            sources.append(sources[known])
+            links[last] = links[known] = twin
+            while state >= 0 and moves[state][word] == known:
+                moves[state][word] = twin
+                state = links[state]
+    return moves, lengths, links, sources

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from casemart.llm import frames, queries, sql
+from casemart.llm.arrays import split_words
 from casemart.llm.parcels import PARCELS, Buckets
 from casemart.llm.substring_dedup import remove_repeated_passages
 from casemart.llm.suffix_automaton import SuffixAutomaton
@@ -30,14 +31,33 @@ def remaining_words(rows, width):
         yield doc_id, len(words), len(gone), [w for at, w in enumerate(words) if at not in gone]
 
 
-@given(st.lists(st.text("abc", max_size=25), max_size=5), st.text("abcd"), st.integers(0, 5))
+def letters_as_words(texts):
+    return split_words(pa.array([" ".join(text) for text in texts], pa.string()))
+
+
+@given(
+    st.lists(st.text("abc", max_size=25), max_size=5),
+    st.lists(st.tuples(st.text("abcd"), st.integers(0, 5)), max_size=4),
+)
 @settings(max_examples=500, deadline=None)
-def test_matching_statistics_see_only_earlier_documents(passages, text, doc_id):
-    automaton = SuffixAutomaton.from_bytes(SuffixAutomaton.build(enumerate(passages)).to_bytes())
-    earlier = "|".join(passages[:doc_id])
-    ends = range(1, len(text) + 1)
-    expected = [max(n for n in range(end + 1) if text[end - n : end] in earlier) for end in ends]
-    assert list(automaton.matching_statistics(text, doc_id)) == expected
+def test_matching_statistics_see_only_earlier_documents(passages, visitors):
+    built = SuffixAutomaton.build(letters_as_words(passages), np.arange(len(passages)))
+    automaton = SuffixAutomaton.from_bytes(built.to_bytes())
+    expected = [
+        max(n for n in range(end + 1) if text[end - n : end] in "|".join(passages[:doc_id]))
+        for text, doc_id in visitors
+        for end in range(1, len(text) + 1)
+    ]
+    texts = letters_as_words(text for text, _ in visitors)
+    doc_ids = np.array([doc_id for _, doc_id in visitors], np.int64)
+    assert automaton.matching_statistics(texts, doc_ids).tolist() == expected
+
+
+def test_spans_merge_within_a_text_but_not_across_texts():
+    automaton = SuffixAutomaton.build(letters_as_words(["abc", "cde"]), np.array([1, 2]))
+    texts = letters_as_words(["xabcdexab", "", "abab", "cde"])
+    spans = automaton.repeated_spans(texts, np.array([3, 3, 3, 2]), 2)
+    assert np.transpose(spans).tolist() == [[0, 1, 6], [0, 7, 9], [2, 0, 4]]
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, frames.BROADCAST_BYTES])
@@ -63,6 +83,13 @@ def test_the_layout_of_what_stays_is_kept(spark):
     assert_same_rows(kept, [(1, 6, 0, "a b c a b c"), (2, 7, 3, " Title\n\nx y  z\n")])
 
 
+def test_white_space_goes_only_with_a_word(spark):
+    rows = [(1, "é b"), (2, " \n é b x "), (3, " \t"), (4, ""), (5, "é b"), (6, "x é b\n")]
+    kept = remove_repeated_passages(documents(spark, rows).coalesce(1), 2)
+    texts = [row.text for row in kept.orderBy("doc_id").collect()]
+    assert texts == ["é b", "x ", " \t", "", "", "x "]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
