@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import codecs
 import os
+import re
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain, islice
+from itertools import chain, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +28,7 @@ from casemart.llm.frames import Batches, map_tasks, map_texts, most_frequent
 MAX_SHARED_BYTES = 64
 
 _TEXTS_PER_CALL = 256
+_WORDS_PER_RUN = 16
 _SLICES_PER_COUNT = 8
 
 # A pre-token ends before white space that follows anything else, and before a stop that follows a
@@ -63,10 +67,28 @@ _SPACE_MARK = "\u2581"
 # A tokenizer's texts are only cut if cutting leaves the ids of this one as they are.
 _PROBE = "It's 3.14, isn't it?\n\nYes!  Déjà vu;\tsee a.b: c.\r\n (No) we'll\nend. 中文 New York "
 
-# Byte-level models write each byte as a printable character; such a word is one pre-token to them.
-_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+# Byte-level models write each byte as a printable character. A plain word needs no splitting, and
+# many can be merged as one run, each closed by a null byte, unless a token reaches across such a
+# byte or from a line break into a word.
+_PLAIN_WORD = "^[ \n]?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _UNPRINTABLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
-_BYTE_CHARACTERS = {byte: 256 + index for index, byte in enumerate(_UNPRINTABLE)}
+_BYTE_CHARACTERS = "".join(
+    chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
+_NULL, _LINE_BREAK = _BYTE_CHARACTERS[0], _BYTE_CHARACTERS[ord("\n")]
+_REACHES_ACROSS = re.compile(rf"\S{_NULL}|{_NULL}\S|{_LINE_BREAK}[A-Za-z\xc3]")
+
+
+@dataclass
+class _TokenizerFile:
+    """A worker keeps a broadcast value between tasks, so it parses this file once for them all."""
+
+    content: bytes
+    parse: Callable[[bytes], object]
+
+    @cached_property
+    def parsed(self):
+        return self.parse(self.content)
 
 
 class Tokenizer:
@@ -76,11 +98,12 @@ class Tokenizer:
     """
 
     def __init__(self, spark: SparkSession, path: Path):
-        self._content = spark.sparkContext.broadcast(path.read_bytes())
+        self._file = spark.sparkContext.broadcast(_TokenizerFile(path.read_bytes(), self._parse))
         self._can_be_cut = self._survives_cutting()
+        self._takes_plain_words = self._can_be_cut and self._merges_bare_bytes()
 
     def __getstate__(self) -> dict:
-        return {"_content": self._content, "_can_be_cut": self._can_be_cut}
+        return {name: value for name, value in vars(self).items() if name != "_tokens"}
 
     def cut(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """The number of pre-tokens of each text, and all of them in order.
@@ -100,16 +123,14 @@ class Tokenizer:
         if self._takes_plain_words:
             is_plain = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(zero_copy_only=False)
         others = self.encode_strings(texts.filter(~is_plain).to_pylist())
-        plain = self._encode_plain_words(texts.filter(is_plain)) if is_plain.any() else []
-        rows = [*others, *plain]
-        counts = np.fromiter(map(len, rows), np.int64, len(rows))
-        ids = as_lists(counts, np.fromiter(chain.from_iterable(rows), np.int32))
+        counts = np.fromiter(map(len, others), np.int64, len(others))
+        ids = as_lists(counts, np.fromiter(chain.from_iterable(others), np.int32))
+        if is_plain.any():
+            ids = pa.concat_arrays([ids, self._encode_plain_words(texts.filter(is_plain))])
         return ids.take(_places_when_sorted(is_plain))
 
     def encode_strings(self, texts: Sequence[str]) -> list[list[int]]:
-        calls = (texts[at : at + _TEXTS_PER_CALL] for at in range(0, len(texts), _TEXTS_PER_CALL))
-        encode = self._library.encode_batch_fast
-        return [found.ids for some in calls for found in encode(some, add_special_tokens=False)]
+        return _encode_in_calls(self._library, texts)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids, special tokens included."""
@@ -119,10 +140,14 @@ class Tokenizer:
         texts = self._library.decode_batch(ids.to_pylist(), skip_special_tokens=False)
         return pa.array(texts, pa.string())
 
-    @cached_property
-    def _library(self) -> tokenizers.Tokenizer:
+    @property
+    def _library(self):
+        return self._file.value.parsed
+
+    @staticmethod
+    def _parse(content: bytes) -> tokenizers.Tokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core.
-        library = tokenizers.Tokenizer.from_buffer(self._content.value)
+        library = tokenizers.Tokenizer.from_buffer(content)
         library.no_truncation()
         library.no_padding()
         # The model's own cache of words outlives it, so a worker would grow with every task.
@@ -134,23 +159,31 @@ class Tokenizer:
     def _tokens(self) -> pa.Array:
         return pa.array(map(self._library.id_to_token, range(self._library.get_vocab_size())))
 
-    @cached_property
-    def _takes_plain_words(self) -> bool:
-        """Whether plain words can go straight to the model, which takes a third of the time."""
-        splitter = self._library.pre_tokenizer
+    def _merges_bare_bytes(self) -> bool:
+        """Whether runs of plain words can go straight to the model, which is far quicker."""
+        splitter, model = self._library.pre_tokenizer, self._library.model
         return (
             isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
             and not splitter.add_prefix_space
             and self._library.normalizer is None
             and not any(token.content.strip().isalpha() for token in self._added_tokens())
-            and self._can_be_cut
+            and isinstance(model, tokenizers.models.BPE)
+            and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+            and not model.ignore_merges
+            and model.token_to_id(_NULL) is not None
+            and not _REACHES_ACROSS.search(" ".join(self._library.get_vocab()))
         )
 
-    def _encode_plain_words(self, words: pa.Array) -> list[list[int]]:
-        joined = b",".join(words.cast(pa.binary()).to_numpy(zero_copy_only=False))
-        spelled = joined.decode("latin-1").translate(_BYTE_CHARACTERS).split(",")
-        tokenize = self._library.model.tokenize
-        return [[token.id for token in tokenize(word)] for word in spelled]
+    def _encode_plain_words(self, words: pa.Array) -> pa.ListArray:
+        model = self._library.model
+        data, bounds = utf8(pc.binary_join_element_wise(words, "", "\0"))
+        spelled, _ = codecs.charmap_decode(data, "strict", _BYTE_CHARACTERS)
+        cuts = [*bounds[:-1:_WORDS_PER_RUN].tolist(), len(data)]
+        runs = [spelled[start:end] for start, end in pairwise(cuts)]
+        merged = _encode_in_calls(tokenizers.Tokenizer(model), runs)
+        ids = np.fromiter(chain.from_iterable(merged), np.int32)
+        is_end = ids == model.token_to_id(_NULL)
+        return as_lists(np.diff(np.flatnonzero(is_end), prepend=-1) - 1, ids[~is_end])
 
     def _added_tokens(self) -> list[tokenizers.AddedToken]:
         return list(self._library.get_added_tokens_decoder().values())
@@ -178,17 +211,18 @@ class SentencePieceTokenizer(Tokenizer):
     the space before them, which have the same ids alone as they have in their text.
     """
 
-    _takes_plain_words = False
-
     def encode_strings(self, texts: Sequence[str]) -> list[list[int]]:
         return self._library.encode(list(texts), num_threads=1)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         return pa.array([self._library.decode(row) or "" for row in ids.to_pylist()], pa.string())
 
-    @cached_property
-    def _library(self) -> sentencepiece.SentencePieceProcessor:
-        return sentencepiece.SentencePieceProcessor(model_proto=self._content.value)
+    @staticmethod
+    def _parse(content: bytes) -> sentencepiece.SentencePieceProcessor:
+        return sentencepiece.SentencePieceProcessor(model_proto=content)
+
+    def _merges_bare_bytes(self) -> bool:
+        return False
 
     def _survives_cutting(self) -> bool:
         pieces = self._library.id_to_piece(list(range(self._library.get_piece_size())))
@@ -215,17 +249,15 @@ class CorpusEncoder:
         hashes = hash_strings(table["text"].combine_chunks())
         is_clear = ~pd.Index(hashes).duplicated(keep=False)
         ids = table["ids"].combine_chunks().filter(is_clear).cast(pa.list_(pa.int32()))
-        self._table = frequent.sparkSession.sparkContext.broadcast((hashes[is_clear], ids))
-
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self._table.value[0])
+        index = pd.Index(hashes[is_clear])
+        self._table = frequent.sparkSession.sparkContext.broadcast((index, ids))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
+        index, known_ids = self._table.value
         words = self.tokenizer.pre_tokens(texts)
-        rows = self._index.get_indexer(hash_strings(words.distinct))
+        rows = index.get_indexer(hash_strings(words.distinct))
         is_rare = rows < 0
-        frequent = self._table.value[1].take(rows[~is_rare])
+        frequent = known_ids.take(rows[~is_rare])
         rare = self.tokenizer.encode(words.distinct.filter(is_rare))
         ids = pa.concat_arrays([frequent, rare]).take(_places_when_sorted(is_rare)[words.codes])
         return pa.ListArray.from_arrays(ids.offsets.take(offsets(words.counts)), ids.values)
@@ -259,6 +291,12 @@ def encode_pre_tokens(counted: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return map_texts(counted.select("text", "count"), encode, schema)
 
 
+def _encode_in_calls(library: tokenizers.Tokenizer, texts: Sequence[str]) -> list[list[int]]:
+    calls = (texts[at : at + _TEXTS_PER_CALL] for at in range(0, len(texts), _TEXTS_PER_CALL))
+    encode = library.encode_batch_fast
+    return [found.ids for some in calls for found in encode(some, add_special_tokens=False)]
+
+
 def _cut_before_spaces_and_stops(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     data, bounds = utf8(texts)
     allowed = translated(data, _ALLOWS).copy()

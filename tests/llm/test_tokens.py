@@ -12,6 +12,7 @@ from itertools import chain, product
 import numpy as np
 import pyarrow as pa
 import pytest
+import tokenizers
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -57,6 +58,26 @@ def test_pre_tokens_encode_as_the_whole_text_does(named_tokenizer, texts):
         assert list(chain(*(next(ids) for _ in range(count)))) == library_ids(name, text)
 
 
+def test_many_plain_words_keep_their_own_ids(named_tokenizer):
+    name, tokenizer = named_tokenizer
+    stems = ["the", "re", "Déjà", "ß", "x" * 300, "a1", "\0", ""]
+    words = [lead + a + b for lead in ("", " ", "\n", "\n\n") for a in stems for b in stems]
+    assert tokenizer.encode(pa.array(words)).to_pylist() == [library_ids(name, w) for w in words]
+
+
+@pytest.mark.parametrize("merge", [("a", "Ā"), ("Ā", "a"), ("Ċ", "a")])
+def test_a_token_that_reaches_across_words_is_not_formed(spark, tmp_path, merge):
+    # A vocabulary made up for the test: all bytes, and one merge with a null byte or a line break.
+    symbols = [*sorted(tokenizers.pre_tokenizers.ByteLevel.alphabet()), "".join(merge)]
+    model = tokenizers.models.BPE({symbol: at for at, symbol in enumerate(symbols)}, [merge])
+    library = tokenizers.Tokenizer(model)
+    library.pre_tokenizer = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False)
+    library.save(str(tmp_path / "bytes.json"))
+    words = ["a", "a", "\na"]
+    found = load_tokenizer(spark, str(tmp_path / "bytes.json")).encode(pa.array(words))
+    assert found.to_pylist() == [library.encode(word).ids for word in words]
+
+
 def test_prose_is_cut_into_words_and_stops(named_tokenizer):
     _, pieces = named_tokenizer[1].cut(pa.array(["Déjà vu, again."]))
     assert pieces.to_pylist() == ["Déjà", " vu", ",", " again", "."]
