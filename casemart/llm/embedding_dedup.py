@@ -16,11 +16,12 @@ from casemart.functions.values import quoted
 from casemart.llm.arrays import as_matrix, run_bounds, spanning_links
 from casemart.llm.frames import id_of, store
 from casemart.llm.groups import LINKS, compare_in_tiles, smallest_reachable
-from casemart.operators.joins import join_on, with_group_totals
+from casemart.operators.joins import join_on, union_all, with_group_totals
 from casemart.operators.ranking import running_total
 
 _HASH_BITS = 62
 _MIN_PASSES = 4
+_PASSES_AT_ONCE = 4
 _WINDOWS_PER_STRETCH = 8
 _BLOCK_VECTORS = 1024
 _ROUNDING_MARGIN = 1e-9
@@ -60,7 +61,8 @@ def near_duplicate_vectors(
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("id"), F.min("unit").alias("unit"))
     )
     orders = _sort_by_hashes(points, _passes(threshold, window, miss_rate), seed)
-    roots = smallest_reachable(_compare_windows(points, orders, threshold, window))
+    links = [store(_compare_windows(points, some, threshold, window)) for some in _in_turns(orders)]
+    roots = smallest_reachable(union_all(links))
     members = store(points.join(roots.withColumnRenamed("root", "group"), "node"))
     named = with_group_totals(members, ["group"], F.min("id").alias("least"))
     linked = named.select("node", "least").join(_count_links(members, threshold), "node")
@@ -137,6 +139,13 @@ def _sort_by_hashes(points: DataFrame, passes: Column, seed: int) -> DataFrame:
     return running_total(counted, ["space", "pass"], F.struct("hash", "node"), "one", "rank")
 
 
+def _in_turns(orders: DataFrame) -> Iterator[DataFrame]:
+    """A few passes at a time. Each shuffles a copy of all vectors, so this bounds the disk used."""
+    last = orders.agg(F.max("pass")).first()[0] or 0
+    for first in range(0, last + 1, _PASSES_AT_ONCE):
+        yield orders.where(F.col("pass").between(first, first + _PASSES_AT_ONCE - 1))
+
+
 def _compare_windows(
     points: DataFrame, orders: DataFrame, threshold: float, window: int
 ) -> DataFrame:
