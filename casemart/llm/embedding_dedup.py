@@ -9,12 +9,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.functions.values import quoted
 from casemart.llm.arrays import as_matrix, run_bounds, spanning_links
-from casemart.llm.frames import id_of, store
+from casemart.llm.frames import id_of, store, store_summing
 from casemart.llm.groups import LINKS, compare_in_tiles, smallest_reachable
 from casemart.operators.joins import join_on, union_all, with_group_totals
 from casemart.operators.ranking import running_total
@@ -24,6 +24,9 @@ _MIN_PASSES = 4
 _PASSES_AT_ONCE = 4
 _WINDOWS_PER_STRETCH = 8
 _BLOCK_VECTORS = 1024
+_CROWD_BLOCK_VECTORS = 8192
+_CROWD_BLOCK_VALUES = 1 << 20
+_ROWS_AT_ONCE = 128
 _ROUNDING_MARGIN = 1e-9
 
 
@@ -42,9 +45,12 @@ def near_duplicate_vectors(
 
     Vectors of the same length and label are linked if their cosine reaches ``threshold``. Each pass
     sorts them by the signs of random projections and compares each with the ``window`` that follow
-    it; the verified pairs of all passes are united into components. A label gets as many passes as
-    it takes, for its size and evenly spread vectors, to miss a pair at the threshold no more often
-    than ``miss_rate``.
+    it; the verified pairs of all passes are united into components.
+
+    Where vectors cluster, more than a window of others can sort between two close ones. So each
+    vector's chance to miss a partner at the threshold is estimated from the hashes around it, and
+    those for which it exceeds ``miss_rate`` are all compared with each other. That is quadratic in
+    their number, so their label first gets further passes if those cost less.
 
     A window holds only some of the partners of a vector with many, so the links inside each
     component are then counted exactly, without listing them.
@@ -60,9 +66,14 @@ def near_duplicate_vectors(
         .groupBy("node", "space")
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("id"), F.min("unit").alias("unit"))
     )
-    orders = _sort_by_hashes(points, _passes(threshold, window, miss_rate), seed)
+    orders, crowded, n_crowded = _plan_orders(points, threshold, window, miss_rate, seed)
     links = [store(_compare_windows(points, some, threshold, window)) for some in _in_turns(orders)]
     roots = smallest_reachable(union_all(links))
+    if n_crowded:
+        crowd = points.join(crowded, "node", "left_semi")
+        bridges, n_bridges = store_summing(_compare_crowd(crowd, roots, threshold), F.lit(1))
+        if n_bridges:
+            roots = smallest_reachable(roots.toDF("a", "b").union(bridges))
     members = store(points.join(roots.withColumnRenamed("root", "group"), "node"))
     named = with_group_totals(members, ["group"], F.min("id").alias("least"))
     linked = named.select("node", "least").join(_count_links(members, threshold), "node")
@@ -105,23 +116,73 @@ def _unit_vectors(
     )
 
 
-def _passes(threshold: float, window: int, miss_rate: float) -> Column:
-    """Two vectors share a window if their hashes agree on the bits that narrow a space to it."""
+def _plan_orders(
+    points: DataFrame, threshold: float, window: int, miss_rate: float, seed: int
+) -> tuple[DataFrame, DataFrame, int]:
+    """The orders of all passes, the nodes too crowded for them to settle, and their number."""
     bit_agrees = 1 - math.acos(threshold) / math.pi
+    even = {"done": F.lit(0), "passes": _passes(bit_agrees, window, miss_rate)}
+    plan = points.groupBy("space").count().withColumns(even)
+    orders = _sort_by_hashes(points, plan, seed)
+    crowded, count = store_summing(_crowded(orders, bit_agrees, window, miss_rate), F.lit(1))
+    if count and not (further := store(_further_passes(plan, crowded))).isEmpty():
+        orders = orders.union(_sort_by_hashes(points, further, seed))
+        crowded, count = store_summing(_crowded(orders, bit_agrees, window, miss_rate), F.lit(1))
+    return orders, crowded, count
+
+
+def _passes(bit_agrees: float, window: int, miss_rate: float) -> Column:
+    """The passes that evenly spread vectors need, where each bit of a hash halves a space."""
     bits = F.log2(F.greatest(2 * F.col("count") / window, F.lit(1.01)))
     needed = F.ceil(math.log(miss_rate) / F.log1p(-F.pow(bit_agrees, bits)))
     return F.greatest(needed, F.lit(_MIN_PASSES))
 
 
-def _sort_by_hashes(points: DataFrame, passes: Column, seed: int) -> DataFrame:
-    """The ``rank`` of each ``node`` within its space in each ``pass``."""
+def _crowded(orders: DataFrame, bit_agrees: float, window: int, miss_rate: float) -> DataFrame:
+    """Each ``node`` that has had fewer passes than are ``needed`` where it lies.
+
+    A partner is sure to be in a node's window if it shares a longer prefix of the node's hash than
+    the first rows beyond the window do, on either side.
+    """
+    strides = Window.partitionBy("space", "pass", F.col("rank") % (window + 1)).orderBy("rank")
+    beyond = (step("hash").over(strides).bitwiseXOR(F.col("hash")) for step in (F.lag, F.lead))
+    differing = F.col("differing")
+    bits = _HASH_BITS - F.floor(F.log2(differing))
+    log_miss = (
+        F.when(differing.isNull(), -math.inf)
+        .when(differing > 0, F.log1p(-F.pow(bit_agrees, bits)))
+        .otherwise(0.0)
+    )
+    needed = F.coalesce(F.try_divide("passes", "settled"), F.lit(math.inf))
+    return (
+        orders.withColumn("differing", F.least(*beyond))
+        .groupBy("space", "node")
+        .agg(F.count("*").alias("passes"), (F.sum(log_miss) / math.log(miss_rate)).alias("settled"))
+        .where("settled < 1")
+        .select("space", "node", needed.alias("needed"))
+    )
+
+
+def _further_passes(plan: DataFrame, crowded: DataFrame) -> DataFrame:
+    """A plan for the spaces where passes settle most of the crowd with fewer copies than tiles."""
+    crowds = crowded.groupBy("space").agg(
+        F.count("*").alias("crowd"), F.percentile_approx("needed", 0.9).alias("needed")
+    )
+    in_passes = (F.col("needed") - F.col("passes") + 1) * F.col("count")
+    in_tiles = F.col("crowd") ** 2 / _CROWD_BLOCK_VECTORS
+    cheaper = plan.join(crowds, "space").where(in_passes < in_tiles)
+    return cheaper.select("space", F.col("passes").alias("done"), F.ceil("needed").alias("passes"))
+
+
+def _sort_by_hashes(points: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
+    """The ``rank`` of each ``node`` within its space in each planned ``pass`` not yet done."""
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (batch.sort_by("width") for batch in batches):
             for start, end in pairwise(run_bounds(batch["width"].to_numpy())):
                 rows = batch[start:end]
                 units = as_matrix(rows["unit"])
-                for number in range(pc.max(rows["passes"]).as_py()):
+                for number in range(pc.min(rows["done"]).as_py(), pc.max(rows["passes"]).as_py()):
                     random = np.random.default_rng([seed, number])
                     signs = units @ random.standard_normal((units.shape[1], _HASH_BITS)) > 0
                     hashed = {
@@ -130,9 +191,10 @@ def _sort_by_hashes(points: DataFrame, passes: Column, seed: int) -> DataFrame:
                         "pass": np.full(len(rows), number),
                         "hash": signs @ (1 << np.arange(_HASH_BITS)),
                     }
-                    yield pa.record_batch(hashed).filter(pc.greater(rows["passes"], number))
+                    due = (rows["done"].to_numpy() <= number) & (number < rows["passes"].to_numpy())
+                    yield pa.record_batch(hashed).filter(due)
 
-    spaces = points.groupBy("space").count().select("space", passes.alias("passes"))
+    spaces = plan.select("space", "done", "passes")
     planned = join_on(points, spaces, ["space"]).withColumn("width", F.size("unit"))
     hashes = store(planned.mapInArrow(project, "node long, space long, pass long, hash long"))
     counted = hashes.withColumn("one", F.lit(1))
@@ -167,6 +229,33 @@ def _compare_windows(
     return dealt.groupBy("space", "pass", "stretch").applyInArrow(compare, LINKS)
 
 
+def _compare_crowd(crowd: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
+    """Links between the components that any two crowded vectors of a space connect.
+
+    The members of a crowd's largest component are connected already, so they don't meet each other.
+    """
+
+    def bridge(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
+        names, parts = np.unique(tile["root"].to_numpy(), return_inverse=True)
+        units = as_matrix(tile["unit"])
+        others, found = units[right].T, []
+        for rows in np.array_split(left, len(left) // _ROWS_AT_ONCE + 1):
+            close = np.flatnonzero(units[rows] @ others >= threshold)
+            here, there = np.divmod(close, len(right))
+            found.append(spanning_links(names, parts[rows[here]], parts[right[there]]))
+        ends = (np.searchsorted(names, end.to_numpy()) for end in pa.concat_tables(found).columns)
+        return spanning_links(names, *ends)
+
+    root = F.coalesce("root", "node").alias("root")
+    rooted = crowd.join(roots, "node", "left")
+    rooted = store(rooted.select("node", F.col("space").alias("group"), "unit", root))
+    sizes = rooted.groupBy("group", "root").count()
+    largest = sizes.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+    members = join_on(rooted, largest, ["group"]).withColumn("core", F.expr("root = largest"))
+    share = F.greatest(F.size("unit") / _CROWD_BLOCK_VALUES, F.lit(1 / _CROWD_BLOCK_VECTORS))
+    return compare_in_tiles(store(members.drop("largest")), share, bridge, LINKS)
+
+
 def _count_links(members: DataFrame, threshold: float) -> DataFrame:
     """For each ``node``, its ``partners`` among the other nodes of its component, with copies.
 

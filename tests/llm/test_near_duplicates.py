@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from casemart.llm import queries, sql
+from casemart.llm import embedding_dedup, queries, sql
 from casemart.llm.embedding_dedup import near_duplicate_vectors
 from casemart.llm.groups import compare_in_tiles
 from casemart.llm.minhash_dedup import drop_near_duplicates, near_duplicate_groups
@@ -40,6 +40,18 @@ def linked_vectors(rows, threshold):
     return [(i, links, roots[i]) for i, links in zip(ids.tolist(), linked.sum(axis=1).tolist())]
 
 
+def clustered_pairs(pairs, unrelated):
+    """Pairs at cosine 0.931 under one label, at about the cosine ``unrelated`` to all others."""
+    chance = np.random.default_rng(5)
+    firsts, aside = chance.normal(size=(2, pairs, 64))
+    firsts[:, 0] = math.sqrt(63 * unrelated / (1 - unrelated))
+    firsts /= np.linalg.norm(firsts, axis=1, keepdims=True)
+    aside -= firsts * (aside * firsts).sum(axis=1, keepdims=True)
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    matrix = np.vstack([firsts, 0.931 * firsts + math.sqrt(1 - 0.931**2) * aside])
+    return [(i, vector, 0) for i, vector in enumerate(matrix.tolist())]
+
+
 def test_tiles_hold_each_pair_once_but_none_within_a_core(spark):
     members = spark.range(60).selectExpr("id AS node", "id % 2 AS group", "id < 40 AS core")
 
@@ -117,6 +129,22 @@ def test_vector_groups_equal_brute_force_with_windows_far_smaller_than_the_group
     assert_same_rows(found, linked_vectors(rows, 0.93))
 
 
+def test_near_copies_are_found_among_vectors_that_share_a_direction(spark):
+    rows = clustered_pairs(600, unrelated=0.88)
+    found = near_duplicate_vectors(vectors(spark, rows), 0.93, window=8, label_column="label")
+    assert_same_rows(found, linked_vectors(rows, 0.93))
+
+
+def test_a_crowd_of_many_blocks_is_thinned_by_further_passes(spark, monkeypatch):
+    frame = vectors(spark, clustered_pairs(500, unrelated=0.4))
+    points = embedding_dedup._unit_vectors(frame, "vec_id", "embedding", "label")
+    monkeypatch.setattr(embedding_dedup, "_CROWD_BLOCK_VECTORS", 8)
+    orders, _, n_crowded = embedding_dedup._plan_orders(points, 0.93, 16, 1e-4, 0)
+    sizes = dict(orders.groupBy("pass").count().collect())
+    assert sizes == dict.fromkeys(range(len(sizes)), 1000)
+    assert n_crowded < 250
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [
