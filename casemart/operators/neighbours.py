@@ -1,7 +1,8 @@
 """Nearest neighbours through a k-d tree that Spark builds and walks level by level.
 
 The points are split into leaves of bounded size. Each point searches its own leaf first, which
-bounds the distance of its neighbours, and then probes a bounded number of leaves with nearer boxes.
+bounds the distance of its neighbours. The leaves with the nearest boxes tighten that bound, and
+then it searches all others whose boxes are still within it.
 """
 
 from __future__ import annotations
@@ -14,10 +15,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemart.operators.joins import join_on, with_group_totals
+from casemart.operators.joins import join_on, union_all, with_group_totals
 from casemart.session import materialize, materialize_counting
 
 _MAX_BRANCHES = 8
+_FIRST_PROBES = 24
 
 
 def nearest_neighbours(
@@ -27,15 +29,16 @@ def nearest_neighbours(
     dimensions: int,
     count: int,
     leaf_size: int = 1024,
-    probes: int = 24,
+    probes: int | None = None,
 ) -> DataFrame:
     """For each ``key``, its ``count`` nearest others as ``peer_rank``, ``peer_key``, ``distance``.
 
     Keys are unique text and distances Euclidean. No task compares more than about ``leaf_size``
     points with as many at a time, even if most points are identical.
 
-    A point searches at most ``probes`` leaves, the nearest ones, so its work doesn't grow with the
-    table. Its result is exact unless more leaves than that could hold a nearer point.
+    The result is exact: a point searches every leaf that could hold a nearer one. Those are many if
+    the points spread evenly over many dimensions. Given ``probes``, it searches at most so many,
+    the nearest ones; its work then doesn't grow with the table, but it may miss neighbours.
     """
     axes = [f"x{index}" for index in range(dimensions)]
     coordinates = [F.col(vector)[index].alias(axis) for index, axis in enumerate(axes)]
@@ -47,18 +50,33 @@ def nearest_neighbours(
     for level in range(depth):
         points = materialize(_split_cells(points, axes, branches, seed=level))
 
-    blocks = _pack(points, axes, "leaf")
-    own_leaf = {"query_keys": F.col("leaf_keys"), "query_values": F.col("leaf_values")}
+    blocks = _pack(points.withColumn("bound", F.lit(math.inf)), axes, "leaf")
+    own_leaf = {f"query_{part}": F.col(f"leaf_{part}") for part in ("keys", "bounds", "values")}
     found = _search(blocks.withColumns(own_leaf), dimensions, count)
+
+    def search(visits: DataFrame) -> DataFrame:
+        visitors = _pack(_in_shards(visits, leaf_size), axes, "query", "shard")
+        return _search(join_on(visitors, blocks, ["cell"]), dimensions, count)
+
     if depth:
         found = materialize(found)
-        visits = _visits(points, found, axes, branches, depth, count, probes)
-        visitors = _pack(_in_shards(visits, leaf_size), axes, "query", "shard")
-        found = found.union(_search(join_on(visitors, blocks, ["cell"]), dimensions, count))
+        levels = _boxes(points, axes, branches, depth)
+        first = _FIRST_PROBES if probes is None else probes
+        visits, skipped = _visits(_with_bounds(points, found, count), levels, axes, first)
+        found = found.union(search(visits))
+        if probes is None and branches**depth > first:
+            found = materialize(_nearest(found, count).drop("peer_rank"))
+            cut_short = _with_bounds(points, found, count).join(skipped, "key")
+            further, _ = _visits(cut_short.where("to_skipped < bound"), levels, axes)
+            found = found.union(search(further.join(visits, ["key", "cell"], "left_anti")))
+
+    ranked = _nearest(found, count)
+    return ranked.select(F.col("key").alias(key), "peer_rank", "peer_key", "distance")
+
 
+def _nearest(found: DataFrame, count: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("key").orderBy("distance", "peer_key"))
-    ranked = found.select(F.col("key").alias(key), rank.alias("peer_rank"), "peer_key", "distance")
-    return ranked.where(F.col("peer_rank") <= count)
+    return found.withColumn("peer_rank", rank).where(F.col("peer_rank") <= count)
 
 
 def _split_cells(points: DataFrame, axes: list[str], branches: int, seed: int) -> DataFrame:
@@ -80,40 +98,54 @@ def _split_cells(points: DataFrame, axes: list[str], branches: int, seed: int) -
     return join_on(along, cuts, ["cell"]).select("key", child, *axes)
 
 
-def _visits(
-    points: DataFrame,
-    found: DataFrame,
-    axes: list[str],
-    branches: int,
-    depth: int,
-    count: int,
-    probes: int,
-) -> DataFrame:
-    """Each point with the nearest other leaves that may hold something better than it has found."""
+def _boxes(points: DataFrame, axes: list[str], branches: int, depth: int) -> list[DataFrame]:
+    """For each level from the root down, the box of every ``child`` of a ``cell``."""
 
     def ancestor(cell: str, levels_up: int) -> Column:
         return F.expr(f"{cell} div {branches**levels_up}")
 
-    bound = F.when(F.count("*") == count, F.max("distance"))
-    enough = found.groupBy("key").agg(bound.alias("bound"))
-    bounded = points.withColumnRenamed("cell", "home").join(enough, "key", "left")
-    walkers = bounded.fillna({"bound": math.inf}).withColumn("cell", ancestor("home", depth))
     ends = [(F.min, f"low_{axis}", axis) for axis in axes]
     ends += [(F.max, f"high_{axis}", axis) for axis in axes]
     leaves = materialize(points.groupBy("cell").agg(*(end(x).alias(name) for end, name, x in ends)))
+    return [
+        leaves.groupBy(ancestor("cell", levels_up).alias("child"))
+        .agg(*(end(name).alias(name) for end, name, _ in ends))
+        .withColumn("cell", ancestor("child", 1))
+        for levels_up in reversed(range(depth))
+    ]
+
+
+def _with_bounds(points: DataFrame, found: DataFrame, count: int) -> DataFrame:
+    """Each point with its ``home`` leaf and the ``bound`` that a better neighbour must beat."""
+    bound = F.when(F.count("*") == count, F.max("distance"))
+    enough = found.groupBy("key").agg(bound.alias("bound"))
+    bounded = points.withColumnRenamed("cell", "home").join(enough, "key", "left")
+    return bounded.fillna({"bound": math.inf})
+
+
+def _visits(
+    bounded: DataFrame, levels: list[DataFrame], axes: list[str], probes: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Each point with the other leaves within its bound, or with the nearest ``probes`` of them.
+
+    The second frame has the points that left out a box, with ``to_skipped``, the least distance.
+    """
+    walkers, skipped = bounded.withColumn("cell", F.lit(0).cast("bigint")), []
     gaps = [F.expr(f"greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0)") for axis in axes]
     to_box = F.sqrt(sum(gap**2 for gap in gaps))
     nearness = F.row_number().over(Window.partitionBy("key").orderBy("to_box", "child"))
-    for levels_up in reversed(range(depth)):
-        boxes = (
-            leaves.groupBy(ancestor("cell", levels_up).alias("child"))
-            .agg(*(end(name).alias(name) for end, name, _ in ends))
-            .withColumn("cell", ancestor("child", 1))
-        )
+    for boxes in levels:
         near = join_on(walkers, boxes, ["cell"]).withColumn("to_box", to_box)
-        near = near.where("to_box < bound").withColumn("turn", nearness).where(f"turn <= {probes}")
-        walkers = materialize(near.withColumn("cell", F.col("child")).select(walkers.columns))
-    return walkers.where(F.col("cell") != F.col("home")).select("key", "cell", *axes)
+        near = near.where("to_box < bound").withColumn("cell", F.col("child"))
+        taken = F.lit(True)
+        if probes is not None:
+            near = near.withColumn("turn", nearness).where(f"turn <= {probes + 1}")
+            taken = F.col("turn") <= probes
+        near = materialize(near.select(*walkers.columns, "to_box", taken.alias("taken")))
+        skipped.append(near.where("NOT taken"))
+        walkers = near.where("taken").select(walkers.columns)
+    visits = walkers.where(F.col("cell") != F.col("home")).select("key", "cell", "bound", *axes)
+    return visits, union_all(skipped).groupBy("key").agg(F.min("to_box").alias("to_skipped"))
 
 
 def _in_shards(visits: DataFrame, size: int) -> DataFrame:
@@ -123,11 +155,12 @@ def _in_shards(visits: DataFrame, size: int) -> DataFrame:
 
 
 def _pack(points: DataFrame, axes: list[str], role: str, *keys: str) -> DataFrame:
-    """One row per cell, with its points' keys and their coordinates in one flat array."""
-    point = F.struct("key", F.array(*axes).alias("values"))
+    """One row per cell, with its points' keys, bounds and their coordinates in one flat array."""
+    point = F.struct("key", "bound", F.array(*axes).alias("values"))
     packed = points.groupBy("cell", *keys).agg(F.sort_array(F.collect_list(point)).alias("points"))
     values = F.flatten("points.values").alias(f"{role}_values")
-    return packed.select("cell", F.col("points.key").alias(f"{role}_keys"), values)
+    bounds = F.col("points.bound").alias(f"{role}_bounds")
+    return packed.select("cell", F.col("points.key").alias(f"{role}_keys"), bounds, values)
 
 
 def _search(blocks: DataFrame, dimensions: int, count: int) -> DataFrame:
@@ -155,6 +188,7 @@ def _block_search(dimensions: int, count: int) -> Callable:
                     "peer_key": block.leaf_keys[peers],
                     "distance": np.linalg.norm(queries[askers] - leaf[peers], axis=1),
                 }
-                yield pd.DataFrame(pairs)[peers != itself[askers]]
+                too_far = pairs["distance"] > block.query_bounds[askers]
+                yield pd.DataFrame(pairs)[(peers != itself[askers]) & ~too_far]
 
     return search

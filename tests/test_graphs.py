@@ -83,3 +83,14 @@ def test_few_probes_of_many_leaves_find_nine_in_ten_neighbours(spark, monkeypatc
     fifth = [np.sort(np.linalg.norm(points - point, axis=1))[5] + 1e-9 for point in points]
     assert len(found) == 20_000
     assert np.mean([row.distance <= fifth[int(row.id)] for row in found]) >= 0.9
+
+
+def test_nearest_neighbours_are_exact_where_most_leaves_could_hold_one(spark):
+    points = np.random.default_rng(2).uniform(size=(2000, 13))
+    rows = [(str(index), point) for index, point in enumerate(points.tolist())]
+    table = local_frame(spark, rows, "id string, point array<double>")
+    found = nearest_neighbours(table, "id", "point", 13, 5, leaf_size=10).collect()
+
+    orders = [np.argsort(np.linalg.norm(points - point, axis=1)) for point in points]
+    assert len(found) == len({(row.id, row.peer_rank) for row in found}) == 10_000
+    assert sum(int(peer) != orders[int(key)][rank] for key, rank, peer, _ in found) == 0
