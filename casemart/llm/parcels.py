@@ -6,7 +6,8 @@ for one bucket into one compressed row, a parcel, and Spark shuffles and groups
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, pairwise
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.llm.arrays import run_bounds
@@ -30,6 +31,7 @@ PARCELS = "kind string, bucket long, payload binary"
 BUCKET_RECORDS = 800_000
 
 _MIN_BUCKETS = 32
+_RECORDS_AT_ONCE = 1 << 14
 _ARROW_PARCELS = pa.schema({"kind": pa.string(), "bucket": pa.int64(), "payload": pa.binary()})
 
 
@@ -43,8 +45,9 @@ class Delivery:
     def records(self, kind: str, fields: int) -> np.ndarray:
         """The records of one kind, as a row of integers per field: ``fields`` rows if none came."""
         payloads = self._parcels["payload"].filter(pc.equal(self._parcels["kind"], kind))
-        unpacked = [_unpack(payload.as_py())[1:] for payload in payloads]
-        return np.concatenate(unpacked or [np.empty((fields, 0), np.int64)], axis=1)
+        if not len(payloads):
+            return np.empty((fields, 0), np.int64)
+        return _unpack(payload.as_py() for payload in payloads)[1:]
 
     def keep(self, kind: str, *fields: np.ndarray) -> pa.Table:
         """A parcel of records that stay in this bucket."""
@@ -67,17 +70,32 @@ class Buckets:
 
     def send(self, kind: str, buckets: np.ndarray, *fields: np.ndarray) -> pa.Table:
         """Parcels that take records, given as an array of integers per field, to their buckets."""
-        records = np.stack([buckets, *fields], dtype=np.int64, casting="unsafe")
-        return _sort_into_parcels(kind, records, self._spans()[0])
+        return _sort_into_parcels(kind, buckets, fields, self._spans()[0], _by_shape(fields))
 
     def deliver(
         self, parcels: DataFrame, handle: Callable[[Delivery], pa.Table], schema: str = PARCELS
     ) -> DataFrame:
         """Call a function once for each bucket that has parcels."""
+        return self._grouped(parcels).applyInArrow(lambda rows: handle(Delivery(rows)), schema)
+
+    def deliver_again(
+        self, parcels: DataFrame, further: DataFrame, handle: Callable[[Delivery], pa.Table]
+    ) -> DataFrame:
+        """Like :meth:`deliver`, for parcels together with further ones that stem from them.
+
+        The two are shuffled apart, so Spark reuses the shuffle of the first delivery and neither
+        makes nor writes the parcels twice.
+        """
+        both = self._grouped(parcels).cogroup(self._grouped(further))
+        return both.applyInArrow(
+            lambda rows, more: handle(Delivery(pa.concat_tables([rows, more]))), PARCELS
+        )
+
+    def _grouped(self, parcels: DataFrame) -> GroupedData:
         for span in self._spans()[1:]:
             gathered = parcels.hint("rebalance", "bucket").sortWithinPartitions("kind", "bucket")
             parcels = gathered.mapInArrow(partial(_relay, span), PARCELS)
-        return parcels.groupBy("bucket").applyInArrow(lambda rows: handle(Delivery(rows)), schema)
+        return parcels.groupBy("bucket")
 
     def _spans(self) -> list[int]:
         """How many buckets share a parcel on each hop."""
@@ -120,8 +138,8 @@ class Shelf:
 
 def parcel_for(bucket: int, kind: str, *fields: np.ndarray) -> pa.Table:
     """One parcel with records for one bucket."""
-    records = np.stack([np.full(len(fields[0]), bucket), *fields], dtype=np.int64)
-    return _parcels(kind, [bucket], [records])
+    size = len(fields[0])
+    return _parcels(kind, [bucket], [0, size], [np.zeros(size, np.int64), *fields])
 
 
 def open_in_place(
@@ -139,43 +157,88 @@ def open_in_place(
 
 def _relay(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge neighbouring parcels and sort their records into parcels for fewer buckets."""
+
+    def addressed(parcel: dict) -> np.ndarray:
+        records = _unpack([parcel["payload"]])
+        records[0] += parcel["bucket"]
+        return records
+
     parcels = (parcel for batch in batches for parcel in batch.to_pylist())
     for kind, alike in groupby(parcels, lambda parcel: parcel["kind"]):
-        for records in _piles(_unpack(parcel["payload"]) for parcel in alike):
-            yield from _sort_into_parcels(kind, records, span).to_batches()
+        for records in _piles(map(addressed, alike), BUCKET_RECORDS):
+            order = np.arange(records.shape[1])
+            yield from _sort_into_parcels(kind, records[0], records[1:], span, order).to_batches()
 
 
-def _piles(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+def _piles(parts: Iterable[np.ndarray], records: int) -> Iterator[np.ndarray]:
     pile, size = [], 0
     for part in parts:
         pile.append(part)
         size += part.shape[1]
-        if size >= BUCKET_RECORDS:
+        if size >= records:
             yield np.concatenate(pile, axis=1)
             pile, size = [], 0
     if pile:
         yield np.concatenate(pile, axis=1)
 
 
-def _sort_into_parcels(kind: str, records: np.ndarray, span: int) -> pa.Table:
-    targets = records[0] // span
-    order = np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")
-    bounds = run_bounds(targets[order])
-    records = records.take(order, axis=1)
-    parts = (records[:, start:end] for start, end in pairwise(bounds))
-    return _parcels(kind, targets[order[bounds[:-1]]] * span, parts)
-
-
-def _parcels(kind: str, buckets: Iterable[int], parts: Iterable[np.ndarray]) -> pa.Table:
-    """Bytes of equal significance are put side by side, so the unused ones compress away."""
-    compress, payloads = zstandard.ZstdCompressor(level=1).compress, []
-    for records in parts:
-        octets = np.ascontiguousarray(records, "<i8").view(np.uint8).reshape(*records.shape, 8)
-        planes = np.ascontiguousarray(octets.transpose(0, 2, 1))
-        payloads.append(bytes([len(records)]) + compress(planes.tobytes()))
+def _by_shape(fields: Sequence[np.ndarray]) -> np.ndarray:
+    """An order in which records with large values in the same fields lie together.
+
+    Where a field mixes ranks and hashes, the ranks' empty bytes then form runs that pack quickly.
+    """
+    shapes = np.zeros(len(fields[0]), np.uint8)
+    for values in fields:
+        shapes = 2 * shapes + (np.asarray(values, np.int64).view(np.uint64) >= 1 << 32)
+    return np.argsort(shapes, kind="stable")
+
+
+def _sort_into_parcels(
+    kind: str, buckets: np.ndarray, fields: Iterable[np.ndarray], span: int, order: np.ndarray
+) -> pa.Table:
+    """Parcels with their records in ``order``, each led by its bucket's place in the span."""
+    targets = buckets // span
+    narrow = targets.astype(np.min_scalar_type(targets.max(initial=0)))
+    order = order.take(np.argsort(narrow.take(order), kind="stable"))
+    firsts = targets.take(order) * span
+    bounds = run_bounds(firsts)
+    ordered = [buckets.take(order) - firsts, *(field.take(order) for field in fields)]
+    return _parcels(kind, firsts[bounds[:-1]], bounds.tolist(), ordered)
+
+
+def _parcels(
+    kind: str, buckets: Iterable[int], bounds: Sequence[int], fields: Iterable[np.ndarray]
+) -> pa.Table:
+    """A parcel per run of records: the number of fields, their widths and their packed planes."""
+    by_field = list(map(_planes, fields))
+    header = bytes([len(by_field), *map(len, by_field)])
+    planes = np.concatenate(by_field, out=np.empty((sum(header[1:]), bounds[-1]), np.uint8))
+    compress = zstandard.ZstdCompressor(level=1).compress
+    parts = (planes[:, start:end].ravel() for start, end in pairwise(bounds))
+    payloads = [header + compress(part) for part in parts]
     return pa.table([[kind] * len(payloads), buckets, payloads], schema=_ARROW_PARCELS)
 
 
-def _unpack(payload: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(payload[1:]), np.uint8).reshape(payload[0], 8, -1)
-    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<i8")[:, :, 0]
+def _planes(values: np.ndarray) -> np.ndarray:
+    """Rows of bytes of equal significance, which compress well, up to the highest one in use."""
+    values = np.ascontiguousarray(values, "<i8")
+    bits = int(np.bitwise_or.reduce(values.view("<u8"), initial=1)).bit_length()
+    return values.view(np.uint8).reshape(-1, 8).T[: -(-bits // 8)]
+
+
+def _unpack(payloads: Iterable[bytes]) -> np.ndarray:
+    """The records of one or more parcels that have the same fields."""
+    decompress, opened = zstandard.ZstdDecompressor().decompress, defaultdict(list)
+    for payload in payloads:
+        widths = payload[1 : 1 + payload[0]]
+        octets = np.frombuffer(decompress(payload[1 + len(widths) :]), np.uint8)
+        opened[widths].append(octets.reshape(sum(widths), -1))
+    size = sum(part.shape[1] for parts in opened.values() for part in parts)
+    records, end = np.zeros((len(widths), size, 8), np.uint8), 0
+    for widths, parts in opened.items():
+        places = [(field, octet) for field, width in enumerate(widths) for octet in range(width)]
+        for planes in _piles(parts, _RECORDS_AT_ONCE):
+            start, end = end, end + planes.shape[1]
+            for (field, octet), plane in zip(places, planes):
+                records[field, start:end, octet] = plane
+    return records.view("<i8")[:, :, 0]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.llm.arrays import mix
-from casemart.llm.frames import map_texts, select_texts, store
+from casemart.llm.frames import map_texts, select_texts
 from casemart.llm.parcels import PARCELS, Buckets, Delivery, open_in_place, parcel_for
 from casemart.llm.pitman_yor import SAMPLE_FIELDS, WORD_FIELDS, LanguageModel
 from casemart.llm.word_pairs import look_up, pair_keys, sum_by
@@ -35,8 +35,8 @@ def score_documents(
     counts, and ``n_known`` counts the tokens that the model was trained on.
 
     Tokens travel to the bucket of their pair and sums travel back. Frequent words' figures are
-    broadcast and the others' are fetched from their homes. A bucket that holds a hot pair is
-    replicated, and documents are dealt over its replicas.
+    broadcast, and each bucket fetches the others' from their homes. A bucket that holds a hot pair
+    is replicated, and documents are dealt over its replicas.
 
     An empty text is its end alone. Rows that share an id, or have none, are added up as one.
     """
@@ -46,11 +46,11 @@ def score_documents(
     scorer = _Scorer(model, size // _BYTES_PER_TOKEN)
     homes, desks = model.franchise.vocabulary.buckets, scorer.desks
 
-    requests = map_texts(texts, scorer.request_rare_words, PARCELS)
-    answers = store(homes.deliver(requests.union(model.words), scorer.answer))
-    pairs = open_in_place(model.pairs, scorer.replicate)
     tokens = map_texts(texts, scorer.send_tokens, PARCELS)
-    sums = desks.deliver(tokens.union(pairs).union(answers), scorer.score)
+    requests = desks.deliver(tokens, scorer.request_rare_words)
+    answers = homes.deliver(requests.union(model.words), scorer.answer)
+    pairs = open_in_place(model.pairs, scorer.replicate)
+    sums = desks.deliver_again(tokens, pairs.union(answers), scorer.score)
     return desks.deliver(sums, _add_up, ", ".join(f"{name} long" for name in _SUMS)).select(
         F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"),
         "n_tokens",
@@ -74,20 +74,18 @@ class _Scorer:
         self._hot = _hot_buckets(model)
         replicas = self._growth * int(self._hot[1].max(initial=1))
         self.desks = Buckets(vocabulary.buckets.count * replicas)
-        frequent = self._figures(_frequent_records(model, self._record_fields))
+        frequent = self._figures(_with_unknown(_frequent_records(model, self._record_fields)))
         self._frequent = model.words.sparkSession.sparkContext.broadcast(frequent)
 
-    def request_rare_words(self, rows: pa.RecordBatch) -> pa.Table:
-        _, contexts, words, desks = self._tokens(rows)
-        asked = np.block([[contexts, words], [desks, desks]])
-        words, desks = asked[:, asked[0] >= self._vocabulary.n_frequent]
-        words, desks = sum_by(pair_keys(words, desks), [words, desks], labels=2)
+    def request_rare_words(self, delivery: Delivery) -> pa.Table:
+        asked = delivery.records("tokens", 4)[1:3]
+        words = pd.unique(asked[asked >= self._vocabulary.n_frequent])
+        desks = np.full(len(words), delivery.bucket)
         return self._vocabulary.buckets.send("requests", self._vocabulary.home(words), words, desks)
 
     def answer(self, delivery: Delivery) -> pa.Table:
         records = delivery.records("words", self._record_fields)
-        requests = delivery.records("requests", 2)
-        words, desks = sum_by(pair_keys(*requests), requests, labels=2)
+        words, desks = delivery.records("requests", 2)
         places = pd.Index(records[0]).get_indexer(words)
         return self.desks.send("words", desks[places >= 0], *records[:, places[places >= 0]])
 
@@ -115,23 +113,21 @@ class _Scorer:
         prior, vocabulary = self._franchise.contexts, self._vocabulary
         doc_ids, contexts, words, times = delivery.records("tokens", 4)
         own = self._own_weights(delivery, pair_keys(contexts, words))
-        # The last record is that of an unknown word.
-        rare = np.pad(delivery.records("words", self._record_fields), ((0, 0), (0, 1)))
+        rare = _with_unknown(delivery.records("words", self._record_fields))
         rare_words, rare_figures = pd.Index(rare[0]), self._figures(rare)
 
         def figures_of(tokens: np.ndarray) -> list[np.ndarray]:
-            is_rare = tokens >= vocabulary.n_frequent
-            figures = np.empty((len(tokens), rare_figures.shape[1]))
-            figures[is_rare] = rare_figures[rare_words.get_indexer(tokens[is_rare])]
-            figures[~is_rare] = self._frequent.value.take(tokens[~is_rare], axis=0)
-            return [figures[:, 0], *np.hsplit(figures[:, 1:], 2)]
+            figures = self._frequent.value.take(tokens, axis=0, mode="clip")
+            places = np.flatnonzero(tokens >= vocabulary.n_frequent)
+            figures[places] = rare_figures.take(rare_words.get_indexer(tokens[places]), axis=0)
+            return [figures[:, 0], *np.vsplit(figures.T[1:], 2)]
 
         counts, predicted = np.empty(len(words)), np.empty(len(words))
         for start in range(0, len(words), _TOKENS_AT_ONCE):
             some = slice(start, start + _TOKENS_AT_ONCE)
             counts[some], in_root, _ = figures_of(words[some])
             customers, _, parent_weights = figures_of(contexts[some])
-            weight = own[some] + (parent_weights * in_root).mean(axis=1)
+            weight = own[some] + sum(map(np.multiply, parent_weights, in_root)) / len(in_root)
             predicted[some] = weight / (prior.concentration + customers)
         unigrams = self._unigram_figures(counts, times * (words >= vocabulary.n_frequent))
         sums = self._send_sums(doc_ids, np.zeros_like(times), *unigrams, times * _log(predicted))
@@ -203,6 +199,11 @@ def _frequent_records(model: LanguageModel, fields: int) -> np.ndarray:
     return records[:, np.argsort(records[0])]
 
 
+def _with_unknown(records: np.ndarray) -> np.ndarray:
+    """Words' records, followed by that of an unknown word."""
+    return np.pad(records, ((0, 0), (0, 1)))
+
+
 def _log(probabilities: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(probabilities) / _UNIT).astype(np.int64)
 

@@ -14,7 +14,7 @@ many tasks at once.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -60,25 +60,29 @@ class PitmanYor:
         tables[is_crowd] = self._draw_for_crowds(customers[is_crowd], rates[is_crowd], random)
         order = np.flatnonzero(~is_crowd)
         order = order[np.argsort(customers[order].astype(np.uint16), kind="stable")]
-        for start, end in pairwise(run_bounds(customers[order])):
-            dishes = order[start:end]
-            choices = np.arange(1, customers[dishes[0]] + 1)
-            logs = self._log_stirling[choices[-1], choices] + np.log(rates[dishes, None]) * choices
-            weights = np.exp(logs - logs.max(axis=1, keepdims=True)).cumsum(axis=1)
-            drawn = random.random((len(dishes), 1)) * weights[:, -1:]
-            tables[dishes] = 1 + np.count_nonzero(weights < drawn, axis=1)
+        seated, log_rates = customers[order], np.log(rates[order])
+        chances, drawn = random.random(len(order)), np.ones(len(order), np.int64)
+        for start, end in pairwise(run_bounds(seated).tolist()):
+            if seated[start] > 1:
+                alike = slice(start, end)
+                drawn[alike] = self._quantiles(seated[start], log_rates[alike], chances[alike])
+        tables[order] = drawn
         return tables
 
-    @cached_property
-    def _log_stirling(self) -> np.ndarray:
-        logs = np.full((_TABULATED + 1, _TABULATED + 1), -np.inf)
-        logs[1, 1] = 0
-        for seated in range(1, _TABULATED):
-            tables = np.arange(1, seated + 1)
-            joins = logs[seated, tables] + np.log(seated - self.discount * tables)
-            logs[seated + 1, tables] = np.logaddexp(joins, logs[seated, tables - 1])
-            logs[seated + 1, seated + 1] = 0
-        return logs
+    def _quantiles(self, customers: int, log_rates: np.ndarray, chances: np.ndarray) -> np.ndarray:
+        """For dishes with equally many customers, the tables at which their chances are reached."""
+        # NumPy is quick only along the side that lies in a row in memory, so that is the longer.
+        layout = "C" if len(chances) > customers else "F"
+        logs = np.multiply(np.arange(1.0, customers + 1)[:, None], log_rates, order=layout)
+        logs += _log_stirling(self.discount)[customers, 1 : customers + 1, None]
+        logs -= logs.max(axis=0)
+        weights = np.exp(logs, out=logs)
+        if layout == "C":
+            for fewer, more in pairwise(weights):
+                more += fewer
+        else:
+            weights.cumsum(axis=0, out=weights)
+        return 1 + (weights < chances * weights[-1]).sum(axis=0)
 
     def _draw_for_crowds(
         self, customers: np.ndarray, rates: np.ndarray, random: np.random.Generator
@@ -96,3 +100,15 @@ class PitmanYor:
         mean = free + (spread - 1) * (1 + odds) / (2 * spread**2)
         drawn = random.normal(mean, np.sqrt(np.maximum(free - customers / spread, 0)))
         return np.clip(np.rint(drawn), 1, customers)
+
+
+@lru_cache(maxsize=4)
+def _log_stirling(discount: float) -> np.ndarray:
+    logs = np.full((_TABULATED + 1, _TABULATED + 1), -np.inf)
+    logs[1, 1] = 0
+    for seated in range(1, _TABULATED):
+        tables = np.arange(1, seated + 1)
+        joins = logs[seated, tables] + np.log(seated - discount * tables)
+        logs[seated + 1, tables] = np.logaddexp(joins, logs[seated, tables - 1])
+        logs[seated + 1, seated + 1] = 0
+    return logs

@@ -8,7 +8,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from casemart.llm import queries
+from casemart.llm import perplexity, queries
+from casemart.llm.frames import map_texts
 from casemart.llm.parcels import Delivery
 from casemart.llm.perplexity import score_documents
 from casemart.llm.pitman_yor import SAMPLE_FIELDS, WORD_FIELDS, fit_language_model
@@ -118,6 +119,22 @@ def test_odd_rows_are_scored_once_per_id(spark, chain_model):
     assert score_documents(documents(spark, []), chain_model).collect() == []
 
 
+def test_scoring_splits_each_text_into_words_once(spark, chain_model, monkeypatch):
+    texts_split = spark.sparkContext.accumulator(0)
+
+    def map_and_count(texts, step, schema):
+        def counted(rows):
+            texts_split.add(len(rows))
+            return step(rows)
+
+        return map_texts(texts, counted, schema)
+
+    monkeypatch.setattr(perplexity, "map_texts", map_and_count)
+    docs = documents(spark, [(i, chained_prose(i, 40)) for i in range(30)])
+    assert len(score_documents(docs, chain_model).collect()) == 30
+    assert texts_split.value == 30
+
+
 def test_scores_do_not_depend_on_partitions(spark):
     docs = documents(spark, [(i, chained_prose(i, 40)) for i in range(50)])
     first, second = (
