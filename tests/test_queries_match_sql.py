@@ -154,6 +154,16 @@ def test_query_matches_sql(comparisons, data, query, statement):
     comparisons[data, query].result()
 
 
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_rows_are_exchanged_however_the_shared_folder_is_spelled(
+    spark, awkward_dir, monkeypatch, tmp_path, scheme
+):
+    monkeypatch.setattr("casemart.session.shared_folder", lambda _: f"{scheme}{tmp_path}")
+    exchanged = sources.database_exchange(spark, awkward_dir)
+    assert_matches_sql(exchanged, awkward_dir, sources_sql.EXCHANGED_TOTALS)
+    assert len(list(tmp_path.glob("*/database-*/data"))) == 1
+
+
 def test_cleaning_rules_apply_to_any_table(spark, stored_dir):
     cleaned = operators.configurable_cleanse(spark, stored_dir)
     assert_matches_sql(cleaned, stored_dir, operators_sql.CLEAN_CUSTOMERS)
