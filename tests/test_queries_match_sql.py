@@ -164,6 +164,14 @@ def test_rows_are_exchanged_however_the_shared_folder_is_spelled(
     assert len(list(tmp_path.glob("*/database-*/data"))) == 1
 
 
+def test_the_star_is_published_where_the_shared_folder_is_a_file_uri(
+    spark, awkward_dir, monkeypatch, tmp_path
+):
+    monkeypatch.setattr("casemart.session.shared_folder", lambda _: f"file://{tmp_path}")
+    published = plans.star_publish(spark, awkward_dir)
+    assert_matches_sql(published, awkward_dir, plans_sql.PUBLISHED_TOTALS)
+
+
 def test_cleaning_rules_apply_to_any_table(spark, stored_dir):
     cleaned = operators.configurable_cleanse(spark, stored_dir)
     assert_matches_sql(cleaned, stored_dir, operators_sql.CLEAN_CUSTOMERS)
